@@ -144,6 +144,10 @@ class AdditiveModel:
         predicted = self.predict(rated(ratings))
         return predicted.withColumn("residual", F.col("rating") - F.col("prediction"))
 
+    def residual_triples(self, ratings: DataFrame) -> DataFrame:
+        """``user_id, item_id, residual``: all that a factorization of the residuals needs."""
+        return self.residuals(ratings).select(*PAIR, "residual")
+
     def _describe(self, folder: Folder) -> None:
         scalars = {"mu": self.mu, "lambda_item": self.lambda_item, "lambda_user": self.lambda_user}
         folder.write_json(MODEL_FILE, {**scalars, "eras": [era._asdict() for era in self.eras]})

@@ -3,6 +3,9 @@
 from dataclasses import dataclass
 from typing import NamedTuple
 
+# A fold number that no row has.
+NO_FOLD = -1
+
 
 @dataclass(frozen=True)
 class FactorSettings:
@@ -39,4 +42,4 @@ class Trial(NamedTuple):
     """One of several fits that share their passes. It is scored on the fold it leaves out."""
 
     settings: FactorSettings
-    held_out_fold: int | None = None
+    held_out_fold: int = NO_FOLD

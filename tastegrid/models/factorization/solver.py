@@ -1,42 +1,32 @@
-"""Fit factorizations on ratings that are cut into blocks of bounded size.
+"""Fit factorizations by alternating proximal gradient steps (Bolte, Sabach and Teboulle, 2014).
 
-Ratings are dealt into blocks by user, once, and stay where they are. A user with too many rated
-movies is split over several blocks, and a much-rated movie is spread over all of them, so no key
-can overload a task. A pass then takes two stages:
+The ratings are dealt into blocks once and stay where they are. A pass then takes two stages:
 
-1. Each block improves the vectors of its whole users and sums up gradients for the vectors it
-   shares with other blocks: those of its movies and split users.
+1. Each block moves the vectors of its whole users, and sums up gradients for the vectors it shares
+   with other blocks: those of its movies and split users.
 2. Each shard of the shared vectors adds up the blocks' sums, takes a step and sends it back.
 
-Only vectors and per-block sums are shuffled, and nothing is collected or broadcast but the list of
-split users. Many trials can share the passes, so a grid search costs the stages of one fit.
+Only vectors and per-block sums are shuffled, and no vector is collected or broadcast. Many trials
+can share the passes, so a whole grid search needs no more stages than one fit.
 """
 
-import math
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tastegrid.defaults import FACTOR_SEED
 from tastegrid.functions.measures import rmse_from_totals
 from tastegrid.models.factorization import tasks
+from tastegrid.models.factorization.blocks import Layout
 from tastegrid.models.factorization.settings import Trial
 from tastegrid.session import cached
 from tastegrid.sources.dataset import PAIR
-from tastegrid.sources.folders import Folder
 from tastegrid.sources.scratch import Scratch
 
-# Bounds on a block's cells, and on its cells times the summed ranks of all trials. The upper ones
-# bound a task's memory; below the lower one a task is not worth starting.
-MAX_BLOCK_CELLS = 2**21
-MAX_BLOCK_WORK = 2**27
-MIN_BLOCK_WORK = 2**18
-
 PASSES_PER_CHECKPOINT = 5
 RAW_PARQUET = {"compression": "none", "parquet.enable.dictionary": "false"}
 STATE_SCHEMA = from_arrow_schema(tasks.STATE)
@@ -48,9 +38,36 @@ class Fit(NamedTuple):
     state: DataFrame
     means: list[float | None]
 
+    def vectors(self, side: str) -> DataFrame:
+        """One side of a single trial, as its id column, ``n`` and ``factors``."""
+
+        def unpacked(rows: DataFrame) -> DataFrame:
+            return rows.mapInArrow(tasks.unpack_vectors, from_arrow_schema(tasks.VECTORS))
+
+        rows, is_private = self.state.where(F.col("side") == side), F.col("shard") == tasks.PRIVATE
+        vectors = unpacked(rows.where(~is_private)).groupBy("key_id").agg(
+            F.sum("n").alias("n"), F.any_value("factors").alias("factors")
+        )
+        if side == "user":
+            vectors = vectors.union(unpacked(rows.where(is_private)))
+        return vectors.withColumnRenamed("key_id", f"{side}_id")
+
+    def errors(self) -> DataFrame:
+        """Per ``trial`` (its position) and ``n_passes``: ``n_train, train_rmse, n_scored, rmse``."""
+        return (
+            self.state.select(F.inline("errors"))
+            .groupBy("trial", "n_passes")
+            .agg(
+                F.sum("n_train").alias("n_train"),
+                rmse_from_totals(F.col("train_squares"), F.col("n_train")).alias("train_rmse"),
+                F.sum("n_scored").alias("n_scored"),
+                rmse_from_totals(F.col("scored_squares"), F.col("n_scored")).alias("rmse"),
+            )
+        )
+
 
 class TrialError(NamedTuple):
-    """A trial's error on its held-out fold; ``rmse`` is None if no row could be scored."""
+    """A trial's error on the held-out rows whose user and movie it was fitted on, if any."""
 
     trial: Trial
     n_passes: int
@@ -61,13 +78,10 @@ class TrialError(NamedTuple):
 def trial_errors(
     rows: DataFrame, trials: Sequence[Trial], after_passes: Collection[int], seed: int = FACTOR_SEED
 ) -> list[TrialError]:
-    """Fit all trials together, and measure each after each of the given numbers of passes.
-
-    ``rows`` has ``user_id, item_id, value, fold``.
-    """
-    with fitted_state(rows, trials, after_passes, seed) as fit:
-        curves = error_curves(fit.state).collect()
-    found = {(point.trial, point.n_passes): (point.n_scored, point.rmse) for point in curves}
+    """Fit all trials together, and measure each after each of the given numbers of passes."""
+    with solve(rows, trials, after_passes, seed) as fit:
+        points = fit.errors().collect()
+    found = {(point.trial, point.n_passes): (point.n_scored, point.rmse) for point in points}
     return [
         TrialError(trial, n_passes, *found.get((number, n_passes), ()))
         for number, trial in enumerate(trials)
@@ -75,163 +89,88 @@ def trial_errors(
     ]
 
 
-def error_curves(state: DataFrame) -> DataFrame:
-    """Per ``trial`` (its position) and ``n_passes``: ``n_train, train_rmse, n_scored, rmse``.
+@contextmanager
+def solve(
+    rows: DataFrame,
+    trials: Sequence[Trial],
+    after_passes: Collection[int],
+    seed: int,
+    has_settled: Callable[[Fit], bool] | None = None,
+) -> Iterator[Fit]:
+    """Fit on ``user_id, item_id, fold, value``. The result lasts until the ``with`` block ends.
 
-    The scored rows are those of the held-out fold whose user and movie the trial was fitted on.
+    Errors are logged after the given numbers of passes, and the fit ends with the highest of
+    them, or at the first checkpoint at which it ``has_settled``. The rows are scanned a few times
+    before the first pass, so costly ones should be stored.
     """
-    return (
-        state.select(F.inline("errors"))
-        .groupBy("trial", "n_passes")
-        .agg(
-            F.sum("n_train").alias("n_train"),
-            rmse_from_totals(F.col("train_squares"), F.col("n_train")).alias("train_rmse"),
-            F.sum("n_scored").alias("n_scored"),
-            rmse_from_totals(F.col("scored_squares"), F.col("n_scored")).alias("rmse"),
-        )
-    )
+    if not trials or min(after_passes, default=0) < 1:
+        raise ValueError("A factorization needs at least one trial and at least one pass.")
+    spark = rows.sparkSession
+    rows = rows.select(*(F.col(key).cast("long") for key in PAIR), "fold", "value").dropna()
+    without = [F.avg(F.when(F.col("fold") != fold, F.col("value"))) for _, fold in trials]
+    n_rows, *means = rows.agg(F.count("*"), *without).first()
+    layout = Layout.choose(spark, n_rows, sum(trial.settings.rank for trial in trials))
+
+    with _Checkpoints(spark) as packed, _Checkpoints(spark) as states:
+        with cached(layout.spread(packed.save(layout.pack(rows)), "block")) as blocks:
+            state, logged = _start(blocks, trials, means, seed), None
+            for n_done in range(1, max(after_passes) + 1):
+                state = _combine(layout, _visit(layout, blocks, state, trials, logged), trials)
+                logged = n_done if n_done in after_passes else None
+                if n_done % PASSES_PER_CHECKPOINT == 0 and n_done < max(after_passes):
+                    state = states.save(state)
+                    if has_settled and has_settled(Fit(state, means)):
+                        break
+            state = states.save(_visit(layout, blocks, state, trials, n_done, learn=False))
+        yield Fit(state, means)
 
 
-def final_vectors(state: DataFrame, side: str) -> DataFrame:
-    """One side of a single trial's state, as its id column, ``n`` and ``factors``."""
+def _start(
+    blocks: DataFrame, trials: Sequence[Trial], means: list[float | None], seed: int
+) -> DataFrame:
+    return blocks.drop(*tasks.RUN_ARRAYS).groupBy("block").applyInArrow(
+        lambda block: tasks.start_block(trials, means, seed, block), STATE_SCHEMA
+    )
 
-    def unpacked(rows: DataFrame) -> DataFrame:
-        return rows.mapInArrow(tasks.unpack_vectors, from_arrow_schema(tasks.VECTORS))
 
-    rows = state.where(F.col("side") == side)
-    is_private = F.col("shard") == tasks.PRIVATE
-    vectors = unpacked(rows.where(~is_private)).distinct()
-    if side == "user":
-        vectors = vectors.union(unpacked(rows.where(is_private)))
-    return vectors.withColumnRenamed("key_id", f"{side}_id")
+def _visit(
+    layout: Layout,
+    blocks: DataFrame,
+    state: DataFrame,
+    trials: Sequence[Trial],
+    n_done: int | None,
+    learn: bool = True,
+) -> DataFrame:
+    together = blocks.drop(*tasks.KEY_ARRAYS).groupBy("block").cogroup(layout.group(state, "block"))
+    return together.applyInArrow(
+        lambda block, rows: tasks.visit_block(trials, n_done, learn, block, rows), STATE_SCHEMA
+    )
 
 
-@contextmanager
-def fitted_state(
-    rows: DataFrame, trials: Sequence[Trial], after_passes: Collection[int], seed: int
-) -> Iterator[Fit]:
-    """Run the passes. The resulting state can be read until the ``with`` block ends."""
-    if not trials or min(after_passes, default=0) < 1:
-        raise ValueError("A factorization needs at least one trial and at least one pass.")
-    spark = rows.sparkSession
-    folders = [Scratch(spark)]
+def _combine(layout: Layout, state: DataFrame, trials: Sequence[Trial]) -> DataFrame:
+    owner = F.expr(f"if(shard = {tasks.PRIVATE}, block, shard)")
+    shards = layout.group(state.withColumn("owner", owner), "owner")
+    return shards.applyInArrow(lambda rows: tasks.combine_shard(trials, rows), STATE_SCHEMA)
 
-    def checkpoint(state: DataFrame) -> DataFrame:
-        folders.append(Scratch(spark))
-        stored = folders[-1].write("state", state, **RAW_PARQUET)
-        if len(folders) > 2:
-            folders.pop(1).discard()
-        return stored
 
-    try:
-        cells, n_cells, means = _write_cells(rows, trials, folders[0])
-        layout = _Layout.choose(spark, n_cells, sum(trial.settings.rank for trial in trials))
-        with cached(layout.pack(cells)) as blocks:
-            state = layout.start(blocks, trials, means, seed)
-            n_passes = max(after_passes)
-            for n_done in range(n_passes):
-                if n_done and n_done % PASSES_PER_CHECKPOINT == 0:
-                    state = checkpoint(state)
-                state = layout.visit(blocks, state, trials, n_done, n_done in after_passes, True)
-                state = layout.combine(state, trials)
-            state = checkpoint(layout.visit(blocks, state, trials, n_passes, True, False))
-        yield Fit(state, means)
-    finally:
-        for folder in folders:
-            folder.discard()
-
-
-def _write_cells(
-    rows: DataFrame, trials: Sequence[Trial], folder: Folder
-) -> tuple[DataFrame, int, list[float | None]]:
-    """Merge the repeats of each pair. Also returns the cell count and each trial's mean value."""
-    cells = (
-        rows.dropna(subset=[*PAIR, "value"])
-        .groupBy(*(F.col(key).cast("long").alias(key) for key in PAIR), "fold")
-        .agg(
-            F.count("*").alias("n"),
-            F.avg("value").alias("mean"),
-            (F.var_pop("value") * F.count("*")).alias("scatter"),
-        )
-    )
+class _Checkpoints:
+    """Saves a table again and again, keeping only the newest copy, and that until the end."""
 
-    def mean_without(fold: int | None) -> Column:
-        n = F.when(~F.col("fold").eqNullSafe(fold), F.col("n"))
-        return F.try_divide(F.sum(n * F.col("mean")), F.sum(n))
-
-    means = {f"without_{fold}": mean_without(fold) for _, fold in trials}
-    cells, totals = folder.write_with_totals("cells", cells, means)
-    return cells, totals["n_rows"], [totals[f"without_{fold}"] for _, fold in trials]
-
-
-@dataclass(frozen=True)
-class _Layout:
-    """How cells are dealt into blocks, and the stages that run over them."""
-
-    n_cells: int
-    n_blocks: int
-    n_partitions: int
-
-    @classmethod
-    def choose(cls, spark: SparkSession, n_cells: int, width: int) -> "_Layout":
-        cores = spark.sparkContext.defaultParallelism
-        needed = max(n_cells / MAX_BLOCK_CELLS, n_cells * width / MAX_BLOCK_WORK)
-        worthwhile = math.ceil(n_cells * width / MIN_BLOCK_WORK)
-        n_blocks = max(2, min(math.ceil(needed / cores) * cores, worthwhile))
-        shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        return cls(n_cells, n_blocks, min(n_blocks, max(shuffle_partitions, 4 * cores)))
-
-    def pack(self, cells: DataFrame) -> DataFrame:
-        """One row of arrays per block."""
-        piece_size = max(math.ceil(self.n_cells / self.n_blocks / 4), 1)
-        pieces = F.ceil(F.count("*") / piece_size).alias("n_pieces")
-        # Each of these users fills a quarter of a block, so there are at most four per block.
-        split_users = cells.groupBy("user_id").agg(pieces).where(F.col("n_pieces") > 1)
-        home = self._slot(F.xxhash64("user_id"))
-        piece = F.pmod(F.xxhash64(*PAIR), F.coalesce("n_pieces", F.lit(1)))
-        placed = cells.join(F.broadcast(split_users), "user_id", "left").select(
-            *cells.columns,
-            self._slot(home + piece).alias("block"),
-            F.when(F.isnull("n_pieces"), tasks.PRIVATE).otherwise(home).alias("user_shard"),
-            self._slot(F.xxhash64("item_id")).alias("item_shard"),
-        )
-        packed = self._by(placed, "block").applyInArrow(
-            tasks.pack_block, from_arrow_schema(tasks.BLOCK)
-        )
-        return packed.repartitionById(self.n_partitions, "block")
-
-    def start(
-        self, blocks: DataFrame, trials: Sequence[Trial], means: list[float | None], seed: int
-    ) -> DataFrame:
-        keys = blocks.select("block", *tasks.KEY_COLUMNS).groupBy("block")
-        return keys.applyInArrow(
-            lambda block: tasks.start_block(trials, means, seed, block), STATE_SCHEMA
-        )
+    def __init__(self, spark: SparkSession):
+        self._spark, self._folders = spark, []
 
-    def visit(
-        self,
-        blocks: DataFrame,
-        state: DataFrame,
-        trials: Sequence[Trial],
-        n_done: int,
-        measure: bool,
-        learn: bool,
-    ) -> DataFrame:
-        cells = blocks.drop(*tasks.KEY_COLUMNS).groupBy("block")
-        return cells.cogroup(self._by(state, "block")).applyInArrow(
-            lambda block, rows: tasks.visit_block(trials, n_done, measure, learn, block, rows),
-            STATE_SCHEMA,
-        )
+    def __enter__(self) -> "_Checkpoints":
+        return self
 
-    def combine(self, state: DataFrame, trials: Sequence[Trial]) -> DataFrame:
-        owner = F.when(F.col("shard") == tasks.PRIVATE, F.col("block")).otherwise(F.col("shard"))
-        return self._by(state.withColumn("owner", owner), "owner").applyInArrow(
-            lambda rows: tasks.combine_shard(trials, rows), STATE_SCHEMA
-        )
+    def __exit__(self, *_: object) -> None:
+        self._keep_last(0)
 
-    def _slot(self, number: Column) -> Column:
-        return F.pmod(number, F.lit(self.n_blocks)).cast("int")
+    def save(self, table: DataFrame) -> DataFrame:
+        self._folders.append(Scratch(self._spark))
+        stored = self._folders[-1].write("table", table, **RAW_PARQUET)
+        self._keep_last(1)
+        return stored
 
-    def _by(self, rows: DataFrame, slot: str) -> GroupedData:
-        """Group by block or shard number. Hashing so few values would fill tasks unevenly."""
-        return rows.repartitionById(self.n_partitions, slot).groupBy(slot)
+    def _keep_last(self, n_kept: int) -> None:
+        while len(self._folders) > n_kept:
+            self._folders.pop(0).discard()

@@ -1,28 +1,36 @@
 """The Arrow functions that the solver's Spark stages run.
 
 Arrays travel as binary columns, so that Spark moves a block's vectors as a few rows. A row of the
-state holds the vectors of one ``side`` that a ``block`` shares with one ``shard``, or those it
-keeps to itself. Matrices have a column per user or movie, with the trials stacked on each other.
+state holds the ``size`` keys of one ``side`` that a ``block`` shares with one ``shard``, or those
+it keeps to itself. For each key there is
+
+* ``ids`` and ``counts``: its id, and its number of rows in this block,
+* ``vectors``: its vector in every trial, one after the other,
+* ``fitted``: for every trial, whether it has training rows in any block,
+* ``sums``: on the way to its shard, this block's gradient sums in every trial.
 """
 
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tastegrid.models.factorization import updates
 from tastegrid.models.factorization.settings import Trial
-from tastegrid.models.factorization.updates import Cells
+from tastegrid.models.factorization.updates import CELL, N_EXTRA_SUMS, Runs
 
 SIDES = ("user", "item")
 # The shard of whatever a block shares with no other: its whole users and its errors.
 PRIVATE = -1
 
-CELL_TYPES = Cells(np.int32, np.int32, np.int16, np.float32, np.float32, np.float32)._asdict()
-KEY_COLUMNS = ("user_ids", "user_shards", "item_ids", "item_shards")
-BLOCK = pa.schema({"block": pa.int32()} | dict.fromkeys([*KEY_COLUMNS, *CELL_TYPES], pa.binary()))
+KEY_ARRAYS = {"ids": "i8", "counts": "i8", "shards": "i4"}
+RUN_ARRAYS = {"keys": "i4", "lengths": "i4", "cells": CELL}
+STATE_ARRAYS = {"ids": "i8", "counts": "i8", "vectors": "f4", "fitted": "?", "sums": "f4"}
+
+BLOCK = pa.schema(
+    {"block": pa.int32(), "side": pa.string()} | dict.fromkeys(KEY_ARRAYS | RUN_ARRAYS, pa.binary())
+)
 ERRORS = pa.struct(
     {
         "n_passes": pa.int32(),
@@ -34,171 +42,168 @@ ERRORS = pa.struct(
     }
 )
 STATE = pa.schema(
-    {"block": pa.int32(), "shard": pa.int32(), "side": pa.string(), "errors": pa.list_(ERRORS)}
-    | dict.fromkeys(["ids", "n_rows", "vectors", "sums"], pa.binary())
+    {"block": pa.int32(), "side": pa.string(), "shard": pa.int32(), "size": pa.int32()}
+    | dict.fromkeys(STATE_ARRAYS, pa.binary())
+    | {"errors": pa.list_(ERRORS)}
 )
 VECTORS = pa.schema({"key_id": pa.int64(), "n": pa.int64(), "factors": pa.list_(pa.float32())})
 
 
-class Keys(NamedTuple):
-    """The users or movies of some state rows, side by side."""
-
-    rows: list[dict]
-    ids: np.ndarray
-    n_rows: np.ndarray
-    vectors: np.ndarray
-
-
 def pack_block(cells: pa.Table) -> pa.Table:
-    """Turn a block's cells into one row of arrays, numbering its keys by shard and then by id."""
+    """Turn a block's cells into one row of arrays per side, numbering keys by shard and id."""
     cells = cells.sort_by([(name, "ascending") for name in ("user_id", "item_id", "fold")])
-    row = {"block": cells["block"][0].as_py()}
-    arrays = {name: cells[name].to_numpy() for name in CELL_TYPES if name not in SIDES}
+    keys, slots = {}, {}
     for side in SIDES:
         ids, first, found = np.unique(cells[f"{side}_id"], return_index=True, return_inverse=True)
         shards = cells[f"{side}_shard"].to_numpy()[first]
         order = np.argsort(shards, kind="stable")
-        arrays[side] = np.argsort(order)[found]
-        row |= {f"{side}_ids": ids[order].tobytes(), f"{side}_shards": shards[order].tobytes()}
-    row |= {name: arrays[name].astype(kind).tobytes() for name, kind in CELL_TYPES.items()}
-    return pa.Table.from_pylist([row], BLOCK)
-
-
-def start_block(trials: Sequence[Trial], means: Sequence[float], seed: int, block: pa.Table):
+        slots[side] = np.argsort(order)[found]
+        keys[side] = ids[order], np.bincount(slots[side], cells["n"]).astype("i8"), shards[order]
+    rows = []
+    for side, partner in zip(SIDES, reversed(SIDES)):
+        fields = [slots[partner], *(cells[name].to_numpy() for name in CELL.names[1:])]
+        arrays = (*keys[side], *Runs.of(slots[side], np.rec.fromarrays(fields, CELL)))
+        values = (cells["block"][0].as_py(), side, *(array.tobytes() for array in arrays))
+        rows.append(dict(zip(BLOCK.names, values)))
+    return pa.Table.from_pylist(rows, BLOCK)
+
+
+def start_block(
+    trials: Sequence[Trial], means: Sequence[float | None], seed: int, block: pa.Table
+) -> pa.Table:
     """The state of a block before the first pass."""
-    (packed,) = block.to_pylist()
-    rows = [{"block": packed["block"], "shard": PRIVATE, "side": "errors", "errors": []}]
+    number = block["block"][0].as_py()
+    parts = [_error_log(number, [])]
     for side in SIDES:
-        all_ids = np.frombuffer(packed[f"{side}_ids"], np.int64)
-        shards = np.frombuffer(packed[f"{side}_shards"], np.int32)
-        shards, starts = np.unique(shards, return_index=True)
-        runs = [
-            {"block": packed["block"], "shard": shard, "side": side, "ids": ids.tobytes()}
-            for shard, ids in zip(shards, np.split(all_ids, starts[1:]))
+        ids, counts, shards = _block_arrays(block, side, KEY_ARRAYS)
+        rows = [
+            {"block": number, "side": side, "shard": shard, "size": size}
+            for shard, size in zip(*np.unique(shards, return_counts=True))
         ]
         vectors = [
-            updates.first_vectors(all_ids, side, trial.settings.rank, mean or 0.0, seed)
+            updates.first_vectors(ids, side, trial.settings.rank, mean or 0.0, seed)
             for trial, mean in zip(trials, means)
         ]
-        n_rows = np.zeros((len(trials), len(all_ids)))
-        rows += _fill(runs, n_rows=n_rows, vectors=np.vstack(vectors))
-    return pa.Table.from_pylist(rows, STATE)
+        fitted = np.zeros((len(ids), len(trials)), bool)
+        rows = pa.Table.from_pylist(rows, STATE)
+        parts.append(_fill(rows, ids=ids, counts=counts, vectors=np.hstack(vectors), fitted=fitted))
+    return pa.concat_tables(parts)
 
 
 def visit_block(
-    trials: Sequence[Trial], n_done: int, measure: bool, learn: bool, block: pa.Table, state: pa.Table
-):
-    """Note each trial's errors after ``n_done`` passes and do this block's part of the next.
+    trials: Sequence[Trial], n_done: int | None, learn: bool, block: pa.Table, state: pa.Table
+) -> pa.Table:
+    """Log each trial's errors after ``n_done`` passes, if given, and ``learn`` from this block.
 
-    Whole users are updated here. For movies and split users it only adds ``sums``.
+    Whole users take their step here. Movies and split users only get their ``sums``.
     """
-    cells, rows = _cells(block), state.to_pylist()
-    users, items = (_keys(rows, side) for side in SIDES)
-    (log,) = (row for row in rows if row["side"] == "errors")
-    n_whole = sum(_size(row) for row in users.rows if row["shard"] == PRIVATE)
-
-    @lru_cache(maxsize=1)
-    def training_part(fold: int | None) -> tuple[Cells, np.ndarray, np.ndarray]:
-        part = cells.where(cells.fold != fold)
-        n_users, n_items = len(users.ids), len(items.ids)
-        return part, np.bincount(part.user, part.n, n_users), np.bincount(part.item, part.n, n_items)
-
-    results = []
-    vectors = zip(_per_trial(users.vectors, trials), _per_trial(items.vectors, trials))
-    for number, ((settings, fold), (p, q)) in enumerate(zip(trials, vectors)):
-        training, user_rows, item_rows = training_part(fold)
-        gaps = updates.misfit(training, p, q)
-        if measure:
-            warm = (users.n_rows[number] > 0)[cells.user] & (items.n_rows[number] > 0)[cells.item]
-            scored = cells.where(warm & (cells.fold == fold))
-            test_error = updates.squared_error(scored, updates.misfit(scored, p, q))
-            error = (n_done, number, *updates.squared_error(training, gaps), *test_error)
-            log["errors"].append(dict(zip(ERRORS.names, error)))
+    by_user, by_item = (Runs(*_block_arrays(block, side, RUN_ARRAYS)) for side in SIDES)
+    users, items, log = (_rows(state, side) for side in (*SIDES, "errors"))
+    user_vectors, user_fitted = _matrix(users, "vectors").copy(), _matrix(users, "fitted").copy()
+    item_vectors, item_fitted = _matrix(items, "vectors"), _matrix(items, "fitted")
+    is_split = np.repeat(users["shard"].to_numpy() != PRIVATE, users["size"])
+    n_whole = np.count_nonzero(~is_split)
+    errors, user_sums, item_sums = log["errors"][0].as_py(), [], []
+
+    for number, (settings, fold), columns in zip(range(len(trials)), trials, _columns(trials)):
+        p, q = user_vectors[:, columns], item_vectors[:, columns]
+        # A split user moves at the same time as the movies, so each may close only half the gap.
+        sums, predictions = updates.gradient_sums(by_user, _weights(by_user, fold), p, q, 1)
+        sums[n_whole:, settings.rank : -1] *= 2
+        if n_done is not None:
+            held_out = by_user.cells["fold"] == fold
+            warm = user_fitted[by_user.keys, number].repeat(by_user.lengths)
+            warm &= item_fitted[by_user.cells["partner"], number]
+            trained = updates.squared_error(by_user, predictions, ~held_out)
+            scored = updates.squared_error(by_user, predictions, held_out & warm)
+            errors.append(dict(zip(ERRORS.names, (n_done, number, *trained, *scored))))
         if learn:
-            updates.descend_users(training, gaps, p, q, n_whole, settings)
-            results.append((user_rows, item_rows, *_shared_sums(training, gaps, p, q, n_whole)))
+            p[:n_whole] = updates.step(p[:n_whole], sums[:n_whole], "user", settings)
+            user_fitted[:n_whole, number] = sums[:n_whole, -1] > 0
+            user_sums.append(sums[n_whole:].copy())
+            sums, _ = updates.gradient_sums(by_item, _weights(by_item, fold), q, p, 1 + is_split)
+            item_sums.append(sums)
 
     if learn:
-        user_rows, item_rows, user_sums, item_sums = map(np.vstack, zip(*results))
-        _fill(users.rows, n_rows=user_rows, vectors=users.vectors)
-        _fill([row for row in users.rows if row["shard"] != PRIVATE], sums=user_sums)
-        _fill(items.rows, n_rows=item_rows, sums=item_sums)
-    return pa.Table.from_pylist(rows, STATE)
-
-
-def combine_shard(trials: Sequence[Trial], state: pa.Table):
-    """Add up the blocks' sums for each shared vector and hand every block the moved vector."""
-    rows = state.to_pylist()
-    shared = [row for row in rows if row["shard"] != PRIVATE]
-    for side in {row["side"] for row in shared}:
-        keys = _keys(shared, side)
-        _, first, slots = np.unique(keys.ids, return_index=True, return_inverse=True)
-        n_rows = np.array([np.bincount(slots, counts) for counts in keys.n_rows])
-        sums = np.array([np.bincount(slots, part) for part in _matrix(keys.rows, "sums")])
-        stacked = zip(_per_trial(keys.vectors[:, first], trials), _per_trial(sums, trials, extra=2))
-        moved = [
-            updates.apply_gradient(vectors, own_sums, counts, side, trial.settings)
-            for trial, counts, (vectors, own_sums) in zip(trials, n_rows, stacked)
-        ]
-        _fill(keys.rows, n_rows=n_rows.take(slots, 1), vectors=np.vstack(moved).take(slots, 1))
-    return pa.Table.from_pylist([row | {"sums": None} for row in rows], STATE)
+        users = _fill(users, vectors=user_vectors, fitted=user_fitted, sums=np.hstack(user_sums))
+        items = _fill(items, sums=np.hstack(item_sums))
+    return pa.concat_tables([users, items, _error_log(block["block"][0].as_py(), errors)])
+
+
+def combine_shard(trials: Sequence[Trial], state: pa.Table) -> pa.Table:
+    """Add up the blocks' sums for each shared key and hand every block the moved vectors."""
+    is_private = pc.equal(state["shard"], PRIVATE)
+    state = state.select(STATE.names).cast(STATE)
+    parts, shared = [state.filter(is_private)], state.filter(pc.invert(is_private))
+    for side in shared["side"].unique().to_pylist():
+        rows = _rows(shared, side)
+        ids, first, slots = np.unique(_matrix(rows, "ids"), return_index=True, return_inverse=True)
+        slots, shares = slots.ravel(), _matrix(rows, "sums")
+        sums, cuts = np.zeros((len(ids), shares.shape[1])), np.cumsum(rows["size"])
+        for slots_of_block, share in zip(np.split(slots, cuts), np.split(shares, cuts)):
+            sums[slots_of_block] += share
+        vectors, fitted = _matrix(rows, "vectors")[first], []
+        for trial, columns, of_sums in zip(trials, _columns(trials), _columns(trials, N_EXTRA_SUMS)):
+            own = sums[:, of_sums]
+            vectors[:, columns] = updates.step(vectors[:, columns], own, side, trial.settings)
+            fitted.append(own[slots, -1] > 0)
+        parts.append(_fill(rows, vectors=vectors[slots], fitted=np.column_stack(fitted), sums=None))
+    return pa.concat_tables(parts)
 
 
 def unpack_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per vector in the state of a single trial."""
-    for batch in batches:
-        for row in batch.to_pylist():
-            keys = _keys([row], row["side"])
-            factors = pa.FixedSizeListArray.from_arrays(keys.vectors.T.ravel(), len(keys.vectors))
-            yield pa.record_batch([keys.ids, keys.n_rows[0], factors], VECTORS.names).cast(VECTORS)
-
-
-def _shared_sums(
-    cells: Cells, gaps: np.ndarray, p: np.ndarray, q: np.ndarray, n_whole: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The gradient sums of the split users and of the movies."""
-    is_split = cells.user >= n_whole
-    # A split user moves at the same time as the movie, so each may close only half of their gap.
-    weights = cells.n + cells.n * is_split
-    split, n_split = cells.where(is_split), p.shape[1] - n_whole
-    return (
-        updates.gradient_sums(
-            split.user - n_whole, n_split, split.item, q, gaps[is_split], weights[is_split]
-        ),
-        updates.gradient_sums(cells.item, q.shape[1], cells.user, p, gaps, weights),
-    )
-
-
-def _cells(block: pa.Table) -> Cells:
-    arrays = (np.frombuffer(block[name][0].as_buffer(), kind) for name, kind in CELL_TYPES.items())
-    user, item, *rest = arrays
-    return Cells(user.astype(np.intp), item.astype(np.intp), *rest)
-
-
-def _keys(state: list[dict], side: str) -> Keys:
-    rows = [row for row in state if row["side"] == side]
-    rows.sort(key=lambda row: (row["shard"], row["block"]))
-    (ids,) = _matrix(rows, "ids", np.int64)
-    return Keys(rows, ids, _matrix(rows, "n_rows", np.float64), _matrix(rows, "vectors"))
-
-
-def _size(row: dict) -> int:
-    return len(row["ids"]) // np.dtype(np.int64).itemsize
-
-
-def _matrix(rows: list[dict], name: str, kind: type = np.float32) -> np.ndarray:
-    return np.hstack([np.frombuffer(row[name], kind).reshape(-1, _size(row)) for row in rows])
-
-
-def _fill(rows: list[dict], **matrices: np.ndarray) -> list[dict]:
-    """Deal the columns of matrices back to the rows that they came from."""
-    start = 0
-    for row in rows:
-        end = start + _size(row)
-        row.update({name: matrix[:, start:end].tobytes() for name, matrix in matrices.items()})
-        start = end
-    return rows
+    """One row per key and block in the state of a single trial."""
+    for rows in (pa.table(batch) for batch in batches if len(batch)):
+        ids, counts, vectors = (_matrix(rows, name) for name in ("ids", "counts", "vectors"))
+        factors = pa.FixedSizeListArray.from_arrays(vectors.ravel(), vectors.shape[1])
+        yield pa.record_batch([ids.ravel(), counts.ravel(), factors], VECTORS.names).cast(VECTORS)
+
+
+def _weights(runs: Runs, held_out_fold: int) -> np.ndarray:
+    return np.multiply(runs.cells["n"], runs.cells["fold"] != held_out_fold, dtype=np.float32)
 
 
-def _per_trial(matrix: np.ndarray, trials: Sequence[Trial], extra: int = 0) -> list[np.ndarray]:
-    return np.split(matrix, np.cumsum([trial.settings.rank + extra for trial in trials])[:-1])
+def _columns(trials: Sequence[Trial], extra: int = 0) -> list[slice]:
+    ends = np.cumsum([0] + [trial.settings.rank + extra for trial in trials])
+    return [slice(start, end) for start, end in zip(ends, ends[1:])]
+
+
+def _block_arrays(block: pa.Table, side: str, arrays: dict) -> list[np.ndarray]:
+    row = block["side"].to_pylist().index(side)
+    return [np.frombuffer(block[name][row].as_buffer(), kind) for name, kind in arrays.items()]
+
+
+def _error_log(block: int, errors: list[dict]) -> pa.Table:
+    row = {"block": block, "side": "errors", "shard": PRIVATE, "errors": errors}
+    return pa.Table.from_pylist([row], STATE)
+
+
+def _rows(state: pa.Table, side: str) -> pa.Table:
+    """One side's rows, in the order in which a block numbers its keys."""
+    order = np.lexsort((state["block"], state["shard"]))
+    return state.take(order[state["side"].to_numpy()[order] == side]).cast(STATE)
+
+
+def _matrix(rows: pa.Table, name: str) -> np.ndarray:
+    """A read-only view of one binary column, with a row per key."""
+    column = rows[name].chunk(0) if rows[name].num_chunks == 1 else rows[name].combine_chunks()
+    _, offsets, content = column.buffers()
+    start = np.frombuffer(offsets, np.int32)[column.offset]
+    values = np.frombuffer(content.slice(start, column.total_values_length), STATE_ARRAYS[name])
+    return values.reshape(pc.sum(rows["size"]).as_py(), -1)
+
+
+def _fill(rows: pa.Table, **matrices: np.ndarray | None) -> pa.Table:
+    """Replace binary columns by matrices, without copying them. Private keys have no ``sums``."""
+    for name, matrix in matrices.items():
+        column = pa.nulls(len(rows), pa.binary())
+        if matrix is not None and len(matrix):
+            matrix = np.ascontiguousarray(matrix, STATE_ARRAYS[name])
+            sizes = rows["size"].to_numpy()
+            if name == "sums":
+                sizes = sizes * (rows["shard"].to_numpy() != PRIVATE)
+            offsets = pa.array(np.append(0, np.cumsum(sizes)) * matrix[0].nbytes, pa.int32())
+            buffers = [None, offsets.buffers()[1], pa.py_buffer(matrix)]
+            column = pa.Array.from_buffers(pa.binary(), len(rows), buffers)
+        rows = rows.set_column(STATE.get_field_index(name), name, column)
+    return rows

@@ -1,132 +1,125 @@
-"""The arithmetic of one pass over one block, on matrices with a column per user or movie."""
+"""The arithmetic of one pass over one block, on matrices with a row per user or movie.
 
+Both sides are treated alike: the side being improved is "own" and the other the "partner".
+"""
+
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
 from tastegrid.models.factorization.settings import FactorSettings
 
+# A rated pair: the partner's row, the fold, and the count, mean and scatter of its values.
+CELL = np.dtype([("partner", "i4"), ("fold", "i2"), ("n", "f8"), ("mean", "f4"), ("scatter", "f4")])
+CELLS_AT_ONCE = 8_192
+# After its slopes, a row of gradient sums has two curvatures and the number of ratings.
+N_EXTRA_SUMS = 3
+
 # The expected length of the random part of a movie's first vector.
 START_LENGTH = 0.3
 # The increment and multipliers of the SplitMix64 generator (Steele, Lea and Flood, 2014).
 SPLITMIX = (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
 
-class Cells(NamedTuple):
-    """Rated pairs: their matrix columns and fold, and the count, mean and scatter of values."""
+class Runs(NamedTuple):
+    """A block's cells in one run per own key, shortest first.
 
-    user: np.ndarray
-    item: np.ndarray
-    fold: np.ndarray
-    n: np.ndarray
-    mean: np.ndarray
-    scatter: np.ndarray
+    Runs are padded with empty cells to a few common lengths, so that keys with runs of equal
+    length can be handled in one matrix product.
+    """
 
-    def where(self, keep: np.ndarray) -> "Cells":
-        """The cells under a mask."""
-        if keep.all():
-            return self
-        places = np.flatnonzero(keep)
-        return Cells(*(column[places] for column in self))
+    keys: np.ndarray
+    lengths: np.ndarray
+    cells: np.ndarray
+
+    @classmethod
+    def of(cls, own: np.ndarray, cells: np.ndarray) -> "Runs":
+        """Arrange cells, given the own key of each. Keys count from 0 without gaps."""
+        sizes = np.bincount(own)
+        grain = 2 ** np.maximum(np.log2(sizes).astype(int) - 1, 0)
+        padded = -(-sizes // grain) * grain
+        keys = np.argsort(padded, kind="stable")
+        shift = (np.cumsum(padded[keys]) - padded[keys])[np.argsort(keys)] - np.cumsum(sizes) + sizes
+        by_key = np.argsort(own, kind="stable")
+        arranged = np.zeros(padded.sum(), CELL)
+        arranged[np.arange(len(own)) + shift[own[by_key]]] = cells[by_key]
+        return cls(keys.astype(np.int32), padded[keys].astype(np.int32), arranged)
+
+    def bundles(self) -> Iterator[tuple[slice, slice]]:
+        """Stretches of equally long runs that fit the processor's cache: their keys and cells."""
+        key = cell = 0
+        while key < len(self.keys):
+            length = self.lengths[key]
+            n_equal = int(self.lengths.searchsorted(length, "right")) - key
+            n_keys = min(n_equal, max(CELLS_AT_ONCE // int(length), 1))
+            yield slice(key, key + n_keys), slice(cell, cell + n_keys * int(length))
+            key, cell = key + n_keys, cell + n_keys * int(length)
 
 
 def first_vectors(ids: np.ndarray, side: str, rank: int, mean: float, seed: int) -> np.ndarray:
     """Vectors that predict about the mean. A movie gets the same random part in every block."""
-    vectors = np.zeros((rank, len(ids)), np.float32)
-    vectors[0] = np.sqrt(abs(mean))
+    vectors = np.zeros((len(ids), rank), np.float32)
+    vectors[:, 0] = np.sqrt(abs(mean))
     if side == "item":
         increment, *multipliers = map(np.uint64, SPLITMIX)
-        offsets = np.random.SeedSequence(seed).generate_state(rank, np.uint64)
-        bits = ids.astype(np.uint64) * increment + offsets[:, None]
+        offsets = np.random.SeedSequence(abs(seed)).generate_state(rank, np.uint64)
+        bits = ids.astype(np.uint64)[:, None] * increment + offsets
         for shift, multiplier in zip((30, 27), multipliers):
             bits = (bits ^ (bits >> np.uint64(shift))) * multiplier
-        vectors[0] *= np.sign(mean)
+        vectors[:, 0] *= np.sign(mean)
         vectors += (bits / 2.0**63 - 1) * START_LENGTH * np.sqrt(3 / rank)
     return vectors
 
 
-def misfit(cells: Cells, users: np.ndarray, items: np.ndarray) -> np.ndarray:
-    """Each cell's total of value minus prediction."""
-    gaps = cells.mean.copy()
-    for of_users, of_items in zip(users, items):
-        gaps -= of_users[cells.user] * of_items[cells.item]
-    return gaps * cells.n
-
-
-def squared_error(cells: Cells, gaps: np.ndarray) -> tuple[int, float]:
-    """The number of rows behind the cells and their sum of squared errors."""
-    errors = gaps * gaps / cells.n + cells.scatter
-    return int(cells.n.sum(dtype=np.float64)), float(errors.sum(dtype=np.float64))
-
-
-def step(
-    values: np.ndarray,
-    slope: np.ndarray,
-    curvature: np.ndarray,
-    n_rows: np.ndarray,
-    side: str,
-    settings: FactorSettings,
-) -> np.ndarray:
-    """Minimize the local quadratic of the error plus the penalties and a pull to stay put."""
-    l1, l2 = settings.penalties(side)
-    stiffness = curvature + 1 / settings.learning_rate
-    target = stiffness * values + slope
-    if l1:
-        target -= np.clip(target, -l1 * n_rows, l1 * n_rows)
-    return (target / (stiffness + l2 * n_rows)).astype(np.float32)
-
-
-def descend_users(
-    cells: Cells,
-    gaps: np.ndarray,
-    users: np.ndarray,
-    items: np.ndarray,
-    n_whole: int,
-    settings: FactorSettings,
-) -> None:
-    """Improve the first ``n_whole`` users one coordinate at a time, keeping ``gaps`` current."""
-    size = users.shape[1]
-    n_rows = totals_by(cells.user, cells.n, size)
-    for of_users, of_items in zip(users, items):
-        partner = of_items[cells.item]
-        weighted = cells.n * partner
-        slope = totals_by(cells.user, gaps * partner, size)
-        curvature = totals_by(cells.user, weighted * partner, size)
-        moved = step(of_users, slope, curvature, n_rows, "user", settings)
-        moved[n_whole:] = of_users[n_whole:]
-        gaps -= (moved - of_users)[cells.user] * weighted
-        of_users[:] = moved
-
-
 def gradient_sums(
-    own: np.ndarray,
-    size: int,
-    partner: np.ndarray,
-    partners: np.ndarray,
-    gaps: np.ndarray,
-    weights: np.ndarray,
-) -> np.ndarray:
-    """One block's share of the slopes of ``size`` vectors, followed by two rows of curvature.
+    runs: Runs, weights: np.ndarray, own: np.ndarray, partners: np.ndarray, caution: np.ndarray | int
+) -> tuple[np.ndarray, np.ndarray]:
+    """This block's share of what moves each own vector, and the prediction for each cell.
 
     The first coordinate carries the mean rating and is far stiffer than the others, so it has a
     curvature of its own. The others share their summed curvature, which rules out overshooting
-    when they all move at once.
+    when all move at once. Each partner's part in the curvatures is multiplied by its ``caution``.
     """
-    slopes = [totals_by(own, gaps * values[partner], size) for values in partners]
-    lengths = (partners[0] ** 2, np.einsum("ij,ij->j", partners[1:], partners[1:]))
-    return np.array(slopes + [totals_by(own, weights * part[partner], size) for part in lengths])
-
-
-def apply_gradient(
-    vectors: np.ndarray, sums: np.ndarray, n_rows: np.ndarray, side: str, settings: FactorSettings
-) -> np.ndarray:
-    """Move vectors by the ``gradient_sums`` of all blocks together."""
-    curvature = np.repeat(sums[-2:], (1, len(vectors) - 1), axis=0)
-    return step(vectors, sums[:-2], curvature, n_rows, side, settings)
+    rank = own.shape[1]
+    table = np.ones((len(partners), rank + N_EXTRA_SUMS), np.float32)
+    table[:, :rank] = partners
+    table[:, rank] = caution * table[:, 0] ** 2
+    table[:, rank + 1] = caution * np.einsum("ij,ij->i", table[:, 1:rank], table[:, 1:rank])
+    own = own[runs.keys, :, None]
+    partner, mean = runs.cells["partner"], runs.cells["mean"]
+    sums = np.empty((len(own), 1, rank + N_EXTRA_SUMS), np.float32)
+    predictions = np.empty(len(weights), np.float32)
+    for keys, cells in runs.bundles():
+        n_keys = keys.stop - keys.start
+        met = table.take(partner[cells].reshape(n_keys, -1), axis=0)
+        predictions[cells] = (met[..., :rank] @ own[keys]).ravel()
+        gaps = weights[cells] * (mean[cells] - predictions[cells])
+        np.matmul(gaps.reshape(n_keys, 1, -1), met[..., :rank], out=sums[keys, :, :rank])
+        np.matmul(weights[cells].reshape(n_keys, 1, -1), met[..., rank:], out=sums[keys, :, rank:])
+    in_key_order = np.empty_like(sums[:, 0])
+    in_key_order[runs.keys] = sums[:, 0]
+    return in_key_order, predictions
+
+
+def step(vectors: np.ndarray, sums: np.ndarray, side: str, settings: FactorSettings) -> np.ndarray:
+    """A proximal gradient step, given the ``gradient_sums`` of all blocks together.
+
+    It minimizes a quadratic model of the error, plus the penalties, plus a pull towards the
+    present vector whose strength is the inverse of the learning rate.
+    """
+    rank = vectors.shape[1]
+    l1, l2 = settings.penalties(side)
+    slope, curvatures, n_rows = sums[:, :rank], sums[:, rank:-1], sums[:, -1:]
+    stiffness = (curvatures + 1 / settings.learning_rate).repeat((1, rank - 1), axis=1)
+    target = stiffness * vectors + slope
+    if l1:
+        target -= np.clip(target, -l1 * n_rows, l1 * n_rows)
+    return target / (stiffness + l2 * n_rows)
 
 
-def totals_by(slots: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
-    """The sum of the values that belong to each slot."""
-    totals = np.zeros(size, values.dtype)
-    np.add.at(totals, slots, values)
-    return totals
+def squared_error(runs: Runs, predictions: np.ndarray, counted: np.ndarray) -> tuple[int, float]:
+    """The number of rows behind the counted cells, and their sum of squared errors."""
+    n = runs.cells["n"] * counted
+    squares = n @ (runs.cells["mean"] - predictions) ** 2 + runs.cells["scatter"] @ counted
+    return int(n.sum()), float(squares)

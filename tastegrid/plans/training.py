@@ -15,6 +15,7 @@ from tastegrid.models.factorization import FactorModel, FactorSettings
 from tastegrid.models.hybrid import HybridModel
 from tastegrid.sources.folders import Folder
 from tastegrid.sources.outputs import Output
+from tastegrid.sources.scratch import materialize
 
 PENALTIES_FILE = "penalties.json"
 RANK_FILE = "rank.json"
@@ -119,7 +120,7 @@ def train_final_model(
     with Output(training.sparkSession, output).publish() as folder:
         saved = folder / "model"
         additive = AdditiveModel.fit(training, movies, lambda_item, lambda_user, save_to=saved)
-        residuals = additive.residuals(training)
+        residuals = materialize(additive.residual_triples(training))
         rank = write_rank(residuals, "residual", search, folder)
         fit_at_rank(residuals, "residual", search, rank, saved)
         write_holdout_score(HybridModel.load(saved), holdout, folder)
@@ -149,8 +150,15 @@ def fit_at_rank(
     rows: DataFrame, value: str, search: RankSearch, rank: int, folder: Folder
 ) -> FactorModel:
     """Save the long final fit of a rank search."""
-    settings, n_passes = search.at_rank(rank), search.n_final_passes
-    return FactorModel.fit(rows, settings, n_passes, value=value, seed=search.seed, save_to=folder)
+    return FactorModel.fit(
+        rows,
+        search.at_rank(rank),
+        search.n_final_passes,
+        value=value,
+        seed=search.seed,
+        min_gain=search.min_gain,
+        save_to=folder,
+    )
 
 
 def write_holdout_score(model: HybridModel, holdout: DataFrame, folder: Folder) -> None:
