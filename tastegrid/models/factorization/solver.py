@@ -1,9 +1,9 @@
 """Fit factorizations by alternating proximal gradient steps (Bolte, Sabach and Teboulle, 2014).
 
-The ratings are dealt into blocks once and stay where they are. A pass then takes two stages:
+The ratings are dealt into blocks once and stay where they are. Two stages then take turns:
 
-1. Each block moves the vectors of its whole users, and sums up gradients for the vectors it shares
-   with other blocks: those of its movies and split users.
+1. Each block makes some passes that move the vectors of its whole users. It then sums up gradients
+   for the vectors that it shares with other blocks: those of its movies and split users.
 2. Each shard of the shared vectors adds up the blocks' sums, takes a step and sends it back.
 
 Only vectors and per-block sums are shuffled, and no vector is collected or broadcast. Many trials
@@ -14,6 +14,7 @@ from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -22,12 +23,12 @@ from tastegrid.defaults import FACTOR_SEED
 from tastegrid.functions.measures import rmse_from_totals
 from tastegrid.models.factorization import tasks
 from tastegrid.models.factorization.blocks import Layout
-from tastegrid.models.factorization.settings import Trial
+from tastegrid.models.factorization.settings import Schedule, Trial
 from tastegrid.session import cached
 from tastegrid.sources.dataset import PAIR
 from tastegrid.sources.scratch import Scratch
 
-PASSES_PER_CHECKPOINT = 5
+EXCHANGES_PER_CHECKPOINT = 5
 RAW_PARQUET = {"compression": "none", "parquet.enable.dictionary": "false"}
 STATE_SCHEMA = from_arrow_schema(tasks.STATE)
 
@@ -91,68 +92,48 @@ def trial_errors(
 
 @contextmanager
 def solve(
-    rows: DataFrame,
-    trials: Sequence[Trial],
-    after_passes: Collection[int],
-    seed: int,
-    has_settled: Callable[[Fit], bool] | None = None,
+    rows: DataFrame, trials: Sequence[Trial], after_passes: Collection[int], seed: int
 ) -> Iterator[Fit]:
     """Fit on ``user_id, item_id, fold, value``. The result lasts until the ``with`` block ends.
 
-    Errors are logged after the given numbers of passes, and the fit ends with the highest of
-    them, or at the first checkpoint at which it ``has_settled``. The rows are scanned a few times
-    before the first pass, so costly ones should be stored.
+    The rows are scanned a few times before the first pass, so costly ones should be stored.
     """
     if not trials or min(after_passes, default=0) < 1:
         raise ValueError("A factorization needs at least one trial and at least one pass.")
-    spark = rows.sparkSession
+    spark, schedule = rows.sparkSession, Schedule(frozenset(after_passes))
     rows = rows.select(*(F.col(key).cast("long") for key in PAIR), "fold", "value").dropna()
-    without = [F.avg(F.when(F.col("fold") != fold, F.col("value"))) for _, fold in trials]
+    without = [F.expr(f"avg(value) FILTER (WHERE fold != {fold})") for _, fold in trials]
     n_rows, *means = rows.agg(F.count("*"), *without).first()
     layout = Layout.choose(spark, n_rows, sum(trial.settings.rank for trial in trials))
 
+    def start(block: pa.Table) -> pa.Table:
+        return tasks.start_block(trials, means, seed, block)
+
+    def visit(blocks: DataFrame, state: DataFrame, passes: range) -> DataFrame:
+        cells = blocks.drop(*tasks.KEY_ARRAYS).groupBy("block")
+        return cells.cogroup(layout.group(state, "block")).applyInArrow(
+            lambda block, own: tasks.visit_block(trials, schedule, passes, block, own), STATE_SCHEMA
+        )
+
+    def exchange(state: DataFrame, passes: range) -> DataFrame:
+        owner = F.expr(f"if(shard = {tasks.PRIVATE}, block, shard)")
+        return layout.group(state.withColumn("owner", owner), "owner").applyInArrow(
+            lambda own: tasks.combine_shard(trials, schedule, passes, own), STATE_SCHEMA
+        )
+
     with _Checkpoints(spark) as packed, _Checkpoints(spark) as states:
         with cached(layout.spread(packed.save(layout.pack(rows)), "block")) as blocks:
-            state, logged = _start(blocks, trials, means, seed), None
-            for n_done in range(1, max(after_passes) + 1):
-                state = _combine(layout, _visit(layout, blocks, state, trials, logged), trials)
-                logged = n_done if n_done in after_passes else None
-                if n_done % PASSES_PER_CHECKPOINT == 0 and n_done < max(after_passes):
+            keys = blocks.drop(*tasks.RUN_ARRAYS).groupBy("block")
+            state = keys.applyInArrow(start, STATE_SCHEMA)
+            *stretches, last = schedule.stretches()
+            for number, passes in enumerate(stretches, start=1):
+                state = exchange(visit(blocks, state, passes), passes)
+                if number % EXCHANGES_PER_CHECKPOINT == 0 and number < len(stretches):
                     state = states.save(state)
-                    if has_settled and has_settled(Fit(state, means)):
-                        break
-            state = states.save(_visit(layout, blocks, state, trials, n_done, learn=False))
+            state = states.save(visit(blocks, state, last))
         yield Fit(state, means)
 
 
-def _start(
-    blocks: DataFrame, trials: Sequence[Trial], means: list[float | None], seed: int
-) -> DataFrame:
-    return blocks.drop(*tasks.RUN_ARRAYS).groupBy("block").applyInArrow(
-        lambda block: tasks.start_block(trials, means, seed, block), STATE_SCHEMA
-    )
-
-
-def _visit(
-    layout: Layout,
-    blocks: DataFrame,
-    state: DataFrame,
-    trials: Sequence[Trial],
-    n_done: int | None,
-    learn: bool = True,
-) -> DataFrame:
-    together = blocks.drop(*tasks.KEY_ARRAYS).groupBy("block").cogroup(layout.group(state, "block"))
-    return together.applyInArrow(
-        lambda block, rows: tasks.visit_block(trials, n_done, learn, block, rows), STATE_SCHEMA
-    )
-
-
-def _combine(layout: Layout, state: DataFrame, trials: Sequence[Trial]) -> DataFrame:
-    owner = F.expr(f"if(shard = {tasks.PRIVATE}, block, shard)")
-    shards = layout.group(state.withColumn("owner", owner), "owner")
-    return shards.applyInArrow(lambda rows: tasks.combine_shard(trials, rows), STATE_SCHEMA)
-
-
 class _Checkpoints:
     """Saves a table again and again, keeping only the newest copy, and that until the end."""
 

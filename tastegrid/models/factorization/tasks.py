@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tastegrid.models.factorization import updates
-from tastegrid.models.factorization.settings import Trial
+from tastegrid.models.factorization.settings import Schedule, Trial
 from tastegrid.models.factorization.updates import CELL, N_EXTRA_SUMS, Runs
 
 SIDES = ("user", "item")
@@ -91,62 +91,66 @@ def start_block(
 
 
 def visit_block(
-    trials: Sequence[Trial], n_done: int | None, learn: bool, block: pa.Table, state: pa.Table
+    trials: Sequence[Trial], schedule: Schedule, passes: range, block: pa.Table, state: pa.Table
 ) -> pa.Table:
-    """Log each trial's errors after ``n_done`` passes, if given, and ``learn`` from this block.
+    """Make a stretch of passes over one block.
 
-    Whole users take their step here. Movies and split users only get their ``sums``.
+    Whole users take their steps here. Movies and split users only get their ``sums``.
     """
     by_user, by_item = (Runs(*_block_arrays(block, side, RUN_ARRAYS)) for side in SIDES)
     users, items, log = (_rows(state, side) for side in (*SIDES, "errors"))
     user_vectors, user_fitted = _matrix(users, "vectors").copy(), _matrix(users, "fitted").copy()
     item_vectors, item_fitted = _matrix(items, "vectors"), _matrix(items, "fitted")
     is_split = np.repeat(users["shard"].to_numpy() != PRIVATE, users["size"])
-    n_whole = np.count_nonzero(~is_split)
+    whole = slice(np.count_nonzero(~is_split))
     errors, user_sums, item_sums = log["errors"][0].as_py(), [], []
 
-    for number, (settings, fold), columns in zip(range(len(trials)), trials, _columns(trials)):
-        p, q = user_vectors[:, columns], item_vectors[:, columns]
-        # A split user moves at the same time as the movies, so each may close only half the gap.
-        sums, predictions = updates.gradient_sums(by_user, _weights(by_user, fold), p, q, 1)
-        sums[n_whole:, settings.rank : -1] *= 2
-        if n_done is not None:
-            held_out = by_user.cells["fold"] == fold
-            warm = user_fitted[by_user.keys, number].repeat(by_user.lengths)
-            warm &= item_fitted[by_user.cells["partner"], number]
-            trained = updates.squared_error(by_user, predictions, ~held_out)
-            scored = updates.squared_error(by_user, predictions, held_out & warm)
-            errors.append(dict(zip(ERRORS.names, (n_done, number, *trained, *scored))))
-        if learn:
-            p[:n_whole] = updates.step(p[:n_whole], sums[:n_whole], "user", settings)
-            user_fitted[:n_whole, number] = sums[:n_whole, -1] > 0
-            user_sums.append(sums[n_whole:].copy())
-            sums, _ = updates.gradient_sums(by_item, _weights(by_item, fold), q, p, 1 + is_split)
-            item_sums.append(sums)
-
-    if learn:
-        users = _fill(users, vectors=user_vectors, fitted=user_fitted, sums=np.hstack(user_sums))
-        items = _fill(items, sums=np.hstack(item_sums))
+    for number, ((settings, fold), columns) in enumerate(zip(trials, _columns(trials))):
+        p, q = user_vectors[:, columns].copy(), item_vectors[:, columns]
+        weights, partners = by_user.weights(fold), updates.partner_table(q)
+        for pass_no in passes:
+            sums, predictions = updates.gradient_sums(by_user, weights, p, partners)
+            if pass_no - 1 in schedule.logged_passes:
+                fitted = user_fitted[:, number], item_fitted[:, number]
+                found = updates.squared_errors(by_user, predictions, fold, *fitted)
+                errors.append(dict(zip(ERRORS.names, (pass_no - 1, number, *found))))
+            if pass_no <= schedule.n_passes:
+                now = schedule.settings_for(settings, pass_no)
+                p[whole] = updates.step(p[whole], sums[whole], "user", now)
+                user_fitted[whole, number] = sums[whole, -1] > 0
+        user_vectors[:, columns] = p
+        if passes[-1] <= schedule.n_passes:
+            # A split user moves at the same time as the movies, so each may close half of the gap.
+            sums[is_split, settings.rank : -1] *= 2
+            partners = updates.partner_table(p, caution=1 + is_split)
+            user_sums.append(sums[is_split])
+            item_sums.append(updates.gradient_sums(by_item, by_item.weights(fold), q, partners)[0])
+
+    users = _fill(users, vectors=user_vectors, fitted=user_fitted)
+    if item_sums:
+        users, items = _fill(users, sums=np.hstack(user_sums)), _fill(items, sums=np.hstack(item_sums))
     return pa.concat_tables([users, items, _error_log(block["block"][0].as_py(), errors)])
 
 
-def combine_shard(trials: Sequence[Trial], state: pa.Table) -> pa.Table:
+def combine_shard(
+    trials: Sequence[Trial], schedule: Schedule, passes: range, state: pa.Table
+) -> pa.Table:
     """Add up the blocks' sums for each shared key and hand every block the moved vectors."""
+    settings = [schedule.settings_for(trial.settings, passes[-1], len(passes)) for trial in trials]
     is_private = pc.equal(state["shard"], PRIVATE)
     state = state.select(STATE.names).cast(STATE)
     parts, shared = [state.filter(is_private)], state.filter(pc.invert(is_private))
     for side in shared["side"].unique().to_pylist():
         rows = _rows(shared, side)
-        ids, first, slots = np.unique(_matrix(rows, "ids"), return_index=True, return_inverse=True)
-        slots, shares = slots.ravel(), _matrix(rows, "sums")
-        sums, cuts = np.zeros((len(ids), shares.shape[1])), np.cumsum(rows["size"])
+        ids, shares = _matrix(rows, "ids").ravel(), _matrix(rows, "sums")
+        _, first, slots = np.unique(ids, return_index=True, return_inverse=True)
+        sums, cuts = np.zeros((len(first), shares.shape[1])), np.cumsum(rows["size"])
         for slots_of_block, share in zip(np.split(slots, cuts), np.split(shares, cuts)):
             sums[slots_of_block] += share
         vectors, fitted = _matrix(rows, "vectors")[first], []
-        for trial, columns, of_sums in zip(trials, _columns(trials), _columns(trials, N_EXTRA_SUMS)):
-            own = sums[:, of_sums]
-            vectors[:, columns] = updates.step(vectors[:, columns], own, side, trial.settings)
-            fitted.append(own[slots, -1] > 0)
+        for now, columns, of_sums in zip(settings, _columns(trials), _columns(trials, N_EXTRA_SUMS)):
+            vectors[:, columns] = updates.step(vectors[:, columns], sums[:, of_sums], side, now)
+            fitted.append(sums[slots, of_sums.stop - 1] > 0)
         parts.append(_fill(rows, vectors=vectors[slots], fitted=np.column_stack(fitted), sums=None))
     return pa.concat_tables(parts)
 
@@ -159,10 +163,6 @@ def unpack_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.record_batch([ids.ravel(), counts.ravel(), factors], VECTORS.names).cast(VECTORS)
 
 
-def _weights(runs: Runs, held_out_fold: int) -> np.ndarray:
-    return np.multiply(runs.cells["n"], runs.cells["fold"] != held_out_fold, dtype=np.float32)
-
-
 def _columns(trials: Sequence[Trial], extra: int = 0) -> list[slice]:
     ends = np.cumsum([0] + [trial.settings.rank + extra for trial in trials])
     return [slice(start, end) for start, end in zip(ends, ends[1:])]

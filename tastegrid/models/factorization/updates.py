@@ -46,6 +46,10 @@ class Runs(NamedTuple):
         arranged[np.arange(len(own)) + shift[own[by_key]]] = cells[by_key]
         return cls(keys.astype(np.int32), padded[keys].astype(np.int32), arranged)
 
+    def weights(self, held_out_fold: int) -> np.ndarray:
+        """Each cell's number of training rows."""
+        return np.multiply(self.cells["n"], self.cells["fold"] != held_out_fold, dtype=np.float32)
+
     def bundles(self) -> Iterator[tuple[slice, slice]]:
         """Stretches of equally long runs that fit the processor's cache: their keys and cells."""
         key = cell = 0
@@ -72,27 +76,33 @@ def first_vectors(ids: np.ndarray, side: str, rank: int, mean: float, seed: int)
     return vectors
 
 
-def gradient_sums(
-    runs: Runs, weights: np.ndarray, own: np.ndarray, partners: np.ndarray, caution: np.ndarray | int
-) -> tuple[np.ndarray, np.ndarray]:
-    """This block's share of what moves each own vector, and the prediction for each cell.
+def partner_table(vectors: np.ndarray, caution: np.ndarray | int = 1) -> np.ndarray:
+    """Each vector, followed by what one of its ratings adds to the other side's extra sums.
 
     The first coordinate carries the mean rating and is far stiffer than the others, so it has a
     curvature of its own. The others share their summed curvature, which rules out overshooting
-    when all move at once. Each partner's part in the curvatures is multiplied by its ``caution``.
+    when all move at once.
     """
-    rank = own.shape[1]
-    table = np.ones((len(partners), rank + N_EXTRA_SUMS), np.float32)
-    table[:, :rank] = partners
+    rank = vectors.shape[1]
+    table = np.ones((len(vectors), rank + N_EXTRA_SUMS), np.float32)
+    table[:, :rank] = vectors
     table[:, rank] = caution * table[:, 0] ** 2
     table[:, rank + 1] = caution * np.einsum("ij,ij->i", table[:, 1:rank], table[:, 1:rank])
-    own = own[runs.keys, :, None]
+    return table
+
+
+def gradient_sums(
+    runs: Runs, weights: np.ndarray, own: np.ndarray, partners: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """This block's share of what moves each own vector, and the prediction for each cell."""
+    rank = own.shape[1]
+    own = own.take(runs.keys, axis=0)[..., None]
     partner, mean = runs.cells["partner"], runs.cells["mean"]
     sums = np.empty((len(own), 1, rank + N_EXTRA_SUMS), np.float32)
     predictions = np.empty(len(weights), np.float32)
     for keys, cells in runs.bundles():
         n_keys = keys.stop - keys.start
-        met = table.take(partner[cells].reshape(n_keys, -1), axis=0)
+        met = partners.take(partner[cells].reshape(n_keys, -1), axis=0)
         predictions[cells] = (met[..., :rank] @ own[keys]).ravel()
         gaps = weights[cells] * (mean[cells] - predictions[cells])
         np.matmul(gaps.reshape(n_keys, 1, -1), met[..., :rank], out=sums[keys, :, :rank])
@@ -118,8 +128,23 @@ def step(vectors: np.ndarray, sums: np.ndarray, side: str, settings: FactorSetti
     return target / (stiffness + l2 * n_rows)
 
 
-def squared_error(runs: Runs, predictions: np.ndarray, counted: np.ndarray) -> tuple[int, float]:
-    """The number of rows behind the counted cells, and their sum of squared errors."""
-    n = runs.cells["n"] * counted
-    squares = n @ (runs.cells["mean"] - predictions) ** 2 + runs.cells["scatter"] @ counted
-    return int(n.sum()), float(squares)
+def squared_errors(
+    runs: Runs,
+    predictions: np.ndarray,
+    held_out_fold: int,
+    own_fitted: np.ndarray,
+    partner_fitted: np.ndarray,
+) -> tuple[int, float, int, float]:
+    """The number and summed squared error of the training rows, then of the warm held-out rows."""
+    cells = runs.cells
+    squares = cells["n"] * (cells["mean"] - predictions) ** 2 + cells["scatter"]
+    trained = cells["fold"] != held_out_fold
+    held_out = np.flatnonzero(~trained)
+    own = runs.keys[np.cumsum(runs.lengths).searchsorted(held_out, "right")]
+    warm = held_out[own_fitted[own] & partner_fitted[cells["partner"][held_out]]]
+    return (
+        int(cells["n"].sum(where=trained)),
+        float(squares.sum(where=trained)),
+        int(cells["n"][warm].sum()),
+        float(squares[warm].sum()),
+    )
