@@ -19,17 +19,18 @@ from tastegrid.sources.dataset import PAIR
 MAX_BLOCK_ROWS = 2**21
 MAX_BLOCK_WORK = 2**27
 MIN_BLOCK_WORK = 2**18
-# A user is split into pieces of at most this share of a block.
+# A large user is split into pieces of this share of a block, but no smaller than is worth it.
 PIECES_PER_BLOCK = 4
+MIN_PIECE_ROWS = 2**12
 
 
 @dataclass(frozen=True)
 class Layout:
-    """The number of blocks, which is also that of the shards, and of the tasks they run in."""
+    """How many blocks and shards there are, in how many tasks, and where users are split."""
 
-    n_rows: int
     n_blocks: int
     n_partitions: int
+    piece_rows: float
 
     @classmethod
     def choose(cls, spark: SparkSession, n_rows: int, width: int) -> "Layout":
@@ -39,12 +40,13 @@ class Layout:
         worthwhile = math.ceil(n_rows * width / MIN_BLOCK_WORK)
         n_blocks = max(2, min(math.ceil(needed / cores) * cores, worthwhile))
         shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        return cls(n_rows, n_blocks, min(n_blocks, max(shuffle_partitions, 4 * cores)))
+        n_partitions = min(n_blocks, max(shuffle_partitions, 4 * cores))
+        piece_rows = max(n_rows / n_blocks / PIECES_PER_BLOCK, MIN_PIECE_ROWS)
+        return cls(n_blocks, n_partitions, piece_rows)
 
     def place(self, rows: DataFrame) -> DataFrame:
         """Turn ``user_id, item_id, fold, value`` into cells with a block and two shards."""
-        piece_size = max(self.n_rows / self.n_blocks / PIECES_PER_BLOCK, 1)
-        n_pieces = F.ceil(F.count("*") / piece_size).alias("n_pieces")
+        n_pieces = F.ceil(F.count("*") / self.piece_rows).alias("n_pieces")
         # Each of these users fills a piece, so there are at most PIECES_PER_BLOCK per block.
         split_users = F.broadcast(rows.groupBy("user_id").agg(n_pieces).where("n_pieces > 1"))
         home = self._slot(F.xxhash64("user_id"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tastegrid.defaults import RATING_LEVELS
 from tastegrid.functions.dates import utc_date
 from tastegrid.sources.dataset import PAIR, RATING_COLUMNS
-from tastegrid.sources.outputs import fingerprint
+from tastegrid.sources.outputs import content_digest, fingerprint
 
 
 class ArrivalBatch(NamedTuple):
@@ -54,17 +54,17 @@ def arrival_batches(events: DataFrame, months: int = 1) -> list[ArrivalBatch]:
     received_at = F.col("received_at")
     day = utc_date(F.unix_seconds(received_at))
     first_month = F.floor((F.year(day) * 12 + F.month(day) - 1) / months) * months
-    periods = events.groupBy(first_month).agg(F.count("*"), F.bit_xor(F.xxhash64("event_id")))
+    periods = events.groupBy(first_month).agg(content_digest("event_id"))
 
     def start_of(month: int) -> datetime:
         return datetime(month // 12, month % 12 + 1, 1, tzinfo=timezone.utc)
 
     batches = []
-    for month, *content in sorted(periods.collect()):
+    for month, content in sorted(periods.collect()):
         start, end = start_of(month), start_of(month + months)
         period = f"{start:%Y-%m}"
         rows = events.where((received_at >= start) & (received_at < end))
-        batches.append(ArrivalBatch(period, f"{period}.{fingerprint(*content)}", rows))
+        batches.append(ArrivalBatch(period, f"{period}.{fingerprint(content)}", rows))
     return batches
 
 

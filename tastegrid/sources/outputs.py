@@ -18,7 +18,8 @@ from contextlib import contextmanager
 from datetime import datetime, timezone
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tastegrid.sources.folders import Folder
 
@@ -86,3 +87,8 @@ class Output:
 def fingerprint(*settings: object) -> str:
     """A short digest for labels, so that a step is not resumed under different settings."""
     return hashlib.sha256(repr(settings).encode()).hexdigest()[:12]
+
+
+def content_digest(*columns: str) -> Column:
+    """Aggregate: a value for ``fingerprint`` that changes with the rows but not with their order."""
+    return F.array(F.count("*"), F.bit_xor(F.xxhash64(*columns)))

@@ -1,8 +1,10 @@
 """Helpers that the tests share: sessions, small tables, and comparison with SQL."""
 
+import inspect
+import io
 import os
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -10,7 +12,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tastegrid.session import build_session
+from tastegrid.session import build_session, small_table
+from tastegrid.sources.dataset import RATING_SCHEMA
 
 TABLES = (
     "ratings",
@@ -92,6 +95,33 @@ def assert_same_rows(actual, expected):
             assert found.equals(wanted), name
 
 
+def rating_table(spark, rows):
+    """A rating table from ``(user, item, rating, ts)`` tuples."""
+    return small_table(spark, rows, RATING_SCHEMA)
+
+
+def queries_of(*modules):
+    """Each public function of the modules, with the SQL stated beside it or None."""
+    return {
+        function: getattr(module, f"{name.upper()}_SQL", None)
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def physical_plan(table):
+    """The text of a table's physical plan."""
+    with redirect_stdout(io.StringIO()) as text:
+        table.explain("formatted")
+    return text.getvalue()
+
+
+def root_mean_square(errors):
+    """The RMSE of an array of errors."""
+    return float(np.sqrt(np.mean(np.square(errors))))
+
+
 def _in_order(table):
     exact, rounded, columns = {}, {}, {}
     for name, column in zip(table.column_names, table.columns):
