@@ -7,7 +7,8 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastegrid.plans import current_ratings, datasets, ingest, report, serving, study, training, upkeep
+from tastegrid.plans import datasets, ingest, report, serving, study, training, upkeep
+from tastegrid.plans.current_ratings import upsert_events
 from tastegrid.session import build_session
 from tastegrid.sources.outputs import Output
 from tastegrid.streaming import feeds, ratings, scoring
@@ -34,7 +35,7 @@ BATCH_JOBS = {
     "final-study": study.run_final_study,
     "score-requests": serving.score_requests,
     "recommend": serving.write_recommendations,
-    "upsert-events": current_ratings.upsert_events,
+    "upsert-events": upsert_events,
     "merge-catalogue": upkeep.merge_catalogue,
     "refresh-effects": upkeep.refresh_effects,
 }
@@ -124,7 +125,7 @@ def _add_setting(command: argparse.ArgumentParser, name: str, default: object) -
 
 def _value(name: str, default: object, options: dict) -> object:
     if dataclasses.is_dataclass(default):
-        fields = {key: _value(f"{name}_{key}", each, options) for key, each in vars(default).items()}
+        fields = {key: _value(f"{name}_{key}", own, options) for key, own in vars(default).items()}
         return dataclasses.replace(default, **fields)
     return tuple(options[name]) if isinstance(default, tuple) else options[name]
 

@@ -3,6 +3,9 @@
 # The rating scale: half stars from 0.5 to 5.
 RATING_LEVELS = tuple(half_stars / 2 for half_stars in range(1, 11))
 
+# The quartiles that profiles and box plots report, by column name.
+QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+
 # A popular movie or heavy user has more than 150 ratings; an active user has at least 150.
 MIN_POPULAR_RATINGS = 151
 MIN_ACTIVE_RATINGS = 150

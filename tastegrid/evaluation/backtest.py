@@ -71,7 +71,8 @@ def _yearly_item_models(rows: DataFrame, lambda_item: float) -> DataFrame:
     models = F.array(*models).cast("array<struct<year: int, n_train: bigint, mu: double>>")
     tested = totals.select("item_id").distinct().select("item_id", F.inline(models))
 
-    earlier = Window.partitionBy("item_id").orderBy("year").rangeBetween(Window.unboundedPreceding, -1)
+    by_year = Window.partitionBy("item_id").orderBy("year")
+    earlier = by_year.rangeBetween(Window.unboundedPreceding, -1)
     n, mu = F.sum("n").over(earlier), F.col("mu")
     b_item = shrunk_mean(F.sum("rating_sum").over(earlier) - n * mu, n, lambda_item)
     return (

@@ -15,7 +15,9 @@ from tastegrid.models.factorization.search import best_unseen
 from tastegrid.operators.lookup import lookup
 from tastegrid.operators.support import rated
 
+# Bounds on a tile's users, their ratings and its movies, and the fewest users worth a task.
 MAX_TILE_USERS = 200_000
+MAX_TILE_RATINGS = 10_000_000
 MAX_TILE_ITEMS = 100_000
 MIN_TILE_USERS = 2_000
 
@@ -66,13 +68,15 @@ def recommend(
     if n_slices > 1:
         order = Window.partitionBy("user_id").orderBy(F.desc("score"), "item_id")
         best = best.withColumn("place", F.row_number().over(order))
-    titled = lookup(best.where(F.col("place") <= n_places), movies.select("item_id", "title"), "item_id")
+        best = best.where(F.col("place") <= n_places)
+    titled = lookup(best, movies.select("item_id", "title"), "item_id")
     return titled.select("user_id", "place", "item_id", "title", "score")
 
 
 def _user_groups(users: DataFrame) -> int:
-    n_users, cores = users.count(), users.sparkSession.sparkContext.defaultParallelism
-    return math.ceil(max(n_users / MAX_TILE_USERS, min(cores, n_users / MIN_TILE_USERS), 1))
+    n_users, n_ratings = users.agg(F.count("*"), F.zeroifnull(F.sum("n"))).first()
+    worthwhile = min(users.sparkSession.sparkContext.defaultParallelism, n_users / MIN_TILE_USERS)
+    return math.ceil(max(n_users / MAX_TILE_USERS, n_ratings / MAX_TILE_RATINGS, worthwhile, 1))
 
 
 def _share(key: str, n_shares: int) -> Column:

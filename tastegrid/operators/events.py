@@ -26,8 +26,8 @@ class ArrivalBatch(NamedTuple):
 
 
 def valid_events(events: DataFrame) -> DataFrame:
-    """The complete events with a rating on the scale, each once."""
-    return events.where(_fault().isNull()).select(*RATING_COLUMNS, "event_id").distinct()
+    """The complete events with a rating on the scale. Copies of an event are still there."""
+    return events.where(_fault().isNull()).select(*RATING_COLUMNS, "event_id")
 
 
 def invalid_events(events: DataFrame) -> DataFrame:

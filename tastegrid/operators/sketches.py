@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tastegrid.defaults import QUARTILES
 from tastegrid.functions.dates import rating_week
 from tastegrid.operators.support import rated
 
@@ -77,5 +78,5 @@ def _distinct_sketch(value: Column) -> Column:
 
 
 def _quartiles(number: Column) -> list[Column]:
-    estimates = F.percentile_approx(number, [0.25, 0.5, 0.75], QUANTILE_ACCURACY)
-    return [estimates[place].alias(name) for place, name in enumerate(("q1", "median", "q3"))]
+    estimates = F.percentile_approx(number, list(QUARTILES.values()), QUANTILE_ACCURACY)
+    return [estimates[place].alias(name) for place, name in enumerate(QUARTILES)]

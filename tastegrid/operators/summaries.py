@@ -88,23 +88,18 @@ def histogram(counts: DataFrame, n_bins: int = 10) -> DataFrame:
     lowest, width, bin_no = F.col("lowest"), F.col("width"), F.col("bin_no")
     last_bin = F.when(width > 0, n_bins - 1).when(width == 0, 0)
 
-    def falls_in_bin(level: Column) -> Column:
-        position = F.coalesce(F.try_divide(level["rating"] - lowest, width), F.lit(0))
-        return F.ceil(position - 0.5) == bin_no
+    def add_if_in_bin(count: Column, level: Column) -> Column:
+        position = F.zeroifnull(F.try_divide(level["rating"] - lowest, width))
+        return count + F.when(F.ceil(position - 0.5) == bin_no, level["n"]).otherwise(0)
 
     return scale.withColumn("bin_no", F.explode(F.sequence(F.lit(0), last_bin))).select(
         "bin_no",
         (lowest + bin_no * width).alias("centre"),
-        count_of_levels(F.filter("levels", falls_in_bin)).alias("n"),
+        F.aggregate("levels", F.lit(0).cast("long"), add_if_in_bin).alias("n"),
         "overall_mean",
     )
 
 
-def count_of_levels(levels: Column) -> Column:
-    """The number of ratings in an array of ``(rating, n)`` structs."""
-    return F.aggregate(levels, F.lit(0).cast("long"), lambda count, level: count + level["n"])
-
-
 def top_movies(
     item_means: DataFrame,
     movies: DataFrame,

@@ -39,7 +39,7 @@ def with_group_means(ratings: DataFrame) -> DataFrame:
 
 
 def with_novelty(rows: DataFrame, training: DataFrame) -> DataFrame:
-    """Add ``new_item`` and ``new_user`` for keys that training lacks, and ``is_cold`` for either."""
+    """Add ``new_item`` and ``new_user`` for keys not in training, and ``is_cold`` for either."""
     for side in ("item", "user"):
         flag = f"new_{side}"
         known = rated(training).select(f"{side}_id").distinct().withColumn(flag, F.lit(False))

@@ -1,14 +1,20 @@
 """A stored table with each user's current rating of each movie.
 
 Rewriting a long history for every small batch would cost more than all else. A batch therefore
-only writes its own ``changes``, and every few batches these are folded into a new ``snapshot``.
-Reading never shuffles the rows of the snapshot that no change touches.
+only writes its own ``changes``. These are folded into a new ``snapshot`` once they have grown to a
+fair share of the last one. While the changes can be broadcast, reading shuffles only the rows of
+the snapshot that they touch.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastegrid.operators.events import arrival_batches, invalid_events, latest_per_pair, valid_events
+from tastegrid.operators.events import (
+    arrival_batches,
+    invalid_events,
+    latest_per_pair,
+    valid_events,
+)
 from tastegrid.operators.support import rated
 from tastegrid.session import small_table
 from tastegrid.sources.dataset import PAIR, RATING_COLUMNS, RATING_SCHEMA
@@ -17,12 +23,15 @@ from tastegrid.sources.outputs import Output
 
 SCHEMA = f"{RATING_SCHEMA}, event_id BIGINT, n_events BIGINT"
 HISTORY = "history"
+# A new snapshot is worth writing when the changes take up this share of the old one's space.
+SNAPSHOT_SHARE = 0.2
 
 
 class CurrentRatings:
     """The table under one output path, with the columns of ``SCHEMA``.
 
-    ``event_id`` names the event that set the rating, and ``n_events`` counts those merged.
+    ``event_id`` names the event that set the rating, and ``n_events`` counts those merged,
+    copies included. Whether a snapshot is due is checked every ``batches_per_snapshot`` batches.
     """
 
     def __init__(self, spark: SparkSession, path: str, batches_per_snapshot: int = 6):
@@ -43,21 +52,20 @@ class CurrentRatings:
 
         def write_batch(folder: Folder) -> None:
             folder.write_all(changes=batch_changes(events), quarantine=invalid_events(events))
-            snapshot, pending = self._parts()
-            if len(pending) + 1 >= self._batches_per_snapshot:
-                folder.write("snapshot", _apply(snapshot, self._changes([*pending, folder])))
+            base, pending = self._parts()
+            if self._snapshot_is_due(base, [*pending, folder]):
+                folder.write("snapshot", self._table(base, [*pending, folder]))
 
         self._output.once(label, write_batch)
 
     def read(self) -> DataFrame:
         """The whole table."""
-        snapshot, pending = self._parts()
-        return _apply(snapshot, self._changes(pending)) if pending else snapshot
+        return self._table(*self._parts())
 
     def rows_for(self, pairs: DataFrame) -> DataFrame:
         """The stored rows of some distinct pairs."""
-        snapshot, pending = self._parts()
-        rows = snapshot.unionByName(self._changes(pending))
+        base, pending = self._parts()
+        rows = self._read("snapshot", base).union(self._read("changes", pending))
         return latest_per_pair(rows.join(pairs, list(PAIR), "left_semi"))
 
     def quarantine(self) -> DataFrame:
@@ -65,17 +73,26 @@ class CurrentRatings:
         batches = [version for version in self._output.versions if version.label != HISTORY]
         return self._output.read_appended("quarantine", batches)
 
-    def _parts(self) -> tuple[DataFrame, list[Folder]]:
-        """The last snapshot and the batches since."""
+    def _parts(self) -> tuple[list[Folder], list[Folder]]:
+        """The folder with the last snapshot, if there is one, and the batches since."""
         pending = []
         for _, _, folder in reversed(self._output.versions):
             if folder.has("snapshot"):
-                return self._read("snapshot", [folder]), pending
+                return [folder], pending
             pending.append(folder)
-        return self._read("snapshot", []), pending
+        return [], pending
 
-    def _changes(self, folders: list[Folder]) -> DataFrame:
-        return self._read("changes", folders)
+    def _snapshot_is_due(self, base: list[Folder], pending: list[Folder]) -> bool:
+        if len(pending) % self._batches_per_snapshot:
+            return False
+        changed = sum((folder / "changes").size() for folder in pending)
+        return changed >= SNAPSHOT_SHARE * sum((folder / "snapshot").size() for folder in base)
+
+    def _table(self, base: list[Folder], pending: list[Folder]) -> DataFrame:
+        snapshot, changes = self._read("snapshot", base), self._read("changes", pending)
+        touched = snapshot.join(changes, list(PAIR), "left_semi")
+        untouched = snapshot.join(changes, list(PAIR), "left_anti")
+        return untouched.union(latest_per_pair(touched.union(changes)))
 
     def _read(self, name: str, folders: list[Folder]) -> DataFrame:
         if not folders:
@@ -97,9 +114,3 @@ def upsert_events(
     for batch in arrival_batches(events, months_per_batch):
         table.merge(batch.events, batch.label)
     return table
-
-
-def _apply(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
-    touched = snapshot.join(changes, list(PAIR), "left_semi")
-    untouched = snapshot.join(changes, list(PAIR), "left_anti")
-    return untouched.unionByName(latest_per_pair(touched.unionByName(changes)))

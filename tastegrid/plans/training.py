@@ -41,7 +41,9 @@ def tune_additive(training: DataFrame, test: DataFrame, movies: DataFrame, outpu
     return folder
 
 
-def compare_additive(training: DataFrame, test: DataFrame, movies: DataFrame, output: str) -> Folder:
+def compare_additive(
+    training: DataFrame, test: DataFrame, movies: DataFrame, output: str
+) -> Folder:
     """Write the test RMSE of the eight additive predictors as ``results``."""
     contest = additive_contest(training, test, movies, AdditiveModel.fit(training, movies))
     with Output(training.sparkSession, output).publish() as folder:

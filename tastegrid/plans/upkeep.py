@@ -60,7 +60,7 @@ def _add_month(
     applied = _applied_months(target)
     replaced = applied.pop(month.period, None)
     with target.publish(month.label) as folder:
-        new_rows = folder.write("ratings", valid_events(month.events).select(*RATING_COLUMNS))
+        new_rows = folder.write("ratings", valid_events(month.events).distinct().drop("event_id"))
         totals = [rating_totals(new_rows, "item_id"), model.items.withColumnRenamed("n_item", "n")]
         if replaced:
             withdrawn = rating_totals(replaced.folder.read("ratings"), "item_id")

@@ -9,7 +9,7 @@ from tastegrid.evaluation.penalties import PenaltySearch
 from tastegrid.models.additive import AdditiveModel
 from tastegrid.models.baselines import score_training_mean
 from tastegrid.plans import training
-from tastegrid.queries.shared_sql import EFFECTS, SCORED_PROBE, WARM, WEEK_START, YEAR
+from tastegrid.queries.shared_sql import EFFECTS, SCORED_PROBE, TREND_LINE, WARM, YEAR
 from tastegrid.sources.dataset import PAIR, Dataset
 from tastegrid.sources.scratch import Scratch
 
@@ -101,9 +101,9 @@ def tune_additive_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune and save the additive model; one row with its penalties and its probe RMSE."""
     data = Dataset(spark, data_dir)
     output = Scratch(spark).path
-    score = training.tune_additive(data.ratings, data.probe_ratings, data.movies, output).read("score")
+    folder = training.tune_additive(data.ratings, data.probe_ratings, data.movies, output)
     columns = ("mu", "lambda_item", "lambda_user", "n_rows AS n_warm", "rmse")
-    return score.where(F.col("n_rows") > 0).selectExpr(*columns)
+    return folder.read("score").where(F.col("n_rows") > 0).selectExpr(*columns)
 
 
 TUNE_ADDITIVE_MODEL_SQL = f"""
@@ -136,8 +136,7 @@ def additive_model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 ADDITIVE_MODEL_LEADERBOARD_SQL = f"""
 WITH {SCORED_PROBE},
 terms AS (
-    SELECT *, rating - mu - b_item - b_user AS miss, coalesce(
-        (SELECT intercept FROM trend) + (SELECT slope FROM trend) * {WEEK_START} / 604800, 0) AS line
+    SELECT *, rating - mu - b_item - b_user AS miss, {TREND_LINE} AS line
     FROM scored_with_genre WHERE NOT is_cold),
 squares AS (
     SELECT avg((rating - mu) ** 2) AS mean, avg((rating - mu - item_plain) ** 2) AS item,
@@ -209,7 +208,8 @@ past AS (
     SELECT tested.rating_year, user_id, item_id, rating
     FROM (SELECT DISTINCT rating_year FROM known) tested
     JOIN known ON known.rating_year < tested.rating_year),
-means AS (SELECT rating_year, count(*) AS n_train, avg(rating) AS mu FROM past GROUP BY rating_year),
+means AS (
+    SELECT rating_year, count(*) AS n_train, avg(rating) AS mu FROM past GROUP BY rating_year),
 items AS (
     SELECT rating_year, item_id, sum(rating - mu) / (count(*) + 1.75) AS b_item
     FROM past JOIN means USING (rating_year) GROUP BY rating_year, item_id),

@@ -14,7 +14,7 @@ from tastegrid.operators.features import with_release_year
 from tastegrid.operators.sketches import sketch_quartiles
 from tastegrid.operators.smoothing import smooth_weekly
 from tastegrid.operators.summaries import rating_totals
-from tastegrid.queries.shared_sql import EFFECTS, SCORED_PROBE, WEEK_START
+from tastegrid.queries.shared_sql import EFFECTS, SCORED_PROBE, TREND_LINE
 from tastegrid.sources.dataset import PAIR, Dataset
 
 
@@ -78,9 +78,7 @@ def time_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 TIME_TREND_FIT_SQL = f"""
 WITH {SCORED_PROBE},
 errors AS (
-    SELECT rating - mu - b_item - b_user - coalesce(
-        (SELECT intercept FROM trend) + (SELECT slope FROM trend) * {WEEK_START} / 604800, 0) AS e
-    FROM scored WHERE NOT is_cold)
+    SELECT rating - mu - b_item - b_user - {TREND_LINE} AS e FROM scored WHERE NOT is_cold)
 SELECT n_rows, intercept, slope AS slope_per_week, (SELECT sqrt(avg(e * e)) FROM errors) AS rmse
 FROM trend"""
 
@@ -113,7 +111,7 @@ def smooth_weekly_residual(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_residual_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated spread of the residuals per release year, to judge an era term against."""
+    """The estimated spread of the residuals per release year: what can an era term explain?"""
     data = Dataset(spark, data_dir)
     residuals = AdditiveModel.fit(data.ratings).residuals(data.ratings)
     return sketch_quartiles(with_release_year(residuals, data.movies), "release_year", "residual")

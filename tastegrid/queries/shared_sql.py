@@ -51,10 +51,14 @@ likings AS (
     WHERE n_user >= 150 GROUP BY user_id, genre),
 trend AS (
     SELECT count(*) AS n_rows,
-           if(count(DISTINCT week_start) > 1, regr_slope(remainder, week_start / 604800), 0) AS slope,
+           if(count(DISTINCT week_start) > 1, regr_slope(remainder, week_start / 604800), 0)
+               AS slope,
            coalesce(avg(remainder) - slope * avg(week_start / 604800), 0) AS intercept
     FROM after_users WHERE ts IS NOT NULL)"""
 
+TREND_LINE = f"""
+coalesce((SELECT intercept FROM trend) + (SELECT slope FROM trend) * {WEEK_START} / 604800, 0)"""
+
 VALID_EVENTS = """
 valid_events AS (
     SELECT DISTINCT event_id, user_id, item_id, rating, ts FROM rating_events
@@ -63,7 +67,8 @@ valid_events AS (
 
 EDITION = """
 movie_fields AS (
-    SELECT line_no, string_split(line, '::') AS fields FROM movie_lines WHERE trim(line, ' ') <> ''),
+    SELECT line_no, string_split(line, '::') AS fields
+    FROM movie_lines WHERE trim(line, ' ') <> ''),
 movie_entries AS (
     SELECT line_no,
            CASE WHEN regexp_full_match(fields[1], ' *[0-9]{1,18} *')
@@ -106,11 +111,11 @@ placed AS (
     SELECT {keys}, rating, quantile_cont(rating, 0.25) OVER grp AS q1,
            quantile_cont(rating, 0.5) OVER grp AS median, quantile_cont(rating, 0.75) OVER grp AS q3
     FROM {rows} WINDOW grp AS (PARTITION BY {keys})),
-judged AS (
+marked AS (
     SELECT *, rating BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1) AS inside FROM placed)
 SELECT {keys}, count(*) AS n, q1, median, q3, min(rating) FILTER (inside) AS whisker_low,
        max(rating) FILTER (inside) AS whisker_high, count(*) FILTER (NOT inside) AS n_outliers
-FROM judged GROUP BY {keys}, q1, median, q3 HAVING count(*) >= {min_ratings}"""
+FROM marked GROUP BY {keys}, q1, median, q3 HAVING count(*) >= {min_ratings}"""
 
 
 def top_ten(rows: str) -> str:

@@ -27,7 +27,9 @@ def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def tuning_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history as written for model selection: 80% train, 20% test less the dropped rows."""
     folder = datasets.prepare_tuning_sets(Dataset(spark, data_dir).ratings, Scratch(spark).path)
-    parts = [folder.read(name).withColumn("split_name", F.lit(name)) for name in datasets.TUNING_PARTS]
+    parts = [
+        folder.read(name).withColumn("split_name", F.lit(name)) for name in datasets.TUNING_PARTS
+    ]
     return reduce(DataFrame.union, parts)
 
 

@@ -73,6 +73,11 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
 
+    def size(self) -> int:
+        """The number of bytes stored under this folder."""
+        file_system, path = self._location
+        return file_system.getContentSummary(path).getLength()
+
     def depth(self) -> int:
         """The number of steps from the file system's root to this folder."""
         file_system, path = self._location

@@ -90,5 +90,5 @@ def fingerprint(*settings: object) -> str:
 
 
 def content_digest(*columns: str) -> Column:
-    """Aggregate: a value for ``fingerprint`` that changes with the rows but not with their order."""
+    """Aggregate: a value for ``fingerprint`` that depends on the rows but not their order."""
     return F.array(F.count("*"), F.bit_xor(F.xxhash64(*columns)))

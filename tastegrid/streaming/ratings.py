@@ -16,13 +16,17 @@ from tastegrid.sources.outputs import Output
 from tastegrid.streaming.feeds import first_deliveries, start_batches, start_running_totals
 
 
-def start_latest_ratings(events: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
+def start_latest_ratings(
+    events: DataFrame, output: str, every: str | None = None
+) -> StreamingQuery:
     """Keep each user's current rating of each movie; read it with ``CurrentRatings``."""
     table = CurrentRatings(events.sparkSession, output)
     return start_batches(first_deliveries(events), output, table.merge, every)
 
 
-def start_weekly_ratings(events: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
+def start_weekly_ratings(
+    events: DataFrame, output: str, every: str | None = None
+) -> StreamingQuery:
     """Keep ``weekly``, the count and mean of ratings by the week in which they were given."""
 
     def totals_of(batch: DataFrame) -> DataFrame:

@@ -73,29 +73,33 @@ def assert_same(streamed, batch):
     assert_same_rows(streamed.toArrow(), batch.toArrow())
 
 
+def counted_events(data):
+    return valid_events(data.rating_events).distinct()
+
+
 def with_week(rows):
     return rows.withColumn("rating_week", rating_week(F.col("ts")))
 
 
 def test_latest_ratings(spark, messy, follow_events):
     table = CurrentRatings(spark, follow_events(ratings.start_latest_ratings).root.path)
-    assert_same(table.read(), batch_changes(messy.rating_events))
+    assert_same(table.read(), batch_changes(counted_events(messy)))
     assert table.quarantine().count() == 6
 
 
 def test_weekly_ratings(messy, follow_events):
-    totals = rating_totals(with_week(valid_events(messy.rating_events)), "rating_week")
+    totals = rating_totals(with_week(counted_events(messy)), "rating_week")
     assert_same(follow_events(ratings.start_weekly_ratings).read("weekly"), totals_to_means(totals))
 
 
 def test_item_effects(messy, follow_events):
-    expected = item_effects(rating_totals(batch_changes(messy.rating_events), "item_id"))
+    expected = item_effects(rating_totals(batch_changes(counted_events(messy)), "item_id"))
     assert_same(follow_events(ratings.start_item_effects).read("effects"), expected)
 
 
 def test_top_movies(messy, follow_events):
     output = follow_events(ratings.start_top_movies, messy.ratings, messy.movies)
-    rows = messy.ratings.union(valid_events(messy.rating_events).drop("event_id"))
+    rows = messy.ratings.union(counted_events(messy).drop("event_id"))
     expected = top_movies(totals_to_means(rating_totals(rows, "item_id")), messy.movies)
     assert_same(output.read("top_movies"), expected)
     assert [version.folder.has("top_movies") for version in output.versions] == [True, True]
@@ -103,7 +107,7 @@ def test_top_movies(messy, follow_events):
 
 def test_error_monitor(messy, follow_events, saved_model):
     weeks = follow_events(scoring.start_error_monitor, saved_model.path).read("weekly_error")
-    predictions = AdditiveModel.load(saved_model).predict(valid_events(messy.rating_events))
+    predictions = AdditiveModel.load(saved_model).predict(counted_events(messy))
     expected = rmse_by(with_week(predictions), "rating_week").selectExpr(
         "rating_week", "n_rows AS n_events", "rmse", "rmse < 0.8649 AS on_target"
     )

@@ -51,6 +51,6 @@ def test_a_month_that_grows_or_is_applied_twice_counts_once(spark, messy, tmp_pa
     assert periods == ["history", "2011-01", "2011-02", "2011-02", "2011-03"]
 
     refreshed = AdditiveModel.load(folder / "model")
-    fresh = AdditiveModel.fit(messy.ratings.union(valid_events(events).drop("event_id")))
+    fresh = AdditiveModel.fit(messy.ratings.union(valid_events(events).distinct().drop("event_id")))
     assert_same_rows(refreshed.items.toArrow(), fresh.items.toArrow())
     assert_same_rows(refreshed.users.toArrow(), fresh.users.toArrow())
