@@ -14,7 +14,7 @@ from tastegrid.defaults import LAMBDA_ITEM, LAMBDA_USER, LAST_CLASSIC_YEAR
 from tastegrid.functions.measures import or_zero, shrunk_mean
 from tastegrid.operators.features import release_eras
 from tastegrid.operators.lookup import lookup, measured
-from tastegrid.operators.summaries import rating_totals
+from tastegrid.operators.summaries import overall_mean, rating_totals
 from tastegrid.operators.support import rated
 from tastegrid.session import small_table
 from tastegrid.sources.dataset import PAIR
@@ -34,12 +34,14 @@ class EraEffect(NamedTuple):
     b_era: float
 
 
-def item_effects(totals: DataFrame, lambda_item: float = LAMBDA_ITEM) -> DataFrame:
+def item_effects(
+    totals: DataFrame, lambda_item: float = LAMBDA_ITEM, mu: float | None = None
+) -> DataFrame:
     """Add the overall ``mu`` and the effects ``b_plain`` and ``b_item`` to per-movie totals."""
-    mu = totals.agg(F.try_divide(F.sum("rating_sum"), F.sum("n"))).scalar()
+    centre = totals.agg(overall_mean()).scalar() if mu is None else F.lit(float(mu))
     n = F.col("n")
     surplus = F.col("rating_sum") - n * F.col("mu")
-    return totals.withColumn("mu", mu).withColumns(
+    return totals.withColumn("mu", centre).withColumns(
         {"b_plain": shrunk_mean(surplus, n, 0), "b_item": shrunk_mean(surplus, n, lambda_item)}
     )
 
@@ -69,20 +71,22 @@ class AdditiveModel:
         lambda_user: float = LAMBDA_USER,
         *,
         last_classic_year: int = LAST_CLASSIC_YEAR,
+        mu: float | None = None,
         item_totals: DataFrame | None = None,
         save_to: Folder | None = None,
     ) -> "AdditiveModel":
         """Fit all terms in two scans of the ratings. Without ``movies`` there is no era term.
 
-        Callers that keep ``item_totals`` up to date can pass them and spare the first scan. Era
-        effects need no scan of their own: an era's residual total is what its movies leave over,
-        less each user's effect times that user's ratings in the era.
+        Effects are measured from ``mu``, by default the mean of these ratings. Callers that keep
+        ``item_totals`` up to date can pass them and spare the first scan. Era effects need no scan
+        of their own: an era's residual total is what its movies leave over, less each user's
+        effect times that user's ratings in the era.
         """
         folder = save_to or Scratch(ratings.sparkSession)
         ratings = rated(ratings).select(*PAIR, "rating")
         if item_totals is None:
             item_totals = rating_totals(ratings, "item_id")
-        effects = item_effects(item_totals, lambda_item)
+        effects = item_effects(item_totals, lambda_item, mu)
         if movies is None:
             eras, effects = {}, effects.withColumn("is_classic", F.lit(None).cast("int"))
         else:
@@ -123,8 +127,8 @@ class AdditiveModel:
 
         Every row stays. A row is cold if its user or movie was not fitted; that effect is 0.
         """
-        rows = lookup(rows, self.items.drop("rating_sum"), "item_id")
         rows = lookup(rows, self.users, "user_id")
+        rows = lookup(rows, self.items.drop("rating_sum"), "item_id")
         b_era = F.lit(0.0)
         for era in self.eras:
             b_era = F.when(_in_era(era.is_classic), era.b_era).otherwise(b_era)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tastegrid.models.factorization import tasks
+from tastegrid.session import task_count
 from tastegrid.sources.dataset import PAIR
 
 # Bounds on a block's rows, and on its rows times the summed ranks of all trials. The upper ones
@@ -34,13 +35,11 @@ class Layout:
 
     @classmethod
     def choose(cls, spark: SparkSession, n_rows: int, width: int) -> "Layout":
-        """Whole waves of blocks, as few as the bounds allow for ``width`` numbers per key."""
-        cores = spark.sparkContext.defaultParallelism
-        needed = max(n_rows / MAX_BLOCK_ROWS, n_rows * width / MAX_BLOCK_WORK)
-        worthwhile = math.ceil(n_rows * width / MIN_BLOCK_WORK)
-        n_blocks = max(2, min(math.ceil(needed / cores) * cores, worthwhile))
+        """The layout for a number of rows and ``width`` numbers per user and movie."""
+        most = min(MAX_BLOCK_ROWS, MAX_BLOCK_WORK / width)
+        n_blocks = max(task_count(spark, n_rows, MIN_BLOCK_WORK / width, most), 2)
         shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        n_partitions = min(n_blocks, max(shuffle_partitions, 4 * cores))
+        n_partitions = min(n_blocks, max(shuffle_partitions, spark.sparkContext.defaultParallelism))
         piece_rows = max(n_rows / n_blocks / PIECES_PER_BLOCK, MIN_PIECE_ROWS)
         return cls(n_blocks, n_partitions, piece_rows)
 

@@ -54,7 +54,7 @@ class Fit(NamedTuple):
         return vectors.withColumnRenamed("key_id", f"{side}_id")
 
     def errors(self) -> DataFrame:
-        """Per ``trial`` (its position) and ``n_passes``: ``n_train, train_rmse, n_scored, rmse``."""
+        """Per ``trial`` number and ``n_passes``: ``n_train, train_rmse, n_scored, rmse``."""
         return (
             self.state.select(F.inline("errors"))
             .groupBy("trial", "n_passes")

@@ -128,7 +128,8 @@ def visit_block(
 
     users = _fill(users, vectors=user_vectors, fitted=user_fitted)
     if item_sums:
-        users, items = _fill(users, sums=np.hstack(user_sums)), _fill(items, sums=np.hstack(item_sums))
+        users = _fill(users, sums=np.hstack(user_sums))
+        items = _fill(items, sums=np.hstack(item_sums))
     return pa.concat_tables([users, items, _error_log(block["block"][0].as_py(), errors)])
 
 
@@ -136,21 +137,17 @@ def combine_shard(
     trials: Sequence[Trial], schedule: Schedule, passes: range, state: pa.Table
 ) -> pa.Table:
     """Add up the blocks' sums for each shared key and hand every block the moved vectors."""
-    settings = [schedule.settings_for(trial.settings, passes[-1], len(passes)) for trial in trials]
     is_private = pc.equal(state["shard"], PRIVATE)
     state = state.select(STATE.names).cast(STATE)
     parts, shared = [state.filter(is_private)], state.filter(pc.invert(is_private))
     for side in shared["side"].unique().to_pylist():
         rows = _rows(shared, side)
-        ids, shares = _matrix(rows, "ids").ravel(), _matrix(rows, "sums")
-        _, first, slots = np.unique(ids, return_index=True, return_inverse=True)
-        sums, cuts = np.zeros((len(first), shares.shape[1])), np.cumsum(rows["size"])
-        for slots_of_block, share in zip(np.split(slots, cuts), np.split(shares, cuts)):
-            sums[slots_of_block] += share
-        vectors, fitted = _matrix(rows, "vectors")[first], []
-        for now, columns, of_sums in zip(settings, _columns(trials), _columns(trials, N_EXTRA_SUMS)):
-            vectors[:, columns] = updates.step(vectors[:, columns], sums[:, of_sums], side, now)
-            fitted.append(sums[slots, of_sums.stop - 1] > 0)
+        vectors, sums, slots = _add_up_blocks(rows)
+        fitted = []
+        for trial, own, own_sums in zip(trials, _columns(trials), _columns(trials, N_EXTRA_SUMS)):
+            settings = schedule.settings_for(trial.settings, passes[-1], span=len(passes))
+            vectors[:, own] = updates.step(vectors[:, own], sums[:, own_sums], side, settings)
+            fitted.append(sums[:, own_sums][slots, -1] > 0)
         parts.append(_fill(rows, vectors=vectors[slots], fitted=np.column_stack(fitted), sums=None))
     return pa.concat_tables(parts)
 
@@ -163,6 +160,16 @@ def unpack_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.record_batch([ids.ravel(), counts.ravel(), factors], VECTORS.names).cast(VECTORS)
 
 
+def _add_up_blocks(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The vectors and total sums of the distinct keys, and where each block's keys are in them."""
+    ids, shares = _matrix(rows, "ids").ravel(), _matrix(rows, "sums")
+    _, first, slots = np.unique(ids, return_index=True, return_inverse=True)
+    sums, cuts = np.zeros((len(first), shares.shape[1])), np.cumsum(rows["size"])
+    for slots_of_block, share in zip(np.split(slots, cuts), np.split(shares, cuts)):
+        sums[slots_of_block] += share
+    return _matrix(rows, "vectors")[first], sums, slots
+
+
 def _columns(trials: Sequence[Trial], extra: int = 0) -> list[slice]:
     ends = np.cumsum([0] + [trial.settings.rank + extra for trial in trials])
     return [slice(start, end) for start, end in zip(ends, ends[1:])]

@@ -37,13 +37,15 @@ class Runs(NamedTuple):
     def of(cls, own: np.ndarray, cells: np.ndarray) -> "Runs":
         """Arrange cells, given the own key of each. Keys count from 0 without gaps."""
         sizes = np.bincount(own)
+        # The common lengths are 1, 2, 3, 4, 6, 8, 12, 16, 24 and so on.
         grain = 2 ** np.maximum(np.log2(sizes).astype(int) - 1, 0)
-        padded = -(-sizes // grain) * grain
+        padded = (sizes + grain - 1) // grain * grain
         keys = np.argsort(padded, kind="stable")
-        shift = (np.cumsum(padded[keys]) - padded[keys])[np.argsort(keys)] - np.cumsum(sizes) + sizes
-        by_key = np.argsort(own, kind="stable")
-        arranged = np.zeros(padded.sum(), CELL)
-        arranged[np.arange(len(own)) + shift[own[by_key]]] = cells[by_key]
+        place_of_key = np.argsort(keys)
+        filled_then_empty = np.column_stack([sizes, padded - sizes])[keys].ravel()
+        is_filled = np.tile([True, False], len(keys)).repeat(filled_then_empty)
+        arranged = np.zeros(len(is_filled), CELL)
+        arranged[is_filled] = cells[np.argsort(place_of_key[own], kind="stable")]
         return cls(keys.astype(np.int32), padded[keys].astype(np.int32), arranged)
 
     def weights(self, held_out_fold: int) -> np.ndarray:

@@ -6,7 +6,6 @@ positive definite system with one unknown per movie, which preconditioned conjug
 """
 
 import logging
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,14 +14,17 @@ from pyspark.sql import functions as F
 from tastegrid.defaults import LAMBDA_ITEM, LAMBDA_USER
 from tastegrid.functions.measures import shrunk_mean
 from tastegrid.operators.lookup import fits_broadcast, lookup, measured
-from tastegrid.operators.summaries import rating_totals
-from tastegrid.session import cached
+from tastegrid.operators.summaries import overall_mean, rating_totals
+from tastegrid.session import cached, task_count
 from tastegrid.sources.dataset import PAIR
 from tastegrid.sources.folders import Folder
 from tastegrid.sources.scratch import Scratch
 
 log = logging.getLogger(__name__)
 
+# The fewest and the most ratings that a task of the repeated scans is given.
+TASK_RATINGS = (50_000, 4_000_000)
+
 
 @dataclass(frozen=True)
 class JointEffects:
@@ -47,31 +49,27 @@ def fit_joint_effects(
 
     The fit has settled when refitting the movies would move no effect by more than ``tolerance``.
     """
-    work = Scratch(ratings.sparkSession)
+    spark = ratings.sparkSession
+    work, folder = Scratch(spark), save_to or Scratch(spark)
     items, totals = work.write_with_totals(
         "items",
         rating_totals(ratings, "item_id"),
-        {"mu": F.try_divide(F.sum("rating_sum"), F.sum("n"))},
+        {"mu": overall_mean(), "n_ratings": F.zeroifnull(F.sum("n"))},
     )
-    mu = totals["mu"]
-    surplus = (F.col("rating_sum") / F.col("n") - F.lit(mu)).alias("surplus")
-    pairs = rating_totals(ratings, *PAIR).select(*PAIR, "n", surplus)
+    surplus = F.col("rating_sum") / F.col("n") - F.lit(totals["mu"])
+    pairs = rating_totals(ratings, *PAIR).select(*PAIR, "n", surplus.alias("surplus"))
     # A user has at most one pair per movie, so with few movies every user fits in one task.
     by_user = fits_broadcast(items)
-    if by_user:
-        pairs = pairs.repartition("user_id").sortWithinPartitions("user_id")
+    keys = ["user_id"] if by_user else PAIR
+    pairs = pairs.repartition(task_count(spark, totals["n_ratings"], *TASK_RATINGS), *keys)
 
-    with cached(pairs):
+    with cached(pairs.sortWithinPartitions("user_id")) as pairs:
         system = _MovieSystem(pairs, by_user, lambda_item, lambda_user)
         solution, n_iterations, settled = system.solve(work, tolerance, max_iterations)
-        of_items = solution.select(F.lit("item").alias("side"), "item_id", "n", "effect")
-        rows = lookup(pairs, solution.select("item_id", "effect"), "item_id")
-        of_users = system.user_effects(rows, F.col("surplus") - F.col("effect"))
-        effects = of_items.union(of_users.select(F.lit("user"), "user_id", "n_user", "b_user"))
-        folder = save_to or work
-        effects = folder.write("effects", effects.withColumnRenamed("item_id", "key_id"))
-
-    report = {"mu": mu, "n_iterations": n_iterations, "settled": settled}
+        effects = folder.write("effects", system.both_sides(solution))
+    work.discard()
+
+    report = {"mu": totals["mu"], "n_iterations": n_iterations, "settled": settled}
     folder.write_json("fit.json", report)
     log.log(logging.INFO if settled else logging.WARNING, "Joint effects: %s", report)
     return JointEffects(**report, effects=effects)
@@ -87,7 +85,11 @@ class _MovieSystem:
     lambda_user: float
 
     def solve(self, work: Folder, tolerance: float, limit: int) -> tuple[DataFrame, int, bool]:
-        """Iterate on one row per movie. Each step writes it once and sums its dot products."""
+        """The movie effects, the number of steps taken, and whether they have settled.
+
+        Per movie, ``gap`` is what its equation still lacks and ``direction`` is where the next
+        step goes. Each step writes these once, and sums its dot products in the same pass.
+        """
         gap, direction, response = F.col("gap"), F.col("direction"), F.col("response")
         diagonal = F.col("n") + self.lambda_item
         sums = {
@@ -115,10 +117,16 @@ class _MovieSystem:
                 new_gap.alias("gap"),
                 (new_gap / diagonal + remaining / found["gap_gap"] * direction).alias("direction"),
             )
-            log.debug("Iteration %d leaves a gap of %g", n_done + 1, math.sqrt(remaining))
         return state, limit, False
 
-    def user_effects(self, rows: DataFrame, value: Column) -> DataFrame:
+    def both_sides(self, solution: DataFrame) -> DataFrame:
+        """The movie effects, and the user effects that go with them."""
+        rows = lookup(self.pairs, solution.select("item_id", "effect"), "item_id")
+        users = self._user_effects(rows, F.col("surplus") - F.col("effect"))
+        items = solution.select(F.lit("item"), "item_id", "n", "effect")
+        return items.union(users.select(F.lit("user"), "*")).toDF("side", "key_id", "n", "effect")
+
+    def _user_effects(self, rows: DataFrame, value: Column) -> DataFrame:
         """Each user's shrunk mean of a per-pair value."""
         b_user = shrunk_mean(F.sum(F.col("n") * value), F.sum("n"), self.lambda_user)
         return rows.groupBy("user_id").agg(F.sum("n").alias("n_user"), b_user.alias("b_user"))
@@ -138,6 +146,6 @@ class _MovieSystem:
             b_user = shrunk_mean(F.sum(n * value).over(user), F.sum(n).over(user), self.lambda_user)
             rows = rows.withColumn("b_user", b_user)
         else:
-            rows = lookup(rows, measured(self.user_effects(rows, value)), "user_id")
+            rows = lookup(rows, measured(self._user_effects(rows, value)), "user_id")
         left = F.sum(n * (value - F.col("b_user"))).alias("left")
         return rows.groupBy("item_id").agg(F.sum(n).alias("n"), left)

@@ -14,6 +14,7 @@ from tastegrid.models.factorization import FactorModel
 from tastegrid.models.factorization.search import best_unseen
 from tastegrid.operators.lookup import lookup
 from tastegrid.operators.support import rated
+from tastegrid.session import task_count
 
 # Bounds on a tile's users, their ratings and its movies, and the fewest users worth a task.
 MAX_TILE_USERS = 200_000
@@ -75,8 +76,8 @@ def recommend(
 
 def _user_groups(users: DataFrame) -> int:
     n_users, n_ratings = users.agg(F.count("*"), F.zeroifnull(F.sum("n"))).first()
-    worthwhile = min(users.sparkSession.sparkContext.defaultParallelism, n_users / MIN_TILE_USERS)
-    return math.ceil(max(n_users / MAX_TILE_USERS, n_ratings / MAX_TILE_RATINGS, worthwhile, 1))
+    by_users = task_count(users.sparkSession, n_users, MIN_TILE_USERS, MAX_TILE_USERS)
+    return max(by_users, math.ceil(n_ratings / MAX_TILE_RATINGS))
 
 
 def _share(key: str, n_shares: int) -> Column:

@@ -1,9 +1,9 @@
 """Join many rows to a table with one row per key, safely at any size and skew.
 
 One movie or one account can hold a large share of all ratings. A broadcast makes that harmless,
-but only a small table may be broadcast. Adaptive skew handling does not step in when the table
-comes straight from an aggregation on the join key, so beyond the broadcast limit the hot keys are
-salted here.
+but only a small table may be broadcast. A large table is first cut down to the keys that are asked
+for, if those are few. Failing that, the hot keys are salted: adaptive skew handling cannot be
+relied on, as it steps aside whenever an aggregation shares the join's partitioning.
 """
 
 from collections.abc import Sequence
@@ -42,7 +42,11 @@ def lookup(
     if how not in ("left", "inner"):
         raise ValueError(f"A lookup is 'left' or 'inner', not {how!r}")
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(table):
+    is_small = fits_broadcast(table)
+    if not is_small and fits_broadcast(asked := rows.select(*keys).distinct()):
+        table = materialize(table.join(F.broadcast(asked), keys, "left_semi"))
+        is_small = fits_broadcast(table)
+    if is_small:
         joined = rows.join(F.broadcast(table), keys, how)
     else:
         joined = _salted_join(rows, table, keys, how)

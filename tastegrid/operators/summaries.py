@@ -51,6 +51,11 @@ def rating_totals(ratings: DataFrame, *keys: Column | str) -> DataFrame:
     )
 
 
+def overall_mean() -> Column:
+    """Aggregate: the mean rating behind a table of totals."""
+    return F.try_divide(F.sum("rating_sum"), F.sum("n"))
+
+
 def add_totals(first: DataFrame, *others: DataFrame, key: str) -> DataFrame:
     """Add up tables of totals, column by column, per ``key``."""
     rows = first

@@ -1,5 +1,6 @@
 """Start a Spark session, and small helpers for working inside one."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -44,6 +45,16 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def task_count(spark: SparkSession, size: float, least: float, most: float) -> int:
+    """How many tasks to cut work of a known size into.
+
+    Tasks come in whole waves over the cores and get no more than ``most`` each. Cores are left
+    idle rather than given less than ``least``.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return max(min(math.ceil(size / most / cores) * cores, math.ceil(size / least)), 1)
+
+
 @contextmanager
 def cached(table: DataFrame) -> Iterator[DataFrame]:
     """Keep a table in the executors' cache for the length of a ``with`` block."""

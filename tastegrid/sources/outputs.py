@@ -8,10 +8,11 @@ Each run, stage or batch writes a new numbered folder and marks it complete as i
     output/000003-tuning/_complete.json
 
 A rerun therefore replaces a result without deleting it, and a restarted job can tell by label
-which of its steps are done. An output has one writer at a time.
+which of its steps are done. Only one job at a time may write to an output.
 """
 
 import hashlib
+import itertools
 import re
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -42,14 +43,14 @@ class Output:
         self.root = Folder(spark, str(path))
         found = [match for match in map(VERSION_NAME.fullmatch, self.root.names()) if match]
         started = sorted(Version(int(match[1]), match[2], self.root / match[0]) for match in found)
-        self._last_number = started[-1].number if started else 0
+        self._numbers = itertools.count(started[-1].number + 1 if started else 1)
         self.versions = [version for version in started if version.folder.has(MARKER)]
 
     @contextmanager
     def publish(self, label: str = "run") -> Iterator[Folder]:
         """A new folder, which becomes the latest version if the ``with`` block succeeds."""
-        self._last_number += 1
-        number, name = self._last_number, f"{self._last_number:06d}-{label}"
+        number = next(self._numbers)
+        name = f"{number:06d}-{label}"
         if not VERSION_NAME.fullmatch(name):
             raise ValueError(f"A label may hold letters, digits, '_', '.' and '-': {label!r}")
         folder = self.root / name

@@ -62,6 +62,12 @@ def test_fitted_effects(model):
     assert column(model.era_effects(), "b_era", "is_classic") == close_to([-0.372321, 0.364137])
 
 
+def test_effects_can_be_measured_from_a_given_mean(tables):
+    model = AdditiveModel.fit(tables[0], mu=3)
+    assert model.mu == 3
+    assert column(model.items, "b_item_plain", "item_id") == [1.5, 1.25, -0.25, -0.5]
+
+
 def test_leaderboard(tables, model):
     errors = dict(leaderboard(*additive_contest(*tables, model)).select("model", "rmse").collect())
     assert errors == close_to(
