@@ -4,14 +4,13 @@ Ratings go to a block by user. A user with too many of them is split over severa
 much-rated movie is spread over all, so no key can overload a task.
 """
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tastegrid.models.factorization import tasks
+from tastegrid.models.factorization import tables, tasks
 from tastegrid.session import task_count
 from tastegrid.sources.dataset import PAIR
 
@@ -56,7 +55,7 @@ class Layout:
             F.col("value").alias("mean"),
             F.lit(0.0).alias("scatter"),
             home.alias("block"),
-            F.lit(tasks.PRIVATE).alias("user_shard"),
+            F.lit(tables.PRIVATE).alias("user_shard"),
         )
         # Repeats of a pair could not be split by movie, so they are merged into one cell.
         piece = F.pmod(F.xxhash64(*PAIR), F.col("n_pieces"))
@@ -73,9 +72,9 @@ class Layout:
         return whole.unionByName(split).withColumn("item_shard", self._slot(F.xxhash64("item_id")))
 
     def pack(self, rows: DataFrame) -> DataFrame:
-        """The arrays of each block, as a row per side."""
+        """The fixed arrays of each block."""
         cells = self.group(self.place(rows), "block")
-        return cells.applyInArrow(tasks.pack_block, from_arrow_schema(tasks.BLOCK))
+        return cells.applyInArrow(tasks.pack_block, from_arrow_schema(tables.BLOCK))
 
     def spread(self, rows: DataFrame, slot: str) -> DataFrame:
         """Partition by block or shard number. Hashing so few values would fill tasks unevenly."""

@@ -15,13 +15,13 @@ from contextlib import contextmanager
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tastegrid.defaults import FACTOR_SEED
 from tastegrid.functions.measures import rmse_from_totals
-from tastegrid.models.factorization import tasks
+from tastegrid.models.factorization import tables, tasks
 from tastegrid.models.factorization.blocks import Layout
 from tastegrid.models.factorization.settings import Schedule, Trial
 from tastegrid.session import cached
@@ -29,8 +29,13 @@ from tastegrid.sources.dataset import PAIR
 from tastegrid.sources.scratch import Scratch
 
 EXCHANGES_PER_CHECKPOINT = 5
-RAW_PARQUET = {"compression": "none", "parquet.enable.dictionary": "false"}
-STATE_SCHEMA = from_arrow_schema(tasks.STATE)
+# The rows are large and hardly compressible. Small row groups keep a reader's batches small.
+RAW_PARQUET = {
+    "compression": "none",
+    "parquet.enable.dictionary": "false",
+    "parquet.block.size": str(2**24),
+}
+STATE_SCHEMA = from_arrow_schema(tables.STATE)
 
 
 class Fit(NamedTuple):
@@ -45,7 +50,8 @@ class Fit(NamedTuple):
         def unpacked(rows: DataFrame) -> DataFrame:
             return rows.mapInArrow(tasks.unpack_vectors, from_arrow_schema(tasks.VECTORS))
 
-        rows, is_private = self.state.where(F.col("side") == side), F.col("shard") == tasks.PRIVATE
+        rows = self.state.where(F.col("side") == side)
+        is_private = F.col("shard") == tables.PRIVATE
         vectors = unpacked(rows.where(~is_private)).groupBy("key_id").agg(
             F.sum("n").alias("n"), F.any_value("factors").alias("factors")
         )
@@ -110,21 +116,19 @@ def solve(
         return tasks.start_block(trials, means, seed, block)
 
     def visit(blocks: DataFrame, state: DataFrame, passes: range) -> DataFrame:
-        cells = blocks.drop(*tasks.KEY_ARRAYS).groupBy("block")
-        return cells.cogroup(layout.group(state, "block")).applyInArrow(
+        return _arrays(blocks, tables.RUN_ARRAYS).cogroup(layout.group(state, "block")).applyInArrow(
             lambda block, own: tasks.visit_block(trials, schedule, passes, block, own), STATE_SCHEMA
         )
 
     def exchange(state: DataFrame, passes: range) -> DataFrame:
-        owner = F.expr(f"if(shard = {tasks.PRIVATE}, block, shard)")
+        owner = F.expr(f"if(shard = {tables.PRIVATE}, block, shard)")
         return layout.group(state.withColumn("owner", owner), "owner").applyInArrow(
             lambda own: tasks.combine_shard(trials, schedule, passes, own), STATE_SCHEMA
         )
 
     with _Checkpoints(spark) as packed, _Checkpoints(spark) as states:
         with cached(layout.spread(packed.save(layout.pack(rows)), "block")) as blocks:
-            keys = blocks.drop(*tasks.RUN_ARRAYS).groupBy("block")
-            state = keys.applyInArrow(start, STATE_SCHEMA)
+            state = _arrays(blocks, tables.KEY_ARRAYS).applyInArrow(start, STATE_SCHEMA)
             *stretches, last = schedule.stretches()
             for number, passes in enumerate(stretches, start=1):
                 state = exchange(visit(blocks, state, passes), passes)
@@ -134,6 +138,10 @@ def solve(
         yield Fit(state, means)
 
 
+def _arrays(blocks: DataFrame, names: Collection[str]) -> GroupedData:
+    return blocks.where(F.col("name").isin(*names)).groupBy("block")
+
+
 class _Checkpoints:
     """Saves a table again and again, keeping only the newest copy, and that until the end."""
 

@@ -1,0 +1,125 @@
+"""How the solver's arrays are laid out in Spark rows.
+
+Arrays travel as binary columns, in rows that are large enough to be cheap to move and small enough
+to be cheap to copy. A row of ``BLOCK`` holds a part of one of a block's fixed arrays. A row of
+``STATE`` holds ``size`` consecutive keys of one ``side`` of a block, counted from ``first``, that
+belong to the same ``shard``. For each key there is
+
+* ``ids`` and ``counts``: its id, and its number of rows in this block,
+* ``vectors``: its vector in every trial, one after the other,
+* ``fitted``: for every trial, whether it has training rows in any block,
+* ``sums``: on the way to its shard, this block's gradient sums in every trial.
+
+One more row per block logs the ``errors``.
+"""
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from tastegrid.models.factorization.updates import CELL
+
+# The shard of whatever a block shares with no other: its whole users and its errors.
+PRIVATE = -1
+ROW_BYTES = 2**17
+ROWS_PER_BATCH = 16
+
+KEY_ARRAYS = {"ids": "i8", "counts": "i8", "shards": "i4"}
+RUN_ARRAYS = {"keys": "i4", "lengths": "i4", "cells": CELL}
+STATE_ARRAYS = {"ids": "i8", "counts": "i8", "vectors": "f4", "fitted": "?", "sums": "f4"}
+
+PLACE = {"block": pa.int32(), "side": pa.string(), "first": pa.int64()}
+BLOCK = pa.schema(PLACE | {"name": pa.string(), "content": pa.binary()})
+ERRORS = pa.struct(
+    {
+        "n_passes": pa.int32(),
+        "trial": pa.int32(),
+        "n_train": pa.int64(),
+        "train_squares": pa.float64(),
+        "n_scored": pa.int64(),
+        "scored_squares": pa.float64(),
+    }
+)
+STATE = pa.schema(
+    PLACE
+    | {"size": pa.int32(), "shard": pa.int32(), "errors": pa.list_(ERRORS)}
+    | dict.fromkeys(STATE_ARRAYS, pa.binary())
+)
+
+
+def joined(parts: list[pa.Table]) -> pa.Table:
+    """Tables as one, in batches that Spark can take in one at a time."""
+    whole = pa.concat_tables(parts)
+    return pa.Table.from_batches(whole.to_batches(ROWS_PER_BATCH), whole.schema)
+
+
+def block_rows(block: int, side: str, arrays: dict[str, np.ndarray]) -> pa.Table:
+    """The rows that hold some fixed arrays."""
+    rows = [
+        dict(zip(BLOCK.names, (block, side, first, name, content[first : first + ROW_BYTES])))
+        for name, content in ((name, array.tobytes()) for name, array in arrays.items())
+        for first in range(0, len(content), ROW_BYTES)
+    ]
+    return pa.Table.from_pylist(rows, BLOCK)
+
+
+def block_arrays(block: pa.Table, side: str, kinds: dict) -> list[np.ndarray]:
+    """Some fixed arrays, put together again."""
+    arrays, order = [], _in_order(block, side)
+    for name, kind in kinds.items():
+        parts = order[block["name"].to_numpy()[order] == name]
+        content = b"".join(block["content"][part].as_buffer() for part in parts)
+        arrays.append(np.frombuffer(content, kind))
+    return arrays
+
+
+def blank_state(block: int, side: str, shards: np.ndarray, bytes_per_key: int) -> pa.Table:
+    """State rows, still to be filled, for keys that belong to the given ascending shards."""
+    full_rows = np.arange(0, len(shards), max(ROW_BYTES // bytes_per_key, 1))
+    firsts = np.union1d(full_rows, np.unique(shards, return_index=True)[1])
+    rows = [
+        {"block": block, "side": side, "first": first, "size": size, "shard": shards[first]}
+        for first, size in zip(firsts, np.diff(firsts, append=len(shards)))
+    ]
+    return pa.Table.from_pylist(rows, STATE)
+
+
+def error_log(block: int, errors: list[dict]) -> pa.Table:
+    """The state row with a block's errors."""
+    row = {"block": block, "side": "errors", "first": 0, "shard": PRIVATE, "errors": errors}
+    return pa.Table.from_pylist([row], STATE)
+
+
+def side_rows(state: pa.Table, side: str) -> pa.Table:
+    """One side's state rows, block by block and in the order of each block's keys."""
+    return state.take(_in_order(state, side)).cast(STATE)
+
+
+def matrix(rows: pa.Table, name: str) -> np.ndarray:
+    """A read-only view of one binary column of state rows, with a row per key."""
+    column = rows[name].chunk(0) if rows[name].num_chunks == 1 else rows[name].combine_chunks()
+    _, offsets, content = column.buffers()
+    start = np.frombuffer(offsets, np.int32)[column.offset]
+    values = np.frombuffer(content.slice(start, column.total_values_length), STATE_ARRAYS[name])
+    return values.reshape(pc.sum(rows["size"]).as_py(), -1)
+
+
+def fill(rows: pa.Table, **matrices: np.ndarray | None) -> pa.Table:
+    """Replace binary columns by matrices, without copying them. Private keys have no ``sums``."""
+    for name, values in matrices.items():
+        column = pa.nulls(len(rows), pa.binary())
+        if values is not None and len(values):
+            values = np.ascontiguousarray(values, STATE_ARRAYS[name])
+            sizes = rows["size"].to_numpy()
+            if name == "sums":
+                sizes = sizes * (rows["shard"].to_numpy() != PRIVATE)
+            offsets = pa.array(np.append(0, np.cumsum(sizes)) * values[0].nbytes, pa.int32())
+            buffers = [None, offsets.buffers()[1], pa.py_buffer(values)]
+            column = pa.Array.from_buffers(pa.binary(), len(rows), buffers)
+        rows = rows.set_column(STATE.get_field_index(name), name, column)
+    return rows
+
+
+def _in_order(rows: pa.Table, side: str) -> np.ndarray:
+    order = np.lexsort((rows["first"], rows["block"]))
+    return order[rows["side"].to_numpy()[order] == side]

@@ -1,14 +1,4 @@
-"""The Arrow functions that the solver's Spark stages run.
-
-Arrays travel as binary columns, so that Spark moves a block's vectors as a few rows. A row of the
-state holds the ``size`` keys of one ``side`` that a ``block`` shares with one ``shard``, or those
-it keeps to itself. For each key there is
-
-* ``ids`` and ``counts``: its id, and its number of rows in this block,
-* ``vectors``: its vector in every trial, one after the other,
-* ``fitted``: for every trial, whether it has training rows in any block,
-* ``sums``: on the way to its shard, this block's gradient sums in every trial.
-"""
+"""The functions that the solver's Spark stages run on one block or one shard."""
 
 from collections.abc import Iterator, Sequence
 
@@ -16,56 +6,32 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tastegrid.models.factorization import updates
+from tastegrid.models.factorization import tables, updates
 from tastegrid.models.factorization.settings import Schedule, Trial
+from tastegrid.models.factorization.tables import KEY_ARRAYS, PRIVATE, RUN_ARRAYS, fill, matrix
 from tastegrid.models.factorization.updates import CELL, N_EXTRA_SUMS, Runs
 
 SIDES = ("user", "item")
-# The shard of whatever a block shares with no other: its whole users and its errors.
-PRIVATE = -1
-
-KEY_ARRAYS = {"ids": "i8", "counts": "i8", "shards": "i4"}
-RUN_ARRAYS = {"keys": "i4", "lengths": "i4", "cells": CELL}
-STATE_ARRAYS = {"ids": "i8", "counts": "i8", "vectors": "f4", "fitted": "?", "sums": "f4"}
-
-BLOCK = pa.schema(
-    {"block": pa.int32(), "side": pa.string()} | dict.fromkeys(KEY_ARRAYS | RUN_ARRAYS, pa.binary())
-)
-ERRORS = pa.struct(
-    {
-        "n_passes": pa.int32(),
-        "trial": pa.int32(),
-        "n_train": pa.int64(),
-        "train_squares": pa.float64(),
-        "n_scored": pa.int64(),
-        "scored_squares": pa.float64(),
-    }
-)
-STATE = pa.schema(
-    {"block": pa.int32(), "side": pa.string(), "shard": pa.int32(), "size": pa.int32()}
-    | dict.fromkeys(STATE_ARRAYS, pa.binary())
-    | {"errors": pa.list_(ERRORS)}
-)
 VECTORS = pa.schema({"key_id": pa.int64(), "n": pa.int64(), "factors": pa.list_(pa.float32())})
 
 
 def pack_block(cells: pa.Table) -> pa.Table:
-    """Turn a block's cells into one row of arrays per side, numbering keys by shard and id."""
-    cells = cells.sort_by([(name, "ascending") for name in ("user_id", "item_id", "fold")])
-    keys, slots = {}, {}
+    """Turn a block's cells into arrays for each side, numbering its keys by shard and id."""
+    cells = cells.sort_by([(name, "ascending") for name in ("user_id", "item_id", "fold", "mean")])
+    block, parts, slots = cells["block"][0].as_py(), [], {}
     for side in SIDES:
         ids, first, found = np.unique(cells[f"{side}_id"], return_index=True, return_inverse=True)
         shards = cells[f"{side}_shard"].to_numpy()[first]
         order = np.argsort(shards, kind="stable")
         slots[side] = np.argsort(order)[found]
-        keys[side] = ids[order], np.bincount(slots[side], cells["n"]).astype("i8"), shards[order]
-    rows = []
+        counts = np.bincount(slots[side], cells["n"]).astype(np.int64)
+        keys = {"ids": ids[order], "counts": counts, "shards": shards[order]}
+        parts.append(tables.block_rows(block, side, keys))
     for side, partner in zip(SIDES, reversed(SIDES)):
         fields = [slots[partner], *(cells[name].to_numpy() for name in CELL.names[1:])]
-        arrays = (*keys[side], *Runs.of(slots[side], np.rec.fromarrays(fields, CELL)))
-        values = (cells["block"][0].as_py(), side, *(array.tobytes() for array in arrays))
-        rows.append(dict(zip(BLOCK.names, values)))
-    return pa.Table.from_pylist(rows, BLOCK)
+        runs = Runs.of(slots[side], np.rec.fromarrays(fields, CELL))
+        parts.append(tables.block_rows(block, side, runs._asdict()))
+    return tables.joined(parts)
 
 
 def start_block(
@@ -73,21 +39,19 @@ def start_block(
 ) -> pa.Table:
     """The state of a block before the first pass."""
     number = block["block"][0].as_py()
-    parts = [_error_log(number, [])]
+    parts = [tables.error_log(number, [])]
     for side in SIDES:
-        ids, counts, shards = _block_arrays(block, side, KEY_ARRAYS)
-        rows = [
-            {"block": number, "side": side, "shard": shard, "size": size}
-            for shard, size in zip(*np.unique(shards, return_counts=True))
-        ]
-        vectors = [
-            updates.first_vectors(ids, side, trial.settings.rank, mean or 0.0, seed)
-            for trial, mean in zip(trials, means)
-        ]
+        ids, counts, shards = tables.block_arrays(block, side, KEY_ARRAYS)
+        vectors = np.hstack(
+            [
+                updates.first_vectors(ids, side, trial.settings.rank, mean or 0.0, seed)
+                for trial, mean in zip(trials, means)
+            ]
+        )
         fitted = np.zeros((len(ids), len(trials)), bool)
-        rows = pa.Table.from_pylist(rows, STATE)
-        parts.append(_fill(rows, ids=ids, counts=counts, vectors=np.hstack(vectors), fitted=fitted))
-    return pa.concat_tables(parts)
+        rows = tables.blank_state(number, side, shards, vectors[0].nbytes)
+        parts.append(fill(rows, ids=ids, counts=counts, vectors=vectors, fitted=fitted))
+    return tables.joined(parts)
 
 
 def visit_block(
@@ -97,10 +61,10 @@ def visit_block(
 
     Whole users take their steps here. Movies and split users only get their ``sums``.
     """
-    by_user, by_item = (Runs(*_block_arrays(block, side, RUN_ARRAYS)) for side in SIDES)
-    users, items, log = (_rows(state, side) for side in (*SIDES, "errors"))
-    user_vectors, user_fitted = _matrix(users, "vectors").copy(), _matrix(users, "fitted").copy()
-    item_vectors, item_fitted = _matrix(items, "vectors"), _matrix(items, "fitted")
+    by_user, by_item = (Runs(*tables.block_arrays(block, side, RUN_ARRAYS)) for side in SIDES)
+    users, items, log = (tables.side_rows(state, side) for side in (*SIDES, "errors"))
+    user_vectors, user_fitted = matrix(users, "vectors").copy(), matrix(users, "fitted").copy()
+    item_vectors, item_fitted = matrix(items, "vectors"), matrix(items, "fitted")
     is_split = np.repeat(users["shard"].to_numpy() != PRIVATE, users["size"])
     whole = slice(np.count_nonzero(~is_split))
     errors, user_sums, item_sums = log["errors"][0].as_py(), [], []
@@ -113,7 +77,7 @@ def visit_block(
             if pass_no - 1 in schedule.logged_passes:
                 fitted = user_fitted[:, number], item_fitted[:, number]
                 found = updates.squared_errors(by_user, predictions, fold, *fitted)
-                errors.append(dict(zip(ERRORS.names, (pass_no - 1, number, *found))))
+                errors.append(dict(zip(tables.ERRORS.names, (pass_no - 1, number, *found))))
             if pass_no <= schedule.n_passes:
                 now = schedule.settings_for(settings, pass_no)
                 p[whole] = updates.step(p[whole], sums[whole], "user", now)
@@ -126,91 +90,50 @@ def visit_block(
             user_sums.append(sums[is_split])
             item_sums.append(updates.gradient_sums(by_item, by_item.weights(fold), q, partners)[0])
 
-    users = _fill(users, vectors=user_vectors, fitted=user_fitted)
+    users = fill(users, vectors=user_vectors, fitted=user_fitted)
     if item_sums:
-        users = _fill(users, sums=np.hstack(user_sums))
-        items = _fill(items, sums=np.hstack(item_sums))
-    return pa.concat_tables([users, items, _error_log(block["block"][0].as_py(), errors)])
+        users = fill(users, sums=np.hstack(user_sums))
+        items = fill(items, sums=np.hstack(item_sums))
+    return tables.joined([users, items, tables.error_log(block["block"][0].as_py(), errors)])
 
 
 def combine_shard(
     trials: Sequence[Trial], schedule: Schedule, passes: range, state: pa.Table
 ) -> pa.Table:
     """Add up the blocks' sums for each shared key and hand every block the moved vectors."""
+    state = state.select(tables.STATE.names).cast(tables.STATE)
     is_private = pc.equal(state["shard"], PRIVATE)
-    state = state.select(STATE.names).cast(STATE)
     parts, shared = [state.filter(is_private)], state.filter(pc.invert(is_private))
     for side in shared["side"].unique().to_pylist():
-        rows = _rows(shared, side)
+        rows = tables.side_rows(shared, side)
         vectors, sums, slots = _add_up_blocks(rows)
         fitted = []
         for trial, own, own_sums in zip(trials, _columns(trials), _columns(trials, N_EXTRA_SUMS)):
             settings = schedule.settings_for(trial.settings, passes[-1], span=len(passes))
             vectors[:, own] = updates.step(vectors[:, own], sums[:, own_sums], side, settings)
             fitted.append(sums[:, own_sums][slots, -1] > 0)
-        parts.append(_fill(rows, vectors=vectors[slots], fitted=np.column_stack(fitted), sums=None))
-    return pa.concat_tables(parts)
+        parts.append(fill(rows, vectors=vectors[slots], fitted=np.column_stack(fitted), sums=None))
+    return tables.joined(parts)
 
 
 def unpack_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per key and block in the state of a single trial."""
-    for rows in (pa.table(batch) for batch in batches if len(batch)):
-        ids, counts, vectors = (_matrix(rows, name) for name in ("ids", "counts", "vectors"))
+    for rows in (pa.table(batch).cast(tables.STATE) for batch in batches if len(batch)):
+        ids, counts, vectors = (matrix(rows, name) for name in ("ids", "counts", "vectors"))
         factors = pa.FixedSizeListArray.from_arrays(vectors.ravel(), vectors.shape[1])
         yield pa.record_batch([ids.ravel(), counts.ravel(), factors], VECTORS.names).cast(VECTORS)
 
 
 def _add_up_blocks(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The vectors and total sums of the distinct keys, and where each block's keys are in them."""
-    ids, shares = _matrix(rows, "ids").ravel(), _matrix(rows, "sums")
+    ids, shares = matrix(rows, "ids").ravel(), matrix(rows, "sums")
     _, first, slots = np.unique(ids, return_index=True, return_inverse=True)
     sums, cuts = np.zeros((len(first), shares.shape[1])), np.cumsum(rows["size"])
-    for slots_of_block, share in zip(np.split(slots, cuts), np.split(shares, cuts)):
-        sums[slots_of_block] += share
-    return _matrix(rows, "vectors")[first], sums, slots
+    for slots_of_row, share in zip(np.split(slots, cuts), np.split(shares, cuts)):
+        sums[slots_of_row] += share
+    return matrix(rows, "vectors")[first], sums, slots
 
 
 def _columns(trials: Sequence[Trial], extra: int = 0) -> list[slice]:
     ends = np.cumsum([0] + [trial.settings.rank + extra for trial in trials])
     return [slice(start, end) for start, end in zip(ends, ends[1:])]
-
-
-def _block_arrays(block: pa.Table, side: str, arrays: dict) -> list[np.ndarray]:
-    row = block["side"].to_pylist().index(side)
-    return [np.frombuffer(block[name][row].as_buffer(), kind) for name, kind in arrays.items()]
-
-
-def _error_log(block: int, errors: list[dict]) -> pa.Table:
-    row = {"block": block, "side": "errors", "shard": PRIVATE, "errors": errors}
-    return pa.Table.from_pylist([row], STATE)
-
-
-def _rows(state: pa.Table, side: str) -> pa.Table:
-    """One side's rows, in the order in which a block numbers its keys."""
-    order = np.lexsort((state["block"], state["shard"]))
-    return state.take(order[state["side"].to_numpy()[order] == side]).cast(STATE)
-
-
-def _matrix(rows: pa.Table, name: str) -> np.ndarray:
-    """A read-only view of one binary column, with a row per key."""
-    column = rows[name].chunk(0) if rows[name].num_chunks == 1 else rows[name].combine_chunks()
-    _, offsets, content = column.buffers()
-    start = np.frombuffer(offsets, np.int32)[column.offset]
-    values = np.frombuffer(content.slice(start, column.total_values_length), STATE_ARRAYS[name])
-    return values.reshape(pc.sum(rows["size"]).as_py(), -1)
-
-
-def _fill(rows: pa.Table, **matrices: np.ndarray | None) -> pa.Table:
-    """Replace binary columns by matrices, without copying them. Private keys have no ``sums``."""
-    for name, matrix in matrices.items():
-        column = pa.nulls(len(rows), pa.binary())
-        if matrix is not None and len(matrix):
-            matrix = np.ascontiguousarray(matrix, STATE_ARRAYS[name])
-            sizes = rows["size"].to_numpy()
-            if name == "sums":
-                sizes = sizes * (rows["shard"].to_numpy() != PRIVATE)
-            offsets = pa.array(np.append(0, np.cumsum(sizes)) * matrix[0].nbytes, pa.int32())
-            buffers = [None, offsets.buffers()[1], pa.py_buffer(matrix)]
-            column = pa.Array.from_buffers(pa.binary(), len(rows), buffers)
-        rows = rows.set_column(STATE.get_field_index(name), name, column)
-    return rows

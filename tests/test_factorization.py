@@ -8,7 +8,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
 from tastegrid.evaluation.factor_tuning import RankSearch, choose_rank, sweep_passes, sweep_settings
-from tastegrid.models.factorization import FactorModel, FactorSettings, blocks
+from tastegrid.models.factorization import FactorModel, FactorSettings, blocks, tables
 from tastegrid.models.factorization.blocks import Layout
 from tastegrid.models.factorization.updates import first_vectors
 from tastegrid.models.hybrid import HybridModel
@@ -74,9 +74,12 @@ def fit_row_by_row(triples, settings, n_passes, exchanges):
     return vectors
 
 
-@pytest.mark.parametrize("block_work", [2**18, 2**10])
-def test_the_fit_equals_a_row_by_row_fit_however_it_is_blocked(messy, monkeypatch, block_work):
-    monkeypatch.setattr(blocks, "MIN_BLOCK_WORK", block_work)
+@pytest.mark.parametrize("finely_cut", [False, True])
+def test_the_fit_equals_a_row_by_row_fit_however_it_is_blocked(messy, monkeypatch, finely_cut):
+    if finely_cut:
+        monkeypatch.setattr(blocks, "MIN_BLOCK_WORK", 1)
+        monkeypatch.setattr(blocks, "MAX_BLOCK_ROWS", 100)
+        monkeypatch.setattr(tables, "ROW_BYTES", 50)
     settings = FactorSettings(4, user_l1=0.01, user_l2=0.03, item_l1=0.02, item_l2=0.05)
     model = FactorModel.fit(messy.ratings, settings, n_passes=6, seed=SEED)
     triples = triples_of(messy.ratings)
