@@ -115,7 +115,7 @@ def messy_tables():
         "probe_ratings": probe,
         "rating_events": events + events[::5] + events[-7:],
         "score_requests": [
-            (number, *pair, FEED_START + timedelta(hours=number)) for number, pair in enumerate(asked)
+            (no, *pair, FEED_START + timedelta(hours=no)) for no, pair in enumerate(asked)
         ],
         "rating_lines": [(no, f"_part {no % 3}+%.dat", line) for no, line in enumerate(lines)],
         "movie_lines": list(
@@ -135,7 +135,8 @@ def write_rows(path, table, rows):
     """Store rows in one Parquet file, with the schema of the named table."""
     schema = pa.schema(SCHEMAS[table])
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path)
+    records = [dict(zip(schema.names, row)) for row in rows]
+    pq.write_table(pa.Table.from_pylist(records, schema), path)
 
 
 def write_lines(path, lines):

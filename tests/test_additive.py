@@ -134,7 +134,8 @@ def ridge_solution(ratings):
     design = pd.concat(sides, axis=1)
     penalties = np.diag([1.75 if side == "item" else 5 for side, _ in design.columns])
     surplus = rows.rating - rows.rating.mean()
-    return dict(zip(design.columns, np.linalg.solve(design.T @ design + penalties, design.T @ surplus)))
+    effects = np.linalg.solve(design.T @ design + penalties, design.T @ surplus)
+    return dict(zip(design.columns, effects))
 
 
 def found_effects(fit):

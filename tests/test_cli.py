@@ -32,8 +32,9 @@ def test_one_job_feeds_the_next(spark, messy_dir, tmp_path, capsys):
     command = f"factorize {ratings} --output {tmp_path}/a --settings-rank 2 --n-passes 1"
     model = run(spark, capsys, command) / "model"
     assert FactorModel.load(model).settings.rank == 2
-    command = f"recommend {ratings} {movies} --model {model.path} --output {tmp_path}/b --n-places 3"
-    places = run(spark, capsys, command).read("recommendations").select("place").distinct()
+    command = f"recommend {ratings} {movies} --model {model.path} --output {tmp_path}/b"
+    lists = run(spark, capsys, f"{command} --n-places 3").read("recommendations")
+    places = lists.select("place").distinct()
     assert sorted(places.collect()) == [(1,), (2,), (3,)]
 
 

@@ -106,7 +106,7 @@ def test_the_sketched_profile_of_a_column_without_values(spark):
 
 def test_the_weekly_reach_is_close(spark):
     data = Dataset(spark, sample_dir("sf0.01"))
-    ratings = data.ratings.dropna().withColumn("week", rating_week(F.col("ts"))).toArrow().to_pandas()
+    ratings = data.ratings.dropna().withColumn("week", rating_week(F.col("ts"))).toPandas()
     estimates = {row[0]: row for row in exploration.approx_weekly_reach(spark, data.path).collect()}
     assert set(estimates) == set(ratings.week)
     reached = set()
@@ -119,8 +119,9 @@ def test_the_weekly_reach_is_close(spark):
 
 def test_the_residual_quartiles_are_close(spark):
     data = Dataset(spark, sample_dir("sf0.01"))
-    residuals = with_release_year(AdditiveModel.fit(data.ratings).residuals(data.ratings), data.movies)
-    exact = dict(residuals.groupBy("release_year").agg(F.collect_list("residual")).collect())
+    residuals = AdditiveModel.fit(data.ratings).residuals(data.ratings)
+    years = with_release_year(residuals, data.movies).groupBy("release_year")
+    exact = dict(years.agg(F.collect_list("residual")).collect())
     estimates = effects.approx_residual_quartiles(spark, data.path).collect()
     assert {row[0]: row.n_rows for row in estimates} == {year: len(v) for year, v in exact.items()}
     for row in estimates:

@@ -41,6 +41,11 @@ def errors_under(vectors, triples):
     ]
 
 
+def rmse_of(errors):
+    """The RMSE, up to the single precision that the solver works in."""
+    return pytest.approx(root_mean_square(errors), 1e-5)
+
+
 def fit_row_by_row(triples, settings, n_passes, exchanges):
     """The same descent, with a Python loop over the rows and no blocks."""
     mean = np.mean([value for _, _, value in triples])
@@ -49,7 +54,7 @@ def fit_row_by_row(triples, settings, n_passes, exchanges):
         partners.setdefault(("user", user), []).append((("item", item), value))
         partners.setdefault(("item", item), []).append((("user", user), value))
     vectors = {
-        (side, key): first_vectors(np.array([key]), side, settings.rank, mean, SEED)[0].astype(float)
+        (side, key): first_vectors(np.array([key]), side, settings.rank, mean, SEED)[0]
         for side, key in partners
     }
 
@@ -62,15 +67,16 @@ def fit_row_by_row(triples, settings, n_passes, exchanges):
                 stiffness[0] += vectors[other][0] ** 2
                 stiffness[1:] += vectors[other][1:] @ vectors[other][1:]
             target = stiffness * own + slope
-            vectors[key] = np.sign(target) * np.maximum(abs(target) - l1 * n, 0) / (stiffness + l2 * n)
+            thresholded = np.sign(target) * np.maximum(abs(target) - l1 * n, 0)
+            vectors[key] = thresholded / (stiffness + l2 * n)
 
     last_exchange = 0
     for pass_no in range(1, n_passes + 1):
         strength, rate = min((pass_no - 1) / (n_passes // 2), 1), settings.learning_rate
         move("user", strength * settings.user_l1, settings.user_l2, rate)
         if pass_no in exchanges:
-            move("item", strength * settings.item_l1, settings.item_l2, rate * (pass_no - last_exchange))
-            last_exchange = pass_no
+            span, last_exchange = pass_no - last_exchange, pass_no
+            move("item", strength * settings.item_l1, settings.item_l2, span * rate)
     return vectors
 
 
@@ -83,13 +89,14 @@ def test_the_fit_equals_a_row_by_row_fit_however_it_is_blocked(messy, monkeypatc
     settings = FactorSettings(4, user_l1=0.01, user_l2=0.03, item_l1=0.02, item_l2=0.05)
     model = FactorModel.fit(messy.ratings, settings, n_passes=6, seed=SEED)
     triples = triples_of(messy.ratings)
-    found, expected = vectors_of(model.vectors()), fit_row_by_row(triples, settings, 6, (1, 2, 3, 5))
+    found = vectors_of(model.vectors())
+    expected = fit_row_by_row(triples, settings, n_passes=6, exchanges=(1, 2, 3, 5))
     assert found.keys() == expected.keys()
     np.testing.assert_allclose([found[key] for key in expected], list(expected.values()), atol=1e-4)
 
     curve = sorted(model.training_curve.collect())
-    assert [(point.n_passes, point.n_train) for point in curve] == [(n + 1, len(triples)) for n in range(6)]
-    assert curve[-1].train_rmse == pytest.approx(root_mean_square(errors_under(found, triples)), 1e-5)
+    assert [point[:2] for point in curve] == [(n_passes, len(triples)) for n_passes in range(1, 7)]
+    assert curve[-1].train_rmse == rmse_of(errors_under(found, triples))
 
 
 def dominated_ratings(spark):
@@ -102,11 +109,11 @@ def dominated_ratings(spark):
 
 
 def test_no_hot_key_overloads_a_block(spark):
-    rows = dominated_ratings(spark).withColumnRenamed("rating", "value").withColumn("fold", F.lit(0))
+    rows = dominated_ratings(spark).selectExpr("*", "rating AS value", "0 AS fold")
     cells = Layout(n_blocks=16, n_partitions=4, piece_rows=24_000 / 16 / 4).place(rows)
-    loads = cells.groupBy("block").agg(F.count("*").alias("cells"), F.sum("n").alias("n")).toPandas()
-    assert loads.n.sum() == 24_000
-    assert loads.cells.max() < 1.5 * 24_000 / 16
+    placed = cells.toPandas()
+    assert placed.n.sum() == 24_000
+    assert placed.block.value_counts().max() < 1.5 * 24_000 / 16
 
 
 def test_split_users_are_fitted_on_all_their_rows(spark):
@@ -117,7 +124,7 @@ def test_split_users_are_fitted_on_all_their_rows(spark):
     vectors, triples = vectors_of(model.vectors()), triples_of(ratings)
     assert root_mean_square(errors_under(vectors, [row for row in triples if row[0] == -1])) < 0.5
     reported = max(model.training_curve.collect()).train_rmse
-    assert reported == pytest.approx(root_mean_square(errors_under(vectors, triples)), 1e-5)
+    assert reported == rmse_of(errors_under(vectors, triples))
 
 
 def test_held_out_accuracy_matches_that_of_als(spark):
@@ -145,11 +152,12 @@ def test_l1_penalties_give_sparse_vectors_that_still_fit(spark, messy):
 
 
 def test_a_sweep_of_passes_equals_separate_fits(messy):
-    sweep = {row[0]: row for row in sweep_passes(messy.ratings, messy.probe_ratings, [1, 4]).collect()}
+    rows = sweep_passes(messy.ratings, messy.probe_ratings, [1, 4]).collect()
+    sweep = {row.n_passes: row for row in rows}
     for n_passes, row in sweep.items():
         vectors = vectors_of(FactorModel.fit(messy.ratings, n_passes=n_passes).vectors())
         errors = errors_under(vectors, triples_of(messy.probe_ratings))
-        assert (row.n_warm, row.rmse) == pytest.approx((len(errors), root_mean_square(errors)), 1e-5)
+        assert (row.n_warm, row.rmse) == (len(errors), rmse_of(errors))
     assert sweep[4].rmse < sweep[1].rmse < sweep[1].mean_rmse
 
 
@@ -159,7 +167,7 @@ def test_every_setting_reaches_the_fit(messy):
     model = FactorModel.fit(messy.ratings, FactorSettings(item_l1=0.075), n_passes=3)
     errors = errors_under(vectors_of(model.vectors()), triples_of(messy.probe_ratings))
     (swept,) = results.query("setting == 'item_l1' and step_no == 3").rmse
-    assert swept == pytest.approx(root_mean_square(errors), 1e-5)
+    assert swept == rmse_of(errors)
 
 
 def test_cross_validation_equals_a_fit_on_the_other_folds(messy):
@@ -173,12 +181,13 @@ def test_cross_validation_equals_a_fit_on_the_other_folds(messy):
     model = FactorModel.fit(rows.where("fold != 2"), FactorSettings(rank=3), n_passes=3)
     errors = errors_under(vectors_of(model.vectors()), triples_of(rows.where("fold = 2")))
     assert folds.n_scored[3, 2] == len(errors)
-    assert folds.fold_rmse[3, 2] == pytest.approx(root_mean_square(errors), 1e-5)
+    assert folds.fold_rmse[3, 2] == rmse_of(errors)
 
 
 def test_the_tuned_rank_is_saved_and_reproduces_the_score(messy, tmp_path):
     folder = training.tune_factorization(messy.ratings, messy.probe_ratings, tmp_path, SHORT_SEARCH)
-    score, vectors = folder.read("score").first(), vectors_of(FactorModel.load(folder / "model").vectors())
+    score = folder.read("score").first()
+    vectors = vectors_of(FactorModel.load(folder / "model").vectors())
     (best,) = {row.factor_rank for row in folder.read("rank_tuning").where("is_best").collect()}
     assert {len(vector) for vector in vectors.values()} == {best} == {score.factor_rank}
     errors = errors_under(vectors, triples_of(messy.probe_ratings))

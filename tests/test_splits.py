@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -55,7 +56,7 @@ def test_a_fraction_outside_the_unit_interval_is_refused(messy):
 def test_long_runs_of_copies_are_numbered_without_gaps(spark):
     rows = rating_table(spark, [(1, 1, 4.0, None)] * 25 + [(2, 2, 4.0, 0)] * 10)
     numbered = number_copies(rows, copies_per_run=10).select("user_id", "copy_no")
-    assert bag(numbered) == Counter([(1, n + 1) for n in range(25)] + [(2, n + 1) for n in range(10)])
+    assert bag(numbered) == Counter([*product([1], range(1, 26)), *product([2], range(1, 11))])
 
 
 @pytest.mark.parametrize(

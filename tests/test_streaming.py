@@ -115,11 +115,11 @@ def test_error_monitor(messy, follow_events, saved_model):
 
 
 def test_scoring(spark, messy, follow, saved_model, tmp_path):
-    requests = site.messy_tables()["score_requests"]
+    requests, model = site.messy_tables()["score_requests"], saved_model.path
     landing, output = tmp_path / "landing", tmp_path / "out"
     follow(
         lambda no: site.write_rows(landing / f"{no}.parquet", "score_requests", requests[no::2]),
-        lambda: scoring.start_scoring(feeds.request_stream(spark, landing), saved_model.path, output),
+        lambda: scoring.start_scoring(feeds.request_stream(spark, landing), model, output),
     )
     answers = Output(spark, output).read_appended("predictions")
     expected = AdditiveModel.load(saved_model).predict(messy.score_requests)
@@ -144,4 +144,5 @@ def test_ingest(spark, follow, tmp_path):
     ]
     stored = Output(spark, output)
     assert bag(stored.read_appended("ratings").select("user_id")) == {(1,): 2, (2,): 1, (3,): 1}
-    assert bag(stored.read_appended("quarantine").select("line")) == {("oops",): 1, ("3::3::9::3",): 1}
+    quarantined = stored.read_appended("quarantine").select("line")
+    assert bag(quarantined) == {("oops",): 1, ("3::3::9::3",): 1}

@@ -12,12 +12,15 @@ from tests.support import assert_matches_sql, assert_same_rows, bag
 
 
 @pytest.mark.parametrize("batches_per_snapshot", [2, 10])
-def test_the_order_and_overlap_of_batches_do_not_matter(spark, messy, tmp_path, batches_per_snapshot):
+def test_order_and_overlap_of_batches_do_not_matter(spark, messy, tmp_path, batches_per_snapshot):
     table = CurrentRatings(spark, tmp_path, batches_per_snapshot)
     table.start_from(messy.ratings)
-    for label, batch in enumerate(["event_id > 150", "event_id < 90", "event_id BETWEEN 50 AND 180"]):
+    batches = ["event_id > 150", "event_id < 90", "event_id BETWEEN 50 AND 180"]
+    for label, batch in enumerate(batches):
         table.merge(messy.rating_events.where(batch), str(label))
     assert_matches_sql(table.read().drop("n_events"), UPSERT_RATING_EVENTS_SQL, messy.path)
+    snapshots = [folder.has("snapshot") for _, _, folder in Output(spark, tmp_path).versions]
+    assert snapshots == [True, False, batches_per_snapshot == 2, False]
 
 
 def test_a_replayed_upsert_changes_nothing(spark, messy, tmp_path):
