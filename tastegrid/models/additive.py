@@ -4,6 +4,7 @@ Each effect is the mean of what the earlier terms leave over. Movie and user eff
 towards 0 by a penalty, so that a few extreme ratings do not make an extreme effect.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from tastegrid.defaults import LAMBDA_ITEM, LAMBDA_USER, LAST_CLASSIC_YEAR
 from tastegrid.functions.measures import or_zero, shrunk_mean
 from tastegrid.operators.features import release_eras
-from tastegrid.operators.lookup import lookup, measured
+from tastegrid.operators.lookup import lookup, lookup_all, measured
 from tastegrid.operators.summaries import overall_mean, rating_totals
 from tastegrid.operators.support import rated
 from tastegrid.session import small_table
@@ -122,13 +123,19 @@ class AdditiveModel:
         schema = "is_classic INT, n_rows BIGINT, b_era DOUBLE"
         return small_table(self.items.sparkSession, self.eras, schema)
 
-    def predict(self, rows: DataFrame) -> DataFrame:
+    def predict(
+        self,
+        rows: DataFrame,
+        user_tables: Sequence[DataFrame] = (),
+        item_tables: Sequence[DataFrame] = (),
+    ) -> DataFrame:
         """Add each term, the counts behind them, ``is_cold`` and the unclipped ``prediction``.
 
         Every row stays. A row is cold if its user or movie was not fitted; that effect is 0.
+        Further tables per user or movie can be looked up in the same joins.
         """
-        rows = lookup(rows, self.users, "user_id")
-        rows = lookup(rows, self.items.drop("rating_sum"), "item_id")
+        rows = lookup_all(rows, [self.users, *user_tables], "user_id")
+        rows = lookup_all(rows, [self.items.drop("rating_sum"), *item_tables], "item_id")
         b_era = F.lit(0.0)
         for era in self.eras:
             b_era = F.when(_in_era(era.is_classic), era.b_era).otherwise(b_era)

@@ -116,7 +116,8 @@ def solve(
         return tasks.start_block(trials, means, seed, block)
 
     def visit(blocks: DataFrame, state: DataFrame, passes: range) -> DataFrame:
-        return _arrays(blocks, tables.RUN_ARRAYS).cogroup(layout.group(state, "block")).applyInArrow(
+        together = _arrays(blocks, tables.RUN_ARRAYS).cogroup(layout.group(state, "block"))
+        return together.applyInArrow(
             lambda block, own: tasks.visit_block(trials, schedule, passes, block, own), STATE_SCHEMA
         )
 

@@ -39,22 +39,33 @@ def lookup(
 
     A left lookup keeps the rows without a match and an inner lookup drops them.
     """
+    return lookup_all(rows, [table], on, how)
+
+
+def lookup_all(
+    rows: DataFrame, tables: Sequence[DataFrame], on: str | Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Look the same key up in several tables. The rows are shuffled at most once."""
     if how not in ("left", "inner"):
         raise ValueError(f"A lookup is 'left' or 'inner', not {how!r}")
     keys = [on] if isinstance(on, str) else list(on)
-    is_small = fits_broadcast(table)
-    if not is_small and fits_broadcast(asked := rows.select(*keys).distinct()):
-        table = materialize(table.join(F.broadcast(asked), keys, "left_semi"))
+    small, large = [], []
+    for table in tables:
         is_small = fits_broadcast(table)
-    if is_small:
-        joined = rows.join(F.broadcast(table), keys, how)
-    else:
-        joined = _salted_join(rows, table, keys, how)
-    return joined.select(*rows.columns, *(name for name in table.columns if name not in keys))
+        if not is_small and fits_broadcast(asked := rows.select(*keys).distinct()):
+            table = materialize(table.join(F.broadcast(asked), keys, "left_semi"))
+            is_small = fits_broadcast(table)
+        (small if is_small else large).append(table)
+
+    joined = _salted_join(rows, large, keys, how) if large else rows
+    for table in small:
+        joined = joined.join(F.broadcast(table), keys, how)
+    added = [name for table in tables for name in table.columns if name not in keys]
+    return joined.select(*rows.columns, *added)
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Deal the rows of each hot key over several tasks, and copy its table row to each."""
+def _salted_join(rows: DataFrame, tables: list[DataFrame], keys: list[str], how: str) -> DataFrame:
+    """Deal the rows of each hot key over several tasks, and copy its table rows to each."""
     hot_keys = F.broadcast(_hot_keys(rows, keys))
     n_salts = F.coalesce("_n_salts", F.lit(1))
 
@@ -63,9 +74,11 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -
         return keyed.select(*side.columns, salt.alias("_salt"))
 
     # The partition number tells even identical rows apart, and a retried task repeats it.
-    dealt = salted(rows, F.spark_partition_id() % n_salts)
-    copied = salted(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return dealt.join(copied, [*keys, "_salt"], how)
+    joined = salted(rows, F.spark_partition_id() % n_salts)
+    for table in tables:
+        copied = salted(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+        joined = joined.join(copied, [*keys, "_salt"], how)
+    return joined
 
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:

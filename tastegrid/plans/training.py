@@ -35,9 +35,9 @@ def tune_additive(training: DataFrame, test: DataFrame, movies: DataFrame, outpu
         penalties = write_penalties(training, test, folder)
         AdditiveModel.fit(training, movies, **penalties, save_to=folder / "model")
         model = AdditiveModel.load(folder / "model")
-        chosen = {name: F.lit(value) for name, value in {"mu": model.mu, **penalties}.items()}
-        chosen["mu"] = chosen["mu"].cast("double")
-        folder.write("score", score(warm(model.predict(test))).withColumns(chosen))
+        fitted = {"mu": model.mu, **penalties}
+        columns = {name: F.lit(value).cast("double") for name, value in fitted.items()}
+        folder.write("score", score(warm(model.predict(test))).withColumns(columns))
     return folder
 
 

@@ -11,7 +11,6 @@ from tastegrid.operators.profiling import profile_columns
 from tastegrid.operators.sampling import sample_frequent, sample_genre_rows
 from tastegrid.operators.smoothing import smooth_trend, smooth_weekly
 from tastegrid.operators.summaries import mean_ratings, tally
-from tastegrid.operators.support import keep_frequent
 from tastegrid.plans.report import write_audit, write_report
 from tastegrid.queries.shared_sql import FEATURES, YEAR, boxes, top_ten
 from tastegrid.sources.dataset import RATING_COLUMNS, Dataset
@@ -145,8 +144,8 @@ BOX_BY_POPULAR_ITEM_SQL = boxes("rated", "item_id", min_ratings=151)
 
 def box_by_heavy_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box plot statistics of every user with more than 150 ratings: strict or generous raters."""
-    heavy = keep_frequent(Dataset(spark, data_dir).ratings, "user", MIN_POPULAR_RATINGS)
-    return box_statistics(tally(heavy, "user_id"), "user_id")
+    counts = tally(Dataset(spark, data_dir).ratings, "user_id")
+    return box_statistics(counts, "user_id", min_ratings=MIN_POPULAR_RATINGS)
 
 
 BOX_BY_HEAVY_USER_SQL = boxes("rated", "user_id", min_ratings=151)
