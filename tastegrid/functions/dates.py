@@ -11,6 +11,11 @@ FIRST_SUNDAY = 3 * DAY
 CALENDAR_RANGE = (-62_135_596_800, 253_402_300_799)
 
 
+def utc_instant(seconds: Column) -> Column:
+    """The timestamp of epoch seconds; null outside the years 1 to 9999."""
+    return F.timestamp_seconds(F.when(seconds.between(*CALENDAR_RANGE), seconds))
+
+
 def utc_date(seconds: Column) -> Column:
     """The date of an instant; null outside the years 1 to 9999."""
     days = F.when(seconds.between(*CALENDAR_RANGE), F.floor(seconds / DAY).cast("int"))

@@ -15,7 +15,7 @@ from contextlib import contextmanager
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -26,7 +26,7 @@ from tastegrid.models.factorization.blocks import Layout
 from tastegrid.models.factorization.settings import Schedule, Trial
 from tastegrid.session import cached
 from tastegrid.sources.dataset import PAIR
-from tastegrid.sources.scratch import Scratch
+from tastegrid.sources.scratch import Scratch, scratch_scope
 
 EXCHANGES_PER_CHECKPOINT = 5
 # The rows are large and hardly compressible. Small row groups keep a reader's batches small.
@@ -127,15 +127,17 @@ def solve(
             lambda own: tasks.combine_shard(trials, schedule, passes, own), STATE_SCHEMA
         )
 
-    with _Checkpoints(spark) as packed, _Checkpoints(spark) as states:
-        with cached(layout.spread(packed.save(layout.pack(rows)), "block")) as blocks:
+    checkpoint = _Checkpoint()
+    *stretches, last = schedule.stretches()
+    with scratch_scope():
+        packed = Scratch(spark).write("blocks", layout.pack(rows), **RAW_PARQUET)
+        with cached(layout.spread(packed, "block")) as blocks:
             state = _arrays(blocks, tables.KEY_ARRAYS).applyInArrow(start, STATE_SCHEMA)
-            *stretches, last = schedule.stretches()
             for number, passes in enumerate(stretches, start=1):
                 state = exchange(visit(blocks, state, passes), passes)
                 if number % EXCHANGES_PER_CHECKPOINT == 0 and number < len(stretches):
-                    state = states.save(state)
-            state = states.save(visit(blocks, state, last))
+                    state = checkpoint.save(state)
+            state = checkpoint.save(visit(blocks, state, last))
         yield Fit(state, means)
 
 
@@ -143,24 +145,15 @@ def _arrays(blocks: DataFrame, names: Collection[str]) -> GroupedData:
     return blocks.where(F.col("name").isin(*names)).groupBy("block")
 
 
-class _Checkpoints:
-    """Saves a table again and again, keeping only the newest copy, and that until the end."""
+class _Checkpoint:
+    """Saves a table again and again, keeping only the newest copy."""
 
-    def __init__(self, spark: SparkSession):
-        self._spark, self._folders = spark, []
-
-    def __enter__(self) -> "_Checkpoints":
-        return self
-
-    def __exit__(self, *_: object) -> None:
-        self._keep_last(0)
+    def __init__(self) -> None:
+        self._folder: Scratch | None = None
 
     def save(self, table: DataFrame) -> DataFrame:
-        self._folders.append(Scratch(self._spark))
-        stored = self._folders[-1].write("table", table, **RAW_PARQUET)
-        self._keep_last(1)
+        previous, self._folder = self._folder, Scratch(table.sparkSession)
+        stored = self._folder.write("table", table, **RAW_PARQUET)
+        if previous:
+            previous.discard()
         return stored
-
-    def _keep_last(self, n_kept: int) -> None:
-        while len(self._folders) > n_kept:
-            self._folders.pop(0).discard()

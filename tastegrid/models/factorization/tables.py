@@ -1,9 +1,9 @@
 """How the solver's arrays are laid out in Spark rows.
 
 Arrays travel as binary columns, in rows that are large enough to be cheap to move and small enough
-to be cheap to copy. A row of ``BLOCK`` holds a part of one of a block's fixed arrays. A row of
-``STATE`` holds ``size`` consecutive keys of one ``side`` of a block, counted from ``first``, that
-belong to the same ``shard``. For each key there is
+to be cheap to copy. A row of ``BLOCK`` holds a part of one of a block's fixed arrays, compressed.
+A row of ``STATE`` holds ``size`` consecutive keys of one ``side`` of a block, counted from
+``first``, that belong to the same ``shard``. For each key there is
 
 * ``ids`` and ``counts``: its id, and its number of rows in this block,
 * ``vectors``: its vector in every trial, one after the other,
@@ -17,15 +17,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tastegrid.models.factorization.updates import CELL
-
 # The shard of whatever a block shares with no other: its whole users and its errors.
 PRIVATE = -1
 ROW_BYTES = 2**17
 ROWS_PER_BATCH = 16
+CODEC = "lz4"
 
 KEY_ARRAYS = {"ids": "i8", "counts": "i8", "shards": "i4"}
-RUN_ARRAYS = {"keys": "i4", "lengths": "i4", "cells": CELL}
+CELL_ARRAYS = {"fold": "i2", "n": "f8", "mean": "f4", "scatter": "f4"}
+RUN_ARRAYS = {"keys": "i4", "lengths": "i4", "partner": "i4"} | CELL_ARRAYS
 STATE_ARRAYS = {"ids": "i8", "counts": "i8", "vectors": "f4", "fitted": "?", "sums": "f4"}
 
 PLACE = {"block": pa.int32(), "side": pa.string(), "first": pa.int64()}
@@ -55,21 +55,22 @@ def joined(parts: list[pa.Table]) -> pa.Table:
 
 def block_rows(block: int, side: str, arrays: dict[str, np.ndarray]) -> pa.Table:
     """The rows that hold some fixed arrays."""
-    rows = [
-        dict(zip(BLOCK.names, (block, side, first, name, content[first : first + ROW_BYTES])))
-        for name, content in ((name, array.tobytes()) for name, array in arrays.items())
-        for first in range(0, len(content), ROW_BYTES)
-    ]
+    rows, kinds = [], KEY_ARRAYS | RUN_ARRAYS
+    for name, array in arrays.items():
+        content = pa.compress(array.astype(kinds[name]).tobytes(), CODEC, asbytes=True)
+        for first in range(0, len(content), ROW_BYTES):
+            row = (block, side, first, name, content[first : first + ROW_BYTES])
+            rows.append(dict(zip(BLOCK.names, row)))
     return pa.Table.from_pylist(rows, BLOCK)
 
 
-def block_arrays(block: pa.Table, side: str, kinds: dict) -> list[np.ndarray]:
+def block_arrays(block: pa.Table, side: str, kinds: dict[str, str]) -> dict[str, np.ndarray]:
     """Some fixed arrays, put together again."""
-    arrays, order = [], _in_order(block, side)
+    arrays, order = {}, _in_order(block, side)
     for name, kind in kinds.items():
         parts = order[block["name"].to_numpy()[order] == name]
-        content = b"".join(block["content"][part].as_buffer() for part in parts)
-        arrays.append(np.frombuffer(content, kind))
+        content = pa.py_buffer(b"".join(block["content"][part].as_buffer() for part in parts))
+        arrays[name] = np.frombuffer(pa.input_stream(content, CODEC).read(), kind)
     return arrays
 
 

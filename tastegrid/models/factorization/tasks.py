@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from tastegrid.models.factorization import tables, updates
 from tastegrid.models.factorization.settings import Schedule, Trial
 from tastegrid.models.factorization.tables import KEY_ARRAYS, PRIVATE, RUN_ARRAYS, fill, matrix
-from tastegrid.models.factorization.updates import CELL, N_EXTRA_SUMS, Runs
+from tastegrid.models.factorization.updates import N_EXTRA_SUMS, Runs
 
 SIDES = ("user", "item")
 VECTORS = pa.schema({"key_id": pa.int64(), "n": pa.int64(), "factors": pa.list_(pa.float32())})
@@ -17,19 +17,18 @@ VECTORS = pa.schema({"key_id": pa.int64(), "n": pa.int64(), "factors": pa.list_(
 
 def pack_block(cells: pa.Table) -> pa.Table:
     """Turn a block's cells into arrays for each side, numbering its keys by shard and id."""
-    cells = cells.sort_by([(name, "ascending") for name in ("user_id", "item_id", "fold", "mean")])
     block, parts, slots = cells["block"][0].as_py(), [], {}
     for side in SIDES:
         ids, first, found = np.unique(cells[f"{side}_id"], return_index=True, return_inverse=True)
         shards = cells[f"{side}_shard"].to_numpy()[first]
         order = np.argsort(shards, kind="stable")
         slots[side] = np.argsort(order)[found]
-        counts = np.bincount(slots[side], cells["n"]).astype(np.int64)
+        counts = np.bincount(slots[side], cells["n"])
         keys = {"ids": ids[order], "counts": counts, "shards": shards[order]}
         parts.append(tables.block_rows(block, side, keys))
+    fields = {name: cells[name].to_numpy() for name in tables.CELL_ARRAYS}
     for side, partner in zip(SIDES, reversed(SIDES)):
-        fields = [slots[partner], *(cells[name].to_numpy() for name in CELL.names[1:])]
-        runs = Runs.of(slots[side], np.rec.fromarrays(fields, CELL))
+        runs = Runs.of(slots[side], slots[partner], **fields)
         parts.append(tables.block_rows(block, side, runs._asdict()))
     return tables.joined(parts)
 
@@ -41,7 +40,7 @@ def start_block(
     number = block["block"][0].as_py()
     parts = [tables.error_log(number, [])]
     for side in SIDES:
-        ids, counts, shards = tables.block_arrays(block, side, KEY_ARRAYS)
+        ids, counts, shards = tables.block_arrays(block, side, KEY_ARRAYS).values()
         vectors = np.hstack(
             [
                 updates.first_vectors(ids, side, trial.settings.rank, mean or 0.0, seed)
@@ -61,7 +60,7 @@ def visit_block(
 
     Whole users take their steps here. Movies and split users only get their ``sums``.
     """
-    by_user, by_item = (Runs(*tables.block_arrays(block, side, RUN_ARRAYS)) for side in SIDES)
+    by_user, by_item = (Runs(**tables.block_arrays(block, side, RUN_ARRAYS)) for side in SIDES)
     users, items, log = (tables.side_rows(state, side) for side in (*SIDES, "errors"))
     user_vectors, user_fitted = matrix(users, "vectors").copy(), matrix(users, "fitted").copy()
     item_vectors, item_fitted = matrix(items, "vectors"), matrix(items, "fitted")

@@ -10,8 +10,6 @@ import numpy as np
 
 from tastegrid.models.factorization.settings import FactorSettings
 
-# A rated pair: the partner's row, the fold, and the count, mean and scatter of its values.
-CELL = np.dtype([("partner", "i4"), ("fold", "i2"), ("n", "f8"), ("mean", "f4"), ("scatter", "f4")])
 CELLS_AT_ONCE = 8_192
 # After its slopes, a row of gradient sums has two curvatures and the number of ratings.
 N_EXTRA_SUMS = 3
@@ -25,42 +23,52 @@ SPLITMIX = (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 class Runs(NamedTuple):
     """A block's cells in one run per own key, shortest first.
 
-    Runs are padded with empty cells to a few common lengths, so that keys with runs of equal
-    length can be handled in one matrix product.
+    A cell stands for ``n`` rows of one pair and fold, whose values have a ``mean`` and a
+    ``scatter`` of squares around it. Runs are padded with empty cells to a few common lengths, so
+    that keys with runs of equal length can be handled in one matrix product.
     """
 
     keys: np.ndarray
     lengths: np.ndarray
-    cells: np.ndarray
+    partner: np.ndarray
+    fold: np.ndarray
+    n: np.ndarray
+    mean: np.ndarray
+    scatter: np.ndarray
 
     @classmethod
-    def of(cls, own: np.ndarray, cells: np.ndarray) -> "Runs":
-        """Arrange cells, given the own key of each. Keys count from 0 without gaps."""
+    def of(cls, own: np.ndarray, partner: np.ndarray, **fields: np.ndarray) -> "Runs":
+        """Arrange the cells' fields. The keys of both sides count from 0 without gaps."""
         sizes = np.bincount(own)
         # The common lengths are 1, 2, 3, 4, 6, 8, 12, 16, 24 and so on.
         grain = 2 ** np.maximum(np.log2(sizes).astype(int) - 1, 0)
         padded = (sizes + grain - 1) // grain * grain
         keys = np.argsort(padded, kind="stable")
-        place_of_key = np.argsort(keys)
+        order = np.argsort(np.argsort(keys)[own] * (partner.max() + 1) + partner)
         filled_then_empty = np.column_stack([sizes, padded - sizes])[keys].ravel()
         is_filled = np.tile([True, False], len(keys)).repeat(filled_then_empty)
-        arranged = np.zeros(len(is_filled), CELL)
-        arranged[is_filled] = cells[np.argsort(place_of_key[own], kind="stable")]
-        return cls(keys.astype(np.int32), padded[keys].astype(np.int32), arranged)
+
+        def arranged(values: np.ndarray) -> np.ndarray:
+            cells = np.zeros(len(is_filled), values.dtype)
+            cells[is_filled] = values[order]
+            return cells
+
+        fields = {name: arranged(values) for name, values in fields.items()}
+        return cls(keys, padded[keys], arranged(partner), **fields)
 
     def weights(self, held_out_fold: int) -> np.ndarray:
         """Each cell's number of training rows."""
-        return np.multiply(self.cells["n"], self.cells["fold"] != held_out_fold, dtype=np.float32)
+        return np.multiply(self.n, self.fold != held_out_fold, dtype=np.float32)
 
     def bundles(self) -> Iterator[tuple[slice, slice]]:
         """Stretches of equally long runs that fit the processor's cache: their keys and cells."""
         key = cell = 0
         while key < len(self.keys):
-            length = self.lengths[key]
-            n_equal = int(self.lengths.searchsorted(length, "right")) - key
-            n_keys = min(n_equal, max(CELLS_AT_ONCE // int(length), 1))
-            yield slice(key, key + n_keys), slice(cell, cell + n_keys * int(length))
-            key, cell = key + n_keys, cell + n_keys * int(length)
+            n_equal = int(self.lengths.searchsorted(self.lengths[key], "right")) - key
+            length = int(self.lengths[key])
+            n_keys = min(n_equal, max(CELLS_AT_ONCE // length, 1))
+            yield slice(key, key + n_keys), slice(cell, cell + n_keys * length)
+            key, cell = key + n_keys, cell + n_keys * length
 
 
 def first_vectors(ids: np.ndarray, side: str, rank: int, mean: float, seed: int) -> np.ndarray:
@@ -99,14 +107,13 @@ def gradient_sums(
     """This block's share of what moves each own vector, and the prediction for each cell."""
     rank = own.shape[1]
     own = own.take(runs.keys, axis=0)[..., None]
-    partner, mean = runs.cells["partner"], runs.cells["mean"]
     sums = np.empty((len(own), 1, rank + N_EXTRA_SUMS), np.float32)
     predictions = np.empty(len(weights), np.float32)
     for keys, cells in runs.bundles():
         n_keys = keys.stop - keys.start
-        met = partners.take(partner[cells].reshape(n_keys, -1), axis=0)
+        met = partners.take(runs.partner[cells].reshape(n_keys, -1), axis=0)
         predictions[cells] = (met[..., :rank] @ own[keys]).ravel()
-        gaps = weights[cells] * (mean[cells] - predictions[cells])
+        gaps = weights[cells] * (runs.mean[cells] - predictions[cells])
         np.matmul(gaps.reshape(n_keys, 1, -1), met[..., :rank], out=sums[keys, :, :rank])
         np.matmul(weights[cells].reshape(n_keys, 1, -1), met[..., rank:], out=sums[keys, :, rank:])
     in_key_order = np.empty_like(sums[:, 0])
@@ -138,15 +145,14 @@ def squared_errors(
     partner_fitted: np.ndarray,
 ) -> tuple[int, float, int, float]:
     """The number and summed squared error of the training rows, then of the warm held-out rows."""
-    cells = runs.cells
-    squares = cells["n"] * (cells["mean"] - predictions) ** 2 + cells["scatter"]
-    trained = cells["fold"] != held_out_fold
+    squares = runs.n * (runs.mean - predictions) ** 2 + runs.scatter
+    trained = runs.fold != held_out_fold
     held_out = np.flatnonzero(~trained)
     own = runs.keys[np.cumsum(runs.lengths).searchsorted(held_out, "right")]
-    warm = held_out[own_fitted[own] & partner_fitted[cells["partner"][held_out]]]
+    warm = held_out[own_fitted[own] & partner_fitted[runs.partner[held_out]]]
     return (
-        int(cells["n"].sum(where=trained)),
+        int(runs.n.sum(where=trained)),
         float(squares.sum(where=trained)),
-        int(cells["n"][warm].sum()),
+        int(runs.n[warm].sum()),
         float(squares[warm].sum()),
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tastegrid.defaults import LAST_CLASSIC_YEAR, MAX_GENRES
 from tastegrid.functions.catalogue import genre_list, is_classic, release_year
-from tastegrid.functions.dates import rating_week, utc_year
+from tastegrid.functions.dates import rating_week, utc_instant, utc_year
 from tastegrid.operators.lookup import lookup
 from tastegrid.sources.dataset import MOVIE_COLUMNS
 
@@ -37,7 +37,7 @@ def with_time_features(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     ts = F.col("ts")
     dated = ratings.withColumns(
         {
-            "rated_at": F.timestamp_seconds(ts),
+            "rated_at": utc_instant(ts),
             "rating_week": rating_week(ts),
             "rating_year": utc_year(ts),
         }

@@ -23,19 +23,23 @@ def rating_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_columns(with_movie_details(data.ratings, data.movies))
 
 
-RATING_PROFILE_SQL = """
-WITH wide AS (SELECT * FROM ratings LEFT JOIN movies USING (item_id)),
-cells(column_name, data_type, is_null, x) AS (
-    SELECT 'user_id', 'bigint', user_id IS NULL, CAST(user_id AS DOUBLE) FROM wide
-    UNION ALL SELECT 'item_id', 'bigint', item_id IS NULL, item_id FROM wide
-    UNION ALL SELECT 'rating', 'double', rating IS NULL, rating FROM wide
-    UNION ALL SELECT 'ts', 'bigint', ts IS NULL, ts FROM wide
-    UNION ALL SELECT 'title', 'string', title IS NULL, NULL FROM wide
-    UNION ALL SELECT 'genres', 'string', genres IS NULL, NULL FROM wide)
-SELECT column_name, data_type, count(*) AS n_rows, count(*) FILTER (is_null) AS n_null,
-       min(x) AS min_value, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median,
-       avg(x) AS mean_value, quantile_cont(x, 0.75) AS q3, max(x) AS max_value
-FROM cells GROUP BY column_name, data_type"""
+RATING_PROFILE_SQL = " UNION ALL ".join(
+    f"""
+SELECT '{name}' AS column_name, '{kind}' AS data_type, count(*) AS n_rows,
+       count(*) - count({name}) AS n_null, min(x) AS min_value, quantile_cont(x, 0.25) AS q1,
+       quantile_cont(x, 0.5) AS median, avg(x) AS mean_value, quantile_cont(x, 0.75) AS q3,
+       max(x) AS max_value
+FROM (SELECT *, CAST({"NULL" if kind == "string" else name} AS DOUBLE) AS x
+      FROM ratings LEFT JOIN movies USING (item_id))"""
+    for name, kind in {
+        "user_id": "bigint",
+        "item_id": "bigint",
+        "rating": "double",
+        "ts": "bigint",
+        "title": "string",
+        "genres": "string",
+    }.items()
+)
 
 
 def rating_data_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,9 @@ how large the result really is.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +16,8 @@ from tastegrid.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_in_scope: ContextVar[list["Scratch"]] = ContextVar("scratch_in_scope")
+
 
 class Scratch(Folder):
     """A new, uniquely named working folder that is removed when the application ends."""
@@ -22,6 +27,7 @@ class Scratch(Folder):
         file_system, path = self._location
         file_system.mkdirs(path)
         file_system.deleteOnExit(path)
+        _in_scope.get([]).append(self)
 
     def discard(self) -> None:
         """Free the space now. Tables that were written here can no longer be read."""
@@ -31,10 +37,23 @@ class Scratch(Folder):
 
 
 def materialize(table: DataFrame) -> DataFrame:
-    """Compute a table once, for the rest of the application."""
+    """Compute a table once, into a working folder of its own."""
     return Scratch(table.sparkSession).write("table", table)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Discard the working folders that this thread makes in a ``with`` block, as it ends."""
+    folders = []
+    token = _in_scope.set(folders)
+    try:
+        yield
+    finally:
+        _in_scope.reset(token)
+        for folder in folders:
+            folder.discard()
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

@@ -1,15 +1,21 @@
 """Ingest rating export files as they land."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tastegrid.operators.summaries import add_totals
+from tastegrid.session import small_table
 from tastegrid.sources import text_files
 from tastegrid.sources.folders import Folder
 from tastegrid.sources.outputs import Output
 from tastegrid.streaming.feeds import FILES_PER_BATCH, landing_reader, start_batches
 
+SCHEME_AND_HOST = "^[^/]*(//[^/]*)?/"
+LOAD_LOG_SCHEMA = (
+    "file_name STRING, n_valid BIGINT, n_bad BIGINT, n_blank BIGINT, rating_sum DOUBLE"
+)
+
 
 def start_ingest(
     spark: SparkSession,
@@ -24,10 +30,7 @@ def start_ingest(
     """
     target = Output(spark, output)
     lines = landing_reader(spark, files_per_batch).text(str(rating_files))
-    depth = Folder(spark, str(rating_files)).depth()
-    steps = F.split(F.regexp_replace("_metadata.file_path", "^[^/]*(//[^/]*)?/", ""), "/")
-    # The path is a URI, in which a plus sign stands for itself.
-    file_name = F.url_decode(F.replace(steps[depth], F.lit("+"), F.lit("%2B")))
+    file_name = _path_step(Folder(spark, str(rating_files)).depth())
     named = lines.select(file_name.alias("file_name"), F.col("value").alias("line"))
 
     def handle(parsed: DataFrame, label: str) -> None:
@@ -38,7 +41,17 @@ def start_ingest(
 
 def read_load_log(spark: SparkSession, output: str) -> DataFrame:
     """Per ingested file: its valid, bad and blank lines and the sum of its stored ratings."""
-    return add_totals(Output(spark, output).read_appended("load_log"), key="file_name")
+    target = Output(spark, output)
+    if not target.versions:
+        return small_table(spark, [], LOAD_LOG_SCHEMA)
+    return add_totals(target.read_appended("load_log"), key="file_name")
+
+
+def _path_step(depth: int) -> Column:
+    """The name at one depth of the path of a row's file."""
+    steps = F.split(F.regexp_replace("_metadata.file_path", SCHEME_AND_HOST, ""), "/")
+    # The path is a URI, in which a plus sign stands for itself.
+    return F.url_decode(F.replace(steps[depth], F.lit("+"), F.lit("%2B")))
 
 
 def _write_batch(parsed: DataFrame, folder: Folder) -> None:

@@ -58,7 +58,8 @@ def start_item_effects(
 ) -> StreamingQuery:
     """Keep the movie ``effects`` of the current ratings, where a new rating replaces the old.
 
-    Copies need no state here: an event that is already current replaces itself.
+    Each batch scans the stored ratings for those it replaces. Copies need no state of their own:
+    an event that is already current replaces itself.
     """
     spark = events.sparkSession
     target, current = Output(spark, output), CurrentRatings(spark, f"{output}/current_ratings")

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from tastegrid.sources.outputs import Output
-from tastegrid.sources.scratch import CHECKPOINT_SETTING, Scratch
+from tastegrid.sources.scratch import CHECKPOINT_SETTING, Scratch, scratch_scope
 
 
 def test_a_stopped_run_leaves_the_last_result_in_place(spark, tmp_path):
@@ -55,6 +55,15 @@ def test_a_working_folder_lies_in_the_shared_folder_and_removes_only_itself(spar
     assert kept.has("a.json") and not discarded.has("a.json")
 
 
+def test_a_scope_discards_only_the_working_folders_made_in_it(spark):
+    before = Scratch(spark)
+    with scratch_scope():
+        inside = Scratch(spark)
+        for folder in (before, inside):
+            folder.write_json("a.json", {})
+    assert before.has("a.json") and not inside.has("a.json")
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
