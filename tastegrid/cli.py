@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tastegrid.plans import datasets, ingest, report, serving, study, training, upkeep
 from tastegrid.plans.current_ratings import upsert_events
 from tastegrid.session import build_session
-from tastegrid.sources.outputs import Output
+from tastegrid.sources.folders import Folder
 from tastegrid.streaming import feeds, ratings, scoring
 from tastegrid.streaming.ingest import start_ingest
 
@@ -53,7 +53,7 @@ FEEDS = {"events": feeds.event_stream, "requests": feeds.request_stream}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job and print the folder that it published last."""
+    """Run one job and print where its results are."""
     options = vars(build_parser().parse_args(arguments))
     spark = SparkSession.getActiveSession() or build_session()
     job, is_streaming = JOBS[options["job"]], options["job"] in STREAMING_JOBS
@@ -73,8 +73,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     result = job(**{parameter.name: argument(parameter) for parameter in _parameters(job)})
     if is_streaming:
         result.awaitTermination()
-    for version in Output(spark, options["output"]).versions[-1:]:
-        print(version.folder.path)
+    folder = result.result if isinstance(result, study.FinalStudy) else result
+    print(folder.path if isinstance(folder, Folder) else options["output"])
 
 
 def build_parser() -> argparse.ArgumentParser:

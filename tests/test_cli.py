@@ -6,6 +6,7 @@ from tastegrid import cli
 from tastegrid.models.additive import AdditiveModel
 from tastegrid.models.factorization import FactorModel
 from tastegrid.sources.folders import Folder
+from tastegrid.sources.outputs import Output
 from tests import site
 
 
@@ -42,4 +43,5 @@ def test_a_streaming_job_works_off_what_has_landed(spark, tmp_path, capsys):
     event = (1, 1, 1, 4.0, 0, site.FEED_START)
     site.write_rows(tmp_path / "in" / "0.parquet", "rating_events", [event, event])
     command = f"stream-weekly-ratings --events {tmp_path}/in --output {tmp_path}/out"
-    assert run(spark, capsys, command).read("weekly").first()[1:] == (1, 4.0)
+    output = Output(spark, run(spark, capsys, command).path)
+    assert output.read("weekly").first()[1:] == (1, 4.0)
