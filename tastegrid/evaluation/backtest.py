@@ -6,7 +6,7 @@ year's model, and a rating is revisited only for the later years in which its us
 
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastegrid.defaults import LAMBDA_ITEM, LAMBDA_USER
@@ -60,17 +60,12 @@ def backtest_by_year(
 
 
 def _yearly_item_models(rows: DataFrame, lambda_item: float) -> DataFrame:
-    """Mean plus movie effect for each movie and tested year, from the years before it."""
-    totals = materialize(rating_totals(rows, "item_id", "year"))
-    years = sorted(add_totals(totals.drop("item_id"), key="year").collect())
-    sizes, sums = accumulate(y.n for y in years), accumulate(y.rating_sum for y in years)
-    models = [
-        F.struct(F.lit(tested.year), F.lit(n_train).cast("long"), F.lit(rating_sum / n_train))
-        for tested, n_train, rating_sum in zip(years[1:], sizes, sums)
-    ]
-    models = F.array(*models).cast("array<struct<year: int, n_train: bigint, mu: double>>")
-    tested = totals.select("item_id").distinct().select("item_id", F.inline(models))
+    """Mean plus movie effect for each movie and tested year, from the years before it.
 
+    Each movie gets a row per tested year, which a window fills from its totals of earlier years.
+    """
+    totals = materialize(rating_totals(rows, "item_id", "year"))
+    tested = totals.select("item_id").distinct().select("item_id", F.inline(_tested_years(totals)))
     by_year = Window.partitionBy("item_id").orderBy("year")
     earlier = by_year.rangeBetween(Window.unboundedPreceding, -1)
     n, mu = F.sum("n").over(earlier), F.col("mu")
@@ -86,3 +81,15 @@ def _yearly_item_models(rows: DataFrame, lambda_item: float) -> DataFrame:
         )
         .where(F.col("n_train").isNotNull())
     )
+
+
+def _tested_years(totals: DataFrame) -> Column:
+    """An array of every year but the first, with the number and mean of the ratings before it."""
+    years = sorted(add_totals(totals.drop("item_id"), key="year").collect())
+    sizes = accumulate(year.n for year in years)
+    sums = accumulate(year.rating_sum for year in years)
+    tested = [
+        F.struct(F.lit(following.year), F.lit(n_train).cast("long"), F.lit(rating_sum / n_train))
+        for following, n_train, rating_sum in zip(years[1:], sizes, sums)
+    ]
+    return F.array(*tested).cast("array<struct<year: int, n_train: bigint, mu: double>>")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tastegrid.models.factorization import tables, tasks
-from tastegrid.session import task_count
+from tastegrid.session import shuffle_partitions, task_count
 from tastegrid.sources.dataset import PAIR
 
 # Bounds on a block's rows, and on its rows times the summed ranks of all trials. The upper ones
@@ -37,8 +37,8 @@ class Layout:
         """The layout for a number of rows and ``width`` numbers per user and movie."""
         most = min(MAX_BLOCK_ROWS, MAX_BLOCK_WORK / width)
         n_blocks = max(task_count(spark, n_rows, MIN_BLOCK_WORK / width, most), 2)
-        shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        n_partitions = min(n_blocks, max(shuffle_partitions, spark.sparkContext.defaultParallelism))
+        cores = spark.sparkContext.defaultParallelism
+        n_partitions = min(n_blocks, max(shuffle_partitions(spark), cores))
         piece_rows = max(n_rows / n_blocks / PIECES_PER_BLOCK, MIN_PIECE_ROWS)
         return cls(n_blocks, n_partitions, piece_rows)
 

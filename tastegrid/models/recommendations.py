@@ -14,7 +14,7 @@ from tastegrid.models.factorization import FactorModel
 from tastegrid.models.factorization.search import best_unseen
 from tastegrid.operators.lookup import lookup
 from tastegrid.operators.support import rated
-from tastegrid.session import task_count
+from tastegrid.session import shuffle_partitions, task_count
 
 # Bounds on a tile's users, their ratings and its movies, and the fewest users worth a task.
 MAX_TILE_USERS = 200_000
@@ -51,8 +51,10 @@ def recommend(
         .withColumn("tile", _share("user_id", n_groups) * n_slices + F.col("item_slice"))
         .select("tile", "user_id", "factors", "seen")
     )
+    # Every group of users gets a copy of the movies. Few tasks read them, so they are spread first.
     items = (
-        candidates.withColumn("user_group", _each_of(n_groups))
+        candidates.repartition(min(n_groups, shuffle_partitions(ratings.sparkSession)), "item_id")
+        .withColumn("user_group", _each_of(n_groups))
         .withColumn("tile", F.col("user_group") * n_slices + _share("item_id", n_slices))
         .select("tile", "item_id", "factors")
     )

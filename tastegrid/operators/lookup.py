@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastegrid.session import shuffle_partitions
 from tastegrid.sources.scratch import materialize
 
 # The share of rows that is counted to find hot keys. It steers the layout, never the result.
@@ -87,7 +88,7 @@ def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     There are fewer of them than twice the number of shuffle partitions. They are written out so
     that both sides of the join see the same ones.
     """
-    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_partitions = shuffle_partitions(rows.sparkSession)
     sample = rows.select(F.struct(*keys).alias("_key")).sample(HOT_KEY_SAMPLE, seed=0)
     counts = sample.groupBy("_key").count()
     share = F.col("count") / counts.agg(F.sum("count")).scalar()

@@ -59,6 +59,13 @@ def test_long_runs_of_copies_are_numbered_without_gaps(spark):
     assert bag(numbered) == Counter([*product([1], range(1, 26)), *product([2], range(1, 11))])
 
 
+def test_the_copies_of_much_repeated_rows_are_spread_over_tasks(spark):
+    rows = spark.range(6_000).selectExpr("if(id < 3000, -1, id % 200) AS user_id")
+    numbered = number_copies(rows, copies_per_run=10)
+    loads = bag(numbered.select(F.spark_partition_id()))
+    assert sum(loads.values()) == 6_000 and max(loads.values()) < 6_000 / 5
+
+
 @pytest.mark.parametrize(
     "split, warm_name, cold_name, n_drawn",
     [(holdout_split, "holdout", "returned", 40), (tuning_split, "test", "dropped", 80)],
