@@ -83,6 +83,11 @@ class Folder:
         file_system, path = self._location
         return file_system.makeQualified(path).depth()
 
+    def uri(self) -> str:
+        """The full address of this folder, scheme included, for readers other than Spark's."""
+        file_system, path = self._location
+        return file_system.makeQualified(path).toUri().toASCIIString()
+
     @cached_property
     def _location(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)

@@ -41,6 +41,12 @@ def materialize(table: DataFrame) -> DataFrame:
     return Scratch(table.sparkSession).write("table", table)
 
 
+def materialize_counted(table: DataFrame) -> tuple[DataFrame, int]:
+    """Like ``materialize``, and count the rows on the way."""
+    stored, totals = Scratch(table.sparkSession).write_with_totals("table", table, {})
+    return stored, totals["n_rows"]
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Discard the working folders that this thread makes in a ``with`` block, as it ends."""
