@@ -31,7 +31,7 @@ class SentencePieces:
         self._codec = per_worker(spark, Codec, serialized)
 
     def encoder(self, texts: pa.Array) -> pa.ListArray:
-        """Encode a batch inside a task, for example as the encoder of ``write_token_records``."""
+        """Encode a batch inside a task, for example for ``TokenRecords.write``."""
         return self._codec().encode(texts)
 
     def encode(self, text: Column | str) -> Column:
