@@ -6,10 +6,48 @@ from pyspark.sql import functions as F
 from tastegrid.llm.corpus import Corpus, tokenizer_file
 from tastegrid.llm.decontamination import Decontaminator
 from tastegrid.llm.near_duplicates import NearDuplicates
+from tastegrid.llm.neighbours import NeighbourSearch
 from tastegrid.llm.secret_scan import ENTROPY_KIND, RULES, SecretScanner
 from tastegrid.llm.sentence_pieces import SentencePieces
+from tastegrid.llm.spans import total_length
 from tastegrid.llm.stages import PIECE_MODEL, is_held_out, toxicity_model
+from tastegrid.llm.substring_dedup import SubstringDedup
+from tastegrid.llm.token_ids import tokenizer_encoder
+from tastegrid.llm.token_records import TokenRecords
 from tastegrid.llm.toxicity import DEFAULT_THRESHOLD
+from tastegrid.llm.warc_reader import read_pages
+from tastegrid.llm.warc_writer import write_pages
+from tastegrid.sources.scratch import Scratch
+
+WORD_TOKENIZER, END_ID = "word_bpe_49k.json", 1
+ONE_QUERY_IN = 20
+
+
+def archived_pages(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Write all pages as WARC archives, and describe each page as it is read back from them."""
+    pages = read_pages(write_pages(Corpus(spark, corpus_dir).pages, Scratch(spark)))
+    return pages.select(
+        "page_id",
+        F.length("payload").cast("long").alias("payload_bytes"),
+        F.sha2("payload", 256).alias("payload_digest"),
+        "record_type",
+        "refers_to",
+        "error",
+    )
+
+
+ARCHIVED_PAGES_SQL = """
+WITH payloads AS (SELECT page_id, coalesce(html, '') AS payload FROM pages),
+origins AS (
+    SELECT *, CASE WHEN strlen(payload) >= 100
+        THEN nullif(min(page_id) OVER (PARTITION BY payload), page_id) END AS refers_to
+    FROM payloads
+)
+SELECT page_id, strlen(payload) AS payload_bytes, sha256(payload) AS payload_digest,
+    CASE WHEN refers_to IS NULL THEN 'response' ELSE 'revisit' END AS record_type,
+    refers_to, CAST(NULL AS VARCHAR) AS error
+FROM origins
+"""
 
 
 def near_duplicate_classes(spark: SparkSession, corpus_dir: str) -> DataFrame:
@@ -51,6 +89,19 @@ def secret_findings(spark: SparkSession, corpus_dir: str) -> DataFrame:
     )
 
 
+def token_record_digests(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Write all documents as token records, and give each one's place and checksum as read back."""
+    encoder = tokenizer_encoder(spark, tokenizer_file(WORD_TOKENIZER), word_by_word=True)
+    docs = Corpus(spark, corpus_dir).documents
+    records = TokenRecords.write(docs, encoder, END_ID, Scratch(spark))
+    return records.read(packed=True).select(
+        "doc_id",
+        "start",
+        (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("token_ids").alias("ids_crc32"),
+    )
+
+
 def toxicity_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each document's toxicity and toxic passages, from a model that saw no held-out label."""
     corpus = Corpus(spark, corpus_dir)
@@ -75,3 +126,16 @@ def benchmark_contamination(spark: SparkSession, corpus_dir: str) -> DataFrame:
         "contaminated",
         "spans",
     )
+
+
+def repeated_passages(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document without the passages that came before, and how much repeats or was removed."""
+    found = SubstringDedup().apply(Corpus(spark, corpus_dir).documents)
+    sizes = (total_length(F.col(name)).alias(f"{name}_bytes") for name in ("repeated", "removed"))
+    return found.select("doc_id", *sizes, F.col("removed").alias("removed_spans"), "text")
+
+
+def nearest_neighbours(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """For every vector whose id is divisible by 20, the 20 others with the largest inner product."""
+    vectors = Corpus(spark, corpus_dir).embeddings
+    return NeighbourSearch().search(vectors, vectors.where(F.col("vec_id") % ONE_QUERY_IN == 0))
