@@ -18,7 +18,7 @@ Encoder = Callable[[pa.Array], pa.ListArray]
 
 MAX_REMEMBERED = 400_000
 MAX_REMEMBERED_BYTES = 40
-PROBE = "It's 12 o'clock,  naïve\tcafé.\n\nYes; no: maybe! Why? a.b,c ... \r\n end"
+PROBE = "It's 12 o'clock,  naïve\tcafé.\n\nYes; no: maybe! Why? a.b,c ... \r\n\n\n    end\n\n"
 
 
 class StretchEncoder:
