@@ -4,6 +4,7 @@ import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -77,5 +78,8 @@ def cached(table: DataFrame) -> Iterator[DataFrame]:
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so that none leaves the cluster idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
         return [future.result() for future in futures]

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastegrid.sources.folders import Folder
+from tastegrid.sources.scratch import scratch_scope
 
 MARKER = "_complete.json"
 VERSION_NAME = re.compile(r"([0-9]{6,})-([\w.-]+)")
@@ -48,13 +49,17 @@ class Output:
 
     @contextmanager
     def publish(self, label: str = "run") -> Iterator[Folder]:
-        """A new folder, which becomes the latest version if the ``with`` block succeeds."""
+        """A new folder, which becomes the latest version if the ``with`` block succeeds.
+
+        Working tables that are made in the block are freed as it ends.
+        """
         number = next(self._numbers)
         name = f"{number:06d}-{label}"
         if not VERSION_NAME.fullmatch(name):
             raise ValueError(f"A label may hold letters, digits, '_', '.' and '-': {label!r}")
         folder = self.root / name
-        yield folder
+        with scratch_scope():
+            yield folder
         folder.write_json(MARKER, {"completed_at": datetime.now(timezone.utc).isoformat()})
         self.versions.append(Version(number, label, folder))
 
@@ -91,5 +96,14 @@ def fingerprint(*settings: object) -> str:
 
 
 def content_digest(*columns: str) -> Column:
-    """Aggregate: a value for ``fingerprint`` that depends on the rows but not their order."""
-    return F.array(F.count("*"), F.bit_xor(F.xxhash64(*columns)))
+    """Aggregate: a value for ``fingerprint`` that depends on the rows but not their order.
+
+    Row hashes are summed, so that repeated rows do not cancel, and they cover where the nulls are.
+    """
+    row_hash = F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(28, 0)")
+    return F.concat_ws(":", F.count("*"), F.sum(row_hash))
+
+
+def table_digest(table: DataFrame) -> str:
+    """The ``content_digest`` of a whole table, which takes one scan."""
+    return table.agg(content_digest(*table.columns)).first()[0]

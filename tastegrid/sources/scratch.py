@@ -4,12 +4,12 @@ Writing an intermediate result there cuts its lineage, outlives any executor and
 how large the result really is.
 """
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 from tastegrid.sources.folders import Folder
@@ -49,7 +49,7 @@ def materialize_counted(table: DataFrame) -> tuple[DataFrame, int]:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Discard the working folders that this thread makes in a ``with`` block, as it ends."""
+    """Discard the working folders that are made in a ``with`` block, as it ends."""
     folders = []
     token = _in_scope.set(folders)
     try:
@@ -67,5 +67,5 @@ def _shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if context.master.split("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tastegrid-"))
-    return context.getCheckpointDir()
+    # A local session is one process. Spark makes a folder for it and removes that at the end.
+    return SparkFiles.getRootDirectory()

@@ -11,6 +11,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pytest
 
 from tastegrid.session import build_session, small_table
 from tastegrid.sources.dataset import RATING_SCHEMA
@@ -41,7 +42,9 @@ def start_session():
 
 
 def sample_dir(scale):
-    """The folder of the sample dataset at one scale, such as ``sf0.01``."""
+    """The folder of the sample dataset at one scale, such as ``sf0.01``; skips without one."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample datasets")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 

@@ -4,8 +4,10 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import SparkFiles
 
-from tastegrid.sources.outputs import Output
+from tastegrid.session import concurrently, small_table
+from tastegrid.sources.outputs import Output, table_digest
 from tastegrid.sources.scratch import CHECKPOINT_SETTING, Scratch, scratch_scope
 
 
@@ -47,7 +49,7 @@ def test_an_empty_output_and_a_bad_label_are_reported(spark, tmp_path):
 
 def test_a_working_folder_lies_in_the_shared_folder_and_removes_only_itself(spark):
     kept, discarded = Scratch(spark), Scratch(spark)
-    shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    shared = spark.conf.get(CHECKPOINT_SETTING, None) or SparkFiles.getRootDirectory()
     assert Path(kept.path).parent == Path(shared)
     for folder in (kept, discarded):
         folder.write_json("a.json", {})
@@ -64,7 +66,30 @@ def test_a_scope_discards_only_the_working_folders_made_in_it(spark):
     assert before.has("a.json") and not inside.has("a.json")
 
 
+def test_a_local_session_falls_back_on_its_own_folder(spark):
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(sparkContext=context, conf={}, _jvm=spark._jvm, _jsc=spark._jsc)
+    assert Path(Scratch(session).path).parent == Path(SparkFiles.getRootDirectory())
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         Scratch(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_publishing_frees_the_working_folders_of_all_threads(spark, tmp_path):
+    with Output(spark, tmp_path).publish():
+        folders = [Scratch(spark), *concurrently(spark, [lambda: Scratch(spark)])]
+        assert all(Path(folder.path).exists() for folder in folders)
+    assert not any(Path(folder.path).exists() for folder in folders)
+
+
+def test_a_digest_sees_repeated_rows_and_nulls_but_not_order(spark):
+    def digest(*rows):
+        return table_digest(small_table(spark, rows, "a BIGINT, b BIGINT"))
+
+    first, second, third = (1, 1), (2, 2), (3, 3)
+    assert digest(first, first, third) == digest(third, first, first)
+    assert digest(first, first, third) != digest(second, second, third)
+    assert len({digest((1, None)), digest((None, 1)), digest()}) == 3
