@@ -79,6 +79,18 @@ def test_a_parabola_is_its_own_trend_given_enough_points(spark, n_points, n_rows
     curve = smooth_trend(points, F.col("x"), F.col("y")).toPandas()
     assert len(curve) == n_rows
     np.testing.assert_allclose(curve.fit, curve.x**2, atol=1e-5)
+    np.testing.assert_allclose(curve.half_band, 0, atol=1e-7)
+
+
+def test_a_long_series_is_fitted_at_every_point(spark):
+    xs = np.arange(2_100.0)
+    ys = (xs / 300) ** 3
+    points = small_table(spark, zip(xs, ys), "x DOUBLE, y DOUBLE")
+    curve = smooth_trend(points, F.col("x"), F.col("y"), n_steps=3).toPandas()
+    scatter = root_mean_square(ys - [local_fit(xs, ys, at) for at in xs])
+    lengths = [np.linalg.norm(local_fit(xs, np.eye(len(xs)), at)) for at in curve.x]
+    np.testing.assert_allclose(curve.fit, [local_fit(xs, ys, at) for at in curve.x])
+    np.testing.assert_allclose(curve.half_band, 1.96 * scatter * np.array(lengths), rtol=1e-9)
 
 
 def assert_quartiles_within_tolerance(row, values):
