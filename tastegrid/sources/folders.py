@@ -1,6 +1,7 @@
 """Folders of Parquet tables on any file system that Spark can reach."""
 
 import json
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import cached_property, partial
 
@@ -73,6 +74,14 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
 
+    def hidden_entries(self) -> list[str]:
+        """The paths at any depth whose names start with ``_`` or ``.``, which Spark never reads."""
+        hidden, level = [], self
+        while level._matches():
+            hidden += [entry.getPath().toString() for entry in (level / "[_.]*")._matches()]
+            level /= "[!_.]*"
+        return sorted(hidden)
+
     def size(self) -> int:
         """The number of bytes stored under this folder."""
         file_system, path = self._location
@@ -88,6 +97,10 @@ class Folder:
         file_system, path = self._location
         return file_system.makeQualified(path).toUri().toASCIIString()
 
+    def _matches(self) -> Sequence:
+        file_system, pattern = self._location
+        return file_system.globStatus(pattern) or []
+
     @cached_property
     def _location(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
