@@ -25,14 +25,26 @@ class ArrivalBatch(NamedTuple):
         return label.partition(".")[0]
 
 
+def is_valid() -> Column:
+    """Whether an event is complete and has a rating on the scale."""
+    return _fault().isNull()
+
+
 def valid_events(events: DataFrame) -> DataFrame:
-    """The complete events with a rating on the scale. Copies of an event are still there."""
-    return events.where(_fault().isNull()).select(*RATING_COLUMNS, "event_id")
+    """The rating and id of the valid events. Copies of an event are still there."""
+    return events.where(is_valid()).select(*RATING_COLUMNS, "event_id")
 
 
 def invalid_events(events: DataFrame) -> DataFrame:
     """The other events, each once and with its first fault as the ``reason``."""
-    return events.withColumn("reason", _fault()).where(F.col("reason").isNotNull()).distinct()
+    return first_arrivals(events.where(~is_valid()).withColumn("reason", _fault()))
+
+
+def first_arrivals(events: DataFrame) -> DataFrame:
+    """The earliest delivery of each event. Events without an id are told apart by their content."""
+    whole = F.struct(*events.columns)
+    copies = events.groupBy("event_id", F.when(F.isnull("event_id"), whole))
+    return copies.agg(F.min_by(whole, F.struct("received_at")).alias("first")).select("first.*")
 
 
 def latest_per_pair(rows: DataFrame) -> DataFrame:

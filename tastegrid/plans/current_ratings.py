@@ -3,7 +3,7 @@
 Rewriting a long history for every small batch would cost more than all else. A batch therefore
 only writes its own ``changes``. These are folded into a new ``snapshot`` once they have grown to a
 fair share of the last one. While the changes can be broadcast, reading shuffles only the rows of
-the snapshot that they touch.
+the snapshot that they touch; otherwise it scans and shuffles the snapshot once.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,15 +11,17 @@ from pyspark.sql import functions as F
 
 from tastegrid.operators.events import (
     arrival_batches,
+    first_arrivals,
     invalid_events,
     latest_per_pair,
     valid_events,
 )
+from tastegrid.operators.lookup import fits_broadcast
 from tastegrid.operators.support import rated
 from tastegrid.session import small_table
 from tastegrid.sources.dataset import PAIR, RATING_COLUMNS, RATING_SCHEMA
 from tastegrid.sources.folders import Folder
-from tastegrid.sources.outputs import Output
+from tastegrid.sources.outputs import Output, fingerprint, table_digest
 
 SCHEMA = f"{RATING_SCHEMA}, event_id BIGINT, n_events BIGINT"
 HISTORY = "history"
@@ -39,13 +41,18 @@ class CurrentRatings:
         self._batches_per_snapshot = batches_per_snapshot
 
     def start_from(self, history: DataFrame) -> None:
-        """Begin with the latest rating of each pair in a history, unless the table has begun."""
-        if self._output.versions:
-            return
-        no_event = {"event_id": F.lit(None).cast("long"), "n_events": F.lit(0)}
-        rows = rated(history).select(*RATING_COLUMNS).withColumns(no_event)
-        with self._output.publish(HISTORY) as folder:
-            folder.write("snapshot", latest_per_pair(rows))
+        """Begin with the latest rating of each pair in a history, unless the table has begun.
+
+        A table that began with other ratings, or with none, raises ``ValueError``.
+        """
+        rows = rated(history).select(*RATING_COLUMNS)
+        label = f"{HISTORY}.{fingerprint(table_digest(rows))}"
+        if self._output.versions and self._output.versions[0].label != label:
+            raise ValueError(
+                f"{self._output.root.path} began with another history; use a new path."
+            )
+        rows = rows.withColumns({"event_id": F.lit(None).cast("long"), "n_events": F.lit(0)})
+        self._output.once(label, lambda folder: folder.write("snapshot", latest_per_pair(rows)))
 
     def merge(self, events: DataFrame, label: str) -> None:
         """Merge a batch's valid events and quarantine the rest, unless its label is merged."""
@@ -62,16 +69,10 @@ class CurrentRatings:
         """The whole table."""
         return self._table(*self._parts())
 
-    def rows_for(self, pairs: DataFrame) -> DataFrame:
-        """The stored rows of some distinct pairs."""
-        base, pending = self._parts()
-        rows = self._read("snapshot", base).union(self._read("changes", pending))
-        return latest_per_pair(rows.join(pairs, list(PAIR), "left_semi"))
-
     def quarantine(self) -> DataFrame:
-        """The invalid events of all batches."""
-        batches = [version for version in self._output.versions if version.label != HISTORY]
-        return self._output.read_appended("quarantine", batches)
+        """The invalid events of all batches, each once."""
+        batches = [each for each in self._output.versions if not each.label.startswith(HISTORY)]
+        return first_arrivals(self._output.read_appended("quarantine", batches))
 
     def _parts(self) -> tuple[list[Folder], list[Folder]]:
         """The folder with the last snapshot, if there is one, and the batches since."""
@@ -90,8 +91,11 @@ class CurrentRatings:
 
     def _table(self, base: list[Folder], pending: list[Folder]) -> DataFrame:
         snapshot, changes = self._read("snapshot", base), self._read("changes", pending)
-        touched = snapshot.join(changes, list(PAIR), "left_semi")
-        untouched = snapshot.join(changes, list(PAIR), "left_anti")
+        pairs = changes.select(*PAIR)
+        if not fits_broadcast(pairs):
+            return latest_per_pair(snapshot.union(changes))
+        touched = snapshot.join(F.broadcast(pairs), list(PAIR), "left_semi")
+        untouched = snapshot.join(F.broadcast(pairs), list(PAIR), "left_anti")
         return untouched.union(latest_per_pair(touched.union(changes)))
 
     def _read(self, name: str, folders: list[Folder]) -> DataFrame:

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from tastegrid.models.additive import AdditiveModel
 from tastegrid.operators.catalogue import merge_editions
-from tastegrid.operators.events import ArrivalBatch, arrival_batches, valid_events
+from tastegrid.operators.events import ArrivalBatch, arrival_batches, first_arrivals, valid_events
 from tastegrid.operators.summaries import add_totals, rating_totals
 from tastegrid.sources import text_files
 from tastegrid.sources.dataset import RATING_COLUMNS
 from tastegrid.sources.folders import Folder
-from tastegrid.sources.outputs import Output, Version
+from tastegrid.sources.outputs import Output, Version, fingerprint, table_digest
+from tastegrid.sources.scratch import materialize, scratch_scope
 
 FIRST_FIT = "history"
 
@@ -35,22 +36,32 @@ def refresh_effects(history: DataFrame, events: DataFrame, output: str) -> Folde
     """Fit movie and user effects on the history, then save them anew after each month of events.
 
     A month that is already in the model is skipped. If it has gained events since, its earlier
-    rows are replaced, so no event counts twice. The latest ``model`` equals a fresh fit.
+    rows are replaced, so no event counts twice. If the history has changed, the fit starts over.
+    The latest ``model`` equals a fresh fit.
     """
     target = Output(history.sparkSession, output)
-    target.once(FIRST_FIT, lambda folder: AdditiveModel.fit(history, save_to=folder / "model"))
+    label = f"{FIRST_FIT}.{fingerprint(table_digest(history.select(*RATING_COLUMNS)))}"
+    if not target.versions or _present_fit(target)[0].label != label:
+        with target.publish(label) as folder:
+            AdditiveModel.fit(history, save_to=folder / "model")
     model = AdditiveModel.load(target.latest() / "model")
-    for month in arrival_batches(events):
-        applied = _applied_months(target)
-        if month.period not in applied or applied[month.period].label != month.label:
-            model = _add_month(model, history, month, target)
+    with scratch_scope():
+        for month in arrival_batches(materialize(first_arrivals(events))):
+            applied = _applied_months(target)
+            if month.period not in applied or applied[month.period].label != month.label:
+                model = _add_month(model, history, month, target)
     return target.latest()
 
 
+def _present_fit(target: Output) -> list[Version]:
+    """The last fit on a history, and the versions since."""
+    fits = [at for at, each in enumerate(target.versions) if each.label.startswith(FIRST_FIT)]
+    return target.versions[max(fits, default=0) :]
+
+
 def _applied_months(target: Output) -> dict[str, Version]:
     """The last version that took in each month."""
-    months = [version for version in target.versions if version.label != FIRST_FIT]
-    return {ArrivalBatch.period_of(version.label): version for version in months}
+    return {ArrivalBatch.period_of(version.label): version for version in _present_fit(target)[1:]}
 
 
 def _add_month(
@@ -60,7 +71,7 @@ def _add_month(
     applied = _applied_months(target)
     replaced = applied.pop(month.period, None)
     with target.publish(month.label) as folder:
-        new_rows = folder.write("ratings", valid_events(month.events).distinct().drop("event_id"))
+        new_rows = folder.write("ratings", valid_events(month.events).drop("event_id"))
         totals = [rating_totals(new_rows, "item_id"), model.items.withColumnRenamed("n_item", "n")]
         if replaced:
             withdrawn = rating_totals(replaced.folder.read("ratings"), "item_id")

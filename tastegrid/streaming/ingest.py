@@ -29,7 +29,7 @@ def start_ingest(
     An export is known by its name in the landing folder. It may be a file or a folder of parts.
     """
     target = Output(spark, output)
-    lines = landing_reader(spark, files_per_batch).text(str(rating_files))
+    lines = landing_reader(spark, rating_files, files_per_batch).text(str(rating_files))
     file_name = _path_step(Folder(spark, str(rating_files)).depth())
     named = lines.select(file_name.alias("file_name"), F.col("value").alias("line"))
 

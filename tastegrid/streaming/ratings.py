@@ -1,18 +1,21 @@
 """Tables that follow the feed of rating events. No event is dropped for being late."""
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tastegrid.defaults import LAMBDA_ITEM
 from tastegrid.functions.dates import rating_week
 from tastegrid.models.additive import item_effects
-from tastegrid.operators.events import latest_per_pair, valid_events
+from tastegrid.operators.events import is_valid, valid_events
 from tastegrid.operators.summaries import add_totals, rating_totals, top_movies, totals_to_means
-from tastegrid.plans.current_ratings import CurrentRatings, batch_changes
+from tastegrid.plans.current_ratings import CurrentRatings
 from tastegrid.sources.dataset import PAIR
 from tastegrid.sources.folders import Folder
-from tastegrid.sources.outputs import Output
 from tastegrid.streaming.feeds import first_deliveries, start_batches, start_running_totals
 
 
@@ -21,7 +24,8 @@ def start_latest_ratings(
 ) -> StreamingQuery:
     """Keep each user's current rating of each movie; read it with ``CurrentRatings``."""
     table = CurrentRatings(events.sparkSession, output)
-    return start_batches(first_deliveries(events), output, table.merge, every)
+    for_quarantine = events.where(~is_valid())
+    return start_batches(first_deliveries(events).union(for_quarantine), output, table.merge, every)
 
 
 def start_weekly_ratings(
@@ -30,11 +34,12 @@ def start_weekly_ratings(
     """Keep ``weekly``, the count and mean of ratings by the week in which they were given."""
 
     def totals_of(batch: DataFrame) -> DataFrame:
-        return rating_totals(valid_events(batch), rating_week(F.col("ts")).alias("rating_week"))
+        return rating_totals(batch, rating_week(F.col("ts")).alias("rating_week"))
 
     def publish(totals: DataFrame, folder: Folder) -> None:
         folder.write("weekly", totals_to_means(totals))
 
+    events = first_deliveries(events)
     return start_running_totals(events, output, "rating_week", totals_of, publish, every)
 
 
@@ -43,45 +48,53 @@ def start_top_movies(
 ) -> StreamingQuery:
     """Keep ``top_movies``, the best-rated movies of the history and all events so far."""
 
-    def totals_of(batch: DataFrame) -> DataFrame:
-        return rating_totals(valid_events(batch), "item_id")
+    def totals_of(rows: DataFrame) -> DataFrame:
+        return rating_totals(rows, "item_id")
 
     def publish(totals: DataFrame, folder: Folder) -> None:
         folder.write("top_movies", top_movies(totals_to_means(totals), movies))
 
-    opening = rating_totals(history, "item_id")
+    events, opening = first_deliveries(events), totals_of(history)
     return start_running_totals(events, output, "item_id", totals_of, publish, every, opening)
 
 
 def start_item_effects(
     events: DataFrame, output: str, lambda_item: float = LAMBDA_ITEM, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the movie ``effects`` of the current ratings, where a new rating replaces the old.
+    """Keep the movie ``effects`` of the current ratings, where a new rating replaces the old."""
 
-    Each batch scans the stored ratings for those it replaces. Copies need no state of their own:
-    an event that is already current replaces itself.
-    """
-    spark = events.sparkSession
-    target, current = Output(spark, output), CurrentRatings(spark, f"{output}/current_ratings")
+    def totals_of(changes: DataFrame) -> DataFrame:
+        return add_totals(changes, key="item_id")
 
-    def write_effects(batch: DataFrame, folder: Folder) -> None:
-        totals = _net_change(batch_changes(batch), current)
-        if target.versions:
-            totals = add_totals(totals, target.read("effects"), key="item_id")
+    def publish(totals: DataFrame, folder: Folder) -> None:
         folder.write("effects", item_effects(totals, lambda_item))
 
-    def handle(batch: DataFrame, label: str) -> None:
-        # The effects go first, because they are worked out from the ratings before this batch.
-        target.once(label, lambda folder: write_effects(batch, folder))
-        current.merge(batch, label)
+    return start_running_totals(net_changes(events), output, "item_id", totals_of, publish, every)
+
 
-    return start_batches(events, output, handle, every)
+def net_changes(events: DataFrame) -> DataFrame:
+    """What each new current rating adds to its movie's ``n`` and ``rating_sum``.
 
+    The winning event of each pair is keyed state, so a batch reads only the pairs that it touches.
+    Copies need no state of their own: an event that is already current changes nothing.
+    """
 
-def _net_change(changes: DataFrame, current: CurrentRatings) -> DataFrame:
-    """What a batch adds to each movie's totals, once the ratings it replaces are taken out."""
-    before = current.rows_for(changes.select(*PAIR))
-    after = latest_per_pair(before.unionByName(changes))
-    added = after.selectExpr("item_id", "1 AS n", "rating AS rating_sum")
-    removed = before.selectExpr("item_id", "-1 AS n", "-rating AS rating_sum")
-    return add_totals(added, removed, key="item_id")
+    def update(
+        pair: tuple, batches: Iterator[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
+        columns = ("ts", "event_id", "rating")
+        best = max(max(zip(*(batch[name].tolist() for name in columns))) for batch in batches)
+        old = state.getOption
+        if old is None or best > old:
+            state.update(best)
+            gain = best[-1] - (old[-1] if old else 0)
+            yield pd.DataFrame({"item_id": pair[1:], "n": [int(old is None)], "rating_sum": [gain]})
+
+    pairs = valid_events(events).fillna({"event_id": -(2**63)}).groupBy(*PAIR)
+    return pairs.applyInPandasWithState(
+        update,
+        outputStructType="item_id BIGINT, n BIGINT, rating_sum DOUBLE",
+        stateStructType="ts BIGINT, event_id BIGINT, rating DOUBLE",
+        outputMode="update",
+        timeoutConf=GroupStateTimeout.NoTimeout,
+    )

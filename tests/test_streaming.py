@@ -1,4 +1,8 @@
-"""Each stream ends where the batch computation does, despite late copies and a crash."""
+"""Each stream ends where the batch computation does, despite late copies, old files and a crash."""
+
+import os
+import time
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -18,8 +22,12 @@ from tests import site
 from tests.support import assert_same_rows, bag, session_settings
 
 EVENTS = site.messy_tables()["rating_events"]
-# The newest events arrive first, and the second wave repeats some of them.
-EVENT_WAVES = (EVENTS[120:], EVENTS[:160])
+# The newest events arrive first, and the second wave delivers some of them again, a day later.
+EVENT_WAVES = (
+    EVENTS[120:],
+    [(*event[:-1], event[-1] + timedelta(days=1)) for event in EVENTS[:160] + EVENTS[-7:]],
+)
+A_YEAR_AGO = time.time() - timedelta(days=365).total_seconds()
 
 
 @pytest.fixture(autouse=True)
@@ -29,8 +37,8 @@ def few_state_partitions(spark):
 
 
 @pytest.fixture(params=["before its commit", "after its commit"])
-def follow(request, monkeypatch):
-    """Land two waves and run a job after each. It crashes once, during the second batch."""
+def follow(request, monkeypatch, tmp_path):
+    """Land two waves and run a job after each. The second is dated a year back and crashes once."""
     write_json = Folder.write_json
 
     def crash(folder, name, document):
@@ -42,7 +50,10 @@ def follow(request, monkeypatch):
     def run(land, start):
         land(0)
         start().awaitTermination()
+        before = set(tmp_path.rglob("*"))
         land(1)
+        for path in set(tmp_path.rglob("*")) - before:
+            os.utime(path, (A_YEAR_AGO, A_YEAR_AGO))
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
             patch.setattr(Folder, "write_json", crash)
             start().awaitTermination()
@@ -146,3 +157,22 @@ def test_ingest(spark, follow, tmp_path):
     assert bag(stored.read_appended("ratings").select("user_id")) == {(1,): 2, (2,): 1, (3,): 1}
     quarantined = stored.read_appended("quarantine").select("line")
     assert bag(quarantined) == {("oops",): 1, ("3::3::9::3",): 1}
+
+
+def test_a_stream_refuses_an_export_that_spark_would_skip(spark, tmp_path):
+    site.write_lines(tmp_path / "landing" / "_x.dat", ["1::1::4::1"])
+    with pytest.raises(ValueError, match="_x.dat"):
+        ingest.start_ingest(spark, tmp_path / "landing", tmp_path / "out")
+
+
+@pytest.mark.parametrize("start", [ratings.start_item_effects, ratings.start_weekly_ratings])
+def test_a_batch_touches_only_its_own_state(spark, tmp_path, start):
+    valid = [(number, number, 1, 4.0, 0, site.FEED_START) for number in range(50)]
+    for number, wave in enumerate(
+        (valid[:48], [*valid[48:], (99, None, 1, 4.0, 0, site.FEED_START)])
+    ):
+        site.write_rows(tmp_path / "landing" / f"{number}.parquet", "rating_events", wave)
+        query = start(feeds.event_stream(spark, tmp_path / "landing"), tmp_path / "out")
+        query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert (state.numRowsTotal, state.numRowsUpdated) == (50, 2)

@@ -1,6 +1,7 @@
 """Merges and refreshes give the same result however they are batched, stopped or replayed."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tastegrid.models.additive import AdditiveModel
 from tastegrid.operators.events import valid_events
@@ -8,7 +9,15 @@ from tastegrid.plans.current_ratings import CurrentRatings, upsert_events
 from tastegrid.plans.upkeep import merge_catalogue, refresh_effects
 from tastegrid.queries.upkeep import UPSERT_RATING_EVENTS_SQL
 from tastegrid.sources.outputs import Output
-from tests.support import assert_matches_sql, assert_same_rows, bag
+from tests.support import (
+    NO_BROADCAST,
+    assert_matches_sql,
+    assert_same_rows,
+    bag,
+    physical_plan,
+    rating_table,
+    session_settings,
+)
 
 
 @pytest.mark.parametrize("batches_per_snapshot", [2, 10])
@@ -53,7 +62,39 @@ def test_a_month_that_grows_or_is_applied_twice_counts_once(spark, messy, tmp_pa
     periods = [version.label.partition(".")[0] for version in Output(spark, tmp_path).versions]
     assert periods == ["history", "2011-01", "2011-02", "2011-02", "2011-03"]
 
+    assert_equals_a_fresh_fit(folder, messy.ratings, events)
+
+
+def assert_equals_a_fresh_fit(folder, history, events):
     refreshed = AdditiveModel.load(folder / "model")
-    fresh = AdditiveModel.fit(messy.ratings.union(valid_events(events).distinct().drop("event_id")))
+    fresh = AdditiveModel.fit(history.union(valid_events(events).distinct().drop("event_id")))
     assert_same_rows(refreshed.items.toArrow(), fresh.items.toArrow())
     assert_same_rows(refreshed.users.toArrow(), fresh.users.toArrow())
+
+
+def test_a_changed_history_is_fitted_afresh(spark, messy, tmp_path):
+    longer = messy.ratings.union(rating_table(spark, [(7_000, 7_000, 0.5, 0)]))
+    for history, n_events in ((messy.ratings, 1), (longer, 40), (messy.ratings, 40)):
+        events = messy.rating_events.where(F.col("event_id") < n_events)
+        assert_equals_a_fresh_fit(refresh_effects(history, events, tmp_path), history, events)
+
+
+def test_a_copy_that_arrives_in_a_later_month_counts_once(messy, tmp_path):
+    events = messy.rating_events.where("event_id < 9")
+    copies = events.withColumn("received_at", F.expr("received_at + INTERVAL 60 DAYS"))
+    folder = refresh_effects(messy.ratings, events.union(copies), tmp_path)
+    assert_equals_a_fresh_fit(folder, messy.ratings, events)
+
+
+def test_current_ratings_refuse_a_changed_history(spark, messy, tmp_path):
+    CurrentRatings(spark, tmp_path).start_from(messy.ratings)
+    with pytest.raises(ValueError, match="another history"):
+        CurrentRatings(spark, tmp_path).start_from(messy.ratings.where("user_id != 6"))
+
+
+def test_a_read_with_many_changes_scans_and_shuffles_the_snapshot_once(spark, messy, tmp_path):
+    table = upsert_events(messy.ratings, messy.rating_events, tmp_path)
+    with session_settings(spark, NO_BROADCAST):
+        plan = physical_plan(table.read())
+        assert_matches_sql(table.read().drop("n_events"), UPSERT_RATING_EVENTS_SQL, messy.path)
+    assert (plan.count("hashpartitioning"), plan.count("Location:")) == (1, 2)
