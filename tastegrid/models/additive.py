@@ -134,8 +134,8 @@ class AdditiveModel:
         Every row stays. A row is cold if its user or movie was not fitted; that effect is 0.
         Further tables per user or movie can be looked up in the same joins.
         """
-        rows = lookup_all(rows, [self.users, *user_tables], "user_id")
-        rows = lookup_all(rows, [self.items.drop("rating_sum"), *item_tables], "item_id")
+        users, items = [self.users, *user_tables], [self.items.drop("rating_sum"), *item_tables]
+        rows = lookup_all(rows, {"user_id": users, "item_id": items})
         b_era = F.lit(0.0)
         for era in self.eras:
             b_era = F.when(_in_era(era.is_classic), era.b_era).otherwise(b_era)

@@ -28,11 +28,10 @@ TASK_RATINGS = (50_000, 4_000_000)
 
 @dataclass(frozen=True)
 class JointEffects:
-    """``effects`` has ``side, key_id, n, effect``; the other fields say how the fit went."""
+    """``effects`` has ``side, key_id, n, effect``, which settled after ``n_iterations``."""
 
     mu: float | None
     n_iterations: int
-    settled: bool
     effects: DataFrame
 
 
@@ -48,9 +47,10 @@ def fit_joint_effects(
     """Minimize squared error plus each penalty times its side's squared effects, at a fixed mean.
 
     The fit has settled when refitting the movies would move no effect by more than ``tolerance``.
+    If it has not after ``max_iterations``, that is reported and ``RuntimeError`` is raised.
     """
     spark = ratings.sparkSession
-    work, folder = Scratch(spark), save_to or Scratch(spark)
+    work, folder, effects = Scratch(spark), save_to or Scratch(spark), None
     items, totals = work.write_with_totals(
         "items",
         rating_totals(ratings, "item_id"),
@@ -66,13 +66,16 @@ def fit_joint_effects(
     with cached(pairs.sortWithinPartitions("user_id")) as pairs:
         system = _MovieSystem(pairs, by_user, lambda_item, lambda_user)
         solution, n_iterations, settled = system.solve(work, tolerance, max_iterations)
-        effects = folder.write("effects", system.both_sides(solution))
+        if settled:
+            effects = folder.write("effects", system.both_sides(solution))
     work.discard()
 
     report = {"mu": totals["mu"], "n_iterations": n_iterations, "settled": settled}
     folder.write_json("fit.json", report)
-    log.log(logging.INFO if settled else logging.WARNING, "Joint effects: %s", report)
-    return JointEffects(**report, effects=effects)
+    log.info("Joint effects: %s", report)
+    if not settled:
+        raise RuntimeError(f"The effects have not settled after {n_iterations} iterations.")
+    return JointEffects(totals["mu"], n_iterations, effects)
 
 
 @dataclass(frozen=True)

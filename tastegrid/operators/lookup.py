@@ -6,7 +6,7 @@ for, if those are few. Failing that, the hot keys are salted: adaptive skew hand
 relied on, as it steps aside whenever an aggregation shares the join's partitioning.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,34 +40,44 @@ def lookup(
 
     A left lookup keeps the rows without a match and an inner lookup drops them.
     """
-    return lookup_all(rows, [table], on, how)
+    return lookup_all(rows, {on if isinstance(on, str) else tuple(on): [table]}, how)
 
 
 def lookup_all(
-    rows: DataFrame, tables: Sequence[DataFrame], on: str | Sequence[str], how: str = "left"
+    rows: DataFrame, tables: Mapping[str | tuple[str, ...], Sequence[DataFrame]], how: str = "left"
 ) -> DataFrame:
-    """Look the same key up in several tables. The rows are shuffled at most once."""
+    """Look up several tables for each of several keys. The rows are shuffled at most once per key.
+
+    Hot keys are always sampled from ``rows`` as given, so no join is run just to plan the next.
+    """
     if how not in ("left", "inner"):
         raise ValueError(f"A lookup is 'left' or 'inner', not {how!r}")
-    keys = [on] if isinstance(on, str) else list(on)
-    small, large = [], []
-    for table in tables:
-        is_small = fits_broadcast(table)
-        if not is_small and fits_broadcast(asked := rows.select(*keys).distinct()):
-            table = materialize(table.join(F.broadcast(asked), keys, "left_semi"))
-            is_small = fits_broadcast(table)
-        (small if is_small else large).append(table)
-
-    joined = _salted_join(rows, large, keys, how) if large else rows
-    for table in small:
-        joined = joined.join(F.broadcast(table), keys, how)
-    added = [name for table in tables for name in table.columns if name not in keys]
+    joined, added = rows, []
+    for on, of_key in tables.items():
+        keys = [on] if isinstance(on, str) else list(on)
+        narrowed = [_narrowed(table, rows, keys) for table in of_key]
+        if large := [table for table, is_small in narrowed if not is_small]:
+            joined = _salted_join(joined, large, keys, how, F.broadcast(_hot_keys(rows, keys)))
+        for table in (table for table, is_small in narrowed if is_small):
+            joined = joined.join(F.broadcast(table), keys, how)
+        added += [name for table in of_key for name in table.columns if name not in keys]
     return joined.select(*rows.columns, *added)
 
 
-def _salted_join(rows: DataFrame, tables: list[DataFrame], keys: list[str], how: str) -> DataFrame:
+def _narrowed(table: DataFrame, rows: DataFrame, keys: list[str]) -> tuple[DataFrame, bool]:
+    """The table, cut down if it is large and few keys are asked for, and whether it is small."""
+    if fits_broadcast(table):
+        return table, True
+    if not fits_broadcast(asked := rows.select(*keys).distinct()):
+        return table, False
+    table = materialize(table.join(F.broadcast(asked), keys, "left_semi"))
+    return table, fits_broadcast(table)
+
+
+def _salted_join(
+    rows: DataFrame, tables: list[DataFrame], keys: list[str], how: str, hot_keys: DataFrame
+) -> DataFrame:
     """Deal the rows of each hot key over several tasks, and copy its table rows to each."""
-    hot_keys = F.broadcast(_hot_keys(rows, keys))
     n_salts = F.coalesce("_n_salts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:

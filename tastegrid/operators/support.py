@@ -7,7 +7,7 @@ all ratings of the most rated movie into one task.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.operators.lookup import lookup, measured
+from tastegrid.operators.lookup import lookup, lookup_all, measured
 
 
 def rated(ratings: DataFrame) -> DataFrame:
@@ -29,31 +29,33 @@ def keep_frequent(ratings: DataFrame, side: str, min_ratings: int) -> DataFrame:
 
 def with_group_means(ratings: DataFrame) -> DataFrame:
     """Add ``n_item``, ``item_mean``, ``n_user`` and ``user_mean`` to every row."""
-    rows = ratings
+    tables = {}
     for side in ("item", "user"):
         figures = ratings.groupBy(f"{side}_id").agg(
             F.count("rating").alias(f"n_{side}"), F.avg("rating").alias(f"{side}_mean")
         )
-        rows = lookup(rows, measured(figures), f"{side}_id")
-    return rows
+        tables[f"{side}_id"] = [measured(figures)]
+    return lookup_all(ratings, tables)
 
 
 def with_novelty(rows: DataFrame, training: DataFrame) -> DataFrame:
     """Add ``new_item`` and ``new_user`` for keys not in training, and ``is_cold`` for either."""
-    for side in ("item", "user"):
-        flag = f"new_{side}"
-        known = rated(training).select(f"{side}_id").distinct().withColumn(flag, F.lit(False))
-        rows = lookup(rows, measured(known), f"{side}_id").fillna({flag: True})
+    flags = {"item_id": "new_item", "user_id": "new_user"}
+    known = {key: [_keys_in(training, key).withColumn(flags[key], F.lit(False))] for key in flags}
+    rows = lookup_all(rows, known).fillna(True, list(flags.values()))
     return rows.withColumn("is_cold", F.col("new_item") | F.col("new_user"))
 
 
 def warm_rows(rows: DataFrame, training: DataFrame) -> DataFrame:
     """The rows whose user and movie both occur in training."""
-    for key in ("item_id", "user_id"):
-        rows = lookup(rows, measured(rated(training).select(key).distinct()), key, "inner")
-    return rows
+    known = {key: [_keys_in(training, key)] for key in ("item_id", "user_id")}
+    return lookup_all(rows, known, "inner")
 
 
 def cold_rows(rows: DataFrame, training: DataFrame) -> DataFrame:
     """The rows whose user or movie is missing from training, with flags that say which."""
     return with_novelty(rows, training).where("is_cold").drop("is_cold")
+
+
+def _keys_in(training: DataFrame, key: str) -> DataFrame:
+    return measured(rated(training).select(key).distinct())

@@ -7,7 +7,7 @@ from tastegrid.evaluation.errors import error, warm
 from tastegrid.functions.measures import rmse
 from tastegrid.models import additive
 from tastegrid.models.additive import AdditiveModel
-from tastegrid.models.genre_taste import fit_likings, genre_terms, with_genre_effect
+from tastegrid.models.genre_taste import fit_likings, genre_terms, predict_with_taste
 from tastegrid.models.joint_effects import fit_joint_effects
 from tastegrid.models.time_trend import TimeTrend, weekly_residuals
 from tastegrid.operators.features import with_release_year
@@ -148,7 +148,7 @@ def genre_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     model = AdditiveModel.fit(data.ratings, data.movies)
     likings = fit_likings(data.ratings, data.movies, model)
-    terms = with_genre_effect(model.predict(data.probe_ratings), data.movies, likings)
+    terms = predict_with_taste(data.probe_ratings, model, data.movies, likings)
     return terms.selectExpr(*PAIR, "rating", "b_genre", "prediction + b_genre AS prediction")
 
 

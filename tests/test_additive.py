@@ -12,7 +12,7 @@ from tastegrid.evaluation.penalties import PenaltySearch
 from tastegrid.functions.dates import WEEK
 from tastegrid.models.additive import AdditiveModel
 from tastegrid.models.baselines import random_guess
-from tastegrid.models.genre_taste import fit_likings, with_genre_effect
+from tastegrid.models.genre_taste import fit_likings, predict_with_taste
 from tastegrid.models.joint_effects import fit_joint_effects
 from tastegrid.models.time_trend import TimeTrend
 from tastegrid.plans.training import guess_at_random
@@ -86,7 +86,9 @@ def test_leaderboard(tables, model):
 
 def test_a_genre_without_a_liking_stays_in_the_mean(tables, model):
     train, test, movies = tables
-    terms = with_genre_effect(test, movies, fit_likings(train, movies, model, min_ratings=3))
+    terms = predict_with_taste(
+        test, model, movies, fit_likings(train, movies, model, min_ratings=3)
+    )
     assert column(terms, "b_genre", "user_id") == close_to([0.191617, -0.023512, 0])
 
 
@@ -144,7 +146,6 @@ def found_effects(fit):
 
 def test_joint_effects_solve_the_ridge_problem(messy):
     fit = fit_joint_effects(messy.ratings)
-    assert fit.settled
     assert found_effects(fit) == pytest.approx(ridge_solution(messy.ratings), abs=1e-8)
 
 
@@ -155,11 +156,13 @@ def test_joint_effects_with_too_many_movies_to_broadcast(spark):
     assert found == pytest.approx(ridge_solution(ratings), abs=1e-8)
 
 
-def test_joint_effects_report_a_fit_that_was_cut_short(messy):
-    fit = fit_joint_effects(messy.ratings, max_iterations=1)
-    assert (fit.n_iterations, fit.settled) == (1, False)
+def test_joint_effects_refuse_a_fit_that_was_cut_short(spark, messy, tmp_path):
+    folder = Folder(spark, str(tmp_path))
+    with pytest.raises(RuntimeError, match="not settled"):
+        fit_joint_effects(messy.ratings, max_iterations=1, save_to=folder)
+    assert folder.read_json("fit.json")["settled"] is False and not folder.has("effects")
 
 
 def test_joint_effects_of_no_ratings(spark):
     fit = fit_joint_effects(rating_table(spark, [(1, 1, None, 0)]))
-    assert (fit.mu, fit.settled, fit.effects.count()) == (None, True, 0)
+    assert (fit.mu, fit.effects.count()) == (None, 0)
