@@ -6,13 +6,13 @@ gathers all ratings of one movie in a single task.
 
 from pyspark import cloudpickle
 
-from tastegrid.models.factorization import search, settings, tables, tasks, updates
+from tastegrid.models.factorization import search, settings, sharing, tasks, updates
 from tastegrid.models.factorization.model import FactorModel
 from tastegrid.models.factorization.settings import FactorSettings, Trial
-from tastegrid.models.factorization.solver import trial_errors
+from tastegrid.models.factorization.solver import TrialError, trial_errors
 
-__all__ = ["FactorModel", "FactorSettings", "Trial", "trial_errors"]
+__all__ = ["FactorModel", "FactorSettings", "Trial", "TrialError", "trial_errors"]
 
 # The code that runs inside tasks travels with the job, so executors need not have it installed.
-for _module in (search, settings, tables, tasks, updates):
+for _module in (search, settings, sharing, tasks, updates):
     cloudpickle.register_pickle_by_value(_module)

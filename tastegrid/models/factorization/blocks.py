@@ -6,11 +6,10 @@ much-rated movie is spread over all, so no key can overload a task.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from tastegrid.models.factorization import tables, tasks
+from tastegrid.operators.lookup import lookup
 from tastegrid.session import shuffle_partitions, task_count
 from tastegrid.sources.dataset import PAIR
 
@@ -21,12 +20,17 @@ MAX_BLOCK_WORK = 2**27
 MIN_BLOCK_WORK = 2**18
 # A large user is split into pieces of this share of a block, but no smaller than is worth it.
 PIECES_PER_BLOCK = 4
-MIN_PIECE_ROWS = 2**12
+MIN_PIECE_ROWS = 2**14
+
+CELL = ("item_id", "fold", "n", "mean", "scatter")
 
 
 @dataclass(frozen=True)
 class Layout:
-    """How many blocks and shards there are, in how many tasks, and where users are split."""
+    """How many blocks there are, in how many tasks, and where users are split.
+
+    The layout changes no result, apart from rounding.
+    """
 
     n_blocks: int
     n_partitions: int
@@ -42,47 +46,38 @@ class Layout:
         piece_rows = max(n_rows / n_blocks / PIECES_PER_BLOCK, MIN_PIECE_ROWS)
         return cls(n_blocks, n_partitions, piece_rows)
 
-    def place(self, rows: DataFrame) -> DataFrame:
-        """Turn ``user_id, item_id, fold, value`` into cells with a block and two shards."""
-        n_pieces = F.ceil(F.count("*") / self.piece_rows).alias("n_pieces")
-        # Each of these users fills a piece, so there are at most PIECES_PER_BLOCK per block.
-        split_users = F.broadcast(rows.groupBy("user_id").agg(n_pieces).where("n_pieces > 1"))
-        home = self._slot(F.xxhash64("user_id"))
-        whole = rows.join(split_users, "user_id", "left_anti").select(
-            *PAIR,
-            "fold",
-            F.lit(1).alias("n"),
-            F.col("value").alias("mean"),
-            F.lit(0.0).alias("scatter"),
-            home.alias("block"),
-            F.lit(tables.PRIVATE).alias("user_shard"),
+    def n_pieces(self) -> Column:
+        """Aggregate: the number of blocks over which a user's rows are dealt."""
+        return F.ceil(F.count("*") / self.piece_rows)
+
+    def deal(self, rows: DataFrame, split_users: DataFrame) -> DataFrame:
+        """Turn ``user_id, item_id, fold, value`` into one row per block and user.
+
+        It has ``block, user_id, is_split`` and an array for each field of ``CELL``. A cell stands
+        for ``n`` rows of one pair and fold, whose values have a ``mean`` and a ``scatter`` of
+        squares around it. ``split_users`` gives the ``n_pieces`` of those with more than one.
+        """
+        rows, home = lookup(rows, split_users, "user_id"), self.slot(F.xxhash64("user_id"))
+        whole = rows.where("n_pieces IS NULL").select(
+            home.alias("block"), *PAIR, "fold", F.lit(1), "value", F.lit(0.0), F.lit(False)
         )
         # Repeats of a pair could not be split by movie, so they are merged into one cell.
-        piece = F.pmod(F.xxhash64(*PAIR), F.col("n_pieces"))
-        split = (
-            rows.join(split_users, "user_id")
-            .groupBy(*PAIR, "fold", self._slot(home + piece).alias("block"))
-            .agg(
-                F.count("*").alias("n"),
-                F.avg("value").alias("mean"),
-                (F.var_pop("value") * F.count("*")).alias("scatter"),
-            )
-            .withColumn("user_shard", home)
+        block = self.slot(home + F.pmod(F.xxhash64(*PAIR), F.col("n_pieces")))
+        split = rows.where("n_pieces > 1").groupBy(block.alias("block"), *PAIR, "fold")
+        split = split.agg(
+            F.count("*"), F.avg("value"), F.var_pop("value") * F.count("*"), F.lit(True)
         )
-        return whole.unionByName(split).withColumn("item_shard", self._slot(F.xxhash64("item_id")))
-
-    def pack(self, rows: DataFrame) -> DataFrame:
-        """The fixed arrays of each block."""
-        cells = self.group(self.place(rows), "block")
-        return cells.applyInArrow(tasks.pack_block, from_arrow_schema(tables.BLOCK))
-
-    def spread(self, rows: DataFrame, slot: str) -> DataFrame:
-        """Partition by block or shard number. Hashing so few values would fill tasks unevenly."""
-        return rows.repartitionById(self.n_partitions, slot)
+        cells = whole.union(split).toDF("block", "user_id", *CELL, "is_split")
+        cells = cells.withColumns({name: F.col(name).cast("float") for name in ("mean", "scatter")})
+        pieces = self.spread(cells).groupBy("block", "user_id", "is_split")
+        pieces = pieces.agg(F.collect_list(F.struct(*CELL)).alias("cells"))
+        pieces = pieces.withColumns({name: F.col("cells")[name] for name in CELL}).drop("cells")
+        return pieces.sortWithinPartitions("block")
 
-    def group(self, rows: DataFrame, slot: str) -> GroupedData:
-        """Group by block or shard number."""
-        return self.spread(rows, slot).groupBy(slot)
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Partition by block number. Hashing so few values would fill tasks unevenly."""
+        return rows.repartitionById(self.n_partitions, "block")
 
-    def _slot(self, number: Column) -> Column:
+    def slot(self, number: Column) -> Column:
+        """The block that a number falls on."""
         return F.pmod(number, F.lit(self.n_blocks)).cast("int")

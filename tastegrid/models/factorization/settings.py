@@ -1,14 +1,10 @@
-"""What a factorization minimizes, how boldly it moves, and when."""
+"""What a factorization minimizes, and how boldly it moves."""
 
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 # A fold number that no row has.
 NO_FOLD = -1
-
-# Shared vectors move after every fifth pass, and more often early on, while they change fastest.
-EXCHANGE_INTERVAL = 5
-EARLY_EXCHANGES = (1, 2, 3, 7, 12)
 # At full strength from the start, an L1 penalty would zero all vectors before they could grow.
 L1_WARM_UP_PASSES = 10
 
@@ -39,9 +35,11 @@ class FactorSettings:
         if min(self.user_l1, self.user_l2, self.item_l1, self.item_l2) < 0:
             raise ValueError(f"Penalties cannot be negative: {self}")
 
-    def penalties(self, side: str) -> tuple[float, float]:
-        """The L1 and L2 penalty of the ``user`` or ``item`` side."""
-        return (self.user_l1, self.user_l2) if side == "user" else (self.item_l1, self.item_l2)
+    def warmed_up(self, n_done: int, n_passes: int) -> "FactorSettings":
+        """The settings in force once some of a fit's passes are done."""
+        warm_up = min(L1_WARM_UP_PASSES, n_passes // 2)
+        strength = n_done / warm_up if n_done < warm_up else 1
+        return replace(self, user_l1=strength * self.user_l1, item_l1=strength * self.item_l1)
 
 
 class Trial(NamedTuple):
@@ -51,34 +49,10 @@ class Trial(NamedTuple):
     held_out_fold: int = NO_FOLD
 
 
-class Schedule(NamedTuple):
-    """The passes of a fit. Errors are logged after the given ones, and it ends with the last.
-
-    Every pass goes over all rows and moves the users. Moving a vector that several blocks share
-    takes an exchange between them, so that is done after some of the passes, for all since.
-    """
+class Turn(NamedTuple):
+    """A trial in one pass: its settings then, the mean value it is fitted on, and the pass."""
 
-    logged_passes: frozenset[int]
-
-    @property
-    def n_passes(self) -> int:
-        """The length of the fit."""
-        return max(self.logged_passes)
-
-    def stretches(self) -> list[range]:
-        """The passes between exchanges. The last stretch ends with one that only measures."""
-        passes = range(1, self.n_passes + 1)
-        ends = [n for n in passes if n % EXCHANGE_INTERVAL == 0 or n in EARLY_EXCHANGES]
-        bounds = [0, *ends, self.n_passes + 1]
-        return [range(before + 1, last + 1) for before, last in zip(bounds, bounds[1:])]
-
-    def settings_for(self, settings: FactorSettings, pass_no: int, span: int = 1) -> FactorSettings:
-        """The settings of a step that is taken in one pass and stands for ``span`` passes."""
-        warm_up = min(L1_WARM_UP_PASSES, self.n_passes // 2)
-        strength = (pass_no - 1) / warm_up if pass_no <= warm_up else 1
-        return replace(
-            settings,
-            user_l1=strength * settings.user_l1,
-            item_l1=strength * settings.item_l1,
-            learning_rate=span * settings.learning_rate,
-        )
+    settings: FactorSettings
+    held_out_fold: int
+    mean: float
+    pass_no: int

@@ -1,159 +1,171 @@
-"""Fit factorizations by alternating proximal gradient steps (Bolte, Sabach and Teboulle, 2014).
+"""Fit factorizations by alternating between the two sides. Every pass moves both.
 
-The ratings are dealt into blocks once and stay where they are. Two stages then take turns:
+The ratings are dealt into blocks once and stay where they are. In a pass, each block works out the
+best vector of each of its users from the movie vectors, and sums up the movies' gradients; the
+movies then take a proximal gradient step. User vectors follow from the movies', so they are neither
+stored nor shuffled between passes. A user who is split over several blocks gets the very same
+vector, from the blocks' shares of that user's equations.
 
-1. Each block makes some passes that move the vectors of its whole users. It then sums up gradients
-   for the vectors that it shares with other blocks: those of its movies and split users.
-2. Each shard of the shared vectors adds up the blocks' sums, takes a step and sends it back.
-
-Only vectors and per-block sums are shuffled, and no vector is collected or broadcast. Many trials
-can share the passes, so a whole grid search needs no more stages than one fit.
+Many trials can share the passes, so a whole search needs no more stages than one fit.
 """
 
+import math
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 from typing import NamedTuple
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from tastegrid.defaults import FACTOR_SEED
-from tastegrid.functions.measures import rmse_from_totals
-from tastegrid.models.factorization import tables, tasks
+from tastegrid.models.factorization import sharing, tasks
 from tastegrid.models.factorization.blocks import Layout
-from tastegrid.models.factorization.settings import Schedule, Trial
+from tastegrid.models.factorization.settings import Trial, Turn
+from tastegrid.operators.lookup import lookup
 from tastegrid.session import cached
 from tastegrid.sources.dataset import PAIR
-from tastegrid.sources.scratch import Scratch, scratch_scope
-
-EXCHANGES_PER_CHECKPOINT = 5
-# The rows are large and hardly compressible. Small row groups keep a reader's batches small.
-RAW_PARQUET = {
-    "compression": "none",
-    "parquet.enable.dictionary": "false",
-    "parquet.block.size": str(2**24),
-}
-STATE_SCHEMA = from_arrow_schema(tables.STATE)
-
-
-class Fit(NamedTuple):
-    """The solver's state after the last pass, and the mean value that each trial was fitted on."""
-
-    state: DataFrame
-    means: list[float | None]
+from tastegrid.sources.scratch import materialize_counted, scratch_scope
 
-    def vectors(self, side: str) -> DataFrame:
-        """One side of a single trial, as its id column, ``n`` and ``factors``."""
-
-        def unpacked(rows: DataFrame) -> DataFrame:
-            return rows.mapInArrow(tasks.unpack_vectors, from_arrow_schema(tasks.VECTORS))
-
-        rows = self.state.where(F.col("side") == side)
-        is_private = F.col("shard") == tables.PRIVATE
-        vectors = unpacked(rows.where(~is_private)).groupBy("key_id").agg(
-            F.sum("n").alias("n"), F.any_value("factors").alias("factors")
-        )
-        if side == "user":
-            vectors = vectors.union(unpacked(rows.where(is_private)))
-        return vectors.withColumnRenamed("key_id", f"{side}_id")
-
-    def errors(self) -> DataFrame:
-        """Per ``trial`` number and ``n_passes``: ``n_train, train_rmse, n_scored, rmse``."""
-        return (
-            self.state.select(F.inline("errors"))
-            .groupBy("trial", "n_passes")
-            .agg(
-                F.sum("n_train").alias("n_train"),
-                rmse_from_totals(F.col("train_squares"), F.col("n_train")).alias("train_rmse"),
-                F.sum("n_scored").alias("n_scored"),
-                rmse_from_totals(F.col("scored_squares"), F.col("n_scored")).alias("rmse"),
-            )
-        )
+# Trials share their passes as long as their ranks add up to no more than this.
+MAX_SHARED_RANKS = 512
 
 
 class TrialError(NamedTuple):
-    """A trial's error on the held-out rows whose user and movie it was fitted on, if any."""
+    """A trial's error on the held-out rows whose user and movie it knows, and on its own rows."""
 
     trial: Trial
     n_passes: int
     n_scored: int = 0
     rmse: float | None = None
+    n_train: int = 0
+    train_rmse: float | None = None
+
+
+class Descent:
+    """Trials on one table of ``user_id, item_id, fold, value``. Open it with ``descent``."""
+
+    def __init__(
+        self, rows: DataFrame, trials: Sequence[Trial], seed: int, items: DataFrame | None
+    ):
+        rows = rows.select(*(F.col(key).cast("long") for key in PAIR), "fold", "value").dropna()
+        is_trained = [F.col("fold") != fold for _, fold in trials]
+        means = (F.avg(F.when(trained, F.col("value"))) for trained in is_trained)
+        n_rows, *self.means = rows.agg(F.count("*"), *means).first()
+        self._trials, self._n_done, self._n_passes = trials, 0, 0
+        ranks = [trial.settings.rank for trial in trials]
+        layout = Layout.choose(rows.sparkSession, n_rows, sum(ranks))
+
+        def keys_of(side: str, *more: Column) -> DataFrame:
+            keys = rows.groupBy(F.lit(side).alias("side"), F.col(f"{side}_id").alias("key_id"))
+            return keys.agg(F.array(*map(F.count_if, is_trained)).alias("n"), *more)
+
+        users = keys_of("user", layout.n_pieces().alias("n_pieces"))
+        split, self._n_split = materialize_counted(users.where("n_pieces > 1"))
+        rated, n_items = materialize_counted(keys_of("item"))
+        self.pieces = layout.deal(rows, split.selectExpr("key_id AS user_id", "n_pieces"))
+
+        keys = rated.union(split.drop("n_pieces"))
+        if items is None:
+            start = partial(tasks.start_shared, self._turns(), seed)
+        else:
+            keys, start = _with_item_vectors(keys, items, sum(ranks)), tasks.as_shared
+        n_bytes = tasks.bytes_of_sums(ranks, n_items, self._n_split)
+        if n_bytes <= sharing.MAX_BROADCAST_BYTES:
+            self._shared = sharing.BroadcastVectors(keys, start, layout, n_bytes)
+        else:
+            self._shared = sharing.JoinedVectors(keys, start, layout, self.pieces)
+
+    def run(self, after_passes: Collection[int]) -> list[TrialError]:
+        """Make as many passes as the largest of the numbers, measuring every trial after each."""
+        if min(after_passes, default=0) < 1:
+            raise ValueError("A factorization needs at least one pass.")
+        errors, self._n_passes = [], max(after_passes)
+        for n_done in range(self._n_passes + 1):
+            self._n_done = n_done
+            turns, measures = self._turns(), n_done in after_passes
+            self._fit_split_users(turns)
+            visit = partial(tasks.visit_block, turns, measures, n_done < self._n_passes)
+            sums = self._shared.visit(self.pieces, visit, tasks.SUMS)
+            totals = self._shared.absorb(sums, partial(tasks.move_side, "item", turns))
+            if measures:
+                errors += self._errors(totals.reshape(-1, 4).tolist() or [[0] * 4] * len(turns))
+        return errors
 
-
-def trial_errors(
-    rows: DataFrame, trials: Sequence[Trial], after_passes: Collection[int], seed: int = FACTOR_SEED
-) -> list[TrialError]:
-    """Fit all trials together, and measure each after each of the given numbers of passes."""
-    with solve(rows, trials, after_passes, seed) as fit:
-        points = fit.errors().collect()
-    found = {(point.trial, point.n_passes): (point.n_scored, point.rmse) for point in points}
-    return [
-        TrialError(trial, n_passes, *found.get((number, n_passes), ()))
-        for number, trial in enumerate(trials)
-        for n_passes in after_passes
-    ]
+    def vectors(self, side: str) -> DataFrame:
+        """One side of a single trial as it stands: its id column, ``n`` and ``factors``."""
+        vectors = self._users() if side == "user" else self._shared.table().where("side = 'item'")
+        return vectors.selectExpr(f"key_id AS {side}_id", "n[0] AS n", "factors")
+
+    def _users(self) -> DataFrame:
+        turns = self._turns()
+        self._fit_split_users(turns)
+        whole = self._shared.visit(self.pieces, partial(tasks.whole_users, turns), tasks.SHARED)
+        return self._shared.table().where("side = 'user'").union(whole.drop("origin"))
+
+    def _turns(self) -> list[Turn]:
+        n_done = self._n_done
+        return [
+            Turn(settings.warmed_up(n_done, self._n_passes), fold, mean or 0.0, n_done + 1)
+            for (settings, fold), mean in zip(self._trials, self.means)
+        ]
+
+    def _fit_split_users(self, turns: list[Turn]) -> None:
+        if self._n_split:
+            visit = partial(tasks.sum_split_users, turns)
+            sums = self._shared.visit(self.pieces.where("is_split"), visit, tasks.SUMS)
+            self._shared.absorb(sums, partial(tasks.move_side, "user", turns))
+
+    def _errors(self, totals: list[list[float]]) -> Iterator[TrialError]:
+        for trial, (n_train, train_squares, n_scored, squares) in zip(self._trials, totals):
+            held_out = int(n_scored), math.sqrt(squares / n_scored) if n_scored else None
+            trained = int(n_train), math.sqrt(train_squares / n_train) if n_train else None
+            yield TrialError(trial, self._n_done, *held_out, *trained)
 
 
 @contextmanager
-def solve(
-    rows: DataFrame, trials: Sequence[Trial], after_passes: Collection[int], seed: int
-) -> Iterator[Fit]:
-    """Fit on ``user_id, item_id, fold, value``. The result lasts until the ``with`` block ends.
-
-    The rows are scanned a few times before the first pass, so costly ones should be stored.
+def descent(
+    rows: DataFrame,
+    trials: Sequence[Trial],
+    seed: int = FACTOR_SEED,
+    items: DataFrame | None = None,
+) -> Iterator[Descent]:
+    """Deal the rows into blocks that last until the ``with`` block ends.
+
+    Movies start from random vectors, or from the ``factors`` of ``items``. The rows are scanned a
+    few times before the first pass, so costly ones should be stored.
     """
-    if not trials or min(after_passes, default=0) < 1:
-        raise ValueError("A factorization needs at least one trial and at least one pass.")
-    spark, schedule = rows.sparkSession, Schedule(frozenset(after_passes))
-    rows = rows.select(*(F.col(key).cast("long") for key in PAIR), "fold", "value").dropna()
-    without = [F.expr(f"avg(value) FILTER (WHERE fold != {fold})") for _, fold in trials]
-    n_rows, *means = rows.agg(F.count("*"), *without).first()
-    layout = Layout.choose(spark, n_rows, sum(trial.settings.rank for trial in trials))
-
-    def start(block: pa.Table) -> pa.Table:
-        return tasks.start_block(trials, means, seed, block)
-
-    def visit(blocks: DataFrame, state: DataFrame, passes: range) -> DataFrame:
-        together = _arrays(blocks, tables.RUN_ARRAYS).cogroup(layout.group(state, "block"))
-        return together.applyInArrow(
-            lambda block, own: tasks.visit_block(trials, schedule, passes, block, own), STATE_SCHEMA
-        )
-
-    def exchange(state: DataFrame, passes: range) -> DataFrame:
-        owner = F.expr(f"if(shard = {tables.PRIVATE}, block, shard)")
-        return layout.group(state.withColumn("owner", owner), "owner").applyInArrow(
-            lambda own: tasks.combine_shard(trials, schedule, passes, own), STATE_SCHEMA
-        )
-
-    checkpoint = _Checkpoint()
-    *stretches, last = schedule.stretches()
     with scratch_scope():
-        packed = Scratch(spark).write("blocks", layout.pack(rows), **RAW_PARQUET)
-        with cached(layout.spread(packed, "block")) as blocks:
-            state = _arrays(blocks, tables.KEY_ARRAYS).applyInArrow(start, STATE_SCHEMA)
-            for number, passes in enumerate(stretches, start=1):
-                state = exchange(visit(blocks, state, passes), passes)
-                if number % EXCHANGES_PER_CHECKPOINT == 0 and number < len(stretches):
-                    state = checkpoint.save(state)
-            state = checkpoint.save(visit(blocks, state, last))
-        yield Fit(state, means)
-
-
-def _arrays(blocks: DataFrame, names: Collection[str]) -> GroupedData:
-    return blocks.where(F.col("name").isin(*names)).groupBy("block")
-
+        prepared = Descent(rows, trials, seed, items)
+        with cached(prepared.pieces):
+            yield prepared
 
-class _Checkpoint:
-    """Saves a table again and again, keeping only the newest copy."""
 
-    def __init__(self) -> None:
-        self._folder: Scratch | None = None
-
-    def save(self, table: DataFrame) -> DataFrame:
-        previous, self._folder = self._folder, Scratch(table.sparkSession)
-        stored = self._folder.write("table", table, **RAW_PARQUET)
-        if previous:
-            previous.discard()
-        return stored
+def trial_errors(
+    rows: DataFrame, trials: Sequence[Trial], after_passes: Collection[int], seed: int = FACTOR_SEED
+) -> list[TrialError]:
+    """Fit all trials, and measure each after each of the given numbers of passes."""
+    if not trials:
+        raise ValueError("A factorization needs at least one trial.")
+    errors = []
+    for batch in _batches(trials):
+        with descent(rows, batch, seed) as fit:
+            errors += fit.run(after_passes)
+    return errors
+
+
+def _batches(trials: Sequence[Trial]) -> Iterator[list[Trial]]:
+    batch, width = [], 0
+    for trial in trials:
+        if batch and width + trial.settings.rank > MAX_SHARED_RANKS:
+            yield batch
+            batch, width = [], 0
+        batch.append(trial)
+        width += trial.settings.rank
+    yield batch
+
+
+def _with_item_vectors(keys: DataFrame, items: DataFrame, width: int) -> DataFrame:
+    given = items.selectExpr("'item' AS side", "item_id AS key_id", "factors")
+    blank = F.array_repeat(F.lit(0).cast("float"), width)
+    return lookup(keys, given, sharing.KEY).withColumn("factors", F.coalesce("factors", blank))

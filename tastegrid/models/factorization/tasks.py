@@ -1,4 +1,10 @@
-"""The functions that the solver's Spark stages run on one block or one shard."""
+"""The functions that the solver runs on one block of ratings, or on some of the shared vectors.
+
+Vectors are shared if several blocks need them: those of all movies, and of the few split users. A
+row of ``SHARED`` has a key's training rows ``n`` and its vector in every trial, one after the
+other. Blocks answer with ``SUMS``: a movie's ``gradient``, or the ``totals`` of a split user or of
+errors.
+"""
 
 from collections.abc import Iterator, Sequence
 
@@ -6,133 +12,192 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tastegrid.models.factorization import tables, updates
-from tastegrid.models.factorization.settings import Schedule, Trial
-from tastegrid.models.factorization.tables import KEY_ARRAYS, PRIVATE, RUN_ARRAYS, fill, matrix
-from tastegrid.models.factorization.updates import N_EXTRA_SUMS, Runs
-
-SIDES = ("user", "item")
-VECTORS = pa.schema({"key_id": pa.int64(), "n": pa.int64(), "factors": pa.list_(pa.float32())})
-
-
-def pack_block(cells: pa.Table) -> pa.Table:
-    """Turn a block's cells into arrays for each side, numbering its keys by shard and id."""
-    block, parts, slots = cells["block"][0].as_py(), [], {}
-    for side in SIDES:
-        ids, first, found = np.unique(cells[f"{side}_id"], return_index=True, return_inverse=True)
-        shards = cells[f"{side}_shard"].to_numpy()[first]
-        order = np.argsort(shards, kind="stable")
-        slots[side] = np.argsort(order)[found]
-        counts = np.bincount(slots[side], cells["n"])
-        keys = {"ids": ids[order], "counts": counts, "shards": shards[order]}
-        parts.append(tables.block_rows(block, side, keys))
-    fields = {name: cells[name].to_numpy() for name in tables.CELL_ARRAYS}
-    for side, partner in zip(SIDES, reversed(SIDES)):
-        runs = Runs.of(slots[side], slots[partner], **fields)
-        parts.append(tables.block_rows(block, side, runs._asdict()))
-    return tables.joined(parts)
-
-
-def start_block(
-    trials: Sequence[Trial], means: Sequence[float | None], seed: int, block: pa.Table
-) -> pa.Table:
-    """The state of a block before the first pass."""
-    number = block["block"][0].as_py()
-    parts = [tables.error_log(number, [])]
-    for side in SIDES:
-        ids, counts, shards = tables.block_arrays(block, side, KEY_ARRAYS).values()
-        vectors = np.hstack(
-            [
-                updates.first_vectors(ids, side, trial.settings.rank, mean or 0.0, seed)
-                for trial, mean in zip(trials, means)
-            ]
-        )
-        fitted = np.zeros((len(ids), len(trials)), bool)
-        rows = tables.blank_state(number, side, shards, vectors[0].nbytes)
-        parts.append(fill(rows, ids=ids, counts=counts, vectors=vectors, fitted=fitted))
-    return tables.joined(parts)
+from tastegrid.models.factorization import updates
+from tastegrid.models.factorization.settings import Turn
+
+KEY = {"side": pa.string(), "key_id": pa.int64()}
+SHARED = pa.schema(KEY | {"n": pa.list_(pa.int64()), "factors": pa.list_(pa.float32())})
+SUMS = pa.schema(KEY | {"gradient": pa.list_(pa.float32()), "totals": pa.list_(pa.float64())})
+SUMMED = {"item": "gradient", "user": "totals", "errors": "totals"}
+
+
+class Block:
+    """A block's cells, with the shared vectors that they refer to."""
+
+    def __init__(self, pieces: pa.Table, shared: pa.Table):
+        rated = pc.list_flatten(pieces["item_id"]).combine_chunks().dictionary_encode()
+        self.user_ids = pieces["user_id"].to_numpy()
+        self.is_split = pieces["is_split"].to_numpy()
+        self.items = _rows_for(shared, "item", rated.dictionary)
+        self.split_users = _rows_for(shared, "user", self.user_ids[self.is_split])
+        self._users = np.repeat(np.arange(len(pieces)), pc.list_value_length(pieces["item_id"]))
+        self._items = rated.indices.to_numpy()
+        self._cells = [
+            pc.list_flatten(pieces[name]).to_numpy() for name in updates.Bundle._fields[2:]
+        ]
+        self.by_user = list(updates.bundles(self._users, self._items, *self._cells))
+
+    def by_item(self) -> list[updates.Bundle]:
+        """The cells grouped by movie."""
+        return list(updates.bundles(self._items, self._users, *self._cells))
+
+    def vectors(self, turns: Sequence[Turn]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each trial, the vectors of the block's users and of its movies."""
+        known = (_per_trial(rows, turns) for rows in (self.items, self.split_users))
+        for turn, items, split_users in zip(turns, *known):
+            users, precise = np.empty((len(self.user_ids), turn.settings.rank)), items.astype(float)
+            for bundle in self.by_user:
+                users[bundle.keys] = updates.fit_users(bundle, precise, turn)
+            users[self.is_split] = split_users
+            yield users, items
+
+    def errors(self, trial: int, turn: Turn, users: np.ndarray, items: np.ndarray) -> np.ndarray:
+        """The ``squared_errors`` of one trial."""
+        is_fitted = np.zeros(len(users), bool)
+        is_fitted[self.is_split] = _n_rows(self.split_users, trial) > 0
+        is_known, totals = _n_rows(self.items, trial) > 0, np.zeros(4)
+        for bundle in self.by_user:
+            predictions = (items.take(bundle.partner, axis=0) @ users[bundle.keys, :, None])[..., 0]
+            has_rows = is_fitted[bundle.keys] | bundle.weights(turn).any(axis=1)
+            is_warm = has_rows[:, None] & is_known[bundle.partner]
+            totals += updates.squared_errors(bundle, predictions, is_warm, turn)
+        return totals
+
+
+def bytes_of_sums(ranks: Sequence[int], n_items: int, n_split_users: int) -> int:
+    """The size of one row of ``SUMS`` for every shared key, which is more than their vectors'."""
+    return sum(4 * n_items * (rank + 2) + 8 * n_split_users * (rank + 1) ** 2 for rank in ranks)
+
+
+def start_shared(turns: Sequence[Turn], seed: int, keys: pa.Table) -> pa.Table:
+    """Give ``side, key_id, n`` their first vectors. Those of split users are never used."""
+    ids = keys["key_id"].to_numpy()
+    vectors = [
+        updates.first_item_vectors(ids, turn.settings.rank, turn.mean, seed) for turn in turns
+    ]
+    return _with_vectors(keys, vectors)
+
+
+def as_shared(rows: pa.Table) -> pa.Table:
+    """The columns of ``SHARED`` in rows that have their vectors already."""
+    return rows.select(SHARED.names).cast(SHARED)
+
+
+def sum_split_users(turns: Sequence[Turn], pieces: pa.Table, shared: pa.Table) -> pa.Table:
+    """Each piece's share of its user's normal equations."""
+    block, totals = Block(pieces, shared), []
+    for turn, items in zip(turns, _per_trial(block.items, turns)):
+        equations = np.empty((len(pieces), turn.settings.rank + 1, turn.settings.rank))
+        for bundle in block.by_user:
+            design, equations[bundle.keys, -1] = updates.regression(
+                bundle, items.astype(float), turn
+            )
+            equations[bundle.keys, :-1] = updates.gram(design)
+        totals.append(equations.reshape(len(pieces), -1))
+    return _sums("user", block.user_ids, np.hstack(totals))
 
 
 def visit_block(
-    trials: Sequence[Trial], schedule: Schedule, passes: range, block: pa.Table, state: pa.Table
-) -> pa.Table:
-    """Make a stretch of passes over one block.
-
-    Whole users take their steps here. Movies and split users only get their ``sums``.
-    """
-    by_user, by_item = (Runs(**tables.block_arrays(block, side, RUN_ARRAYS)) for side in SIDES)
-    users, items, log = (tables.side_rows(state, side) for side in (*SIDES, "errors"))
-    user_vectors, user_fitted = matrix(users, "vectors").copy(), matrix(users, "fitted").copy()
-    item_vectors, item_fitted = matrix(items, "vectors"), matrix(items, "fitted")
-    is_split = np.repeat(users["shard"].to_numpy() != PRIVATE, users["size"])
-    whole = slice(np.count_nonzero(~is_split))
-    errors, user_sums, item_sums = log["errors"][0].as_py(), [], []
-
-    for number, ((settings, fold), columns) in enumerate(zip(trials, _columns(trials))):
-        p, q = user_vectors[:, columns].copy(), item_vectors[:, columns]
-        weights, partners = by_user.weights(fold), updates.partner_table(q)
-        for pass_no in passes:
-            sums, predictions = updates.gradient_sums(by_user, weights, p, partners)
-            if pass_no - 1 in schedule.logged_passes:
-                fitted = user_fitted[:, number], item_fitted[:, number]
-                found = updates.squared_errors(by_user, predictions, fold, *fitted)
-                errors.append(dict(zip(tables.ERRORS.names, (pass_no - 1, number, *found))))
-            if pass_no <= schedule.n_passes:
-                now = schedule.settings_for(settings, pass_no)
-                p[whole] = updates.step(p[whole], sums[whole], "user", now)
-                user_fitted[whole, number] = sums[whole, -1] > 0
-        user_vectors[:, columns] = p
-        if passes[-1] <= schedule.n_passes:
-            # A split user moves at the same time as the movies, so each may close half of the gap.
-            sums[is_split, settings.rank : -1] *= 2
-            partners = updates.partner_table(p, caution=1 + is_split)
-            user_sums.append(sums[is_split])
-            item_sums.append(updates.gradient_sums(by_item, by_item.weights(fold), q, partners)[0])
-
-    users = fill(users, vectors=user_vectors, fitted=user_fitted)
-    if item_sums:
-        users = fill(users, sums=np.hstack(user_sums))
-        items = fill(items, sums=np.hstack(item_sums))
-    return tables.joined([users, items, tables.error_log(block["block"][0].as_py(), errors)])
-
-
-def combine_shard(
-    trials: Sequence[Trial], schedule: Schedule, passes: range, state: pa.Table
+    turns: Sequence[Turn], measures: bool, moves: bool, pieces: pa.Table, shared: pa.Table
 ) -> pa.Table:
-    """Add up the blocks' sums for each shared key and hand every block the moved vectors."""
-    state = state.select(tables.STATE.names).cast(tables.STATE)
-    is_private = pc.equal(state["shard"], PRIVATE)
-    parts, shared = [state.filter(is_private)], state.filter(pc.invert(is_private))
-    for side in shared["side"].unique().to_pylist():
-        rows = tables.side_rows(shared, side)
-        vectors, sums, slots = _add_up_blocks(rows)
-        fitted = []
-        for trial, own, own_sums in zip(trials, _columns(trials), _columns(trials, N_EXTRA_SUMS)):
-            settings = schedule.settings_for(trial.settings, passes[-1], span=len(passes))
-            vectors[:, own] = updates.step(vectors[:, own], sums[:, own_sums], side, settings)
-            fitted.append(sums[:, own_sums][slots, -1] > 0)
-        parts.append(fill(rows, vectors=vectors[slots], fitted=np.column_stack(fitted), sums=None))
-    return tables.joined(parts)
-
-
-def unpack_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per key and block in the state of a single trial."""
-    for rows in (pa.table(batch).cast(tables.STATE) for batch in batches if len(batch)):
-        ids, counts, vectors = (matrix(rows, name) for name in ("ids", "counts", "vectors"))
-        factors = pa.FixedSizeListArray.from_arrays(vectors.ravel(), vectors.shape[1])
-        yield pa.record_batch([ids.ravel(), counts.ravel(), factors], VECTORS.names).cast(VECTORS)
-
-
-def _add_up_blocks(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The vectors and total sums of the distinct keys, and where each block's keys are in them."""
-    ids, shares = matrix(rows, "ids").ravel(), matrix(rows, "sums")
-    _, first, slots = np.unique(ids, return_index=True, return_inverse=True)
-    sums, cuts = np.zeros((len(first), shares.shape[1])), np.cumsum(rows["size"])
-    for slots_of_row, share in zip(np.split(slots, cuts), np.split(shares, cuts)):
-        sums[slots_of_row] += share
-    return matrix(rows, "vectors")[first], sums, slots
-
-
-def _columns(trials: Sequence[Trial], extra: int = 0) -> list[slice]:
-    ends = np.cumsum([0] + [trial.settings.rank + extra for trial in trials])
-    return [slice(start, end) for start, end in zip(ends, ends[1:])]
+    """Fit a block's users to the movies, then sum up its errors, its gradients or both."""
+    block, errors, gradients = Block(pieces, shared), np.zeros((len(turns), 4)), []
+    by_item = block.by_item() if moves else []
+    for trial, (turn, (users, items)) in enumerate(zip(turns, block.vectors(turns))):
+        if measures:
+            errors[trial] = block.errors(trial, turn, users, items)
+        gradient = np.zeros((len(items), turn.settings.rank + 2), np.float32)
+        partners = updates.with_curvatures(users)
+        for bundle in by_item:
+            gradient[bundle.keys] = updates.gradient_sums(
+                bundle, items[bundle.keys], partners, turn
+            )
+        gradients.append(gradient)
+    of_items = [_sums("item", block.items["key_id"], np.hstack(gradients))] if moves else []
+    return pa.concat_tables([_sums("errors", [0], errors.reshape(1, -1)), *of_items])
+
+
+def whole_users(turns: Sequence[Turn], pieces: pa.Table, shared: pa.Table) -> pa.Table:
+    """The users that a block holds whole, with the columns of ``SHARED``."""
+    block, n_rows = Block(pieces, shared), np.zeros((len(pieces), len(turns)), np.int64)
+    for bundle in block.by_user:
+        n_rows[bundle.keys] = np.column_stack([bundle.weights(turn).sum(axis=1) for turn in turns])
+    keys = pa.table(
+        {"side": pa.repeat("user", len(pieces)), "key_id": block.user_ids, "n": _lists(n_rows)}
+    )
+    return _with_vectors(keys, [users for users, _ in block.vectors(turns)]).filter(~block.is_split)
+
+
+def add_up(sums: pa.Table) -> pa.Table:
+    """One row per key, with the sum of its rows."""
+    sides = sums["side"].unique().to_pylist()
+    return pa.concat_tables(_sums(side, *totals_of(sums, side)) for side in sides)
+
+
+def totals_of(sums: pa.Table, side: str) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys of one side, ascending, and their sums in double precision."""
+    rows = sums.filter(pc.equal(sums["side"], side))
+    ids, values = rows["key_id"].to_numpy(), _matrix(rows[SUMMED[side]])
+    order = np.argsort(ids)
+    keys, starts, counts = np.unique(ids[order], return_index=True, return_counts=True)
+    totals = np.empty((len(keys), values.shape[1]))
+    for count in np.unique(counts):
+        alike = counts == count
+        places = order[starts[alike, None] + np.arange(count)]
+        totals[alike] = values[places].sum(axis=1, dtype=float)
+    return keys, totals
+
+
+def move_side(side: str, turns: Sequence[Turn], shared: pa.Table, sums: pa.Table) -> pa.Table:
+    """Replace the shared vectors of one side, given all blocks' sums for their keys."""
+    shared, (keys, totals) = as_shared(shared), totals_of(sums, side)
+    if not len(keys):
+        return shared
+    rows, moved, start = _rows_for(shared, side, keys), [], 0
+    for trial, (turn, vectors) in enumerate(zip(turns, _per_trial(rows, turns))):
+        rank, n_rows = turn.settings.rank, _n_rows(rows, trial)
+        own = totals[:, start : start + (rank + 2 if side == "item" else (rank + 1) * rank)]
+        start += own.shape[1]
+        if side == "item":
+            moved.append(updates.step_items(vectors, own, n_rows, turn))
+        else:
+            equations = own.reshape(len(keys), rank + 1, rank)
+            moved.append(updates.best_vectors(equations[:, :-1], equations[:, -1], n_rows, turn))
+    other_side = shared.filter(pc.not_equal(shared["side"], side))
+    return pa.concat_tables([other_side, _with_vectors(rows, moved)])
+
+
+def _rows_for(shared: pa.Table, side: str, ids: Sequence[int]) -> pa.Table:
+    of_side = pc.if_else(pc.equal(shared["side"], side), shared["key_id"], None)
+    return shared.take(pc.index_in(ids, of_side))
+
+
+def _n_rows(shared: pa.Table, trial: int) -> np.ndarray:
+    return pc.list_element(shared["n"], trial).to_numpy()
+
+
+def _per_trial(shared: pa.Table, turns: Sequence[Turn]) -> Iterator[np.ndarray]:
+    ends = np.cumsum([turn.settings.rank for turn in turns])
+    vectors = _matrix(shared["factors"]).reshape(len(shared), ends[-1])
+    return map(np.ascontiguousarray, np.hsplit(vectors, ends[:-1]))
+
+
+def _with_vectors(keys: pa.Table, vectors: list[np.ndarray]) -> pa.Table:
+    factors = _lists(np.hstack(vectors, dtype=np.float32, casting="same_kind"))
+    return pa.table([*keys.select([*KEY, "n"]).columns, factors], SHARED.names).cast(SHARED)
+
+
+def _sums(side: str, ids: Sequence[int], values: np.ndarray) -> pa.Table:
+    columns = dict.fromkeys(SUMS.names, pa.nulls(len(ids)))
+    columns |= {"side": pa.repeat(side, len(ids)), "key_id": ids, SUMMED[side]: _lists(values)}
+    return pa.table(columns).cast(SUMS)
+
+
+def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
+    values = pc.list_flatten(lists).to_numpy()
+    return values.reshape(len(lists), len(values) // max(len(lists), 1))
+
+
+def _lists(matrix: np.ndarray) -> pa.ListArray:
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())

@@ -1,18 +1,16 @@
-"""The arithmetic of one pass over one block, on matrices with a row per user or movie.
+"""The arithmetic of one pass, on matrices with a row per user or movie."""
 
-Both sides are treated alike: the side being improved is "own" and the other the "partner".
-"""
-
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 
-from tastegrid.models.factorization.settings import FactorSettings
+from tastegrid.models.factorization.settings import Turn
 
 CELLS_AT_ONCE = 8_192
-# After its slopes, a row of gradient sums has two curvatures and the number of ratings.
-N_EXTRA_SUMS = 3
+# The rounds in which a user's vector is fitted and shrunk in turn under an L1 penalty.
+SHRINK_ROUNDS = 6
 
 # The expected length of the random part of a movie's first vector.
 START_LENGTH = 0.3
@@ -20,139 +18,145 @@ START_LENGTH = 0.3
 SPLITMIX = (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
 
-class Runs(NamedTuple):
-    """A block's cells in one run per own key, shortest first.
-
-    A cell stands for ``n`` rows of one pair and fold, whose values have a ``mean`` and a
-    ``scatter`` of squares around it. Runs are padded with empty cells to a few common lengths, so
-    that keys with runs of equal length can be handled in one matrix product.
-    """
+class Bundle(NamedTuple):
+    """Some users or movies with a row of cells each, padded with empty cells to one length."""
 
     keys: np.ndarray
-    lengths: np.ndarray
     partner: np.ndarray
     fold: np.ndarray
     n: np.ndarray
     mean: np.ndarray
     scatter: np.ndarray
 
-    @classmethod
-    def of(cls, own: np.ndarray, partner: np.ndarray, **fields: np.ndarray) -> "Runs":
-        """Arrange the cells' fields. The keys of both sides count from 0 without gaps."""
-        sizes = np.bincount(own)
-        # The common lengths are 1, 2, 3, 4, 6, 8, 12, 16, 24 and so on.
-        grain = 2 ** np.maximum(np.log2(sizes).astype(int) - 1, 0)
-        padded = (sizes + grain - 1) // grain * grain
-        keys = np.argsort(padded, kind="stable")
-        order = np.argsort(np.argsort(keys)[own] * (partner.max() + 1) + partner)
-        filled_then_empty = np.column_stack([sizes, padded - sizes])[keys].ravel()
-        is_filled = np.tile([True, False], len(keys)).repeat(filled_then_empty)
-
-        def arranged(values: np.ndarray) -> np.ndarray:
-            cells = np.zeros(len(is_filled), values.dtype)
-            cells[is_filled] = values[order]
-            return cells
-
-        fields = {name: arranged(values) for name, values in fields.items()}
-        return cls(keys, padded[keys], arranged(partner), **fields)
-
-    def weights(self, held_out_fold: int) -> np.ndarray:
+    def weights(self, turn: Turn) -> np.ndarray:
         """Each cell's number of training rows."""
-        return np.multiply(self.n, self.fold != held_out_fold, dtype=np.float32)
-
-    def bundles(self) -> Iterator[tuple[slice, slice]]:
-        """Stretches of equally long runs that fit the processor's cache: their keys and cells."""
-        key = cell = 0
-        while key < len(self.keys):
-            n_equal = int(self.lengths.searchsorted(self.lengths[key], "right")) - key
-            length = int(self.lengths[key])
-            n_keys = min(n_equal, max(CELLS_AT_ONCE // length, 1))
-            yield slice(key, key + n_keys), slice(cell, cell + n_keys * length)
-            key, cell = key + n_keys, cell + n_keys * length
-
-
-def first_vectors(ids: np.ndarray, side: str, rank: int, mean: float, seed: int) -> np.ndarray:
-    """Vectors that predict about the mean. A movie gets the same random part in every block."""
-    vectors = np.zeros((len(ids), rank), np.float32)
-    vectors[:, 0] = np.sqrt(abs(mean))
-    if side == "item":
-        increment, *multipliers = map(np.uint64, SPLITMIX)
-        offsets = np.random.SeedSequence(abs(seed)).generate_state(rank, np.uint64)
-        bits = ids.astype(np.uint64)[:, None] * increment + offsets
-        for shift, multiplier in zip((30, 27), multipliers):
-            bits = (bits ^ (bits >> np.uint64(shift))) * multiplier
-        vectors[:, 0] *= np.sign(mean)
-        vectors += (bits / 2.0**63 - 1) * START_LENGTH * np.sqrt(3 / rank)
-    return vectors
-
-
-def partner_table(vectors: np.ndarray, caution: np.ndarray | int = 1) -> np.ndarray:
-    """Each vector, followed by what one of its ratings adds to the other side's extra sums.
+        return self.n * (self.fold != turn.held_out_fold)
+
+
+def bundles(own: np.ndarray, *fields: np.ndarray) -> Iterator[Bundle]:
+    """Group cells by their own key, so that keys of like size share one matrix product."""
+    order, sizes = np.argsort(own), np.bincount(own)
+    starts = np.cumsum(sizes) - sizes
+    # The common lengths are 1, 2, 3, 4, 6, 8, 12, 16, 24 and so on.
+    grain = 2 ** np.maximum(np.log2(sizes).astype(int) - 1, 0)
+    lengths = (sizes + grain - 1) // grain * grain
+    for length in np.unique(lengths):
+        alike, at_once = np.flatnonzero(lengths == length), max(CELLS_AT_ONCE // length, 1)
+        for keys in np.split(alike, range(at_once, len(alike), at_once)):
+            is_filled = np.arange(length) < sizes[keys, None]
+            cells = order[starts[keys, None] + np.arange(length) * is_filled]
+            yield Bundle(keys, *(field[cells] * is_filled for field in fields))
+
+
+def first_item_vectors(ids: np.ndarray, rank: int, mean: float, seed: int) -> np.ndarray:
+    """Random vectors, fixed by id and seed, that give about the mean with ``first_user_vector``."""
+    increment, *multipliers = map(np.uint64, SPLITMIX)
+    offsets = np.random.SeedSequence(abs(seed)).generate_state(rank, np.uint64)
+    bits = ids.astype(np.uint64)[:, None] * increment + offsets
+    for shift, multiplier in zip((30, 27), multipliers):
+        bits = (bits ^ (bits >> np.uint64(shift))) * multiplier
+    noise = (bits / 2.0**63 - 1) * START_LENGTH * np.sqrt(3 / rank)
+    return np.sign(mean) * first_user_vector(rank, mean) + noise
+
+
+def first_user_vector(rank: int, mean: float) -> np.ndarray:
+    """The vector that every user starts from."""
+    return np.sqrt(abs(mean)) * np.eye(rank)[0]
+
+
+def regression(users: Bundle, items: np.ndarray, turn: Turn) -> tuple[np.ndarray, np.ndarray]:
+    """Each user's weighted design matrix, and its product with the user's weighted values."""
+    roots = np.sqrt(users.weights(turn))
+    design = items.take(users.partner, axis=0)
+    design *= roots[..., None]
+    return design, ((roots * users.mean)[:, None] @ design)[:, 0]
+
+
+def gram(design: np.ndarray) -> np.ndarray:
+    """The products of each design matrix's columns."""
+    return design.swapaxes(1, 2) @ design
+
+
+def fit_users(users: Bundle, items: np.ndarray, turn: Turn) -> np.ndarray:
+    """The ``best_vectors`` of users whose cells are all at hand."""
+    design, moments = regression(users, items, turn)
+    curvature = design if design.shape[1] < turn.settings.rank else gram(design)
+    return best_vectors(curvature, moments, users.weights(turn).sum(axis=1), turn)
+
+
+def best_vectors(
+    curvature: np.ndarray, moments: np.ndarray, n_rows: np.ndarray, turn: Turn
+) -> np.ndarray:
+    """Users' vectors given the movies', from their ``gram`` or a design matrix with fewer rows.
+
+    Besides the penalties, a pull towards the first vector holds a user to the distance that
+    gradient steps would have covered by this pass. An L1 penalty is met by alternating directions
+    (Boyd et al., 2011).
+    """
+    settings, n_rows = turn.settings, n_rows[:, None, None]
+    pull = 1 / (settings.learning_rate * turn.pass_no)
+    vectors = first_user_vector(settings.rank, turn.mean)[:, None]
+    ridge = np.maximum(settings.user_l2 * n_rows + pull, 1e-9)
+    target = moments[..., None] + pull * vectors
+    if not settings.user_l1:
+        return _solver(curvature, ridge, is_reused=False)(target)[..., 0]
+
+    solve, limit = _solver(curvature, 2 * ridge, is_reused=True), settings.user_l1 * n_rows / ridge
+    shrinkage = 0
+    for _ in range(SHRINK_ROUNDS):
+        unshrunk = solve(target + ridge * (vectors - shrinkage)) + shrinkage
+        shrinkage = np.clip(unshrunk, -limit, limit)
+        vectors = unshrunk - shrinkage
+    return vectors[..., 0]
+
+
+def _solver(curvature: np.ndarray, ridge: np.ndarray, is_reused: bool) -> Callable:
+    """Solves the ridge equations; for a user with few cells in their smaller, dual form."""
+    is_dual, flipped = curvature.shape[1] < curvature.shape[2], curvature.swapaxes(1, 2)
+    system = (curvature @ flipped if is_dual else curvature) + ridge * np.eye(curvature.shape[1])
+    solve = partial(np.matmul, np.linalg.inv(system)) if is_reused else partial(
+        np.linalg.solve, system
+    )
+    if is_dual:
+        return lambda target: (target - flipped @ solve(curvature @ target)) / ridge
+    return solve
+
+
+def with_curvatures(users: np.ndarray) -> np.ndarray:
+    """Each vector, followed by what one of its ratings adds to a movie's two curvatures.
 
     The first coordinate carries the mean rating and is far stiffer than the others, so it has a
     curvature of its own. The others share their summed curvature, which rules out overshooting
     when all move at once.
     """
-    rank = vectors.shape[1]
-    table = np.ones((len(vectors), rank + N_EXTRA_SUMS), np.float32)
-    table[:, :rank] = vectors
-    table[:, rank] = caution * table[:, 0] ** 2
-    table[:, rank + 1] = caution * np.einsum("ij,ij->i", table[:, 1:rank], table[:, 1:rank])
-    return table
-
-
-def gradient_sums(
-    runs: Runs, weights: np.ndarray, own: np.ndarray, partners: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """This block's share of what moves each own vector, and the prediction for each cell."""
-    rank = own.shape[1]
-    own = own.take(runs.keys, axis=0)[..., None]
-    sums = np.empty((len(own), 1, rank + N_EXTRA_SUMS), np.float32)
-    predictions = np.empty(len(weights), np.float32)
-    for keys, cells in runs.bundles():
-        n_keys = keys.stop - keys.start
-        met = partners.take(runs.partner[cells].reshape(n_keys, -1), axis=0)
-        predictions[cells] = (met[..., :rank] @ own[keys]).ravel()
-        gaps = weights[cells] * (runs.mean[cells] - predictions[cells])
-        np.matmul(gaps.reshape(n_keys, 1, -1), met[..., :rank], out=sums[keys, :, :rank])
-        np.matmul(weights[cells].reshape(n_keys, 1, -1), met[..., rank:], out=sums[keys, :, rank:])
-    in_key_order = np.empty_like(sums[:, 0])
-    in_key_order[runs.keys] = sums[:, 0]
-    return in_key_order, predictions
-
-
-def step(vectors: np.ndarray, sums: np.ndarray, side: str, settings: FactorSettings) -> np.ndarray:
+    rest = np.einsum("ij,ij->i", users[:, 1:], users[:, 1:])
+    return np.column_stack((users, users[:, 0] ** 2, rest)).astype(np.float32)
+
+
+def gradient_sums(items: Bundle, own: np.ndarray, users: np.ndarray, turn: Turn) -> np.ndarray:
+    """What these cells add to each movie's slopes and curvatures, given ``with_curvatures``."""
+    met, weights = users.take(items.partner, axis=0), items.weights(turn).astype(np.float32)
+    vectors, curvatures = met[..., :-2], met[..., -2:]
+    gaps = weights * (items.mean - (vectors @ own[..., None])[..., 0])
+    return np.concatenate((gaps[:, None] @ vectors, weights[:, None] @ curvatures), axis=2)[:, 0]
+
+
+def step_items(vectors: np.ndarray, sums: np.ndarray, n_rows: np.ndarray, turn: Turn) -> np.ndarray:
     """A proximal gradient step, given the ``gradient_sums`` of all blocks together.
 
     It minimizes a quadratic model of the error, plus the penalties, plus a pull towards the
     present vector whose strength is the inverse of the learning rate.
     """
-    rank = vectors.shape[1]
-    l1, l2 = settings.penalties(side)
-    slope, curvatures, n_rows = sums[:, :rank], sums[:, rank:-1], sums[:, -1:]
-    stiffness = (curvatures + 1 / settings.learning_rate).repeat((1, rank - 1), axis=1)
-    target = stiffness * vectors + slope
-    if l1:
-        target -= np.clip(target, -l1 * n_rows, l1 * n_rows)
-    return target / (stiffness + l2 * n_rows)
-
-
-def squared_errors(
-    runs: Runs,
-    predictions: np.ndarray,
-    held_out_fold: int,
-    own_fitted: np.ndarray,
-    partner_fitted: np.ndarray,
-) -> tuple[int, float, int, float]:
+    settings, n_rows = turn.settings, n_rows[:, None]
+    stiffness = (sums[:, -2:] + 1 / settings.learning_rate).repeat((1, settings.rank - 1), axis=1)
+    target = stiffness * vectors + sums[:, :-2]
+    target -= np.clip(target, -settings.item_l1 * n_rows, settings.item_l1 * n_rows)
+    return target / (stiffness + settings.item_l2 * n_rows)
+
+
+def squared_errors(users: Bundle, predictions: np.ndarray, is_warm: np.ndarray, turn: Turn) -> list:
     """The number and summed squared error of the training rows, then of the warm held-out rows."""
-    squares = runs.n * (runs.mean - predictions) ** 2 + runs.scatter
-    trained = runs.fold != held_out_fold
-    held_out = np.flatnonzero(~trained)
-    own = runs.keys[np.cumsum(runs.lengths).searchsorted(held_out, "right")]
-    warm = held_out[own_fitted[own] & partner_fitted[runs.partner[held_out]]]
-    return (
-        int(runs.n.sum(where=trained)),
-        float(squares.sum(where=trained)),
-        int(runs.n[warm].sum()),
-        float(squares[warm].sum()),
-    )
+    squares = users.n * (users.mean - predictions) ** 2 + users.scatter
+    is_trained = users.fold != turn.held_out_fold
+    kinds = (is_trained, ~is_trained & is_warm)
+    return [np.sum(values * kind) for kind in kinds for values in (users.n, squares)]
