@@ -29,12 +29,16 @@ BATCH_JOBS = {
     "compare-additive": training.compare_additive,
     "factorize": training.factorize,
     "tune-factorization": training.tune_factorization,
+    "search-factorization": training.search_factorization,
     "train-hybrid": training.train_hybrid,
     "train-final-model": training.train_final_model,
     "select-model": study.select_model,
     "final-study": study.run_final_study,
+    "whole-study": study.run_whole_study,
     "score-requests": serving.score_requests,
     "recommend": serving.write_recommendations,
+    "evaluate-recommendations": serving.evaluate_recommendations,
+    "fold-in-users": serving.fold_in_users,
     "upsert-events": upsert_events,
     "merge-catalogue": upkeep.merge_catalogue,
     "refresh-effects": upkeep.refresh_effects,

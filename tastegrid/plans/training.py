@@ -3,9 +3,22 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.defaults import FACTOR_PASSES, FACTOR_SEED, LAMBDA_ITEM, LAMBDA_USER, SPLIT_SEED
+from tastegrid.defaults import (
+    FACTOR_PASSES,
+    FACTOR_SEED,
+    FINAL_FACTOR_PASSES,
+    LAMBDA_ITEM,
+    LAMBDA_USER,
+    N_FOLDS,
+    SPLIT_SEED,
+)
 from tastegrid.evaluation.errors import error, score, warm
-from tastegrid.evaluation.factor_tuning import RankSearch, choose_rank
+from tastegrid.evaluation.factor_tuning import (
+    CrossValidation,
+    RankSearch,
+    SettingsGrid,
+    choose_rank,
+)
 from tastegrid.evaluation.leaderboard import additive_contest, leaderboard
 from tastegrid.evaluation.penalties import PenaltySearch
 from tastegrid.functions.measures import rmse
@@ -45,8 +58,8 @@ def compare_additive(
     training: DataFrame, test: DataFrame, movies: DataFrame, output: str
 ) -> Folder:
     """Write the test RMSE of the eight additive predictors as ``results``."""
-    contest = additive_contest(training, test, movies, AdditiveModel.fit(training, movies))
     with Output(training.sparkSession, output).publish() as folder:
+        contest = additive_contest(training, test, movies, AdditiveModel.fit(training, movies))
         folder.write("results", leaderboard(*contest))
     return folder
 
@@ -82,6 +95,23 @@ def tune_factorization(
     return folder
 
 
+def search_factorization(
+    ratings: DataFrame,
+    output: str,
+    grid: SettingsGrid = SettingsGrid(),
+    n_folds: int = N_FOLDS,
+    n_passes: int = FACTOR_PASSES,
+    n_final_passes: int = FINAL_FACTOR_PASSES,
+    seed: int = FACTOR_SEED,
+) -> Folder:
+    """Cross-validate all combinations of six settings as ``grid``, and save the best ``model``."""
+    with Output(ratings.sparkSession, output).publish() as folder:
+        found = CrossValidation.run(ratings, grid.combinations(), n_folds, n_passes, seed)
+        folder.write("grid", found.by_candidate(folder.spark))
+        FactorModel.fit(ratings, found.best, n_final_passes, seed=seed, save_to=folder / "model")
+    return folder
+
+
 def train_additive(
     ratings: DataFrame,
     movies: DataFrame | None,

@@ -7,17 +7,26 @@ import pytest
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
-from tastegrid.evaluation.factor_tuning import RankSearch, choose_rank, sweep_passes, sweep_settings
-from tastegrid.models.factorization import FactorModel, FactorSettings, blocks, tables
+from tastegrid.evaluation.factor_tuning import (
+    RankSearch,
+    SettingsGrid,
+    choose_rank,
+    sweep_passes,
+    sweep_settings,
+)
+from tastegrid.models.factorization import FactorModel, FactorSettings, Trial, sharing, solver
 from tastegrid.models.factorization.blocks import Layout
-from tastegrid.models.factorization.updates import first_vectors
+from tastegrid.models.factorization.settings import Turn
+from tastegrid.models.factorization.updates import best_vectors, first_item_vectors
 from tastegrid.models.hybrid import HybridModel
 from tastegrid.operators.splits import with_folds
 from tastegrid.plans import serving, training
 from tastegrid.queries import factorization
-from tastegrid.sources.dataset import Dataset
+from tastegrid.session import small_table
+from tastegrid.sources.dataset import EVENT_SCHEMA, Dataset
 from tastegrid.sources.folders import Folder
-from tests.support import bag, rating_table, root_mean_square, sample_dir
+from tests import site
+from tests.support import bag, physical_plan, rating_table, root_mean_square, sample_dir
 
 SEED = 11
 SHORT_SEARCH = RankSearch(
@@ -46,51 +55,55 @@ def rmse_of(errors):
     return pytest.approx(root_mean_square(errors), 1e-5)
 
 
-def fit_row_by_row(triples, settings, n_passes, exchanges):
-    """The same descent, with a Python loop over the rows and no blocks."""
-    mean = np.mean([value for _, _, value in triples])
+def fit_row_by_row(triples, settings, n_passes):
+    """The same descent without L1 on the users, with a Python loop over the keys and no blocks."""
+    mean, rank = np.mean([value for _, _, value in triples]), settings.rank
     partners = {}
     for user, item, value in triples:
         partners.setdefault(("user", user), []).append((("item", item), value))
         partners.setdefault(("item", item), []).append((("user", user), value))
-    vectors = {
-        (side, key): first_vectors(np.array([key]), side, settings.rank, mean, SEED)[0]
-        for side, key in partners
-    }
+    vectors = {key: first_item_vectors(np.array(key[1:]), rank, mean, SEED)[0] for key in partners}
 
-    def move(side, l1, l2, rate):
+    def rows_of(side):
         for key in [key for key in vectors if key[0] == side]:
-            own, n = vectors[key], len(partners[key])
-            slope, stiffness = 0, np.full(settings.rank, 1 / rate)
-            for other, value in partners[key]:
-                slope += (value - own @ vectors[other]) * vectors[other]
-                stiffness[0] += vectors[other][0] ** 2
-                stiffness[1:] += vectors[other][1:] @ vectors[other][1:]
-            target = stiffness * own + slope
-            thresholded = np.sign(target) * np.maximum(abs(target) - l1 * n, 0)
-            vectors[key] = thresholded / (stiffness + l2 * n)
-
-    last_exchange = 0
-    for pass_no in range(1, n_passes + 1):
-        strength, rate = min((pass_no - 1) / (n_passes // 2), 1), settings.learning_rate
-        move("user", strength * settings.user_l1, settings.user_l2, rate)
-        if pass_no in exchanges:
-            span, last_exchange = pass_no - last_exchange, pass_no
-            move("item", strength * settings.item_l1, settings.item_l2, span * rate)
-    return vectors
-
-
-@pytest.mark.parametrize("finely_cut", [False, True])
-def test_the_fit_equals_a_row_by_row_fit_however_it_is_blocked(messy, monkeypatch, finely_cut):
-    if finely_cut:
-        monkeypatch.setattr(blocks, "MIN_BLOCK_WORK", 1)
-        monkeypatch.setattr(blocks, "MAX_BLOCK_ROWS", 100)
-        monkeypatch.setattr(tables, "ROW_BYTES", 50)
-    settings = FactorSettings(4, user_l1=0.01, user_l2=0.03, item_l1=0.02, item_l2=0.05)
+            others, values = zip(*partners[key])
+            yield key, np.array([vectors[other] for other in others]), np.array(values)
+
+    for n_done in range(n_passes + 1):
+        pull = 1 / (settings.learning_rate * (n_done + 1))
+        for key, q, values in rows_of("user"):
+            system = q.T @ q + (settings.user_l2 * len(q) + pull) * np.eye(rank)
+            vectors[key] = np.linalg.solve(
+                system, q.T @ values + pull * mean**0.5 * np.eye(rank)[0]
+            )
+        if n_done == n_passes:
+            return vectors
+        l1 = settings.item_l1 * min(n_done / (n_passes // 2), 1)
+        for key, p, values in rows_of("item"):
+            curvatures = [np.sum(p[:, 0] ** 2), *[np.sum(p[:, 1:] ** 2)] * (rank - 1)]
+            stiffness = np.array(curvatures) + 1 / settings.learning_rate
+            target = stiffness * vectors[key] + p.T @ (values - p @ vectors[key])
+            thresholded = np.sign(target) * np.maximum(abs(target) - l1 * len(p), 0)
+            vectors[key] = thresholded / (stiffness + settings.item_l2 * len(p))
+
+
+def use_layout(monkeypatch, n_blocks, is_joined=False):
+    """Fix the number of blocks, split every user above 100 rows, and add sums up in small steps."""
+    monkeypatch.setattr(Layout, "choose", lambda *_: Layout(n_blocks, min(n_blocks, 4), 100))
+    monkeypatch.setattr(sharing, "FAN_IN", 4)
+    monkeypatch.setattr(sharing, "MAX_COLLECTED_BYTES", 0)
+    if is_joined:
+        monkeypatch.setattr(sharing, "MAX_BROADCAST_BYTES", 0)
+
+
+@pytest.mark.parametrize("layout", [(), (2,), (4,), (16,), (4, True)])
+def test_the_fit_equals_a_row_by_row_fit_however_it_is_laid_out(messy, monkeypatch, layout):
+    if layout:
+        use_layout(monkeypatch, *layout)
+    settings = FactorSettings(4, user_l2=0.03, item_l1=0.02, item_l2=0.05)
     model = FactorModel.fit(messy.ratings, settings, n_passes=6, seed=SEED)
     triples = triples_of(messy.ratings)
-    found = vectors_of(model.vectors())
-    expected = fit_row_by_row(triples, settings, n_passes=6, exchanges=(1, 2, 3, 5))
+    found, expected = vectors_of(model.vectors()), fit_row_by_row(triples, settings, n_passes=6)
     assert found.keys() == expected.keys()
     np.testing.assert_allclose([found[key] for key in expected], list(expected.values()), atol=1e-4)
 
@@ -99,6 +112,42 @@ def test_the_fit_equals_a_row_by_row_fit_however_it_is_blocked(messy, monkeypatc
     assert curve[-1].train_rmse == rmse_of(errors_under(found, triples))
 
 
+def test_sparse_user_vectors_do_not_depend_on_the_layout_either(messy, monkeypatch):
+    def fitted():
+        return vectors_of(FactorModel.fit(messy.ratings, FactorSettings(user_l1=0.05), 3).vectors())
+
+    whole = fitted()
+    use_layout(monkeypatch, 16)
+    for key, vector in fitted().items():
+        np.testing.assert_allclose(vector, whole[key], atol=1e-5)
+
+
+@pytest.mark.parametrize("n_rows", [2, 40])
+def test_a_sparse_user_vector_is_close_to_the_best(n_rows):
+    rng, settings = np.random.default_rng(SEED), FactorSettings(6, 0.05, learning_rate=np.inf)
+    q, values = rng.normal(0, 0.4, (n_rows, 6)), rng.normal(size=n_rows)
+    system, target, best = q.T @ q + 0.1 * n_rows * np.eye(6), q.T @ values, np.zeros(6)
+    for at in list(range(6)) * 200:
+        pushed = target[at] - system[at] @ best + system[at, at] * best[at]
+        best[at] = np.sign(pushed) * max(abs(pushed) - 0.05 * n_rows, 0) / system[at, at]
+    (found,) = best_vectors(
+        (q.T @ q)[None], target[None], np.array([n_rows]), Turn(settings, -1, 0, 1)
+    )
+    np.testing.assert_allclose(found, best, atol=0.02)
+    assert (found == 0).any()
+
+
+def test_a_pass_shuffles_nothing_while_the_movies_can_be_broadcast(messy):
+    rows = messy.ratings.selectExpr("*", "rating AS value", "0 AS fold")
+    with solver.descent(rows, [Trial(FactorSettings())]) as fit:
+        fit.run([2])
+        above_the_cached_blocks, _, _ = physical_plan(fit.vectors("user")).partition(
+            "InMemoryRelation"
+        )
+    assert "InMemoryTableScan" in above_the_cached_blocks
+    assert "Exchange" not in above_the_cached_blocks
+
+
 def dominated_ratings(spark):
     """One user, one movie and one repeated pair hold a quarter of the rows each."""
     return spark.range(24_000).selectExpr(
@@ -110,13 +159,15 @@ def dominated_ratings(spark):
 
 def test_no_hot_key_overloads_a_block(spark):
     rows = dominated_ratings(spark).selectExpr("*", "rating AS value", "0 AS fold")
-    cells = Layout(n_blocks=16, n_partitions=4, piece_rows=24_000 / 16 / 4).place(rows)
-    placed = cells.toPandas()
+    layout = Layout(n_blocks=16, n_partitions=4, piece_rows=24_000 / 16 / 4)
+    split = rows.groupBy("user_id").agg(layout.n_pieces().alias("n_pieces")).where("n_pieces > 1")
+    placed = layout.deal(rows, split).select("block", F.explode("n").alias("n")).toPandas()
     assert placed.n.sum() == 24_000
     assert placed.block.value_counts().max() < 1.5 * 24_000 / 16
 
 
-def test_split_users_are_fitted_on_all_their_rows(spark):
+def test_split_users_are_fitted_on_all_their_rows(spark, monkeypatch):
+    monkeypatch.setattr(Layout, "choose", lambda *_: Layout(4, 4, piece_rows=1_500))
     ratings = dominated_ratings(spark)
     model = FactorModel.fit(ratings, FactorSettings(3, user_l2=0.01, item_l2=0.01), n_passes=12)
     assert bag(model.user_vectors.select("user_id", "n")) == bag(ratings.groupBy("user_id").count())
@@ -195,6 +246,51 @@ def test_the_tuned_rank_is_saved_and_reproduces_the_score(messy, tmp_path):
     assert score.rmse == pytest.approx(root_mean_square(errors))
 
 
+def test_a_grid_search_equals_separate_fits_and_saves_the_winner(messy, tmp_path, monkeypatch):
+    monkeypatch.setattr(solver, "MAX_SHARED_RANKS", 12)
+    grid = SettingsGrid((1, 3), (0.0, 0.2), (0.1,), (0.0,), (0.1,), (0.1,))
+    folder = training.search_factorization(messy.ratings, tmp_path, grid, 2, 3, 3)
+    rows = {FactorSettings(*row[:6]): row for row in folder.read("grid").collect()}
+    (best,) = (settings for settings, row in rows.items() if row.is_best)
+    assert len(rows) == 4 and rows[best].cv_rmse == min(row.cv_rmse for row in rows.values())
+    assert FactorModel.load(folder / "model").settings == best
+
+    folded, settings = with_folds(messy.ratings, 2), FactorSettings(3, user_l1=0.2)
+    vectors = vectors_of(FactorModel.fit(folded.where("fold != 2"), settings, 3).vectors())
+    errors = errors_under(vectors, triples_of(folded.where("fold = 2")))
+    assert rows[settings].fold_rmse[1] == rmse_of(errors)
+
+
+@pytest.mark.parametrize("is_joined", [False, True])
+def test_new_users_get_their_best_vectors_once(spark, messy, tmp_path, monkeypatch, is_joined):
+    saved = training.factorize(messy.ratings, tmp_path / "first", FactorSettings(3), 3) / "model"
+    before = vectors_of(FactorModel.load(saved).vectors())
+    counted = {500: {1: 2.0}, 501: {item: item % 9 / 2 + 0.5 for item in range(1, 60)}}
+    events = [(user, *rating, 9) for user, own in counted.items() for rating in own.items()]
+    events += [(500, 1, 5.0, 8), (500, 2, 3.7, 9), (502, site.UNRATED, 4.0, 9), (1, 1, 0.5, 9)]
+    events = small_table(
+        spark, [(no, *event, site.FEED_START) for no, event in enumerate(events)], EVENT_SCHEMA
+    )
+    if is_joined:
+        monkeypatch.setattr(Layout, "choose", lambda *_: Layout(3, 3, piece_rows=10))
+        monkeypatch.setattr(sharing, "MAX_BROADCAST_BYTES", 0)
+    once = serving.fold_in_users(events, saved.path, tmp_path / "later") / "model"
+    twice = serving.fold_in_users(events, once.path, tmp_path / "later") / "model"
+
+    expected = dict(before)
+    for user, own in counted.items():
+        q = np.array([before["item", item] for item in own])
+        system = q.T @ q + 0.1 * len(q) * np.eye(3)
+        expected["user", user] = pytest.approx(
+            np.linalg.solve(system, q.T @ list(own.values())), abs=1e-6
+        )
+    for folder in (once, twice):
+        found = vectors_of(FactorModel.load(folder).vectors())
+        assert found.keys() == expected.keys() and all(
+            np.all(found[key] == expected[key]) for key in found
+        )
+
+
 def test_the_final_model_beats_its_additive_part(spark, messy, tmp_path):
     search = replace(SHORT_SEARCH, n_final_passes=5)
     folder = training.train_final_model(
