@@ -16,7 +16,8 @@ from tastegrid.llm.batches import Texts, per_worker, python_values
 # Gives the list of ids of each text in an array. It runs inside tasks.
 Encoder = Callable[[pa.Array], pa.ListArray]
 
-MAX_REMEMBERED = 400_000
+# This many stretches and their ids take about 200 MB in a worker.
+MAX_REMEMBERED = 1_300_000
 MAX_REMEMBERED_BYTES = 40
 PROBE = "It's 12 o'clock,  naïve\tcafé.\n\nYes; no: maybe! Why? a.b,c ... \r\n\n\n    end\n\n"
 
