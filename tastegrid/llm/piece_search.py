@@ -1,14 +1,15 @@
 """Segment text into pieces with a Viterbi search driven by an Aho-Corasick automaton."""
 
 from collections import deque
-from collections.abc import Iterable
-from functools import lru_cache
+from collections.abc import Iterable, Mapping
+from functools import lru_cache, partial
 from itertools import pairwise
 
 from tastegrid.llm.piece_model import BYTE, NORMAL, UNKNOWN, PieceModel
 
 # How far below the worst piece a character outside the vocabulary scores.
 UNKNOWN_PENALTY = 10.0
+NO_MERGE = float("-inf")
 
 
 class Automaton:
@@ -62,7 +63,7 @@ class PieceSearch:
         self.byte_ids = {int(text[3:5], 16): at for text, at in model.ids_of(BYTE).items()}
         (self.unknown_id,) = model.ids_of(UNKNOWN).values()
         self.automaton = Automaton(self.ids)
-        self.stay_apart = lru_cache(1 << 18)(self._stay_apart)
+        self.stay_apart = lru_cache(1 << 18)(partial(_stay_apart, self.scores))
 
     def encode(self, text: str) -> list[int]:
         """The ids of a text. Unknown characters become bytes if the model has them."""
@@ -102,12 +103,17 @@ class PieceSearch:
             end -= len(path[-1])
         return path[::-1]
 
-    def _stay_apart(self, left: str, right: str) -> bool:
-        """Whether merging the characters of both, best merge first, ends in just these pieces."""
-        parts = list(left + right)
-        while merges := [
-            (-self.scores[a + b], at) for at, (a, b) in enumerate(pairwise(parts)) if a + b in self.scores
-        ]:
-            _, at = min(merges)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts == ([left, right] if left else [right])
+
+def _stay_apart(scores: Mapping[str, float], left: str, right: str) -> bool:
+    """Whether merging the characters of both, best merge first, ends in just these pieces."""
+    parts = list(left + right)
+    offers = [scores.get(first + second, NO_MERGE) for first, second in pairwise(parts)]
+    while (best := max(offers, default=NO_MERGE)) > NO_MERGE:
+        at = offers.index(best)
+        parts[at] += parts.pop(at + 1)
+        del offers[at]
+        if at:
+            offers[at - 1] = scores.get(parts[at - 1] + parts[at], NO_MERGE)
+        if at < len(offers):
+            offers[at] = scores.get(parts[at] + parts[at + 1], NO_MERGE)
+    return parts == ([left, right] if left else [right])

@@ -59,13 +59,7 @@ def near_duplicate_classes(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def sentence_piece_ids(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """The SentencePiece ids of each document, and whether decoding them restores its text."""
     pieces = SentencePieces(spark, tokenizer_file(PIECE_MODEL))
-    docs = Corpus(spark, corpus_dir).documents
-    return docs.select("doc_id", "text", pieces.encode("text").alias("token_ids")).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        "token_ids",
-        (pieces.decode("token_ids") == F.coalesce("text", F.lit(""))).alias("round_trip"),
-    )
+    return pieces.tokenize(Corpus(spark, corpus_dir).documents)
 
 
 def secret_findings(spark: SparkSession, corpus_dir: str) -> DataFrame:

@@ -13,7 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tastegrid.llm.batches import Texts, offsets_of, per_worker, python_values, sliced_udf
+from tastegrid.llm.batches import (
+    Texts,
+    offsets_of,
+    per_worker,
+    python_values,
+    sliced_udf,
+    struct_of,
+)
 from tastegrid.llm.piece_model import BYTE, CONTROL, UNKNOWN, Piece, PieceModel
 from tastegrid.llm.piece_search import PieceSearch
 from tastegrid.llm.token_ids import StretchEncoder
@@ -28,11 +35,12 @@ class SentencePieces:
     def __init__(self, spark: SparkSession, model_path: str):
         serialized = Path(model_path).read_bytes()
         self.n_pieces = len(PieceModel.parse(serialized).pieces)
-        self._codec = per_worker(spark, Codec, serialized)
+        self._encoder = per_worker(spark, PieceEncoder, serialized)
+        self._decoder = per_worker(spark, PieceDecoder, serialized)
 
     def encoder(self, texts: pa.Array) -> pa.ListArray:
         """Encode a batch inside a task, for example for ``TokenRecords.write``."""
-        return self._codec().encode(texts)
+        return self._encoder().encode(texts)
 
     def encode(self, text: Column | str) -> Column:
         """The ids of a whole text, without start or end ids. Null and empty texts have none."""
@@ -44,30 +52,47 @@ class SentencePieces:
         Control ids give nothing. Null ids and those outside the vocabulary count as unknown, and
         bytes that are not UTF-8 become U+FFFD. As in SentencePiece, a "▁" comes back as a space.
         """
-        return sliced_udf(lambda lists: self._codec().decode(lists), "STRING")(ids)
+        return sliced_udf(lambda lists: self._decoder().decode(lists), "STRING")(ids)
 
     def tokenize(self, docs: DataFrame) -> DataFrame:
-        """Per row, repeated or not: ``doc_id, n_tokens, token_ids``."""
-        encoded = docs.select("doc_id", self.encode("text").alias("token_ids"))
-        return encoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids")
+        """Per row, repeated or not: ``doc_id, n_tokens, token_ids, round_trip``.
 
+        ``round_trip`` says whether decoding the ids restores the text, null counting as empty.
+        """
+        checked = sliced_udf(self._there_and_back, "token_ids ARRAY<INT>, round_trip BOOLEAN")
+        n_tokens = F.size("encoded.token_ids").cast("long").alias("n_tokens")
+        encoded = docs.select("doc_id", checked("text").alias("encoded"))
+        return encoded.select("doc_id", n_tokens, "encoded.*")
+
+    def _there_and_back(self, texts: pa.Array) -> pa.StructArray:
+        ids = self.encoder(texts)
+        is_restored = pc.equal(self._decoder().decode(ids), texts.fill_null(""))
+        return struct_of(token_ids=ids, round_trip=is_restored)
 
-class Codec:
-    """The tables that a worker builds from a model."""
+
+class PieceEncoder:
+    """What a worker builds from a model to encode with it."""
 
     def __init__(self, serialized: bytes):
-        model = PieceModel.parse(serialized)
-        search = PieceSearch(model)
+        search = PieceSearch(PieceModel.parse(serialized))
         self.normalizer = SentencePieceProcessor(model_proto=serialized)
         self.stretches = StretchEncoder(_safe_cuts(search), lambda texts: map(search.encode, texts))
-        self.surfaces = pa.array(map(_surface, model.pieces), pa.large_binary())
-        self.unknown_id, self.prefix = search.unknown_id, SPACE * model.adds_prefix
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
         raw = python_values(Texts.of(texts).to_arrow())
         return self.stretches(pa.array(map(self.normalizer.normalize, raw), pa.large_binary()))
 
+
+class PieceDecoder:
+    """What a worker builds from a model to decode with it."""
+
+    def __init__(self, serialized: bytes):
+        model = PieceModel.parse(serialized)
+        self.surfaces = pa.array(map(_surface, model.pieces), pa.large_binary())
+        (self.unknown_id,) = model.ids_of(UNKNOWN).values()
+        self.prefix = SPACE.encode() * model.adds_prefix
+
     def decode(self, lists: pa.ListArray) -> pa.Array:
         """The text of each list of ids."""
         ids = lists.flatten().fill_null(-1).to_numpy()
@@ -75,19 +100,18 @@ class Codec:
         pieces = Texts.of(self.surfaces.take(ids))
         firsts = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
         joined = python_values(Texts(pieces.data, pieces.offsets[firsts]).to_arrow())
-        prefix, space = self.prefix.encode(), SPACE.encode()
-        spaced = (data.removeprefix(prefix).replace(space, b" ") for data in joined)
+        spaced = (data.removeprefix(self.prefix).replace(SPACE.encode(), b" ") for data in joined)
         return pa.array([data.decode(errors="replace") for data in spaced], pa.string())
 
 
 def _safe_cuts(search: PieceSearch) -> np.ndarray:
     """Allow a cut between characters wherever no piece holds the two bytes around it."""
     may_cut = np.ones((256, 256), bool)
-    may_cut[:, 0x80:0xC0] = False
     if not search.byte_ids:
-        # Unknown characters in a row share one id, so a cut must come before a known one.
-        may_cut[:, [byte > 127 or chr(byte) not in search.ids for byte in range(256)]] = False
-        may_cut[[byte < 128 and chr(byte) in search.ids for byte in range(256)], 0xC0:] = True
+        # Unknown characters in a row share one id, so a cut needs a known one on either side.
+        is_known = np.array([byte < 128 and chr(byte) in search.ids for byte in range(256)])
+        may_cut = is_known[:, None] | is_known
+    may_cut[:, 0x80:0xC0] = False
     for piece in search.ids:
         data = np.frombuffer(piece.encode(), np.uint8)
         may_cut[data[:-1], data[1:]] = False
