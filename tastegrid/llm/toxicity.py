@@ -36,7 +36,9 @@ from tastegrid.sources.scratch import Scratch, materialize, scratch_scope
 
 # A word also counts under its first so many characters, which lets rare inflections share evidence.
 STEM_LENGTHS = (4, 5, 6, 7)
-MIN_LOG_ODDS = 1.5
+# A cue must be this strong and this well attested. A few may be flukes: those are rare words with
+# modest scores, and it takes several close together to make a passage.
+MIN_LOG_ODDS, MIN_GAIN, MAX_CHANCE_CUES = 1.5, 6.0, 20
 # A passage is reported if clean text of the same length would hold fewer like it than this.
 MAX_EXPECTED = 0.05
 DEFAULT_THRESHOLD = 0.7
@@ -211,8 +213,9 @@ def _cues(examples: DataFrame, max_cues: int, prior: float) -> pa.Table:
         F.when(count > 0, count * F.log(count / (clean + toxic) / expected)).otherwise(0)
         for count, expected in ((toxic, share), (clean, 1 - share))
     )
-    # Chance gives a gain in log-likelihood of log(n) to fewer than one of n words.
-    significant = counts.where((gain >= math.log(totals["n_rows"])) & (log_odds >= MIN_LOG_ODDS))
+    # Chance gives a gain in log-likelihood of log(n) to fewer than one in n words.
+    least_gain = max(math.log(totals["n_rows"] / MAX_CHANCE_CUES), MIN_GAIN)
+    significant = counts.where((gain >= least_gain) & (log_odds >= MIN_LOG_ODDS))
     strongest = significant.orderBy(gain.desc(), "cue").limit(max_cues)
     return strongest.select("cue", log_odds.alias("log_odds")).toArrow()
 
