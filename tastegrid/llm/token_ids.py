@@ -2,6 +2,7 @@
 
 from array import array
 from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 from itertools import islice
 from pathlib import Path
 from string import ascii_letters
@@ -60,8 +61,8 @@ class StretchEncoder:
 def tokenizer_encoder(spark: SparkSession, path: str, word_by_word: bool = False) -> Encoder:
     """An encoder from a ``tokenizers`` file. It adds no special tokens, and null counts as empty.
 
-    ``word_by_word`` is several times faster. It is for tokenizers that drop white space and never
-    join a letter to the punctuation after it; one that visibly does otherwise is refused.
+    ``word_by_word`` is several times faster. It is for tokenizers that lower-case, drop white space
+    and never join a letter to the punctuation after it; one that visibly differs is refused.
     """
     definition = Path(path).read_text(encoding="utf-8")
     if word_by_word:
@@ -79,6 +80,14 @@ def _build(definition: str, word_by_word: bool) -> StretchEncoder:
     may_cut = np.zeros((256, 256), bool)
     may_cut[:, list(b" \t\r\n")] = word_by_word
     may_cut[np.ix_(list(ascii_letters.encode()), list(b".,;:!?"))] = word_by_word
-    return StretchEncoder(
-        may_cut, lambda texts: (tokenizer.encode(text, add_special_tokens=False).ids for text in texts)
-    )
+    model, added = tokenizer.model, tokenizer.get_added_tokens_decoder().values()
+    has_plain_words = word_by_word and not any(token.content.isalpha() for token in added)
+
+    def encode(stretch: str) -> list[int]:
+        word = stretch.lstrip(" \n")
+        if has_plain_words and word.isascii() and word.isalpha():
+            # The library spends most of its time preparing text, of which such a word needs none.
+            return [token.id for token in model.tokenize(word.lower())]
+        return tokenizer.encode(stretch, add_special_tokens=False).ids
+
+    return StretchEncoder(may_cut, partial(map, encode))
