@@ -24,18 +24,21 @@ from tastegrid.sources.scratch import Scratch, materialize, scratch_scope
 # A text is known by its id and a hash, since several rows may share the id.
 TEXT_KEY = ("doc_id", "variant")
 CHUNKS = "doc_id BIGINT, variant INT, start INT, size SMALLINT, digest BIGINT, again BOOLEAN"
+AS_SPACES = bytes.maketrans(b"\t\r\n", b"   ")
 
 
 @dataclass(frozen=True)
 class SubstringDedup:
-    """A passage is a run of at least ``min_bytes`` of chunks whose digest occurs more than once.
+    """A passage is a run of at least ``min_bytes`` of chunks that occur in several documents.
 
     Shorter runs are common phrases and stay. A repeat loses about a chunk at either edge, so the
-    default finds those from about 35 words up.
+    default finds those from about 35 words up. Line breaks and tabs count as spaces, so wrapping
+    a passage anew does not hide it. ``within_documents`` also takes repeats inside one text.
     """
 
     chunker: Chunker = Chunker()
     min_bytes: int = 128
+    within_documents: bool = False
 
     def apply(self, docs: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, the ``repeated`` spans, the ``removed`` ones, and the ``text`` left.
@@ -46,7 +49,9 @@ class SubstringDedup:
         """
         texts = docs.select(F.col("doc_id").cast("long"), F.hash("text").alias("variant"), "text")
         found = lookup(texts, self._passages(texts.dropna()), TEXT_KEY)
-        repeated, removed = (F.coalesce(name, F.array().cast(SPANS)) for name in ("repeated", "removed"))
+        repeated, removed = (
+            F.coalesce(name, F.array().cast(SPANS)) for name in ("repeated", "removed")
+        )
         return found.select(
             "doc_id",
             repeated.alias("repeated"),
@@ -63,20 +68,27 @@ class SubstringDedup:
         with scratch_scope():
             # Chunking again is cheaper than storing the chunks between their uses.
             chunks = texts.mapInArrow(partial(_chunks, self.chunker), CHUNKS)
-            uses = chunks.groupBy("digest").agg(F.min("doc_id").alias("owner"), F.count("*").alias("n"))
-            repeats = lookup(chunks, materialize(uses.where("n > 1").drop("n")), "digest", "inner")
+            again = F.col("again") & F.lit(self.within_documents)
+            uses = chunks.groupBy("digest").agg(
+                F.min("doc_id").alias("owner"),
+                (F.bool_or(again) | (F.max("doc_id") > F.min("doc_id"))).alias("repeats"),
+            )
+            owners = materialize(uses.where("repeats").drop("repeats"))
+            repeats = lookup(chunks, owners, "digest", "inner")
 
             chunk = span(F.col("start"), F.col("start") + F.col("size"))
-            is_later = F.col("again") | (F.col("doc_id") > F.col("owner"))
+            is_later = again | (F.col("doc_id") > F.col("owner"))
             passages = repeats.groupBy(*TEXT_KEY).agg(
-                long_runs(chunk).alias("repeated"), long_runs(F.when(is_later, chunk)).alias("removed")
+                long_runs(chunk).alias("repeated"),
+                long_runs(F.when(is_later, chunk)).alias("removed"),
             )
             return result.write("passages", passages.where(F.size("repeated") > 0))
 
 
 def _chunks(chunker: Chunker, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in (batch[rows] for batch in batches for rows in slices(batch["text"], 1 << 19)):
-        texts = Texts.of(part["text"])
+        data, offsets = Texts.of(part["text"])
+        texts = Texts(np.frombuffer(data.tobytes().translate(AS_SPACES), np.uint8), offsets)
         cuts = chunker.cuts(texts)
         contents = python_values(Texts(texts.data, cuts).to_arrow())
         digests = np.fromiter(map(xxhash.xxh3_64_intdigest, contents), np.uint64, len(contents))

@@ -1,7 +1,8 @@
 """Content-defined chunks, and the removal of repeated passages against a plain loop."""
 
+import re
 from collections import Counter
-from itertools import groupby, pairwise
+from itertools import accumulate, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +25,10 @@ def chunks_of(*texts):
 def deduplicated(texts):
     seen = set()
     for text in texts:
-        marked = []
-        for chunk in chunks_of(text):
-            marked.append((chunk in seen, chunk))
-            seen.add(chunk)
+        chunks = chunks_of(re.sub("[\t\r\n]", " ", text))
+        bounds = pairwise(accumulate(map(len, chunks), initial=0))
+        marked = [(chunk in seen, text[start:end]) for chunk, (start, end) in zip(chunks, bounds)]
+        seen.update(chunks)
         runs = [
             (old, "".join(chunk for _, chunk in run))
             for old, run in groupby(marked, lambda m: m[0])
@@ -77,6 +78,12 @@ def test_repeated_passages_stay_only_where_they_first_occur(spark, settings):
     assert all(len(texts[row.doc_id]) - len(row.text) > 120 for row in rows[40:120])
 
 
+def test_rewrapping_hides_no_copy_and_a_refrain_stays_by_default(spark):
+    text, song = prose(0, 60), f"{prose(1, 60)}\n" * 3
+    found = SubstringDedup().apply(documents(spark, [text, text.replace("a ", "a\n"), song]))
+    assert [row.text for row in sorted(found.collect())] == [text, "", song]
+
+
 def test_odd_rows(spark):
     line, long = prose(1, 60), prose(2, 200_000)
     same = [
@@ -90,7 +97,7 @@ def test_odd_rows(spark):
     docs = with_clashing_columns(
         documents(spark, [*same, (22, long), (23, f"{prose(3, 60)}\n" * 500)])
     )
-    found = SubstringDedup().apply(docs).select("doc_id", "text")
+    found = SubstringDedup(within_documents=True).apply(docs).select("doc_id", "text")
     assert bag(found.where("doc_id IS DISTINCT FROM 23")) == Counter([*same, (22, "")])
     left = found.where("doc_id = 23").first().text
     assert left.startswith(prose(3, 60)) and len(left) < 700
