@@ -5,24 +5,24 @@ A query travels only to the cells that hold buckets it probes. There its candida
 are merged and scored exactly, and each cell sends on no more than the best k.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass, replace
-from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from tastegrid.llm.batches import offsets_of, ranges, sliced_udf, sorted_distinct
+from tastegrid.llm.batches import sliced_udf
+from tastegrid.llm.reranking import MATCHES, as_matrix, best_matches
 from tastegrid.llm.stable_hashing import HashFamily
 from tastegrid.operators.lookup import lookup
 from tastegrid.session import task_count
 from tastegrid.sources.scratch import Scratch, materialize, materialize_counted, scratch_scope
 
-MATCHES = "query_id BIGINT, vec_id BIGINT, score DOUBLE"
+# A bucket is cut into pieces so that a cell holds at least this many.
+PIECES_PER_CELL = 8
 
 
 @dataclass(frozen=True)
@@ -51,62 +51,78 @@ class NeighbourSearch:
         """
         result = Scratch(vectors.sparkSession)
         with scratch_scope():
-            norm = F.aggregate("embedding", F.lit(0.0), lambda total, x: F.hypot(total, x))
-            extents = {"dimension": F.max(F.size("embedding")), "radius": F.max(norm)}
-            vectors, totals = Scratch(result.spark).write_with_totals("vectors", _usable(vectors), extents)
-            queries = materialize(_usable(queries))
-            nearest = partial(self._nearest, vectors, totals["n_rows"])
-            exhaustive = HashFamily(totals["dimension"] or 1, totals["radius"] or 1.0, seed=self.seed)
-
-            sample = materialize(queries.orderBy(F.xxhash64("vec_id")).limit(self.sample_queries))
-            family = self._tuned(exhaustive, sample, materialize(nearest(sample, exhaustive)), vectors)
-            found = materialize(nearest(queries, family))
-
-            served = found.where(F.col("rank") == self.k).select(F.col("query_id").alias("vec_id"))
-            short, n_short = materialize_counted(queries.join(served, "vec_id", "left_anti"))
+            index, queries = _Index(vectors, self), materialize(_usable(queries))
+            found = materialize(index.nearest(queries, index.tuned_for(queries)))
+
+            served = found.where(F.col("rank") == self.k).select("query_id")
+            short = queries.join(served.toDF("vec_id"), "vec_id", "left_anti")
+            short, n_short = materialize_counted(short)
             if n_short:
-                found = found.join(served.toDF("query_id"), "query_id", "left_semi")
-                found = found.union(nearest(short, exhaustive))
+                found = found.join(served, "query_id", "left_semi")
+                found = found.union(index.nearest(short, index.exhaustive))
             return result.write("neighbours", found)
 
-    def _tuned(self, family: HashFamily, sample: DataFrame, truth: DataFrame, vectors: DataFrame) -> HashFamily:
-        neighbours = vectors.join(F.broadcast(truth), "vec_id").toArrow()
+
+class _Index:
+    """The usable vectors, stored, and the search among them under any hash family."""
+
+    def __init__(self, vectors: DataFrame, settings: NeighbourSearch):
+        norm = F.aggregate("embedding", F.lit(0.0), lambda total, x: F.hypot(total, x))
+        extents = {"dimension": F.max(F.size("embedding")), "radius": F.max(norm)}
+        self.vectors, totals = Scratch(vectors.sparkSession).write_with_totals(
+            "vectors", _usable(vectors), extents
+        )
+        self.n_vectors, self.settings = totals["n_rows"], settings
+        self.exhaustive = HashFamily(totals["dimension"] or 1, totals["radius"] or 1.0)
+
+    def tuned_for(self, queries: DataFrame) -> HashFamily:
+        """Fit the hashing to the true neighbours of a bounded sample of the queries."""
+        settings, dimension = self.settings, self.exhaustive.dimension
+        sample = materialize(queries.orderBy(F.xxhash64("vec_id")).limit(settings.sample_queries))
+        truth = F.broadcast(materialize(self.nearest(sample, self.exhaustive)))
+        neighbours = self.vectors.join(truth, "vec_id").toArrow()
         if not len(neighbours):
-            return family
-        queries = sample.toArrow().sort_by("vec_id")
-        return replace(family, n_tables=self.n_tables, n_probes=self.n_probes).tuned(
-            _matrix(queries["embedding"].combine_chunks(), family.dimension),
-            np.searchsorted(queries["vec_id"], neighbours["query_id"]),
-            _matrix(neighbours["embedding"].combine_chunks(), family.dimension),
-            self.target_recall,
+            return self.exhaustive
+        sample = sample.toArrow().sort_by("vec_id")
+        shape = {name: getattr(settings, name) for name in ("n_tables", "n_probes", "seed")}
+        return replace(self.exhaustive, **shape).tuned(
+            as_matrix(sample["embedding"].combine_chunks(), dimension),
+            np.searchsorted(sample["vec_id"], neighbours["query_id"]),
+            as_matrix(neighbours["embedding"].combine_chunks(), dimension),
+            settings.target_recall,
         )
 
-    def _nearest(self, vectors: DataFrame, n_vectors: int, queries: DataFrame, family: HashFamily) -> DataFrame:
-        n_entries, per_cell = n_vectors * family.n_tables, max(self.cell_bytes // (8 * family.dimension), 8)
-        n_cells = task_count(vectors.sparkSession, n_entries, per_cell / 8, per_cell)
+    def nearest(self, queries: DataFrame, family: HashFamily) -> DataFrame:
+        """The best k of each query among the buckets that it probes."""
+        k, dimension = self.settings.k, family.dimension
+        n_entries = max(self.n_vectors * family.n_tables, 1)
+        per_cell = self.settings.cell_bytes / (8 * dimension)
+        n_cells = task_count(queries.sparkSession, n_entries, per_cell / 8, per_cell)
 
-        entries = vectors.select("vec_id", _hashed(family.buckets, family).alias("bucket"))
-        # A bucket is cut into pieces of at most an eighth of a cell.
-        n_pieces = F.least(F.ceil(F.count("*") * 8 * n_cells / max(n_entries, 1)), F.lit(n_cells))
-        crowded = entries.groupBy("bucket").agg(n_pieces.alias("n_pieces")).where("n_pieces > 1")
-        crowded, n_pieces = materialize(crowded), F.coalesce("n_pieces", F.lit(1))
+        entries = _hashed(self.vectors, family.buckets, dimension)
+        needed = F.ceil(F.count("*") / n_entries * n_cells * PIECES_PER_CELL)
+        sizes = entries.groupBy("bucket").agg(F.least(needed, F.lit(n_cells)).alias("n_pieces"))
+        crowded = materialize(sizes.where("n_pieces > 1"))
 
-        def in_cells(rows: DataFrame, buckets: DataFrame, pieces: Column) -> DataFrame:
+        def in_cells(rows: DataFrame, buckets: DataFrame, pieces: Column) -> GroupedData:
             placed = lookup(buckets, crowded, "bucket").withColumn("piece", pieces)
             cell = (F.pmod("bucket", F.lit(n_cells)) + F.col("piece")) % n_cells
-            visits = placed.groupBy("vec_id", cell.alias("cell")).agg(F.collect_list("bucket").alias("buckets"))
-            return visits.join(rows, "vec_id").repartition(n_cells, "cell").groupBy("cell")
-
-        probes = queries.select("vec_id", _hashed(family.probes, family).alias("bucket"))
-        stored = in_cells(vectors, entries, F.pmod(F.xxhash64("vec_id"), n_pieces))
-        asking = in_cells(queries, probes, F.explode(F.sequence(F.lit(0), n_pieces - 1)))
-        k, dimension = self.k, family.dimension
+            visits = placed.groupBy("vec_id", cell.cast("int").alias("cell"))
+            visits = visits.agg(F.collect_list("bucket").alias("buckets")).join(rows, "vec_id")
+            return visits.repartitionById(n_cells, "cell").groupBy("cell")
+
+        n_pieces = F.coalesce("n_pieces", F.lit(1))
+        one_piece = F.pmod(F.xxhash64("vec_id"), n_pieces)
+        all_pieces = F.explode(F.sequence(F.lit(0), n_pieces - 1))
+        stored = in_cells(self.vectors, entries, one_piece)
+        asking = in_cells(queries, _hashed(queries, family.probes, dimension), all_pieces)
         matches = stored.cogroup(asking).applyInArrow(
-            lambda cell, visitors: _rerank(cell, visitors, k, dimension), MATCHES
+            lambda cell, visitors: best_matches(cell, visitors, k, dimension),
+            from_arrow_schema(MATCHES),
         )
-        place = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        ranked = matches.select("query_id", place.alias("rank"), "vec_id", "score")
-        return ranked.where(F.col("rank") <= k).distinct()
+        order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        ranked = matches.withColumn("rank", F.dense_rank().over(order)).where(F.col("rank") <= k)
+        return ranked.select("query_id", "rank", "vec_id", "score").distinct()
 
 
 def _usable(table: DataFrame) -> DataFrame:
@@ -116,54 +132,12 @@ def _usable(table: DataFrame) -> DataFrame:
     return rows.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
-def _matrix(vectors: pa.ListArray, dimension: int) -> np.ndarray:
-    """Vectors as rows of doubles, padded or cut to the dimension of the index."""
-    sizes = pc.list_value_length(vectors).to_numpy()
-    matrix = np.zeros((len(sizes), max(dimension, sizes.max(initial=0))))
-    matrix[np.arange(matrix.shape[1]) < sizes[:, None]] = vectors.flatten().to_numpy()
-    return np.ascontiguousarray(matrix[:, :dimension])
-
+def _hashed(rows: DataFrame, to_buckets: Callable, dimension: int) -> DataFrame:
+    """One row of ``vec_id`` and ``bucket`` for each bucket that a function gives a vector."""
 
-def _hashed(to_buckets, family: HashFamily) -> Column:
     def apply(vectors: pa.ListArray) -> pa.ListArray:
-        buckets = to_buckets(_matrix(vectors, family.dimension)).reshape(len(vectors), -1)
-        return pa.array(list(buckets))
-
-    return F.explode(sliced_udf(apply, "ARRAY<BIGINT>", 2048 * family.dimension)("embedding"))
-
-
-def _rerank(cell: pa.Table, visitors: pa.Table, k: int, dimension: int) -> pa.Table:
-    columns = zip((np.int64([]), np.int64([]), np.float64([])), *_best_in_cell(cell, visitors, k, dimension))
-    return pa.table([np.concatenate(parts) for parts in columns], ["query_id", "vec_id", "score"])
-
-
-def _best_in_cell(cell: pa.Table, visitors: pa.Table, k: int, dimension: int) -> Iterator[tuple]:
-    if not len(cell) or not len(visitors):
-        return
-    cell = cell.sort_by("vec_id")
-    ids, vectors = cell["vec_id"].to_numpy(), _matrix(cell["embedding"].combine_chunks(), dimension)
-    held = cell["buckets"].combine_chunks()
-    by_bucket = np.argsort(held.flatten().to_numpy())
-    buckets, rows = held.flatten().to_numpy()[by_bucket], held.value_parent_indices().to_numpy()[by_bucket]
-
-    for batch in visitors.to_batches(4096):
-        probed = batch["buckets"].flatten().to_numpy()
-        starts = np.searchsorted(buckets, probed)
-        sizes = np.searchsorted(buckets, probed, "right") - starts
-        bounds = pairwise(offsets_of(batch["buckets"].value_lengths().to_numpy()))
-        queries = _matrix(batch["embedding"], dimension)
-        for query_id, query, (first, stop) in zip(batch["vec_id"].to_numpy(), queries, bounds):
-            candidates = sorted_distinct(rows[ranges(starts[first:stop], sizes[first:stop])])
-            candidates = candidates[ids[candidates] != query_id]
-            # Unlike a matrix product, this sums every pair in the same order, so ties stay ties.
-            scores = np.einsum("ij,j->i", vectors.take(candidates, axis=0), query)
-            best = _largest(scores, k)
-            yield np.full(len(best), query_id), ids[candidates[best]], scores[best]
-
-
-def _largest(scores: np.ndarray, k: int) -> np.ndarray:
-    """Where the k largest scores are, the first of equal ones preferred."""
-    if len(scores) <= k:
-        return np.arange(len(scores))
-    contenders = np.flatnonzero(scores >= np.partition(scores, -k)[-k])
-    return contenders[np.argsort(-scores[contenders], kind="stable")[:k]]
+        buckets = to_buckets(as_matrix(vectors, dimension))
+        return pa.array(list(buckets.reshape(len(vectors), -1)))
+
+    buckets = sliced_udf(apply, "ARRAY<BIGINT>", limit=2048 * dimension)("embedding")
+    return rows.select("vec_id", F.explode_outer(buckets).alias("bucket"))
