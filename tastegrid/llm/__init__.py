@@ -1,8 +1,8 @@
 """Prepare text corpora for training language models.
 
 A document table has ``doc_id`` and ``text``. Operators read only the columns that they name, so
-other columns never clash with their own. A span is half open, ``[start, end)``, and counts the bytes
-of the text in UTF-8 unless its operator says otherwise.
+other columns never clash with their own. A span is half open, ``[start, end)``, and counts the
+bytes of the text in UTF-8 unless its operator says otherwise.
 """
 
 import sys

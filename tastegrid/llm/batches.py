@@ -6,6 +6,7 @@ from typing import NamedTuple, TypeVar
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -120,6 +121,12 @@ def sorted_distinct(values: np.ndarray) -> np.ndarray:
     return values[run_starts(values)]
 
 
+def distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of two arrays of indices, ascending."""
+    pairs = sorted_distinct((left.astype(np.int64) << 32) + right)
+    return pairs >> 32, pairs & 0xFFFFFFFF
+
+
 def lists_by_row(rows: np.ndarray, values: pa.Array, n_rows: int) -> pa.Array:
     """Gather values into one list per row, given each value's row in ascending order."""
     offsets = np.searchsorted(rows, np.arange(n_rows + 1)).astype(np.int32)
@@ -136,6 +143,11 @@ def python_values(strings: pa.Array) -> list:
     return strings.to_numpy(zero_copy_only=False).tolist()
 
 
+def hashes_of(strings: pa.Array) -> np.ndarray:
+    """An unsigned 64-bit hash of each value of a binary array."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, python_values(strings)), np.uint64)
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Mix the bits of unsigned 64-bit integers. The constants are those of SplitMix64."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

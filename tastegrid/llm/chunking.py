@@ -29,9 +29,10 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
 class Chunker:
     """Cuts where the hash is lower than anywhere else within ``radius`` bytes.
 
-    Chunks average twice the radius and vary less than if a bit mask chose the cuts, so no passage of
-    a few hundred bytes goes without whole chunks. The start of a word wins over other places, and no
-    character is split. Where periodic text has no lowest hash, cuts come every ``max_bytes``.
+    Chunks average twice the radius and vary less than if a bit mask chose the cuts, so no passage
+    of a few hundred bytes goes without whole chunks. The start of a word wins over other places,
+    and no character is split. Where periodic text has no lowest hash, cuts come every
+    ``max_bytes``.
     """
 
     radius: int = 20
@@ -53,7 +54,8 @@ class Chunker:
         cuts = sorted_distinct(np.concatenate((np.flatnonzero(is_cut), texts.offsets)))
 
         n_forced = (np.diff(cuts) - 1) // self.max_bytes
-        forced = np.repeat(cuts[:-1], n_forced) + self.max_bytes * ranges(np.ones_like(n_forced), n_forced)
+        multiples = ranges(np.ones_like(n_forced), n_forced)
+        forced = np.repeat(cuts[:-1], n_forced) + self.max_bytes * multiples
         for _ in range(3):
             forced -= _continues_character(data[forced])
         return sorted_distinct(np.concatenate((cuts, forced)))

@@ -33,7 +33,7 @@ class Checksummer:
     def plain(self, messages: Sequence[bytes]) -> np.ndarray:
         """The CRC-32C of each message."""
         # Zeros in front leave an empty register empty, so they can pad a message to whole blocks.
-        padded = [bytes((-4 - len(message)) % BLOCK_BYTES) + PREAMBLE + message for message in messages]
+        padded = [bytes((-4 - len(data)) % BLOCK_BYTES) + PREAMBLE + data for data in messages]
         n_blocks = np.array([len(message) // BLOCK_BYTES for message in padded], np.int64)
         words = np.frombuffer(b"".join(padded), "<u4").reshape(-1, BLOCK_BYTES // 4)
         registers = np.zeros(len(words), np.uint32)

@@ -16,13 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.llm.batches import (
+    distinct_pairs,
     lists_by_row,
     owners_of,
     per_worker,
     ranges,
     run_starts,
     sliced_udf,
-    sorted_distinct,
     struct_of,
 )
 from tastegrid.llm.corpus import with_text
@@ -133,10 +133,10 @@ class Windows:
         firsts = word_at[index.locate(ranges(first_rows[phrases], counts[phrases]))]
         phrase_of = np.repeat(np.arange(len(phrases)), counts[phrases])
 
-        rows, hit = _distinct_pairs(words.rows_of(firsts), phrase_of)
+        rows, hit = distinct_pairs(words.rows_of(firsts), phrase_of)
         n_windows = np.diff(opens, append=len(found))[hit]
         items = self.items[found[ranges(opens[hit], n_windows)]]
-        item_rows, items = _distinct_pairs(np.repeat(rows, n_windows), items)
+        item_rows, items = distinct_pairs(np.repeat(rows, n_windows), items)
 
         firsts, stops = _merged(firsts, firsts + self.lengths[phrases][phrase_of])
         rows = words.rows_of(firsts)
@@ -160,10 +160,6 @@ class Windows:
         return symbols.compress(kept), word_at.compress(kept)
 
 
-def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return np.divmod(sorted_distinct((left << 32) + right), 1 << 32)
-
-
 def _merged(firsts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     firsts, stops = np.sort(firsts), np.sort(stops)
     is_gap = np.ones(len(firsts) + 1, bool)

@@ -59,18 +59,21 @@ class NearDuplicates:
             return kept
         rivals = docs.select("doc_id", F.struct("*").alias("row"))
         rivals = rivals.join(broadcast_if_few(repeated, n_repeated), "doc_id", "left_semi")
-        place = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text", F.to_json("row")))
-        return kept.union(rivals.withColumn("place", place).where("place = 1").select("row.*"))
+        order = Window.partitionBy("doc_id").orderBy("row.text", F.to_json("row"))
+        firsts = rivals.withColumn("place", F.row_number().over(order)).where("place = 1")
+        return kept.union(firsts.select("row.*"))
 
     def _classified(self, docs: DataFrame) -> DataFrame:
+        """``doc_id, class_id, n_rows``, stored. All other working tables are freed."""
         result = Scratch(docs.sparkSession)
-        texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text").dropna(subset="node")
+        texts = docs.selectExpr("bigint(doc_id) AS node", "text").dropna(subset="node")
         with scratch_scope():
             prints = self.banding.fingerprint("text").alias("print")
             prints = texts.select("node", F.octet_length("text").alias("n_bytes"), prints)
             prints = materialize(prints.select("node", "n_bytes", "print.*"))
 
-            copied = prints.groupBy("digest").agg(F.min("node").alias("root"), F.count("*").alias("n"))
+            by_text = prints.groupBy("digest")
+            copied = by_text.agg(F.min("node").alias("root"), F.count("*").alias("n"))
             marked = lookup(prints, materialize(copied.where("n > 1").drop("n")), "digest")
             is_copy = F.coalesce(F.col("node") != F.col("root"), F.lit(False))
             originals = marked.where(~is_copy & F.col("sketch").isNotNull())
@@ -93,7 +96,7 @@ class NearDuplicates:
             F.lit(1 / self.block_docs).alias("load"),
         )
         test = partial(SketchTest, size * (self.threshold - SCREEN_MARGIN * error))
-        return link_groups(members, originals.select("node", F.col("sketch").alias("payload")), test)
+        return link_groups(members, originals.selectExpr("node", "sketch AS payload"), test)
 
     def _verified(self, neighbours: DataFrame, originals: DataFrame, texts: DataFrame) -> DataFrame:
         members = neighbours.select(
@@ -102,7 +105,8 @@ class NearDuplicates:
         load = F.greatest(F.col("n_bytes") / self.block_bytes, F.lit(1 / self.block_docs))
         loads = originals.select("node", F.least(load, F.lit(0.5)).alias("load"))
         members, n_members = materialize_counted(members.distinct().join(loads, "node"))
-        needed = texts.join(broadcast_if_few(members.select("node"), n_members), "node", "left_semi")
+        nodes = broadcast_if_few(members.select("node"), n_members)
+        needed = texts.join(nodes, "node", "left_semi")
         payloads = materialize(needed.withColumnRenamed("text", "payload").distinct())
         test = partial(ShingleTest, self.threshold, self.banding.shingle_words)
         return link_groups(members, payloads, test)

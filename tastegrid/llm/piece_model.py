@@ -31,7 +31,8 @@ class PieceModel(NamedTuple):
     def parse(cls, serialized: bytes) -> "PieceModel":
         """Read a unigram or BPE model. Features that the encoder lacks raise ``ValueError``."""
         fields = list(_fields(serialized))
-        trainer, normalizer = (dict(_fields(dict(fields).get(n, b""))) for n in (TRAINER, NORMALIZER))
+        trainer = dict(_fields(dict(fields).get(TRAINER, b"")))
+        normalizer = dict(_fields(dict(fields).get(NORMALIZER, b"")))
         pieces = [_piece(dict(_fields(value))) for number, value in fields if number == PIECES]
         model_type = trainer.get(MODEL_TYPE, UNIGRAM)
         if model_type not in (UNIGRAM, BPE) or trainer.get(SPACE_AS_SUFFIX):

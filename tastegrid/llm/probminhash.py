@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tastegrid.llm.batches import (
     Texts,
+    hashes_of,
     owners_of,
     python_values,
     run_starts,
@@ -42,11 +43,10 @@ class Shingles(NamedTuple):
     def of(cls, strings: pa.Array, size: int) -> "Shingles":
         """Shingles of ``size`` words. A shorter text is one shingle, unless it has no words."""
         words = Words.of(strings)
-        known = np.fromiter(map(xxhash.xxh3_64_intdigest, python_values(words.vocabulary)), np.uint64)
         rows, n_words = owners_of(words.offsets), np.diff(words.offsets)
         places = np.arange(len(rows)) + rows * size
         spaced = np.zeros(len(rows) + (len(strings) + 1) * size, np.uint64)
-        spaced[places] = known[words.ids]
+        spaced[places] = hashes_of(words.vocabulary)[words.ids]
         rolled = np.zeros(len(spaced) - size, np.uint64)
         for shift in range(size):
             rolled = rolled * GOLDEN + spaced[shift : shift + len(rolled)]
@@ -144,7 +144,8 @@ class Banding:
     def buckets(self, sketch: Column | str) -> Column:
         """The array of a sketch's bucket in each band."""
         starts = range(1, self.n_registers, self.band_size)
-        return F.array(*(F.xxhash64(F.lit(at), F.substring(sketch, at, self.band_size)) for at in starts))
+        bands = {start: F.substring(sketch, start, self.band_size) for start in starts}
+        return F.array(*(F.xxhash64(F.lit(start), band) for start, band in bands.items()))
 
     def _fingerprints(self, strings: pa.Array) -> pa.StructArray:
         shingles = Shingles.of(strings, self.shingle_words)

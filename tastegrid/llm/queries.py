@@ -70,7 +70,8 @@ def secret_findings(spark: SparkSession, corpus_dir: str) -> DataFrame:
         return F.array_join(entries, ",")
 
     def count(kind: str) -> Column:
-        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+        of_kind = F.filter("secrets", lambda secret: secret["kind"] == kind)
+        return F.size(of_kind).cast("long").alias(f"n_{kind}")
 
     by_rules = F.filter("secrets", lambda s: s["kind"] != ENTROPY_KIND)
     found = SecretScanner().scan(Corpus(spark, corpus_dir).documents)
@@ -130,6 +131,6 @@ def repeated_passages(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 
 def nearest_neighbours(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """For every vector whose id is divisible by 20, the 20 others with the largest inner product."""
+    """For every vector whose id is divisible by 20, the 20 nearest others by inner product."""
     vectors = Corpus(spark, corpus_dir).embeddings
     return NeighbourSearch().search(vectors, vectors.where(F.col("vec_id") % ONE_QUERY_IN == 0))

@@ -39,7 +39,8 @@ class CharacterClass(NamedTuple):
 RULES = (
     Rule(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
+        r"([A-Za-z0-9+/_.=-]+)",
         group=2,
         min_chars=6,
     ),
@@ -144,7 +145,9 @@ def peak_entropy(candidate: Column, window: int) -> Column:
 
     def moves(slots: Column) -> Column:
         behind = F.slice(F.concat(F.array_repeat(F.lit(0), window), slots), 1, F.size(slots))
-        return F.zip_with(slots, behind, lambda a, b: F.struct(a.alias("enters"), b.alias("leaves")))
+        return F.zip_with(
+            slots, behind, lambda a, b: F.struct(a.alias("enters"), b.alias("leaves"))
+        )
 
     characters = F.regexp_extract_all(candidate, F.lit("."), 0)
     slots = F.transform(characters, lambda character: F.ascii(character) - FIRST_CODE)
@@ -184,7 +187,7 @@ def _match_spans(
 def _ranked(spans: Column, rank: Column) -> Column:
     return F.transform(
         spans,
-        lambda one: F.struct(one["start"].alias("start"), rank.alias("rank"), one["end"].alias("end")),
+        lambda one: F.struct(one.start.alias("start"), rank.alias("rank"), one.end.alias("end")),
     )
 
 

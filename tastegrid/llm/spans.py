@@ -40,7 +40,8 @@ def running_totals(sizes: Column) -> Column:
 def merge_spans(spans: Column, touching: bool = False) -> Column:
     """Sort non-empty spans and unite those that overlap, or also those that only touch.
 
-    With starts and ends sorted separately, a gap lies wherever the n-th end precedes the next start.
+    With starts and ends sorted separately, a gap lies wherever the n-th end precedes the next
+    start.
     """
     gap = int(touching)
 

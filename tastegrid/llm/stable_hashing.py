@@ -1,8 +1,8 @@
 """Multiprobe p-stable hashing for largest inner products.
 
 A hash is ``floor((a . x + b) / width)`` with a Gaussian direction a (Datar et al., 2004), and a
-table's bucket is several of them. A query also visits the buckets that differ from its own by one in
-some hashes, the nearest boundaries first (Lv et al., 2007). Hashing sees distances, so indexed
+table's bucket is several of them. A query also visits the buckets that differ from its own by one
+in some hashes, the nearest boundaries first (Lv et al., 2007). Hashing sees distances, so indexed
 vectors get one more component that puts them all on a sphere; there, nearer means a larger product.
 """
 
@@ -70,7 +70,8 @@ class HashFamily:
         directions = random.standard_normal((self.dimension + 1, self.n_tables * self.n_hashes))
         positions = (points @ directions).reshape(len(points), *shape) / self.width
         positions += random.random(shape)
-        steps, origins = (random.integers(2**64, size=s, dtype=np.uint64) for s in (shape, shape[0]))
+        steps = random.integers(2**64, size=shape, dtype=np.uint64)
+        origins = random.integers(2**64, size=self.n_tables, dtype=np.uint64)
         slots = np.floor(positions)
         numbers = origins + (slots.astype(np.int64).view(np.uint64) * steps).sum(axis=2)
         return numbers, positions - slots, steps

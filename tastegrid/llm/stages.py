@@ -22,7 +22,9 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 PIECE_MODEL = "piece_bpe_32k.model"
 
 
-def run_stages(spark: SparkSession, stages: Sequence[tuple[str, Stage]], corpus_dir: str) -> DataFrame:
+def run_stages(
+    spark: SparkSession, stages: Sequence[tuple[str, Stage]], corpus_dir: str
+) -> DataFrame:
     """Apply named stages to the documents of a corpus, and return what the last one gives.
 
     Each result is written as Parquet to the shared working folder and read back by the next stage.

@@ -11,11 +11,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.llm.batches import Texts, python_values, scramble, slices
+from tastegrid.llm.batches import Texts, hashes_of, scramble, slices
 from tastegrid.llm.chunking import Chunker
 from tastegrid.llm.spans import SPANS, merge_spans, replace_spans, span
 from tastegrid.operators.lookup import lookup
@@ -90,8 +89,7 @@ def _chunks(chunker: Chunker, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         data, offsets = Texts.of(part["text"])
         texts = Texts(np.frombuffer(data.tobytes().translate(AS_SPACES), np.uint8), offsets)
         cuts = chunker.cuts(texts)
-        contents = python_values(Texts(texts.data, cuts).to_arrow())
-        digests = np.fromiter(map(xxhash.xxh3_64_intdigest, contents), np.uint64, len(contents))
+        digests = hashes_of(Texts(texts.data, cuts).to_arrow())
         rows = np.searchsorted(texts.offsets, cuts[:-1], "right") - 1
         _, firsts = np.unique(digests + scramble(rows.astype(np.uint64)), return_index=True)
         again = np.ones(len(rows), bool)

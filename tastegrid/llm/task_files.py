@@ -1,8 +1,8 @@
 """Files that tasks stream to and from a shared store, in formats that Spark has no writer for.
 
-Every attempt of a task writes under a name of its own and reports it in its result rows. Spark keeps
-the rows of one attempt only, so a table of them lists exactly the files that count. What a failed
-attempt leaves behind is never listed, and so never read.
+Every attempt of a task writes under a name of its own and reports it in its result rows. Spark
+keeps the rows of one attempt only, so a table of them lists exactly the files that count. What a
+failed attempt leaves behind is never listed, and so never read.
 """
 
 import uuid

@@ -31,7 +31,10 @@ from tastegrid.sources.folders import Folder
 
 LENGTH, CHECKSUM, HEADING = "<Q", "<I", "<?qB"
 SEQUENCE_IN_RECORD = slice(8 + 4, -4)
-INDEX = "doc_id BIGINT, shard BIGINT, file STRING, offset BIGINT, size BIGINT, start BIGINT, n_tokens BIGINT"
+INDEX = (
+    "doc_id BIGINT, shard BIGINT, file STRING, offset BIGINT, size BIGINT, start BIGINT,"
+    " n_tokens BIGINT"
+)
 
 
 class TokenRecords:
@@ -42,7 +45,12 @@ class TokenRecords:
 
     @classmethod
     def write(
-        cls, docs: DataFrame, encoder: Encoder, end_id: int, folder: Folder, n_shards: int | None = None
+        cls,
+        docs: DataFrame,
+        encoder: Encoder,
+        end_id: int,
+        folder: Folder,
+        n_shards: int | None = None,
     ) -> "TokenRecords":
         """Encode each text, append ``end_id``, and write the records by ascending ``doc_id``.
 
@@ -65,12 +73,12 @@ class TokenRecords:
 
     @property
     def index(self) -> DataFrame:
-        """Per record ``doc_id, file, offset, size, n_tokens``, and as ``start`` all tokens before."""
+        """``doc_id, file, offset, size, n_tokens`` and ``start``, which counts earlier tokens."""
         index = lookup(self.folder.read("index"), self.folder.read("totals"), "shard")
         return index.withColumn("start", F.expr("start + tokens_before")).drop("tokens_before")
 
     def read(self, index: DataFrame | None = None, packed: bool = False) -> DataFrame:
-        """``doc_id, start, token_ids`` of all records, or those in some rows of the index, in order.
+        """``doc_id, start, token_ids`` of all records, or of some rows of the index, in order.
 
         ``packed`` gives the ids as little-endian unsigned 32-bit integers in one binary value.
         A record that is cut short or fails a checksum fails the job.
@@ -103,7 +111,8 @@ def _write_shard(
             ends = lists.offsets.to_numpy()[1:]
             tokens = np.insert(lists.values.to_numpy(), ends, end_id)
             starts = offsets_of(np.diff(ends, prepend=0) + 1)
-            sequences = list(map(_serialize, part["doc_id"].to_pylist(), np.split(tokens, starts[1:-1])))
+            per_text = np.split(tokens, starts[1:-1])
+            sequences = list(map(_serialize, part["doc_id"].to_pylist(), per_text))
             records = _frame(sequences, checksummer)
             shard.write(b"".join(records))
             offsets = offsets_of(list(map(len, records)))
@@ -142,7 +151,9 @@ def _frame(sequences: list[bytes], checksummer: Checksummer) -> list[bytes]:
     return list(map(b"".join, zip(lengths, length_sums, sequences, sums)))
 
 
-def _read_entries(root: str, packed: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_entries(
+    root: str, packed: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     checksummer = Checksummer()
     for batch in batches:
         cuts = np.flatnonzero(run_starts(np.cumsum(batch["size"]) // SLICE_BYTES))
@@ -152,7 +163,7 @@ def _read_entries(root: str, packed: bool, batches: Iterator[pa.RecordBatch]) ->
             sequences = [record[SEQUENCE_IN_RECORD] for record in records]
             for entry, record, sound in zip(entries, records, _frame(sequences, checksummer)):
                 if record != sound:
-                    raise ValueError(f"Damaged record in {entry['file']} at offset {entry['offset']}")
+                    raise ValueError("Damaged record in {file} at offset {offset}".format(**entry))
             doc_ids, tokens = zip(*map(_deserialize, sequences))
             yield pa.record_batch(
                 {
@@ -165,8 +176,8 @@ def _read_entries(root: str, packed: bool, batches: Iterator[pa.RecordBatch]) ->
 
 def _read_ranges(root: str, entries: list[dict]) -> list[bytes]:
     """The bytes of each entry. A file is opened once, and adjacent records are fetched together."""
-    found = {}
-    for name, group in groupby(sorted(entries, key=itemgetter("file", "offset")), itemgetter("file")):
+    found, by_place = {}, sorted(entries, key=itemgetter("file", "offset"))
+    for name, group in groupby(by_place, itemgetter("file")):
         runs = []
         for entry in group:
             if not runs or sum(runs[-1][-1]) != entry["offset"]:

@@ -1,10 +1,10 @@
 """Score documents for toxicity by their highest-scoring passages.
 
 Labelled examples give the log-odds of each word and word stem, smoothed by a Dirichlet prior.
-Those that are significantly toxic are cues; all other words share one small negative score. A linear
-scan finds every maximal scoring segment of a text, so an insult is not diluted by a long clean text
-around it, and extreme-value statistics say how unlikely those segments are in clean text of that
-length. Scoring needs no shuffle.
+Those that are significantly toxic are cues; all other words share one small negative score. A
+linear scan finds every maximal scoring segment of a text, so an insult is not diluted by a long
+clean text around it, and extreme-value statistics say how unlikely those segments are in clean text
+of that length. Scoring needs no shuffle.
 """
 
 import math
@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastegrid.llm.batches import (
+    distinct_pairs,
     lists_by_row,
     owners_of,
     per_worker,
@@ -32,6 +33,7 @@ from tastegrid.llm.corpus import broadcast_if_few
 from tastegrid.llm.probminhash import Banding
 from tastegrid.llm.scoring_segments import maximal_segments, surprise
 from tastegrid.llm.words import Words
+from tastegrid.sources.folders import Folder
 from tastegrid.sources.scratch import Scratch, materialize, scratch_scope
 
 # A word also counts under its first so many characters, which lets rare inflections share evidence.
@@ -43,7 +45,10 @@ MIN_LOG_ODDS, MIN_GAIN, MAX_CHANCE_CUES = 1.5, 6.0, 20
 MAX_EXPECTED = 0.05
 DEFAULT_THRESHOLD = 0.7
 
-VERDICT = "score DOUBLE, passages ARRAY<STRUCT<start: INT, end: INT, log_odds: DOUBLE, expected: DOUBLE>>"
+MODEL_FILE = "toxicity.json"
+CUES = pa.schema({"cue": pa.string(), "log_odds": pa.float64()})
+PASSAGE = "STRUCT<start: INT, end: INT, log_odds: DOUBLE, expected: DOUBLE>"
+VERDICT = f"score DOUBLE, passages ARRAY<{PASSAGE}>"
 
 
 class Calibration(NamedTuple):
@@ -93,6 +98,17 @@ class ToxicityModel:
             cues = _cues(examples, max_cues, prior)
             return cls(cues, _calibration(examples, cues))
 
+    @classmethod
+    def load(cls, folder: Folder) -> "ToxicityModel":
+        """A model that was saved to this folder."""
+        saved = folder.read_json(MODEL_FILE)
+        return cls(pa.table(saved["cues"], CUES), Calibration(**saved["calibration"]))
+
+    def save(self, folder: Folder) -> None:
+        """Write the model to a folder, as one JSON document."""
+        saved = {"calibration": self.calibration._asdict(), "cues": self.cues.to_pydict()}
+        folder.write_json(MODEL_FILE, saved)
+
     def score(self, docs: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, ``score`` from 0 to 1, and all significant ``passages``.
 
@@ -143,12 +159,13 @@ def _judge(texts: pa.Array, lexicon: Lexicon, calibration: Calibration) -> pa.St
         own = scores[origin:stop]
         cued = np.flatnonzero(own)
         highs = np.cumsum(np.where(own > 0, own, calibration.background))[cued]
-        segments = maximal_segments(zip(cued.tolist(), (highs - own[cued]).tolist(), highs.tolist()))
+        rises = (origin + cued, highs - own[cued], highs)
+        segments = maximal_segments(zip(*(values.tolist() for values in rises)))
         by_chance = math.log(max(calibration.rate * len(own), 1))
         evidence[row] = surprise([segment.score - by_chance for segment in segments])
         for segment in segments:
             if (expected := math.exp(by_chance - segment.score)) <= MAX_EXPECTED:
-                passages.append((origin + segment.first, origin + segment.stop, segment.score, expected))
+                passages.append((segment.first, segment.stop, segment.score, expected))
 
     firsts, stops, log_odds, expected = np.array(passages).reshape(-1, 4).T
     firsts, stops = firsts.astype(np.int64), stops.astype(np.int64)
@@ -186,11 +203,11 @@ def _count_forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batch["text"], 4 << 20):
             words = Words.of(batch["text"][part])
             is_toxic = batch["toxic"][part].to_numpy(zero_copy_only=False)
-            used = sorted_distinct(owners_of(words.offsets) << 32 | words.ids)
+            rows, used = distinct_pairs(owners_of(words.offsets), words.ids)
             for forms in _forms(words):
                 forms = forms.dictionary_encode(null_encoding="encode")
-                pairs = sorted_distinct(used >> 32 << 32 | forms.indices.to_numpy()[used & 0xFFFFFFFF])
-                cells = 2 * (pairs & 0xFFFFFFFF) + is_toxic[pairs >> 32]
+                texts, found = distinct_pairs(rows, forms.indices.to_numpy()[used])
+                cells = 2 * found + is_toxic[texts]
                 counts = np.bincount(cells, minlength=2 * len(forms.dictionary))
                 columns = {"cue": forms.dictionary, "clean": counts[::2], "toxic": counts[1::2]}
                 yield pa.record_batch(columns).drop_null()
@@ -204,7 +221,7 @@ def _cues(examples: DataFrame, max_cues: int, prior: float) -> pa.Table:
         "counts", counts, {"clean": F.sum(clean), "toxic": F.sum(toxic)}
     )
     if not (totals["clean"] and totals["toxic"]):
-        return pa.schema({"cue": pa.string(), "log_odds": pa.float64()}).empty_table()
+        return CUES.empty_table()
 
     # The prior is split between the classes in proportion to their size, so no evidence means 0.
     share = totals["toxic"] / (totals["clean"] + totals["toxic"])
@@ -245,7 +262,8 @@ def _calibration(examples: DataFrame, cues: pa.Table) -> Calibration:
     plain = [(kind.words - kind.cues + 1) / (kind.words + 1) for kind in (toxic, clean)]
     background = min(math.log(plain[0] / plain[1]), -1e-6)
     rise, fall = (
-        (kind.log_odds + background * (kind.words - kind.cues)) / kind.words for kind in (toxic, clean)
+        (kind.log_odds + background * (kind.words - kind.cues)) / kind.words
+        for kind in (toxic, clean)
     )
     rise = max(rise, 1e-6)
     # The Cramer-Lundberg rate of high excursions, for a walk that drifts down and jumps up.

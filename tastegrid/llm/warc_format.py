@@ -8,14 +8,17 @@ CRLF = b"\r\n"
 CHUNK_HEAD = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 IS_CHUNKED = re.compile(rb"\r\ntransfer-encoding:[^\r\n]*chunked", re.IGNORECASE)
 RESPONSE_HEAD = (
-    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
+    b"HTTP/1.1 200 OK\r\n"
+    b"Content-Type: text/html; charset=utf-8\r\n"
+    b"Transfer-Encoding: chunked\r\n\r\n"
 )
 
 
 def frame_record(fields: Mapping[str, object], block: bytes) -> bytes:
     """A record with the given header fields, except those that are None."""
     lines = "".join(f"{name}: {value}\r\n" for name, value in fields.items() if value is not None)
-    return b"WARC/1.1\r\n%bContent-Length: %d\r\n\r\n%b\r\n\r\n" % (lines.encode(), len(block), block)
+    head = f"WARC/1.1\r\n{lines}Content-Length: {len(block)}\r\n\r\n"
+    return head.encode() + block + 2 * CRLF
 
 
 def parse_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:

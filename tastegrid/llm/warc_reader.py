@@ -1,8 +1,8 @@
 """Read WARC archives back into pages: reassemble segments, decode bodies and resolve revisits.
 
 A task streams one archive at a time. Responses that fit in one record, which are nearly all, are
-decoded on the spot and never shuffled. Segments are grouped by the id of their origin, wherever they
-lie, ordered by number and checked against the total length before they are decoded.
+decoded on the spot and never shuffled. Segments are grouped by the id of their origin, wherever
+they lie, ordered by number and checked against the total length before they are decoded.
 """
 
 import hashlib
@@ -28,7 +28,7 @@ ABOUT = ("page_id", "url", "record_type", "declared_digest")
 ABOUT_SCHEMA = "page_id BIGINT, url STRING, record_type STRING, declared_digest STRING"
 RESPONSES = f"{ABOUT_SCHEMA}, payload BINARY, error STRING"
 PARTS = f"{ABOUT_SCHEMA}, origin STRING, number INT, total_length BIGINT, block BINARY"
-HEX_SHA256 = re.compile("sha256:[0-9a-f]{64}")
+HEX_SHA256 = re.compile("sha256:([0-9a-f]{64})")
 
 Rows = Iterator[dict]
 
@@ -39,8 +39,9 @@ def read_pages(archives: DataFrame) -> DataFrame:
     The columns are ``page_id, url, record_type, payload, error`` and ``refers_to``. A revisit gets
     the payload of the response with its digest, and the smallest id among such responses. A record
     that cannot be restored has a null payload and says why in ``error``. Fields that a record lacks
-    are null, a segment that occurs twice counts once, and other record types are skipped. An archive
-    whose own framing is broken fails the job, since the records after the break cannot be found.
+    are null, a segment that occurs twice counts once, and other record types are skipped. An
+    archive whose own framing is broken fails the job, since the records after the break cannot be
+    found.
     """
     paths = archives.select("path").dropna()
     paths = paths.repartition(max(paths.count(), 1))
@@ -48,7 +49,8 @@ def read_pages(archives: DataFrame) -> DataFrame:
     parts, totals = Scratch(paths.sparkSession).write_with_totals(
         "parts", _map_rows(paths, _parts, PARTS), {"n_revisits": F.count_if(is_revisit)}
     )
-    responses = _map_rows(paths, _whole_responses, RESPONSES).union(_reassembled(parts.where(~is_revisit)))
+    whole = _map_rows(paths, _whole_responses, RESPONSES)
+    responses = whole.union(_reassembled(parts.where(~is_revisit)))
     pages = responses.withColumn("refers_to", F.lit(None).cast("long"))
     if totals["n_revisits"]:
         pages = pages.unionByName(_resolved(parts.where(is_revisit).select(*ABOUT), responses))
@@ -119,7 +121,8 @@ def _decoded(record: dict, block: bytes) -> dict:
     payload, declared = http_payload(block), record["declared_digest"] or ""
     if payload is None:
         return record | {"error": "broken transfer framing"}
-    if HEX_SHA256.fullmatch(declared) and not declared.endswith(hashlib.sha256(payload).hexdigest()):
+    digest = HEX_SHA256.fullmatch(declared)
+    if digest and digest[1] != hashlib.sha256(payload).hexdigest():
         return record | {"error": "wrong digest"}
     return record | {"payload": payload}
 

@@ -50,10 +50,10 @@ class WarcLayout(NamedTuple):
 def write_pages(pages: DataFrame, folder: Folder, layout: WarcLayout = WarcLayout()) -> DataFrame:
     """Archive ``page_id, url, html`` in a new folder, and return the ``path`` of each archive.
 
-    Of pages with equal payloads of at least ``min_revisit_bytes``, the smallest id is a response and
-    the others revisit it. Every row gets a record. Null html is an empty payload. A null id counts
-    as the largest, and rows that tie for the smallest id are all responses. Spaces and control
-    characters in a URL are percent-encoded. An empty table gives no archives.
+    Of pages with equal payloads of at least ``min_revisit_bytes``, the smallest id is a response
+    and the others revisit it. Every row gets a record. Null html is an empty payload. A null id
+    counts as the largest, and rows that tie for the smallest id are all responses. Spaces and
+    control characters in a URL are percent-encoded. An empty table gives no archives.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     pages = pages.select("page_id", "url", payload.alias("payload"))

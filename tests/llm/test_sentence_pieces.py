@@ -54,7 +54,7 @@ def test_output_links_list_every_piece_that_ends_at_a_position(pieces, text):
         assert found == sorted(filter(text[:end].endswith, pieces), key=len, reverse=True)
 
 
-@settings(max_examples=300, deadline=None)
+@settings(max_examples=300)
 @given(
     st.lists(st.text() | st.text("ab é?日", max_size=60) | st.text("the rain.=-\n ", max_size=80))
 )

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from tastegrid.llm.scoring_segments import maximal_segments, surprise
 from tastegrid.llm.toxicity import ToxicityModel
 from tastegrid.session import small_table
+from tastegrid.sources.folders import Folder
 from tests.llm.support import ODD_TEXTS, documents, edited, prose, with_clashing_columns
 from tests.support import bag
 
@@ -75,6 +76,12 @@ def test_held_out_texts_are_told_apart(spark, model):
         assert score > 0.9 if doc_id % 2 else score < 0.1
 
 
+def test_a_saved_model_gives_the_same_scores(spark, model, tmp_path):
+    folder, docs = Folder(spark, str(tmp_path)), documents(spark, [insulting(1), prose(1, 99)])
+    model.save(folder)
+    assert ToxicityModel.load(folder).score(docs).collect() == model.score(docs).collect()
+
+
 def test_the_ordinary_words_of_a_much_copied_text_are_no_cues(model):
     assert {cue[:4] for cue in model.cues["cue"].to_pylist()} == {"blor", "snar", "grum"}
 
