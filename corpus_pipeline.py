@@ -1,8 +1,11 @@
 """From raw documents to training tokens: filter, deduplicate, decontaminate, redact and encode."""
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tastegrid.llm import stages
+from tastegrid.session import build_session
 
 STAGES = [
     ("toxicity", stages.drop_toxic),
@@ -16,3 +19,16 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The documents of a corpus folder that pass every stage, with their token ids."""
     return stages.run_stages(spark, STAGES, sf_dir)
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("corpus", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the result, as Parquet")
+    options = parser.parse_args()
+    run(build_session(), options.corpus).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
