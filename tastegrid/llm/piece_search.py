@@ -9,6 +9,7 @@ from tastegrid.llm.piece_model import BYTE, NORMAL, UNKNOWN, PieceModel
 
 # How far below the worst piece a character outside the vocabulary scores.
 UNKNOWN_PENALTY = 10.0
+MAX_REMEMBERED_PAIRS = 1 << 16
 NO_MERGE = float("-inf")
 
 
@@ -63,7 +64,7 @@ class PieceSearch:
         self.byte_ids = {int(text[3:5], 16): at for text, at in model.ids_of(BYTE).items()}
         (self.unknown_id,) = model.ids_of(UNKNOWN).values()
         self.automaton = Automaton(self.ids)
-        self.stay_apart = lru_cache(1 << 18)(partial(_stay_apart, self.scores))
+        self.stay_apart = lru_cache(MAX_REMEMBERED_PAIRS)(partial(_stay_apart, self.scores))
 
     def encode(self, text: str) -> list[int]:
         """The ids of a text. Unknown characters become bytes if the model has them."""

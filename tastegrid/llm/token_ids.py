@@ -1,9 +1,7 @@
 """Turn texts into token ids, encoding each distinct stretch of text only once."""
 
 from array import array
-from collections.abc import Callable, Iterable, Sequence
-from functools import partial
-from itertools import islice
+from collections.abc import Callable
 from pathlib import Path
 from string import ascii_letters
 
@@ -17,8 +15,7 @@ from tastegrid.llm.batches import Texts, per_worker, python_values
 # Gives the list of ids of each text in an array. It runs inside tasks.
 Encoder = Callable[[pa.Array], pa.ListArray]
 
-# This many stretches and their ids take about 200 MB in a worker.
-MAX_REMEMBERED = 1_300_000
+MAX_REMEMBERED_WORDS = 1_300_000
 MAX_REMEMBERED_BYTES = 40
 PROBE = "It's 12 o'clock,  naïve\tcafé.\n\nYes; no: maybe! Why? a.b,c ... \r\n\n\n    end\n\n"
 
@@ -27,11 +24,11 @@ class StretchEncoder:
     """Cuts texts where no token can span the cut, and looks the stretches up before encoding.
 
     ``may_cut[a, b]`` allows a cut between bytes a and b. Text repeats its words, so nearly all
-    stretches are found in a memory of bounded size.
+    stretches are found in a memory of ``capacity`` entries, which take about 150 bytes each.
     """
 
-    def __init__(self, may_cut: np.ndarray, encode: Callable[[list[str]], Iterable[Sequence[int]]]):
-        self.may_cut, self.encode = may_cut.ravel(), encode
+    def __init__(self, may_cut: np.ndarray, encode: Callable[[str], list[int]], capacity: int):
+        self.may_cut, self.encode, self.capacity = may_cut.ravel(), encode, capacity
         self.remembered: dict[bytes, bytes] = {}
 
     def __call__(self, strings: pa.Array) -> pa.ListArray:
@@ -48,13 +45,11 @@ class StretchEncoder:
 
     def _packed_ids(self, stretches: list[bytes]) -> list[bytes]:
         packed = list(map(self.remembered.get, stretches))
-        missing = [place for place, ids in enumerate(packed) if ids is None]
-        encoded = self.encode([stretches[place].decode(errors="replace") for place in missing])
-        for place, ids in zip(missing, encoded):
-            packed[place] = array("i", ids).tobytes()
-        short = (place for place in missing if len(stretches[place]) <= MAX_REMEMBERED_BYTES)
-        for place in islice(short, MAX_REMEMBERED - len(self.remembered)):
-            self.remembered[stretches[place]] = packed[place]
+        for place in [place for place, ids in enumerate(packed) if ids is None]:
+            stretch = stretches[place]
+            packed[place] = array("i", self.encode(stretch.decode(errors="replace"))).tobytes()
+            if len(stretch) <= MAX_REMEMBERED_BYTES and len(self.remembered) < self.capacity:
+                self.remembered[stretch] = packed[place]
         return packed
 
 
@@ -90,4 +85,4 @@ def _build(definition: str, word_by_word: bool) -> StretchEncoder:
             return [token.id for token in model.tokenize(word.lower())]
         return tokenizer.encode(stretch, add_special_tokens=False).ids
 
-    return StretchEncoder(may_cut, partial(map, encode))
+    return StretchEncoder(may_cut, encode, MAX_REMEMBERED_WORDS)
