@@ -50,24 +50,31 @@ class ChatTemplate:
             raise ValueError("Each role must always lead to the same state")
         openers = {"\\", *(marker[:1] for marker in self._markers)}
         if any(len(m) < 2 or m[0] == "\\" or openers & set(m[1:]) for m in self._markers):
-            raise ValueError("A marker needs two characters, no backslash, and no marker's opener inside")
+            raise ValueError(
+                "A marker needs two characters, no backslash, and no marker's opener inside"
+            )
         if not all(re.match(r"[^\w.*+%-]", mark) for mark in (self.role_end, *self._markers)):
             raise ValueError("Markers must start with a character that URL-encoded roles lack")
 
     def state_after(self, role: Column) -> Column:
-        """The state that a role leads to; null for an unknown role, after which nothing is legal."""
+        """The state that a role leads to. After an unknown role it is null, and allows nothing."""
         return F.coalesce(*(F.when(role == name, target) for _, name, target in self._moves))
 
     def allows(self, state: Column, role: Column) -> Column:
         """Whether the machine has a transition for the role in that state."""
-        legal = (F.when((state == source) & (role == name), True) for source, name, _ in self._moves)
+        legal = (
+            F.when((state == source) & (role == name), True) for source, name, _ in self._moves
+        )
         return F.coalesce(*legal, F.lit(False))
 
     def segments(self, role: Column, text: Column) -> Column:
         """A turn's header, text, end marker and separator, each as ``(text, loss)``."""
         is_trained = role.isin(*self.trained_roles)
         parts = (
-            (F.concat(F.lit(self.turn_start), F.url_encode(role), F.lit(self.role_end)), F.lit(False)),
+            (
+                F.concat(F.lit(self.turn_start), F.url_encode(role), F.lit(self.role_end)),
+                F.lit(False),
+            ),
             (self.escape(text), is_trained),
             (F.lit(self.turn_end), is_trained & F.lit(self.train_on_turn_end)),
             (F.lit(self.separator), F.lit(False)),
@@ -89,7 +96,9 @@ class ChatTemplate:
         def turn(piece: Column) -> Column:
             content = F.substring_index(piece, self.turn_end, 1)
             parts = F.split(content, re.escape(self.role_end), 2)
-            return F.struct(F.url_decode(parts[0]).alias("role"), self.unescape(parts[1]).alias("text"))
+            return F.struct(
+                F.url_decode(parts[0]).alias("role"), self.unescape(parts[1]).alias("text")
+            )
 
         pieces = F.split(formatted, re.escape(self.turn_start), -1)
         return F.transform(F.filter(pieces, lambda _, place: place > 0), turn)
@@ -100,61 +109,78 @@ class ChatTemplate:
 
     @property
     def _moves(self) -> list[tuple[str, str, str]]:
-        return [(state, *move) for state, moves in self.transitions.items() for move in moves.items()]
+        return [
+            (state, *move) for state, moves in self.transitions.items() for move in moves.items()
+        ]
 
 
 def format_turns(
     turns: DataFrame, template: ChatTemplate = ChatTemplate(), block_bits: int = 10
 ) -> DataFrame:
-    """Per row of ``conv_id, turn, role, text``: its ``position, state, in_order`` and ``segments``.
+    """Format each row of ``conv_id, turn, role, text`` as ``segments``, and check its place.
+
+    Further columns are its ``block`` of ``2**block_bits`` turn numbers, its ``position`` from 0,
+    whether it ``is_last``, the ``state`` that it leads to and whether it is ``in_order``.
 
-    Turns go by ``turn``, nulls last, then by role and text; positions count from 0. No turn is
-    dropped or cut, repeated and out-of-order ones included. A null role or text is empty, and rows
-    without a ``conv_id`` are one conversation. A block spans ``2**block_bits`` turn numbers.
+    Turns go by ``turn``, nulls last, then by role and text. No turn is dropped or cut, repeated and
+    out-of-order ones included. A null role or text is empty, and rows without a ``conv_id`` are one
+    conversation. An empty table gives no rows.
     """
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     block = F.coalesce(F.shiftright(F.col("turn").cast("long"), block_bits), F.lit(2**63 - 1))
     turns = turns.select("conv_id", block.alias("block"), "turn", role, text)
 
-    # Each later block opens with a stand-in for the turn before it, which carries that turn's role
-    # and the number of turns so far.
-    blocks = turns.groupBy("conv_id", "block").agg(
-        F.count("*").alias("n"), F.max(F.struct("turn", "role"))["role"].alias("role")
-    )
-    along = Window.partitionBy("conv_id").orderBy("block")
-    n_before = F.sum("n").over(along) - F.col("n")
-    stand_ins = blocks.select(
-        "conv_id", "block", F.lag("role").over(along).alias("role"), n_before.alias("n_before")
-    ).where("n_before > 0")
-
-    order = (F.col("n_before").isNull(), "turn", "role", "text")
-    within = Window.partitionBy("conv_id", "block").orderBy(*order)
+    is_turn, role = F.col("n_before").isNull(), F.col("role")
+    within = Window.partitionBy("conv_id", "block").orderBy(is_turn, "turn", "role", "text")
     so_far = within.rowsBetween(Window.unboundedPreceding, 0)
-    placed = turns.unionByName(stand_ins, allowMissingColumns=True).withColumns(
+    placed = turns.unionByName(_stand_ins(turns), allowMissingColumns=True).withColumns(
         {
             "position": F.sum(F.coalesce("n_before", F.lit(1))).over(so_far) - 1,
-            "previous": F.lag(template.state_after(F.col("role")), 1, START).over(within),
+            "previous": F.lag(template.state_after(role)).over(within),
+            "goes_on": F.lead(role).over(within).isNotNull() | F.max("goes_on").over(so_far),
         }
     )
-    return placed.where(F.col("n_before").isNull()).select(
+    previous = F.when(F.col("position") == 0, START).otherwise(F.col("previous"))
+    return placed.where(is_turn).select(
         "conv_id",
+        "block",
         "position",
+        F.expr("goes_on IS NOT TRUE").alias("is_last"),
         "turn",
         "role",
-        template.state_after(F.col("role")).alias("state"),
-        template.allows(F.col("previous"), F.col("role")).alias("in_order"),
-        template.segments(F.col("role"), F.col("text")).alias("segments"),
+        template.state_after(role).alias("state"),
+        template.allows(previous, role).alias("in_order"),
+        template.segments(role, F.col("text")).alias("segments"),
     )
 
 
 def check_turn_order(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Per conversation: ``n_turns``, the position of its ``first_fault``, and if it is ``accepted``.
+    """Per conversation: ``n_turns``, the position of its ``first_fault``, and ``accepted``.
 
     The machine accepts a conversation that has no fault and ends in a final state.
     """
-    ends_well = F.coalesce(F.max_by("state", "position").isin(*template.final_states), F.lit(False))
+    ends_well = F.count_if(F.col("is_last") & F.col("state").isin(*template.final_states)) > 0
     return formatted.groupBy("conv_id").agg(
         F.count("*").alias("n_turns"),
         F.min(F.when(~F.col("in_order"), F.col("position"))).alias("first_fault"),
         (F.bool_and("in_order") & ends_well).alias("accepted"),
     )
+
+
+def _stand_ins(turns: DataFrame) -> DataFrame:
+    """For each block of a conversation with several, one row that stands for all the others.
+
+    It has the ``role`` of the turn before the block, ``n_before`` turns in all, and whether the
+    conversation ``goes_on`` after it.
+    """
+    blocks = turns.groupBy("conv_id", "block").agg(
+        F.count("*").alias("n"), F.max(F.struct("turn", "role"))["role"].alias("role")
+    )
+    along = Window.partitionBy("conv_id").orderBy("block")
+    return blocks.select(
+        "conv_id",
+        "block",
+        F.lag("role").over(along).alias("role"),
+        (F.sum("n").over(along) - F.col("n")).alias("n_before"),
+        F.lead("n").over(along).isNotNull().alias("goes_on"),
+    ).where("n_before > 0 OR goes_on")

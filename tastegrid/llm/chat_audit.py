@@ -1,4 +1,4 @@
-"""Read formatted conversations back and fingerprint them, to show that nothing was lost or forged."""
+"""Read formatted conversations back and fingerprint them, to show that none was altered."""
 
 import hashlib
 from collections.abc import Iterator
@@ -19,52 +19,67 @@ FINGERPRINTS = (
     " formatted_chars BIGINT, n_out_of_order BIGINT"
 )
 COUNTS = ("n_turns", "loss_chars", "formatted_chars", "n_out_of_order")
+DIGESTED = ("turns", "loss")
+TURNS_PER_PART = 1024
 
 
 def audit_conversations(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Per conversation of ``format_turns``, counts and digests taken from its segments alone.
 
     ``turns_sha256`` covers the role and text of each parsed turn, a line break after either, and
-    ``loss_sha256`` the unescaped text under the loss mask. SHA-256 cannot be split, so the turns of
-    a conversation stream through one task, in constant memory.
+    ``loss_sha256`` the unescaped text under the loss mask. A conversation of one block is digested
+    where it was formatted. SHA-256 cannot be split, so the parts of a longer one stream through one
+    task, in constant memory.
     """
+    key = formatted.schema["conv_id"].dataType.simpleString()
+    schema = StructType.fromDDL(f"conv_id {key}, {FINGERPRINTS}")
+    parts = _read_back(formatted, template).repartition("conv_id")
+    in_order = parts.sortWithinPartitions("conv_id", "position")
+    return in_order.mapInArrow(partial(_audit, to_arrow_schema(schema)), schema)
+
+
+def _read_back(formatted: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Parse runs of turns. A whole conversation gives digests, and a part the bytes for them."""
+    turns = F.sort_array(F.collect_list(F.struct("position", "segments")))
+    parts = formatted.groupBy("conv_id", "block", F.floor(F.col("position") / TURNS_PER_PART)).agg(
+        F.min("position").alias("position"),
+        ((F.min("position") == 0) & F.bool_or("is_last")).alias("is_whole"),
+        F.count_if(~F.col("in_order")).alias("n_out_of_order"),
+        F.flatten(turns["segments"]).alias("segments"),
+    )
     text = F.array_join("segments.text", "")
     trained = F.array_join(F.filter("segments", lambda segment: segment["loss"])["text"], "")
-    read = formatted.select(
+    parts = parts.withColumns({"parsed": template.parse(text), "loss": template.unescape(trained)})
+    lines = F.transform("parsed", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    contents, is_whole = {
+        "turns": F.array_join(lines, ""),
+        "loss": F.col("loss"),
+    }, F.col("is_whole")
+    return parts.select(
         "conv_id",
         "position",
-        template.parse(text).alias("turns"),
-        template.unescape(trained).alias("trained"),
+        "n_out_of_order",
+        F.size("parsed").alias("n_turns"),
+        F.length("loss").alias("loss_chars"),
         F.length(text).alias("formatted_chars"),
-        (~F.col("in_order")).cast("int").alias("n_out_of_order"),
-    )
-    lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
-    parts = read.withColumns(
-        {
-            "n_turns": F.size("turns"),
-            "loss_chars": F.length("trained"),
-            "turns": F.array_join(lines, "").cast("binary"),
-            "trained": F.col("trained").cast("binary"),
-        }
+        *(F.when(is_whole, F.sha2(contents[of], 256)).alias(f"{of}_sha256") for of in DIGESTED),
+        *(F.when(~is_whole, contents[of].cast("binary")).alias(of) for of in DIGESTED),
     )
-    key = formatted.schema["conv_id"].dataType.simpleString()
-    schema = StructType.fromDDL(f"conv_id {key}, {FINGERPRINTS}")
-    in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "position")
-    return in_order.mapInArrow(partial(_audit, to_arrow_schema(schema)), schema)
 
 
 def _audit(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     parts = (part for batch in batches for part in batch.to_pylist())
-    results = (_fingerprint(*group) for group in groupby(parts, itemgetter("conv_id")))
+    results = (_fingerprint(own) for _, own in groupby(parts, itemgetter("conv_id")))
     while rows := list(islice(results, 4096)):
         yield pa.RecordBatch.from_pylist(rows, schema)
 
 
-def _fingerprint(conv_id: object, parts: Iterator[dict]) -> dict:
-    turns, trained, counts = hashlib.sha256(), hashlib.sha256(), dict.fromkeys(COUNTS, 0)
+def _fingerprint(parts: Iterator[dict]) -> dict:
+    hashers, counts = {of: hashlib.sha256() for of in DIGESTED}, dict.fromkeys(COUNTS, 0)
     for part in parts:
-        turns.update(part["turns"])
-        trained.update(part["trained"])
+        if part["turns_sha256"]:
+            return part
+        for of, hasher in hashers.items():
+            hasher.update(part[of])
         counts = {name: total + part[name] for name, total in counts.items()}
-    digests = {"turns_sha256": turns.hexdigest(), "loss_sha256": trained.hexdigest()}
-    return {"conv_id": conv_id, **counts, **digests}
+    return part | counts | {f"{of}_sha256": hasher.hexdigest() for of, hasher in hashers.items()}
