@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 T = TypeVar("T")
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 SLICE_ROWS = 8192
 
 
@@ -33,7 +33,8 @@ class Texts(NamedTuple):
 
     def to_arrow(self) -> pa.Array:
         """The strings as a binary array."""
-        buffers = [None, pa.py_buffer(self.offsets.astype(np.int64)), pa.py_buffer(self.data)]
+        offsets = np.ascontiguousarray(self.offsets, np.int64)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(self.data)]
         return pa.Array.from_buffers(pa.large_binary(), len(self.offsets) - 1, buffers)
 
 
@@ -60,10 +61,16 @@ def sliced_udf(
         for batch in batches:
             for rows in slices(batch, limit):
                 yield function(batch[rows])
+        release_memory()
 
     return F.arrow_udf(apply, result_type)
 
 
+def release_memory() -> None:
+    """Give back what Arrow has pooled. A worker outlives its task, and may idle beside others."""
+    pa.default_memory_pool().release_unused()
+
+
 def whole_groups(
     batches: Iterator[pa.RecordBatch], key: str
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:

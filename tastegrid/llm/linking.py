@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.llm.batches import whole_groups
+from tastegrid.llm.batches import release_memory, whole_groups
 from tastegrid.llm.components import LINKS, connected_components
 from tastegrid.operators.lookup import lookup
 from tastegrid.sources.scratch import Scratch, materialize, materialize_counted
@@ -124,6 +124,7 @@ def _link_tiles(
         ]
         ends = batch["node"].to_numpy()[np.array(pairs, np.int64).reshape(-1, 2)]
         yield pa.record_batch({"node": ends[:, 0], "root": ends[:, 1]})
+    release_memory()
 
 
 def _spanning_pairs(test: PairTest, labels: np.ndarray, n_probes: int) -> Iterator[tuple[int, int]]:

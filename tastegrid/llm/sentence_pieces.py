@@ -27,7 +27,6 @@ from tastegrid.llm.token_ids import StretchEncoder
 
 # How SentencePiece writes a space inside pieces, and an unknown piece in decoded text.
 SPACE, UNKNOWN_TEXT = "▁", " ⁇ "
-MAX_REMEMBERED_WORDS = 690_000
 
 
 class SentencePieces:
@@ -77,7 +76,7 @@ class PieceEncoder:
     def __init__(self, serialized: bytes):
         search = PieceSearch(PieceModel.parse(serialized))
         self.normalizer = SentencePieceProcessor(model_proto=serialized)
-        self.stretches = StretchEncoder(_safe_cuts(search), search.encode, MAX_REMEMBERED_WORDS)
+        self.stretches = StretchEncoder(_safe_cuts(search), search.encode)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""

@@ -7,51 +7,77 @@ from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tastegrid.llm.batches import Texts, per_worker, python_values
+from tastegrid.llm.batches import Texts, hashes_of, per_worker, python_values
 
 # Gives the list of ids of each text in an array. It runs inside tasks.
 Encoder = Callable[[pa.Array], pa.ListArray]
 
-MAX_REMEMBERED_WORDS = 1_300_000
-MAX_REMEMBERED_BYTES = 40
 PROBE = "It's 12 o'clock,  naïve\tcafé.\n\nYes; no: maybe! Why? a.b,c ... \r\n\n\n    end\n\n"
 
 
+class Memo:
+    """Remembers a function of byte strings in arrays of fixed size, a third of a dict's.
+
+    Arguments and results alternate in one log, and an argument's hash picks the slot that points to
+    it. The first to claim a slot keeps it, which favours frequent words.
+    """
+
+    MAX_ARGUMENT_BYTES = 40
+
+    def __init__(self, function: Callable[[bytes], bytes], n_bytes: int = 32 << 20):
+        self.function, self.n_logged = function, 0
+        self.log = Texts(np.empty(n_bytes, np.uint8), np.zeros(n_bytes // 16, np.int64))
+        self.slots = np.full(n_bytes // 8, -1, np.int32)
+
+    def __call__(self, arguments: pa.Array) -> pa.Array:
+        """The function's result for each of some distinct arguments."""
+        slots = hashes_of(arguments) % len(self.slots)
+        places = pa.array(self.slots[slots], mask=self.slots[slots] < 0)
+        log = Texts(self.log.data, self.log.offsets[: self.n_logged + 1]).to_arrow()
+        is_new = pc.not_equal(log.take(places), arguments).fill_null(True)
+        new = arguments.filter(is_new)
+        results = pa.array(map(self.function, python_values(new)), pa.large_binary())
+        self._remember(slots[is_new.to_numpy(zero_copy_only=False)], new, results)
+        return pc.replace_with_mask(log.take(pc.add(places, 1)), is_new, results)
+
+    def _remember(self, slots: np.ndarray, arguments: pa.Array, results: pa.Array) -> None:
+        is_short = pc.binary_length(arguments).to_numpy() <= self.MAX_ARGUMENT_BYTES
+        chosen = np.flatnonzero(is_short & (self.slots[slots] < 0))
+        alternating = np.column_stack((chosen, chosen + len(arguments))).ravel()
+        entries = Texts.of(pa.concat_arrays([arguments, results]).take(alternating))
+        offsets = self.log.offsets[self.n_logged :][: len(entries.offsets)]
+        data = self.log.data[offsets[0] :][: len(entries.data)]
+        if (len(offsets), len(data)) == (len(entries.offsets), len(entries.data)):
+            offsets[:], data[:] = offsets[0] + entries.offsets, entries.data
+            self.slots[slots[chosen]] = self.n_logged + 2 * np.arange(len(chosen))
+            self.n_logged += len(alternating)
+
+
 class StretchEncoder:
-    """Cuts texts where no token can span the cut, and looks the stretches up before encoding.
+    """Cuts texts where no token can span the cut, and encodes only the stretches that are new.
 
-    ``may_cut[a, b]`` allows a cut between bytes a and b. Text repeats its words, so nearly all
-    stretches are found in a memory of ``capacity`` entries, which take about 150 bytes each.
+    ``may_cut[a, b]`` allows a cut between bytes a and b.
     """
 
-    def __init__(self, may_cut: np.ndarray, encode: Callable[[str], list[int]], capacity: int):
-        self.may_cut, self.encode, self.capacity = may_cut.ravel(), encode, capacity
-        self.remembered: dict[bytes, bytes] = {}
+    def __init__(self, may_cut: np.ndarray, encode: Callable[[str], list[int]]):
+        self.may_cut = may_cut.ravel()
+        self.packed = Memo(lambda text: array("i", encode(text.decode(errors="replace"))).tobytes())
 
     def __call__(self, strings: pa.Array) -> pa.ListArray:
         texts = Texts.of(strings)
         is_cut = np.ones(len(texts.data) + 1, bool)
-        is_cut[1:-1] = self.may_cut.take(texts.data[:-1].astype(np.uint16) << 8 | texts.data[1:])
+        is_cut[1:-1] = self.may_cut[texts.data[:-1].astype(np.uint16) << 8 | texts.data[1:]]
         is_cut[texts.offsets] = True
         cuts = np.flatnonzero(is_cut)
         stretches = Texts(texts.data, cuts).to_arrow().dictionary_encode()
-        packed = pa.array(self._packed_ids(python_values(stretches.dictionary)), pa.large_binary())
-        ids = Texts.of(packed.take(stretches.indices))
+        ids = Texts.of(self.packed(stretches.dictionary).take(stretches.indices))
         offsets = ids.offsets[np.searchsorted(cuts, texts.offsets)] // 4
         return pa.ListArray.from_arrays(offsets.astype(np.int32), ids.data.view(np.int32))
 
-    def _packed_ids(self, stretches: list[bytes]) -> list[bytes]:
-        packed = list(map(self.remembered.get, stretches))
-        for place in [place for place, ids in enumerate(packed) if ids is None]:
-            stretch = stretches[place]
-            packed[place] = array("i", self.encode(stretch.decode(errors="replace"))).tobytes()
-            if len(stretch) <= MAX_REMEMBERED_BYTES and len(self.remembered) < self.capacity:
-                self.remembered[stretch] = packed[place]
-        return packed
-
 
 def tokenizer_encoder(spark: SparkSession, path: str, word_by_word: bool = False) -> Encoder:
     """An encoder from a ``tokenizers`` file. It adds no special tokens, and null counts as empty.
@@ -85,4 +111,4 @@ def _build(definition: str, word_by_word: bool) -> StretchEncoder:
             return [token.id for token in model.tokenize(word.lower())]
         return tokenizer.encode(stretch, add_special_tokens=False).ids
 
-    return StretchEncoder(may_cut, encode, MAX_REMEMBERED_WORDS)
+    return StretchEncoder(may_cut, encode)

@@ -100,7 +100,7 @@ class TokenRecords:
 def _write_shard(
     root: str, encoder: Encoder, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    parts = (batch[rows] for batch in batches for rows in slices(batch["text"], 2 * SLICE_BYTES))
+    parts = (batch[rows] for batch in batches for rows in slices(batch["text"], 4 * SLICE_BYTES))
     if (first := next(parts, None)) is None:
         return
     name, checksummer = f"shards/{task_files.attempt_name('.records')}", Checksummer()

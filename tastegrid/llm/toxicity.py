@@ -24,6 +24,7 @@ from tastegrid.llm.batches import (
     lists_by_row,
     owners_of,
     per_worker,
+    release_memory,
     sliced_udf,
     slices,
     sorted_distinct,
@@ -200,7 +201,7 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
 def _count_forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many toxic and clean texts each word and stem occurs."""
     for batch in batches:
-        for part in slices(batch["text"], 4 << 20):
+        for part in slices(batch["text"], 2 << 20):
             words = Words.of(batch["text"][part])
             is_toxic = batch["toxic"][part].to_numpy(zero_copy_only=False)
             rows, used = distinct_pairs(owners_of(words.offsets), words.ids)
@@ -211,6 +212,7 @@ def _count_forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 counts = np.bincount(cells, minlength=2 * len(forms.dictionary))
                 columns = {"cue": forms.dictionary, "clean": counts[::2], "toxic": counts[1::2]}
                 yield pa.record_batch(columns).drop_null()
+    release_memory()
 
 
 def _cues(examples: DataFrame, max_cues: int, prior: float) -> pa.Table:
