@@ -4,6 +4,7 @@ Ratings go to a block by user. A user with too many of them is split over severa
 much-rated movie is spread over all, so no key can overload a task.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,10 +38,11 @@ class Layout:
     piece_rows: float
 
     @classmethod
-    def choose(cls, spark: SparkSession, n_rows: int, width: int) -> "Layout":
-        """The layout for a number of rows and ``width`` numbers per user and movie."""
+    def choose(cls, spark: SparkSession, n_rows: int, width: int, n_fits: int = 1) -> "Layout":
+        """The layout for ``width`` numbers per user and movie, if ``n_fits`` share the cores."""
         most = min(MAX_BLOCK_ROWS, MAX_BLOCK_WORK / width)
-        n_blocks = max(task_count(spark, n_rows, MIN_BLOCK_WORK / width, most), 2)
+        n_tasks = task_count(spark, n_rows * n_fits, MIN_BLOCK_WORK / width, most)
+        n_blocks = max(math.ceil(n_tasks / n_fits), 2)
         cores = spark.sparkContext.defaultParallelism
         n_partitions = min(n_blocks, max(shuffle_partitions(spark), cores))
         piece_rows = max(n_rows / n_blocks / PIECES_PER_BLOCK, MIN_PIECE_ROWS)

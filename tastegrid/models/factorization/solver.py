@@ -13,6 +13,7 @@ import math
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -23,12 +24,14 @@ from tastegrid.models.factorization import sharing, tasks
 from tastegrid.models.factorization.blocks import Layout
 from tastegrid.models.factorization.settings import Trial, Turn
 from tastegrid.operators.lookup import lookup
-from tastegrid.session import cached
+from tastegrid.session import cached, concurrently
 from tastegrid.sources.dataset import PAIR
 from tastegrid.sources.scratch import materialize_counted, scratch_scope
 
-# Trials share their passes as long as their ranks add up to no more than this.
+# Trials share their passes as long as their ranks add up to about this. A larger search is dealt
+# into batches, of which a few run side by side.
 MAX_SHARED_RANKS = 512
+BATCHES_AT_ONCE = 4
 
 
 class TrialError(NamedTuple):
@@ -46,7 +49,12 @@ class Descent:
     """Trials on one table of ``user_id, item_id, fold, value``. Open it with ``descent``."""
 
     def __init__(
-        self, rows: DataFrame, trials: Sequence[Trial], seed: int, items: DataFrame | None
+        self,
+        rows: DataFrame,
+        trials: Sequence[Trial],
+        seed: int,
+        items: DataFrame | None,
+        n_fits: int,
     ):
         rows = rows.select(*(F.col(key).cast("long") for key in PAIR), "fold", "value").dropna()
         is_trained = [F.col("fold") != fold for _, fold in trials]
@@ -54,7 +62,7 @@ class Descent:
         n_rows, *self.means = rows.agg(F.count("*"), *means).first()
         self._trials, self._n_done, self._n_passes = trials, 0, 0
         ranks = [trial.settings.rank for trial in trials]
-        layout = Layout.choose(rows.sparkSession, n_rows, sum(ranks))
+        layout = Layout.choose(rows.sparkSession, n_rows, sum(ranks), n_fits)
 
         def keys_of(side: str, *more: Column) -> DataFrame:
             keys = rows.groupBy(F.lit(side).alias("side"), F.col(f"{side}_id").alias("key_id"))
@@ -129,14 +137,16 @@ def descent(
     trials: Sequence[Trial],
     seed: int = FACTOR_SEED,
     items: DataFrame | None = None,
+    n_fits: int = 1,
 ) -> Iterator[Descent]:
     """Deal the rows into blocks that last until the ``with`` block ends.
 
     Movies start from random vectors, or from the ``factors`` of ``items``. The rows are scanned a
-    few times before the first pass, so costly ones should be stored.
+    few times before the first pass, so costly ones should be stored. ``n_fits`` descents are
+    expected to share the cluster.
     """
     with scratch_scope():
-        prepared = Descent(rows, trials, seed, items)
+        prepared = Descent(rows, trials, seed, items, n_fits)
         with cached(prepared.pieces):
             yield prepared
 
@@ -147,22 +157,17 @@ def trial_errors(
     """Fit all trials, and measure each after each of the given numbers of passes."""
     if not trials:
         raise ValueError("A factorization needs at least one trial.")
-    errors = []
-    for batch in _batches(trials):
-        with descent(rows, batch, seed) as fit:
-            errors += fit.run(after_passes)
-    return errors
-
-
-def _batches(trials: Sequence[Trial]) -> Iterator[list[Trial]]:
-    batch, width = [], 0
-    for trial in trials:
-        if batch and width + trial.settings.rank > MAX_SHARED_RANKS:
-            yield batch
-            batch, width = [], 0
-        batch.append(trial)
-        width += trial.settings.rank
-    yield batch
+    n_batches = math.ceil(sum(trial.settings.rank for trial in trials) / MAX_SHARED_RANKS)
+    batches = [trials[first::n_batches] for first in range(min(n_batches, len(trials)))]
+    n_fits = min(len(batches), BATCHES_AT_ONCE)
+
+    def errors_of(batch: Sequence[Trial]) -> list[TrialError]:
+        with descent(rows, batch, seed, n_fits=n_fits) as fit:
+            return fit.run(after_passes)
+
+    runs = [partial(errors_of, batch) for batch in batches]
+    errors = chain.from_iterable(concurrently(rows.sparkSession, runs, n_fits))
+    return sorted(errors, key=lambda error: (trials.index(error.trial), error.n_passes))
 
 
 def _with_item_vectors(keys: DataFrame, items: DataFrame, width: int) -> DataFrame:
