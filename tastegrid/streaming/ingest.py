@@ -8,6 +8,7 @@ from tastegrid.operators.summaries import add_totals
 from tastegrid.session import small_table
 from tastegrid.sources import text_files
 from tastegrid.sources.folders import Folder
+from tastegrid.sources.landing import refuse_unreadable_files
 from tastegrid.sources.outputs import Output
 from tastegrid.streaming.feeds import FILES_PER_BATCH, landing_reader, start_batches
 
@@ -27,6 +28,7 @@ def start_ingest(
     """Append each new file's lines to ``ratings`` or ``quarantine``, and log the file.
 
     An export is known by its name in the landing folder. It may be a file or a folder of parts.
+    One whose name Spark would skip stops the stream at the next batch, until it is renamed.
     """
     target = Output(spark, output)
     lines = landing_reader(spark, rating_files, files_per_batch).text(str(rating_files))
@@ -34,6 +36,7 @@ def start_ingest(
     named = lines.select(file_name.alias("file_name"), F.col("value").alias("line"))
 
     def handle(parsed: DataFrame, label: str) -> None:
+        refuse_unreadable_files(spark, rating_files)
         target.once(label, lambda folder: _write_batch(parsed, folder))
 
     return start_batches(text_files.parse_rating_lines(named), output, handle, every)
