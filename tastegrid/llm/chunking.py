@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from tastegrid.llm.batches import Texts, ranges, scramble, sorted_distinct
+from tastegrid.llm.batches import Texts, ranges, run_starts, scramble, sorted_distinct
 
 WINDOW_BYTES = 16
 # One random 16-bit number for each byte value.
@@ -27,12 +27,12 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Chunker:
-    """Cuts where the hash is lower than anywhere else within ``radius`` bytes.
+    """Cuts where the hash is the lowest within ``radius`` bytes.
 
     Chunks average twice the radius and vary less than if a bit mask chose the cuts, so no passage
     of a few hundred bytes goes without whole chunks. The start of a word wins over other places,
-    and no character is split. Where periodic text has no lowest hash, cuts come every
-    ``max_bytes``.
+    and no character is split. Periodic text, whose lowest hashes tie, is cut into whole periods.
+    No chunk is much longer than ``max_bytes``.
     """
 
     radius: int = 20
@@ -49,9 +49,9 @@ class Chunker:
         # No cut may depend on a neighbouring text, so the first bytes of a text take no part.
         sizes = np.diff(texts.offsets)
         own[ranges(texts.offsets[:-1], np.minimum(sizes, max(radius, WINDOW_BYTES)))] = NEVER
-        lowest = _sliding_minimum(ranks, radius)
-        is_cut = (own < lowest[: len(data)]) & (own < lowest[radius + 1 :][: len(data)])
-        cuts = sorted_distinct(np.concatenate((np.flatnonzero(is_cut), texts.offsets)))
+        lowest = _sliding_minimum(ranks, 2 * radius + 1)
+        minima = np.flatnonzero((own == lowest[: len(data)]) & (own != NEVER))
+        cuts = sorted_distinct(np.concatenate((_thin_ties(minima, radius), texts.offsets)))
 
         n_forced = (np.diff(cuts) - 1) // self.max_bytes
         multiples = ranges(np.ones_like(n_forced), n_forced)
@@ -61,6 +61,13 @@ class Chunker:
         return sorted_distinct(np.concatenate((cuts, forced)))
 
 
+def _thin_ties(minima: np.ndarray, radius: int) -> np.ndarray:
+    """Of each run of minima that tie, keep the first and then one per ``radius`` bytes."""
+    opens_run = np.diff(minima, prepend=-radius - 1) > radius
+    origins = np.maximum.accumulate(minima * opens_run)
+    return minima[opens_run | run_starts((minima - origins) // radius)]
+
+
 def _continues_character(data: np.ndarray) -> np.ndarray:
     return data & 0xC0 == 0x80
 

@@ -61,6 +61,22 @@ def test_periodic_text_is_cut_into_bounded_chunks():
     assert max(len(chunk.encode()) for chunk in chunks_of("日" * 9_000, "a" * 9_000)) <= 259
 
 
+@pytest.mark.parametrize("period", ["=", "日", "of ", "again ", "on and on, "])
+def test_periodic_text_is_cut_alike_whatever_precedes_it(period):
+    known = set(chunks_of(period * 400))
+    for seed in range(20):
+        chunks = chunks_of(f"{prose(seed, 3 + seed % 4)} {period * 300}")
+        assert sum(len(chunk.encode()) for chunk in chunks if chunk not in known) < 128
+        assert len(chunks) < len(period.encode()) * 300 / 15 + 3
+
+
+def test_a_stutter_that_two_documents_share_is_a_passage(spark):
+    texts = [f"{prose(seed, 20)} {'again ' * 51}{prose(-seed, 20)}" for seed in (1, 2)]
+    first, second = sorted(SubstringDedup().apply(documents(spark, texts)).collect())
+    assert first.repeated and first.text == texts[0]
+    assert second.text.count("again") < 15
+
+
 @pytest.mark.parametrize("settings", [{}, NO_BROADCAST])
 def test_repeated_passages_stay_only_where_they_first_occur(spark, settings):
     passages = [prose(1_000 + seed, 51) for seed in range(40)]
