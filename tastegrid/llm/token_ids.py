@@ -1,9 +1,10 @@
 """Turn texts into token ids, encoding each distinct stretch of text only once."""
 
+import re
 from array import array
 from collections.abc import Callable
 from pathlib import Path
-from string import ascii_letters
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,12 @@ from tastegrid.llm.batches import Texts, hashes_of, per_worker, python_values
 # Gives the list of ids of each text in an array. It runs inside tasks.
 Encoder = Callable[[pa.Array], pa.ListArray]
 
-PROBE = "It's 12 o'clock,  naïve\tcafé.\n\nYes; no: maybe! Why? a.b,c ... \r\n\n\n    end\n\n"
+PROBES = (
+    "It's 12 o'clock,  naïve\tcafé.\n\nYes; no: maybe! Why? a.b,c ... \r\n\n\n    end\n\n",
+    " ".join(f"Über{mark}all" for mark in punctuation),
+)
+# Latin, Greek and Cyrillic, in which normalization never joins two letters.
+ALPHABETIC_CODE_POINTS = range(0x530)
 
 
 class Memo:
@@ -70,7 +76,7 @@ class StretchEncoder:
     def __call__(self, strings: pa.Array) -> pa.ListArray:
         texts = Texts.of(strings)
         is_cut = np.ones(len(texts.data) + 1, bool)
-        is_cut[1:-1] = self.may_cut[texts.data[:-1].astype(np.uint16) << 8 | texts.data[1:]]
+        is_cut[1:-1] = self.may_cut.take(texts.data[:-1].astype(np.uint16) << 8 | texts.data[1:])
         is_cut[texts.offsets] = True
         cuts = np.flatnonzero(is_cut)
         stretches = Texts(texts.data, cuts).to_arrow().dictionary_encode()
@@ -82,12 +88,12 @@ class StretchEncoder:
 def tokenizer_encoder(spark: SparkSession, path: str, word_by_word: bool = False) -> Encoder:
     """An encoder from a ``tokenizers`` file. It adds no special tokens, and null counts as empty.
 
-    ``word_by_word`` is several times faster. It is for tokenizers that lower-case, drop white space
-    and never join a letter to the punctuation after it; one that visibly differs is refused.
+    ``word_by_word`` is several times faster. It is for tokenizers that drop white space and never
+    join a letter to the punctuation after it; one that visibly differs is refused.
     """
     definition = Path(path).read_text(encoding="utf-8")
     if word_by_word:
-        whole, cut = (_build(definition, choice)(pa.array([PROBE])) for choice in (False, True))
+        whole, cut = (_build(definition, choice)(pa.array(PROBES)) for choice in (False, True))
         if not whole.equals(cut):
             raise ValueError(f"{path} cannot be applied word by word")
     encoder = per_worker(spark, _build, definition, word_by_word)
@@ -98,17 +104,57 @@ def _build(definition: str, word_by_word: bool) -> StretchEncoder:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+
+    def encode(text: str) -> list[int]:
+        return tokenizer.encode(text, add_special_tokens=False).ids
+
+    if not word_by_word:
+        return StretchEncoder(np.zeros((256, 256), bool), encode)
+    spellings, tokenize = _letter_spellings(tokenizer), tokenizer.model.tokenize
+    if not spellings:
+        return StretchEncoder(_word_cuts(tokenizer), encode)
+    as_word = re.compile(f"[ \n]?([{''.join(map(chr, spellings))}]+)").fullmatch
+
+    def encode_stretch(stretch: str) -> list[int]:
+        # The library spends most of its time preparing text, which for a word is a table lookup.
+        if word := as_word(stretch):
+            return [token.id for token in tokenize(word[1].translate(spellings))]
+        return encode(stretch)
+
+    return StretchEncoder(_word_cuts(tokenizer), encode_stretch)
+
+
+def _word_cuts(tokenizer: Tokenizer) -> np.ndarray:
+    """Allow cuts before white space and between a letter and punctuation, outside added tokens."""
     may_cut = np.zeros((256, 256), bool)
-    may_cut[:, list(b" \t\r\n")] = word_by_word
-    may_cut[np.ix_(list(ascii_letters.encode()), list(b".,;:!?"))] = word_by_word
-    model, added = tokenizer.model, tokenizer.get_added_tokens_decoder().values()
-    has_plain_words = word_by_word and not any(token.content.isalpha() for token in added)
-
-    def encode(stretch: str) -> list[int]:
-        word = stretch.lstrip(" \n")
-        if has_plain_words and word.isascii() and word.isalpha():
-            # The library spends most of its time preparing text, of which such a word needs none.
-            return [token.id for token in model.tokenize(word.lower())]
-        return tokenizer.encode(stretch, add_special_tokens=False).ids
-
-    return StretchEncoder(may_cut, encode)
+    may_cut[:, list(b" \t\r\n")] = True
+    may_cut[np.ix_(list(ascii_letters.encode()), list(punctuation.encode()))] = True
+    for token in _added_tokens(tokenizer):
+        for variant in (token.encode().lower(), token.encode().upper()):
+            may_cut[list(variant[:-1]), list(variant[1:])] = False
+    return may_cut
+
+
+def _letter_spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """How each letter of a word reaches the tokenizer's model, as a table for ``str.translate``.
+
+    Letters that split a word are left out, and all are if a word could hold an added token.
+    """
+    normalizer, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+    if normalizer is None or splitter is None or any(map(str.isalpha, _added_tokens(tokenizer))):
+        return {}
+
+    def prepared(text: str) -> list[str]:
+        return [part for part, _ in splitter.pre_tokenize_str(normalizer.normalize_str(text))]
+
+    letters = filter(str.isalpha, map(chr, ALPHABETIC_CODE_POINTS))
+    alone = {letter: "".join(prepared(letter)) for letter in letters}
+    return {
+        ord(letter): spelling
+        for letter, spelling in alone.items()
+        if prepared(f"a{letter}a") == [f"a{spelling}a"]
+    }
+
+
+def _added_tokens(tokenizer: Tokenizer) -> list[str]:
+    return [token.content for token in tokenizer.get_added_tokens_decoder().values()]
