@@ -18,8 +18,8 @@ class FactorSettings:
         (value - p.q)**2 / 2 + user_l1 * |p|_1 + user_l2 * |p|**2 / 2
                              + item_l1 * |q|_1 + item_l2 * |q|**2 / 2
 
-    In a pass, a vector with few ratings moves by about ``learning_rate`` times its gradient, as
-    it would in stochastic gradient descent. A low rate keeps such vectors from memorizing.
+    At first, a vector with few ratings moves by about ``learning_rate`` times its gradient in a
+    pass, as it would in stochastic gradient descent. A low rate keeps such vectors from memorizing.
     """
 
     rank: int = 10

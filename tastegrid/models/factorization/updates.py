@@ -90,11 +90,12 @@ def best_vectors(
     """Users' vectors given the movies', from their ``gram`` or a design matrix with fewer rows.
 
     Besides the penalties, a pull towards the first vector holds a user to the distance that
-    gradient steps would have covered by this pass. An L1 penalty is met by alternating directions
-    (Boyd et al., 2011).
+    shrinking gradient steps would have covered by this pass. As in AdaGrad, that grows with the
+    square root of the passes, so a long fit does not come to memorize users with few ratings. An
+    L1 penalty is met by alternating directions (Boyd et al., 2011).
     """
     settings, n_rows = turn.settings, n_rows[:, None, None]
-    pull = 1 / (settings.learning_rate * turn.pass_no)
+    pull = 1 / (settings.learning_rate * np.sqrt(turn.pass_no))
     vectors = first_user_vector(settings.rank, turn.mean)[:, None]
     ridge = np.maximum(settings.user_l2 * n_rows + pull, 1e-9)
     target = moments[..., None] + pull * vectors
@@ -114,9 +115,10 @@ def _solver(curvature: np.ndarray, ridge: np.ndarray, is_reused: bool) -> Callab
     """Solves the ridge equations; for a user with few cells in their smaller, dual form."""
     is_dual, flipped = curvature.shape[1] < curvature.shape[2], curvature.swapaxes(1, 2)
     system = (curvature @ flipped if is_dual else curvature) + ridge * np.eye(curvature.shape[1])
-    solve = partial(np.matmul, np.linalg.inv(system)) if is_reused else partial(
-        np.linalg.solve, system
-    )
+    if is_reused:
+        solve = partial(np.matmul, np.linalg.inv(system))
+    else:
+        solve = partial(np.linalg.solve, system)
     if is_dual:
         return lambda target: (target - flipped @ solve(curvature @ target)) / ridge
     return solve

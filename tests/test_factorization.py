@@ -70,7 +70,7 @@ def fit_row_by_row(triples, settings, n_passes):
             yield key, np.array([vectors[other] for other in others]), np.array(values)
 
     for n_done in range(n_passes + 1):
-        pull = 1 / (settings.learning_rate * (n_done + 1))
+        pull = 1 / (settings.learning_rate * (n_done + 1) ** 0.5)
         for key, q, values in rows_of("user"):
             system = q.T @ q + (settings.user_l2 * len(q) + pull) * np.eye(rank)
             vectors[key] = np.linalg.solve(
