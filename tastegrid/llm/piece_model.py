@@ -37,8 +37,8 @@ class PieceModel(NamedTuple):
         model_type = trainer.get(MODEL_TYPE, UNIGRAM)
         if model_type not in (UNIGRAM, BPE) or trainer.get(SPACE_AS_SUFFIX):
             raise ValueError("Only unigram and BPE models with leading spaces are supported")
-        if any(piece.kind in (USER_DEFINED, UNUSED) for piece in pieces):
-            raise ValueError("Models with user-defined or unused pieces are not supported")
+        if any(piece.kind == UNUSED for piece in pieces):
+            raise ValueError("Models with unused pieces are not supported")
         return cls(pieces, model_type == BPE, bool(normalizer.get(ADDS_PREFIX, True)))
 
     def ids_of(self, kind: int) -> dict[str, int]:

@@ -1,11 +1,12 @@
 """Segment text into pieces with a Viterbi search driven by an Aho-Corasick automaton."""
 
+import re
 from collections import deque
 from collections.abc import Iterable, Mapping
 from functools import lru_cache, partial
 from itertools import pairwise
 
-from tastegrid.llm.piece_model import BYTE, NORMAL, UNKNOWN, PieceModel
+from tastegrid.llm.piece_model import BYTE, NORMAL, UNKNOWN, USER_DEFINED, PieceModel
 
 # How far below the worst piece a character outside the vocabulary scores.
 UNKNOWN_PENALTY = 10.0
@@ -54,22 +55,27 @@ class PieceSearch:
     In a unigram model the best path has the highest sum of piece scores. The scores of a BPE model
     only order its merges. There, a sequence is the right one exactly if each two neighbours would
     stay apart when merged on their own, so the search admits only such steps, all at no cost.
+
+    User-defined pieces, such as chat markers, always stay whole: the leftmost, then the longest.
     """
 
     def __init__(self, model: PieceModel):
-        self.ids = model.ids_of(NORMAL)
-        self.scores = {piece: model.pieces[at].score for piece, at in self.ids.items()}
+        learned, markers = model.ids_of(NORMAL), model.ids_of(USER_DEFINED)
+        self.ids = learned | markers
+        self.scores = {piece: model.pieces[at].score for piece, at in learned.items()}
+        longest_first = "|".join(map(re.escape, sorted(markers, key=len, reverse=True)))
+        self.any_marker = re.compile(f"({longest_first})") if markers else None
         self.by_merges = model.by_merges
         self.unknown_score = min(self.scores.values(), default=0.0) - UNKNOWN_PENALTY
         self.byte_ids = {int(text[3:5], 16): at for text, at in model.ids_of(BYTE).items()}
         (self.unknown_id,) = model.ids_of(UNKNOWN).values()
-        self.automaton = Automaton(self.ids)
+        self.automaton = Automaton(learned)
         self.stay_apart = lru_cache(MAX_REMEMBERED_PAIRS)(partial(_stay_apart, self.scores))
 
     def encode(self, text: str) -> list[int]:
         """The ids of a text. Unknown characters become bytes if the model has them."""
         ids = []
-        for piece in self._best_path(text):
+        for piece in self._pieces(text):
             if piece in self.ids:
                 ids.append(self.ids[piece])
             elif self.byte_ids:
@@ -78,6 +84,14 @@ class PieceSearch:
                 ids.append(self.unknown_id)
         return ids
 
+    def _pieces(self, text: str) -> list[str]:
+        if not self.any_marker:
+            return self._best_path(text)
+        pieces = []
+        for place, part in enumerate(self.any_marker.split(text)):
+            pieces += [part] if place % 2 else self._best_path(part)
+        return pieces
+
     def _best_path(self, text: str) -> list[str]:
         automaton, state = self.automaton, 0
         totals, last_pieces = [0.0], [""]

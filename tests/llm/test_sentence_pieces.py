@@ -66,6 +66,17 @@ def test_ids_and_decoded_texts_equal_those_of_the_library(rivals, texts):
     assert [text.lstrip(" ") for text in decoder.decode(ids).to_pylist()] == expected
 
 
+@pytest.mark.parametrize("model_type", [piece_model.UNIGRAM, piece_model.BPE])
+def test_user_defined_pieces_stay_whole_as_in_the_library(model_type):
+    model, rng = handmade_model(model_type, piece_model.USER_DEFINED), random.Random(0)
+    texts = ["".join(rng.choices([*"ab é<s>", "<s>"], k=size % 30)) for size in range(600)]
+    encoder, library = PieceEncoder(model), SentencePieceProcessor(model_proto=model)
+    assert encoder.encode(pa.array(texts)).to_pylist() == list(map(library.encode, texts))
+    marked = encoder.encode(pa.array(["a<s><s> b"]))
+    assert marked.flatten().to_pylist().count(library.piece_to_id("<s>")) == 2
+    assert PieceDecoder(model).decode(marked).to_pylist() == ["a<s><s> b"]
+
+
 def test_whole_texts_round_trip_on_spark(spark, tokenizer_dir):
     path = str(tokenizer_dir / PIECE_MODEL)
     pieces, library = SentencePieces(spark, path), SentencePieceProcessor(model_file=path)
@@ -87,7 +98,7 @@ def test_odd_ids_are_decoded(tokenizer_dir):
     assert decoder.decode(lists).to_pylist() == ["", "", "", " ⁇ " * 3, "�"]
 
 
-@pytest.mark.parametrize("model", [handmade_model(3), handmade_model(1, piece_model.USER_DEFINED)])
+@pytest.mark.parametrize("model", [handmade_model(3), handmade_model(1, piece_model.UNUSED)])
 def test_unsupported_models_are_refused(model):
     with pytest.raises(ValueError):
         piece_model.PieceModel.parse(model)
