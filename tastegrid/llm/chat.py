@@ -70,11 +70,9 @@ class ChatTemplate:
     def segments(self, role: Column, text: Column) -> Column:
         """A turn's header, text, end marker and separator, each as ``(text, loss)``."""
         is_trained = role.isin(*self.trained_roles)
+        header = F.concat(F.lit(self.turn_start), F.url_encode(role), F.lit(self.role_end))
         parts = (
-            (
-                F.concat(F.lit(self.turn_start), F.url_encode(role), F.lit(self.role_end)),
-                F.lit(False),
-            ),
+            (header, F.lit(False)),
             (self.escape(text), is_trained),
             (F.lit(self.turn_end), is_trained & F.lit(self.train_on_turn_end)),
             (F.lit(self.separator), F.lit(False)),

@@ -51,10 +51,8 @@ def _read_back(formatted: DataFrame, template: ChatTemplate) -> DataFrame:
     trained = F.array_join(F.filter("segments", lambda segment: segment["loss"])["text"], "")
     parts = parts.withColumns({"parsed": template.parse(text), "loss": template.unescape(trained)})
     lines = F.transform("parsed", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    contents, is_whole = {
-        "turns": F.array_join(lines, ""),
-        "loss": F.col("loss"),
-    }, F.col("is_whole")
+    contents = {"turns": F.array_join(lines, ""), "loss": F.col("loss")}
+    is_whole = F.col("is_whole")
     return parts.select(
         "conv_id",
         "position",

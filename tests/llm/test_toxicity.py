@@ -38,9 +38,8 @@ def best_segments(scores, origin=0):
     )
     if score <= 0:
         return []
-    before, after = best_segments(scores[:first], origin), best_segments(
-        scores[stop:], origin + stop
-    )
+    before = best_segments(scores[:first], origin)
+    after = best_segments(scores[stop:], origin + stop)
     return [*before, (origin + first, origin + stop, score), *after]
 
 
