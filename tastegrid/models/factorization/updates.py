@@ -1,7 +1,6 @@
 """The arithmetic of one pass, on matrices with a row per user or movie."""
 
-from collections.abc import Callable, Iterator
-from functools import partial
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -9,8 +8,12 @@ import numpy as np
 from tastegrid.models.factorization.settings import Turn
 
 CELLS_AT_ONCE = 8_192
-# The rounds in which a user's vector is fitted and shrunk in turn under an L1 penalty.
-SHRINK_ROUNDS = 6
+# A coordinate may stay at 0 if its slope exceeds the L1 penalty by no more than this share of the
+# user's largest moment. A fit that has not settled within the steps is an error.
+L1_TOLERANCE = 1e-9
+MAX_STEPS_PER_COORDINATE = 100
+# The dual form divides by the ridge. Below this one, it is too imprecise for that tolerance.
+MIN_DUAL_RIDGE = 1e-3
 
 # The expected length of the random part of a movie's first vector.
 START_LENGTH = 0.3
@@ -90,8 +93,7 @@ def best_vectors(
     """Users' vectors given the movies', from their ``gram`` or a design matrix with fewer rows.
 
     Besides the penalties, a pull towards the first vector holds a user to the distance that
-    gradient steps would have covered by this pass. An L1 penalty is met by alternating directions
-    (Boyd et al., 2011).
+    gradient steps would have covered by this pass.
     """
     settings, n_rows = turn.settings, n_rows[:, None, None]
     pull = 1 / (settings.learning_rate * turn.pass_no)
@@ -99,28 +101,72 @@ def best_vectors(
     ridge = np.maximum(settings.user_l2 * n_rows + pull, 1e-9)
     target = moments[..., None] + pull * vectors
     if not settings.user_l1:
-        return _solver(curvature, ridge, is_reused=False)(target)[..., 0]
-
-    solve, limit = _solver(curvature, 2 * ridge, is_reused=True), settings.user_l1 * n_rows / ridge
-    shrinkage = 0
-    for _ in range(SHRINK_ROUNDS):
-        unshrunk = solve(target + ridge * (vectors - shrinkage)) + shrinkage
-        shrinkage = np.clip(unshrunk, -limit, limit)
-        vectors = unshrunk - shrinkage
-    return vectors[..., 0]
-
-
-def _solver(curvature: np.ndarray, ridge: np.ndarray, is_reused: bool) -> Callable:
-    """Solves the ridge equations; for a user with few cells in their smaller, dual form."""
-    is_dual, flipped = curvature.shape[1] < curvature.shape[2], curvature.swapaxes(1, 2)
-    system = (curvature @ flipped if is_dual else curvature) + ridge * np.eye(curvature.shape[1])
-    if is_reused:
-        solve = partial(np.matmul, np.linalg.inv(system))
-    else:
-        solve = partial(np.linalg.solve, system)
-    if is_dual:
-        return lambda target: (target - flipped @ solve(curvature @ target)) / ridge
-    return solve
+        return _solve(curvature, ridge, target)[..., 0]
+    return _solve_sparse(curvature, ridge, target, settings.user_l1 * n_rows)[..., 0]
+
+
+def _solve_sparse(
+    curvature: np.ndarray, ridge: np.ndarray, target: np.ndarray, penalty: np.ndarray
+) -> np.ndarray:
+    """Minimize under an L1 penalty by an active-set search for the signs (Lee et al., 2007).
+
+    Given its signs, a vector follows from ridge equations. It moves towards their solution until a
+    coordinate reaches 0 and leaves. Once it arrives, the coordinates whose slope exceeds the
+    penalty join. If there are none, it is the minimum.
+    """
+    if _is_dual(curvature) and ridge.min() < MIN_DUAL_RIDGE:
+        curvature = gram(curvature)
+    found, pending = np.empty_like(target), np.arange(len(target))
+    # The first coordinate carries the mean rating, so the search starts from its fit alone.
+    first = np.eye(target.shape[1], 1)
+    stiffness = _gram_times(curvature, first)[:, :1] + ridge
+    vectors = first * (target - np.clip(target, -penalty, penalty)) / stiffness
+    signs, has_arrived = np.sign(vectors), np.ones(ridge.shape, bool)
+    limit = penalty + L1_TOLERANCE * np.abs(target).max(axis=1, keepdims=True)
+    for _ in range(MAX_STEPS_PER_COORDINATE * len(first)):
+        slopes = target - _gram_times(curvature, vectors)
+        joins = has_arrived & (signs == 0) & (np.abs(slopes) > limit)
+        signs = np.where(joins, np.sign(slopes), signs)
+        is_open = (joins | ~has_arrived).any(axis=(1, 2))
+        found[pending] = vectors
+        if not is_open.any():
+            return found
+        if not is_open.all():
+            state = (pending, curvature, ridge, target, penalty, limit, vectors, signs)
+            pending, curvature, ridge, target, penalty, limit, vectors, signs = (
+                values[is_open] for values in state
+            )
+
+        is_active = signs != 0
+        active = curvature * is_active.swapaxes(1, 2)
+        if not _is_dual(curvature):
+            active *= is_active
+        goal = _solve(active, ridge, is_active * (target - penalty * signs))
+        crosses = signs * goal < 0
+        reach = np.divide(vectors, vectors - goal, out=np.ones_like(goal), where=crosses)
+        step = reach.min(axis=1, keepdims=True)
+        signs[crosses & (reach == step)] = 0
+        vectors = signs * np.maximum(signs * ((1 - step) * vectors + step * goal), 0)
+        has_arrived = ~crosses.any(axis=1, keepdims=True)
+    raise RuntimeError(f"The L1 fit of {len(pending)} users did not settle.")
+
+
+def _solve(curvature: np.ndarray, ridge: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Solve the ridge equations; for a user with few cells in their smaller, dual form."""
+    diagonal, flipped = ridge * np.eye(curvature.shape[1]), curvature.swapaxes(1, 2)
+    if not _is_dual(curvature):
+        return np.linalg.solve(curvature + diagonal, target)
+    dual = np.linalg.solve(curvature @ flipped + diagonal, curvature @ target)
+    return (target - flipped @ dual) / ridge
+
+
+def _gram_times(curvature: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    product = curvature @ vectors
+    return curvature.swapaxes(1, 2) @ product if _is_dual(curvature) else product
+
+
+def _is_dual(curvature: np.ndarray) -> bool:
+    return curvature.shape[1] < curvature.shape[2]
 
 
 def with_curvatures(users: np.ndarray) -> np.ndarray:

@@ -1,6 +1,7 @@
 """The distributed solver against a row-by-row version, and the models built on it."""
 
 from dataclasses import replace
+from itertools import product
 
 import numpy as np
 import pytest
@@ -14,7 +15,14 @@ from tastegrid.evaluation.factor_tuning import (
     sweep_passes,
     sweep_settings,
 )
-from tastegrid.models.factorization import FactorModel, FactorSettings, Trial, sharing, solver
+from tastegrid.models.factorization import (
+    FactorModel,
+    FactorSettings,
+    Trial,
+    sharing,
+    solver,
+    updates,
+)
 from tastegrid.models.factorization.blocks import Layout
 from tastegrid.models.factorization.settings import Turn
 from tastegrid.models.factorization.updates import best_vectors, first_item_vectors
@@ -137,6 +145,47 @@ def test_a_sparse_user_vector_is_close_to_the_best(n_rows):
     assert (found == 0).any()
 
 
+def best_of_all_signs(system, target, penalty):
+    """The minimum under an L1 penalty, by solving for every pattern of signs."""
+    candidates = []
+    for signs in map(np.array, product((-1, 0, 1), repeat=len(target))):
+        vector, used = np.zeros(len(target)), signs != 0
+        vector[used] = np.linalg.solve(system[used][:, used], (target - penalty * signs)[used])
+        candidates.append(vector)
+    return min(candidates, key=lambda p: p @ system @ p / 2 - target @ p + penalty * abs(p).sum())
+
+
+@pytest.mark.parametrize("n_rows", [1, 3, 40, 5_000])
+def test_light_and_heavy_users_with_low_ratings_get_the_best_sparse_vector(n_rows):
+    rng, turn = np.random.default_rng(SEED), Turn(FactorSettings(5, 0.1, 0.01), -1, 3.5, 20)
+    start, pull = updates.first_user_vector(5, 3.5), 1 / (0.1 * 20)
+    q = start + rng.normal(0, 0.7, (12, n_rows, 5))
+    values = np.clip(1.5 + (q - start) @ rng.normal(0, 0.5, (12, 5, 1)), 0.5, 3)
+    grams, moments = updates.gram(q), (q * values).sum(axis=1)
+    found = best_vectors(q if n_rows < 5 else grams, moments, np.full(12, n_rows), turn)
+    systems, targets = grams + (0.01 * n_rows + pull) * np.eye(5), moments + pull * start
+    best = np.array([best_of_all_signs(*own, 0.1 * n_rows) for own in zip(systems, targets)])
+    np.testing.assert_allclose(found, best, atol=1e-9)
+    assert np.array_equal(found == 0, best == 0) and found[:, 0].all()
+
+
+def test_a_sparse_fit_settles_without_any_ridge():
+    rng, settings = np.random.default_rng(SEED), FactorSettings(30, 1e-4, 0, learning_rate=np.inf)
+    q, values = rng.normal(0, 0.3, (40, 12, 30)), rng.uniform(0.5, 5, (40, 12, 1))
+    q[..., 0] = q[..., -1] = q[..., 0] + 1.8
+    found = best_vectors(q, (q * values).sum(axis=1), np.full(40, 12), Turn(settings, -1, 3.5, 1))
+    slopes = (q * (values - q @ found[..., None])).mean(axis=1)
+    np.testing.assert_allclose(slopes[found != 0], 1e-4 * np.sign(found[found != 0]), atol=1e-7)
+    assert abs(slopes).max() < 1e-4 + 1e-7
+
+
+def test_a_sparse_fit_that_does_not_settle_is_refused(monkeypatch):
+    monkeypatch.setattr(updates, "MAX_STEPS_PER_COORDINATE", 0)
+    turn = Turn(FactorSettings(2, user_l1=0.1), -1, 3.5, 1)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        best_vectors(np.eye(2)[None], np.ones((1, 2)), np.array([2]), turn)
+
+
 def test_a_pass_shuffles_nothing_while_the_movies_can_be_broadcast(messy):
     rows = messy.ratings.selectExpr("*", "rating AS value", "0 AS fold")
     with solver.descent(rows, [Trial(FactorSettings())]) as fit:
