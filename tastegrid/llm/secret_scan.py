@@ -50,22 +50,32 @@ RULES = (
 ENTROPY_KIND = "entropy"
 KINDS = (*(rule.kind for rule in RULES), ENTROPY_KIND)
 
-# Hexadecimal, base 36 in either case, and base 64. A candidate belongs to the first that fits it.
+# Hexadecimal, base 36 in either case, letters of both cases, and base 64. A candidate belongs to
+# the first that fits it.
 CHARACTER_CLASSES = (
     CharacterClass("0-9A-Fa-f", 3.0),
     CharacterClass("0-9A-Z=", 3.6),
     CharacterClass("0-9a-z", 3.7),
+    CharacterClass("A-Za-z", 3.8),
     CharacterClass("0-9A-Za-z+/_=-", 3.9),
 )
 
-# Strings that look random but are not secret: UUIDs, integrity hashes, placeholders, alphabets, and
-# paths or names made of plain words and short numbers.
+# The words and separators of a name in camel case. The shortest words need a vowel.
+NAME_WORDS = (
+    r"(?:(?:[A-Z]?[a-z]{3,}+|[A-Z]?[a-z]?[aeiouy][a-z]?+|[AEIOU][a-z]{1,2}+)(?![a-z])|[/_+-])*+"
+)
+
+# Strings that look random but are not secret: UUIDs, integrity hashes, placeholders, alphabets,
+# paths or names made of plain words and short numbers, names in camel case with at most one
+# acronym, and plain numbers.
 ALLOW_LIST = (
     r"^\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}$",
     r"^sha(1|256|384|512)-",
     r"(?i)example|sample|placeholder|changeme|dummy|xxxxxx",
     r"(?i)abcdefgh|01234567|12345678",
     r"^(?=.*[/_-])[/_-]*+(?:(?:[A-Z]?[a-z]++|[A-Z]++)?[0-9]{0,8}+(?:[/_-]++|$))++$",
+    rf"^(?=.*[a-z][A-Z/_+-]){NAME_WORDS}(?:[A-Z]{{1,5}}(?![a-z]))?{NAME_WORDS}=*$",
+    r"^[^A-Za-z]*+$",
 )
 
 # Candidates hold only the ASCII characters from "+" to "z". Slot 0 counts empty window places.
@@ -109,7 +119,7 @@ class SecretScanner:
         return bind(by_rule, in_order)
 
     def _looks_random(self, candidate: Column) -> Column:
-        suspect = candidate.rlike("[0-9]") & candidate.rlike("[A-Za-z]")
+        suspect = F.lit(True)
         for allowed in self.allow_list:
             suspect &= ~candidate.rlike(allowed)
         threshold = F.coalesce(

@@ -103,6 +103,28 @@ def test_random_strings_are_flagged_by_the_threshold_of_their_class(spark):
     assert [row.secrets for row in found.orderBy("doc_id").collect()] == expected
 
 
+def test_keys_without_a_digit_are_found_and_redacted_but_names_are_not(spark):
+    # These keys are made up for the test.
+    keys = [
+        "zQvXmKpLwRtYnBcJhFdS",
+        "zQvXmKpLwRtYnBczQvXm",
+        "KQMXBZVNWRTPJHGFDSLC",
+        "kqmxbzvnwrtpjhgfdslc",
+        "zQvXmK+pLwRtY/nBcJhFdS==",
+    ]
+    names = [
+        "AbstractSingletonProxyFactoryBean",
+        "convertJSONToBinaryFormat",
+        "org/apache/spark/sql/DataFrameWriter",
+        "QuickBrownFoxJumps" * 5_000,
+    ]
+    docs = documents(spark, [f"é {text}." for text in keys + names])
+    expected = [[(2, 2 + len(key), "entropy")] for key in keys] + [[]] * len(names)
+    assert [row.secrets for row in sorted(SecretScanner().scan(docs).collect())] == expected
+    redacted = [row.text for row in sorted(SecretScanner().redact(docs).collect())]
+    assert redacted == ["é [SECRET]."] * len(keys) + [f"é {name}." for name in names]
+
+
 def test_the_allow_list_spares_candidates_but_not_known_shapes(spark):
     scanner = SecretScanner(allow_list=(*ALLOW_LIST, "^zQ7"))
     found = scanner.scan(documents(spark, [f"{RANDOM_KEY} token={RANDOM_KEY}"]))
