@@ -31,7 +31,7 @@ from tastegrid.llm.batches import (
     struct_of,
 )
 from tastegrid.llm.corpus import broadcast_if_few
-from tastegrid.llm.probminhash import Banding
+from tastegrid.llm.near_duplicates import NearDuplicates
 from tastegrid.llm.scoring_segments import maximal_segments, surprise
 from tastegrid.llm.words import Words
 from tastegrid.sources.folders import Folder
@@ -178,7 +178,7 @@ def _judge(texts: pa.Array, lexicon: Lexicon, calibration: Calibration) -> pa.St
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """The sampled texts with their label, keeping only those that lead all their buckets.
+    """The sampled texts with their label, one per label from each class of ``NearDuplicates``.
 
     Otherwise every word of a much-copied toxic text would look toxic.
     """
@@ -186,16 +186,15 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     labelled = labelled.groupBy("doc_id").agg((F.max("toxic") == 1).alias("toxic"))
     drawn = materialize(labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
     examples = docs.select("doc_id", "text").join(broadcast_if_few(drawn, max_examples), "doc_id")
-    examples = materialize(examples.distinct())
-
-    banding = Banding()
-    sketch = banding.fingerprint("text")["sketch"].alias("sketch")
-    sketches = examples.select("doc_id", "toxic", sketch)
-    buckets = sketches.withColumn("bucket", F.explode_outer(banding.buckets("sketch")))
-    leaders = buckets.groupBy("bucket", "toxic").agg(F.min("doc_id").alias("doc_id"))
-    leaders = leaders.groupBy("doc_id").count().where(F.col("count") >= banding.n_bands)
-    leaders = broadcast_if_few(materialize(leaders.select("doc_id")), max_examples)
-    return examples.join(leaders, "doc_id", "left_semi").select("text", "toxic")
+    # Each text gets a key of its own, so that it is not taken for a copy of others with its id.
+    examples = materialize(examples.distinct().withColumn("key", F.xxhash64("doc_id", "text")))
+
+    classes = NearDuplicates().classes(examples.selectExpr("key AS doc_id", "text"))
+    members = examples.drop("text").join(classes.withColumnRenamed("doc_id", "key"), "key")
+    first = F.min(F.struct("doc_id", "key"))["key"].alias("key")
+    leaders = members.groupBy("class_id", "toxic").agg(first)
+    leaders = broadcast_if_few(materialize(leaders.select("key")), max_examples)
+    return examples.join(leaders, "key", "left_semi").select("text", "toxic")
 
 
 def _count_forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -85,6 +85,15 @@ def test_the_ordinary_words_of_a_much_copied_text_are_no_cues(model):
     assert {cue[:4] for cue in model.cues["cue"].to_pylist()} == {"blor", "snar", "grum"}
 
 
+def test_only_near_copies_with_the_same_label_count_once(spark):
+    distinct = [f"{prose(0, 100)} {prose(seed, 40)}" for seed in range(1, 41)]
+    copies = [distinct[0], edited(distinct[1], 0, 1)]
+    # Id 40 has a text of its own beside its copy, and id 42 is a copy with the other label.
+    docs = documents(spark, [*distinct, *copies, distinct[2], (40, prose(99, 140))])
+    model = ToxicityModel.fit(docs, labels(spark, [(at, int(at < 42)) for at in range(43)]))
+    assert math.exp(model.calibration.prior_log_odds) == pytest.approx((41 + 1) / (1 + 1))
+
+
 def test_every_passage_of_a_long_text_is_found(spark, model):
     passages = ["Blorx, you snarg grumqnew", "snarg é snarg é blorx"]
     text = " ".join([prose(1, 100_000), passages[0], prose(2, 200_000), passages[1]])
