@@ -3,6 +3,7 @@
 Vectors within a checked size are broadcast; beyond it they stay a table and are joined to the
 blocks that need them. Both ways run the same functions and give the same numbers. Sums are added up
 in a tree, so however many blocks rate a movie, no task meets more than ``FAN_IN`` of its rows.
+The tasks at the top of the tree move the vectors, so their sums never leave the executors.
 """
 
 import math
@@ -21,7 +22,6 @@ from tastegrid.operators.lookup import lookup
 from tastegrid.sources.scratch import Scratch, materialize, scratch_scope
 
 MAX_BROADCAST_BYTES = 2**25
-MAX_COLLECTED_BYTES = 2**26
 FAN_IN = 64
 KEY = list(tasks.KEY)
 
@@ -30,10 +30,10 @@ Task = Callable[[pa.Table, pa.Table], pa.Table]
 
 
 class BroadcastVectors:
-    """Shared vectors whose sums take ``n_bytes``, which is within ``MAX_BROADCAST_BYTES``."""
+    """Shared vectors whose sums, and so they themselves, are within ``MAX_BROADCAST_BYTES``."""
 
-    def __init__(self, keys: DataFrame, start: Callable, layout: Layout, n_bytes: int):
-        self._spark, self._layout, self._n_bytes = keys.sparkSession, layout, n_bytes
+    def __init__(self, keys: DataFrame, start: Callable, layout: Layout):
+        self._spark, self._layout = keys.sparkSession, layout
         self._vectors = start(keys.toArrow())
         self._sent = self._spark.sparkContext.broadcast(self._vectors)
 
@@ -50,12 +50,17 @@ class BroadcastVectors:
 
     def absorb(self, sums: DataFrame, move: Task) -> np.ndarray:
         """Move the vectors by the blocks' sums, and return the totals of their errors."""
-        n_left = max(MAX_COLLECTED_BYTES // max(self._n_bytes, 1), 1)
-        sums = _combined(sums, self._layout, n_left).toArrow()
-        self._vectors = move(self._vectors, sums)
+        sent, layout = self._sent, self._layout
+        sums = _combined(sums, layout, FAN_IN)
+        shards = layout.spread(sums.withColumn("block", layout.slot(F.xxhash64("key_id"))))
+        answers = shards.groupBy("block").applyInArrow(
+            lambda own: tasks.move_shard(move, sent.value, own), from_arrow_schema(tasks.MOVED)
+        )
+        moved = answers.toArrow()
+        self._vectors = tasks.with_moved(self._vectors, moved)
         self._sent.destroy()
         self._sent = self._spark.sparkContext.broadcast(self._vectors)
-        return tasks.totals_of(sums, "errors")[1]
+        return tasks.totals_of(moved, "errors")[1]
 
 
 class JoinedVectors:

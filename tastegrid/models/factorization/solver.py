@@ -80,7 +80,7 @@ class Descent:
             keys, start = _with_item_vectors(keys, items, sum(ranks)), tasks.as_shared
         n_bytes = tasks.bytes_of_sums(ranks, n_items, self._n_split)
         if n_bytes <= sharing.MAX_BROADCAST_BYTES:
-            self._shared = sharing.BroadcastVectors(keys, start, layout, n_bytes)
+            self._shared = sharing.BroadcastVectors(keys, start, layout)
         else:
             self._shared = sharing.JoinedVectors(keys, start, layout, self.pieces)
 

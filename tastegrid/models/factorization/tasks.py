@@ -6,7 +6,7 @@ other. Blocks answer with ``SUMS``: a movie's ``gradient``, or the ``totals`` of
 errors.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,7 @@ from tastegrid.models.factorization.settings import Turn
 KEY = {"side": pa.string(), "key_id": pa.int64()}
 SHARED = pa.schema(KEY | {"n": pa.list_(pa.int64()), "factors": pa.list_(pa.float32())})
 SUMS = pa.schema(KEY | {"gradient": pa.list_(pa.float32()), "totals": pa.list_(pa.float64())})
+MOVED = SHARED.append(SUMS.field("totals"))
 SUMMED = {"item": "gradient", "user": "totals", "errors": "totals"}
 
 
@@ -167,6 +168,23 @@ def move_side(side: str, turns: Sequence[Turn], shared: pa.Table, sums: pa.Table
     return pa.concat_tables([other_side, _with_vectors(rows, moved)])
 
 
+def move_shard(move: Callable, shared: pa.Table, sums: pa.Table) -> pa.Table:
+    """Rows of ``MOVED``: the new vectors of the keys in these sums, and the totals of errors."""
+    is_error = pc.equal(sums["side"], "errors")
+    summed = shared.filter(pc.is_in(shared["side"], sums["side"].unique()))
+    parts = [MOVED.empty_table(), move(summed, sums)]
+    if pc.any(is_error).as_py():
+        parts.append(add_up(sums.filter(is_error)).drop_columns("gradient"))
+    return pa.concat_tables(parts, promote_options="default").combine_chunks()
+
+
+def with_moved(shared: pa.Table, moved: pa.Table) -> pa.Table:
+    """The shared vectors, with one side replaced by all shards' rows of ``MOVED``."""
+    moved = as_shared(moved.filter(pc.not_equal(moved["side"], "errors")))
+    others = shared.filter(pc.invert(pc.is_in(shared["side"], moved["side"].unique())))
+    return pa.concat_tables([others, moved.sort_by("key_id")])
+
+
 def _rows_for(shared: pa.Table, side: str, ids: Sequence[int]) -> pa.Table:
     of_side = pc.if_else(pc.equal(shared["side"], side), shared["key_id"], None)
     return shared.take(pc.index_in(ids, of_side))

@@ -99,7 +99,6 @@ def use_layout(monkeypatch, n_blocks, is_joined=False):
     """Fix the number of blocks, split every user above 100 rows, and add sums up in small steps."""
     monkeypatch.setattr(Layout, "choose", lambda *_: Layout(n_blocks, min(n_blocks, 4), 100))
     monkeypatch.setattr(sharing, "FAN_IN", 4)
-    monkeypatch.setattr(sharing, "MAX_COLLECTED_BYTES", 0)
     if is_joined:
         monkeypatch.setattr(sharing, "MAX_BROADCAST_BYTES", 0)
 
@@ -186,7 +185,7 @@ def test_a_sparse_fit_that_does_not_settle_is_refused(monkeypatch):
         best_vectors(np.eye(2)[None], np.ones((1, 2)), np.array([2]), turn)
 
 
-def test_a_pass_shuffles_nothing_while_the_movies_can_be_broadcast(messy):
+def test_a_pass_shuffles_no_ratings_while_the_movies_can_be_broadcast(messy):
     rows = messy.ratings.selectExpr("*", "rating AS value", "0 AS fold")
     with solver.descent(rows, [Trial(FactorSettings())]) as fit:
         fit.run([2])
@@ -197,6 +196,24 @@ def test_a_pass_shuffles_nothing_while_the_movies_can_be_broadcast(messy):
     assert "Exchange" not in above_the_cached_blocks
 
 
+def test_only_moved_vectors_and_errors_are_collected(messy, monkeypatch):
+    use_layout(monkeypatch, 4)
+    rows = messy.ratings.selectExpr("*", "rating AS value", "0 AS fold")
+    collected, to_arrow = [], type(rows).toArrow
+
+    def recorded(table):
+        collected.append(to_arrow(table))
+        return collected[-1]
+
+    with solver.descent(rows, [Trial(FactorSettings(3))]) as fit:
+        monkeypatch.setattr(type(rows), "toArrow", recorded)
+        fit.run([1])
+    moved = [row for table in collected for row in table.to_pylist() if row["side"] != "errors"]
+    assert {row["side"] for row in moved} == {"user", "item"}
+    assert not any(row.get("gradient") or row.get("totals") for row in moved)
+    assert {len(row["factors"]) for row in moved} == {3}
+
+
 def dominated_ratings(spark):
     """One user, one movie and one repeated pair hold a quarter of the rows each."""
     return spark.range(24_000).selectExpr(
