@@ -1,6 +1,7 @@
 """Histograms, boxes, trend curves and sketches against worked examples and brute force."""
 
 import math
+import re
 
 import numpy as np
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tastegrid.functions.dates import rating_week
 from tastegrid.models.additive import AdditiveModel
+from tastegrid.operators import smoothing
 from tastegrid.operators.boxes import box_statistics
 from tastegrid.operators.features import with_release_year
 from tastegrid.operators.sketches import sketch_profile
@@ -17,7 +19,14 @@ from tastegrid.plans.report import write_report
 from tastegrid.queries import effects, exploration
 from tastegrid.session import small_table
 from tastegrid.sources.dataset import Dataset
-from tests.support import assert_matches_sql, bag, rating_table, root_mean_square, sample_dir
+from tests.support import (
+    assert_matches_sql,
+    bag,
+    physical_plan,
+    rating_table,
+    root_mean_square,
+    sample_dir,
+)
 
 
 def tally_of(spark, ratings):
@@ -93,6 +102,17 @@ def test_a_long_series_is_fitted_at_every_point(spark):
     np.testing.assert_allclose(curve.half_band, 1.96 * scatter * np.array(lengths), rtol=1e-9)
 
 
+def test_the_fits_are_spread_over_tasks_without_changing_the_curve(spark, monkeypatch):
+    def trend():
+        return smooth_trend(spark.range(50), F.col("id"), F.sin("id"), n_steps=11)
+
+    spread = trend()
+    curve = spread.collect()
+    assert re.search(r"direct_shuffle_partition_id\(block#\d+\), 8\)", physical_plan(spread))
+    monkeypatch.setattr(smoothing, "N_BLOCKS", 1)
+    np.testing.assert_allclose(curve, trend().collect(), rtol=1e-12)
+
+
 def assert_quartiles_within_tolerance(row, values):
     values, n = np.sort(values), len(values)
     for share, estimate in ((0.25, row.q1), (0.5, row.median), (0.75, row.q3)):
