@@ -39,7 +39,12 @@ class Texts(NamedTuple):
 
 
 def slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
-    """Cut a column of strings or lists into runs of about ``limit`` bytes. Rows stay whole."""
+    """Cut a column of strings or lists into runs of about ``limit`` bytes. Rows stay whole.
+
+    A column of structs is measured by its first field.
+    """
+    if pa.types.is_struct(values.type):
+        values = values.field(0)
     if pa.types.is_list(values.type) or pa.types.is_large_list(values.type):
         sizes = 4 * pc.list_value_length(values).fill_null(0).to_numpy().astype(np.int64)
     else:

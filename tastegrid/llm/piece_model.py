@@ -46,6 +46,12 @@ class PieceModel(NamedTuple):
         return {piece.text: at for at, piece in enumerate(self.pieces) if piece.kind == kind}
 
 
+def without_prefix(serialized: bytes) -> bytes:
+    """The same model, but it puts no space before a text. A later field overrides an earlier."""
+    setting = bytes([ADDS_PREFIX << 3, False])
+    return serialized + bytes([NORMALIZER << 3 | 2, len(setting)]) + setting
+
+
 def _piece(fields: dict) -> Piece:
     (score,) = struct.unpack("<f", fields.get(PIECE_SCORE, bytes(4)))
     return Piece(fields[PIECE_TEXT].decode(), score, fields.get(PIECE_KIND, NORMAL))

@@ -1,8 +1,13 @@
 """Ready-made reports on a corpus folder. Each applies one operator to a whole table."""
 
+import hashlib
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastegrid.llm.batches import python_values, sliced_udf, struct_of
+from tastegrid.llm.clustering import CentroidClustering
 from tastegrid.llm.corpus import Corpus, tokenizer_file
 from tastegrid.llm.decontamination import Decontaminator
 from tastegrid.llm.near_duplicates import NearDuplicates
@@ -12,15 +17,19 @@ from tastegrid.llm.sentence_pieces import SentencePieces
 from tastegrid.llm.spans import total_length
 from tastegrid.llm.stages import PIECE_MODEL, is_held_out, toxicity_model
 from tastegrid.llm.substring_dedup import SubstringDedup
+from tastegrid.llm.token_alignment import LINKS, TokenAligner, group_notation, with_link_scores
 from tastegrid.llm.token_ids import tokenizer_encoder
 from tastegrid.llm.token_records import TokenRecords
+from tastegrid.llm.top_k import ExactTopK
 from tastegrid.llm.toxicity import DEFAULT_THRESHOLD
 from tastegrid.llm.warc_reader import read_pages
 from tastegrid.llm.warc_writer import write_pages
+from tastegrid.operators.lookup import lookup
 from tastegrid.sources.scratch import Scratch
 
 WORD_TOKENIZER, END_ID = "word_bpe_49k.json", 1
-ONE_QUERY_IN = 20
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+ONE_QUERY_IN, ONE_EXACT_QUERY_IN = 20, 100
 
 
 def archived_pages(spark: SparkSession, corpus_dir: str) -> DataFrame:
@@ -134,3 +143,47 @@ def nearest_neighbours(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """For every vector whose id is divisible by 20, the 20 nearest others by inner product."""
     vectors = Corpus(spark, corpus_dir).embeddings
     return NeighbourSearch().search(vectors, vectors.where(F.col("vec_id") % ONE_QUERY_IN == 0))
+
+
+def token_alignments(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """How two tokenizers' tokens line up in each document, and how usual its links are."""
+    aligner = TokenAligner(spark, tokenizer_file(BYTE_TOKENIZER), tokenizer_file(PIECE_MODEL))
+    counted = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_cuts"}
+
+    def digest(alignments: pa.StructArray) -> pa.StructArray:
+        notations = python_values(group_notation(alignments))
+        return struct_of(
+            **{name: alignments.field(of).value_lengths() for name, of in counted.items()},
+            digest=[hashlib.sha256(text).hexdigest() if text else "" for text in notations],
+            links=alignments.field("links"),
+        )
+
+    summary = sliced_udf(digest, f"n_a INT, n_b INT, n_groups INT, digest STRING, links {LINKS}")
+    docs = Corpus(spark, corpus_dir).documents
+    aligned = docs.select("doc_id", summary(aligner.alignment("text")).alias("summary"))
+    return with_link_scores(aligned.select("doc_id", "summary.*")).select(
+        *(F.col(name).cast("long") for name in ("doc_id", *counted)),
+        "n_links",
+        "n_best",
+        "count_sum",
+        F.col("digest").alias("groups_sha256"),
+    )
+
+
+def highest_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """For every vector whose id is divisible by 100, its ten highest integer inner products."""
+    vectors = Corpus(spark, corpus_dir).embeddings
+    return ExactTopK().search(vectors, vectors.where(F.col("vec_id") % ONE_EXACT_QUERY_IN == 0))
+
+
+def centroid_clusters(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each vector's cluster among eight, its distance, the inertias and its centroid's digest."""
+    members, centroids = CentroidClustering().fit(Corpus(spark, corpus_dir).embeddings)
+    components = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    described = centroids.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        centroids.agg(F.sum("inertia")).scalar().alias("inertia"),
+        F.sha2(components, 256).alias("centroid_sha256"),
+    )
+    return lookup(members, described, "cluster")

@@ -12,7 +12,8 @@ ODD_TEXTS = [None, "", " ", "!?", "\0", "one", "É é \U0001f3ac 日本語", "a\
 CLASHING = (
     "node root group label load tile digest sketch class_id n n_rows row place score found spans"
     " secrets token_ids n_tokens start size variant owner block position payload bucket cell rank"
-    " hash origin first_id toxic count _key _salt"
+    " hash origin first_id toxic count _key _salt query_id low high wanted bin point cluster"
+    " distance lot alignment links n_links a_id cue cues rest"
 ).split()
 
 
@@ -41,6 +42,11 @@ def documents(spark, rows):
     return small_table(spark, pairs, "doc_id BIGINT, text STRING")
 
 
+def vectors(spark, rows):
+    """An embedding table from ``(vec_id, embedding)`` pairs."""
+    return small_table(spark, rows, "vec_id BIGINT, embedding ARRAY<FLOAT>")
+
+
 def with_clashing_columns(table):
     """A table with an extra column under every name that an operator might use."""
     return table.selectExpr("*", *(f"'mine' AS `{name}`" for name in CLASHING))

@@ -7,12 +7,7 @@ import pytest
 
 from tastegrid.llm.neighbours import NeighbourSearch
 from tastegrid.llm.stable_hashing import HashFamily, perturbation_sets
-from tastegrid.session import small_table
-from tests.llm.support import with_clashing_columns
-
-
-def vectors(spark, rows):
-    return small_table(spark, rows, "vec_id BIGINT, embedding ARRAY<FLOAT>")
+from tests.llm.support import vectors, with_clashing_columns
 
 
 def test_perturbations_come_nearest_first_and_never_contradict_themselves():
