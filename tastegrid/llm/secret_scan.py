@@ -3,12 +3,13 @@
 Three patterns catch secrets of a known shape. Beyond them, every long run of key-like characters is
 a candidate. A window slides over it, keeping its character counts and Shannon entropy up to date
 from the one character that enters and the one that leaves. The candidate is a secret if some window
-reaches the threshold of its character class and the allow-list does not excuse it.
+that the allow-list does not excuse reaches the threshold of its character class.
 """
 
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -65,28 +66,34 @@ NAME_WORDS = (
     r"(?:(?:[A-Z]?[a-z]{3,}+|[A-Z]?[a-z]?[aeiouy][a-z]?+|[AEIOU][a-z]{1,2}+)(?![a-z])|[/_+-])*+"
 )
 
-# Strings that look random but are not secret: UUIDs, integrity hashes, placeholders, alphabets,
-# paths or names made of plain words and short numbers, names in camel case with at most one
-# acronym, and plain numbers.
+# Strings that look random but are not secret: UUIDs, integrity hashes, paths or names made of plain
+# words and short numbers, names in camel case with at most one acronym, plain numbers, placeholders
+# and alphabets.
 ALLOW_LIST = (
     r"^\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}$",
-    r"^sha(1|256|384|512)-",
-    r"(?i)example|sample|placeholder|changeme|dummy|xxxxxx",
-    r"(?i)abcdefgh|01234567|12345678",
+    r"^sha(1|256|384|512)-.*",
     r"^(?=.*[/_-])[/_-]*+(?:(?:[A-Z]?[a-z]++|[A-Z]++)?[0-9]{0,8}+(?:[/_-]++|$))++$",
     rf"^(?=.*[a-z][A-Z/_+-]){NAME_WORDS}(?:[A-Z]{{1,5}}(?![a-z]))?{NAME_WORDS}=*$",
     r"^[^A-Za-z]*+$",
+    r"(?i)example|sample|placeholder|changeme|dummy|xxxxxx",
+    r"(?i)abcdefgh|01234567|12345678",
 )
+# Any character but those that divide a path or a name into segments.
+IN_SEGMENT = "[^/_-]"
 
 # Candidates hold only the ASCII characters from "+" to "z". Slot 0 counts empty window places.
 FIRST_CODE, N_SLOTS = ord("+") - 1, ord("z") - ord("+") + 2
+# A long candidate is measured in stretches of so many windows, until one of them looks random.
+WINDOWS_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
 class SecretScanner:
     """The settings of a scan. Allow-list entries are Java patterns, searched for in a candidate.
 
-    The allow-list never suppresses what one of ``RULES`` finds.
+    A match excuses the segments that it touches, and with them every window that reaches into one.
+    So a key after ``/samples/`` is still found, and one that ends in ``EXAMPLE`` is not. The
+    allow-list never suppresses what one of ``RULES`` finds.
     """
 
     window: int = 20
@@ -97,7 +104,8 @@ class SecretScanner:
         """Per row, ``doc_id`` and ``secrets``: ``(start, end, kind)`` in code points.
 
         They are ordered by start, then as in ``KINDS``. Secrets of different kinds may overlap.
-        Null and empty texts have none. Repeated rows and null ids are scanned like any other.
+        Null and empty texts have none. Repeated rows and null ids are scanned like any other,
+        texts and candidates of any length are scanned whole, and an empty table gives no rows.
         """
         return docs.select("doc_id", self._secrets(F.length).alias("secrets"))
 
@@ -119,51 +127,83 @@ class SecretScanner:
         return bind(by_rule, in_order)
 
     def _looks_random(self, candidate: Column) -> Column:
-        suspect = F.lit(True)
-        for allowed in self.allow_list:
-            suspect &= ~candidate.rlike(allowed)
-        threshold = F.coalesce(
-            *(F.when(~candidate.rlike(f"[^{c.characters}]"), c.min_entropy) for c in self.classes)
+        parts = F.array(candidate)
+        if self.allow_list:
+            allowed = "|".join(f"(?:{pattern})" for pattern in self.allow_list)
+            excused = f"(?<!{IN_SEGMENT}){IN_SEGMENT}*?(?:{allowed}){IN_SEGMENT}*+"
+            # What is left beside an excused segment may itself be a plain path or name.
+            parts = F.split(candidate, excused)
+            parts = F.flatten(F.transform(parts, lambda part: F.split(part, excused)))
+        long_enough = F.filter(parts, lambda part: F.octet_length(part) >= self.window)
+        return F.exists(long_enough, self._has_random_window)
+
+    def _has_random_window(self, part: Column) -> Column:
+        longest = self.window + WINDOWS_AT_ONCE - 1
+        overlapping = f"(?=(.{{{self.window},{longest}}})).{{1,{WINDOWS_AT_ONCE}}}"
+        stretches = F.regexp_extract_all(part, F.lit(overlapping), 1)
+
+        def reaches(stretch: Column, threshold: Column) -> Column:
+            # With n distinct characters there are at most log2(n) bits, so most padding is skipped.
+            n_distinct = F.size(F.array_distinct(F.split(stretch, "")))
+            is_varied = F.round(F.log2(n_distinct), 9) >= threshold
+            return F.when(is_varied, peak_entropy(stretch, self.window) >= threshold)
+
+        fitting = (F.when(~part.rlike(f"[^{c.characters}]"), c.min_entropy) for c in self.classes)
+        return bind(
+            F.coalesce(*fitting),
+            lambda threshold: F.exists(stretches, lambda stretch: reaches(stretch, threshold)),
         )
-        return F.when(suspect, peak_entropy(candidate, self.window) >= threshold).otherwise(False)
 
 
 def peak_entropy(candidate: Column, window: int) -> Column:
     """The highest Shannon entropy, in bits per character, of any window of a candidate string.
 
     With counts c the entropy is ``log2(window) - sum(c * log2(c)) / window``, and a step of the
-    window changes two terms of that sum. A string shorter than the window scores 0.
+    window changes two terms of that sum. The counts are packed into the bits of a few longs. A
+    string shorter than the window scores 0.
     """
+    bits = window.bit_length()
+    n_lanes = math.ceil(N_SLOTS / (63 // bits))
+    terms = [count * math.log2(count or 1) for count in range(window + 1)]
+    gains = F.lit([after - before for before, after in pairwise(terms)])
+
+    def place_of(slot: Column) -> Column:
+        shift = (slot / n_lanes).cast("int") * bits
+        return F.struct((slot % n_lanes).alias("lane"), shift.alias("shift"))
 
-    def term(count: Column) -> Column:
-        return count * F.log2(F.greatest(count, F.lit(1)))
+    def count_at(counts: Column, place: Column) -> Column:
+        shifted = F.call_function("shiftright", counts[place["lane"]], place["shift"])
+        return shifted.bitwiseAND(2**bits - 1).cast("int")
+
+    def unit(place: Column, lane: Column) -> Column:
+        return F.call_function("shiftleft", (place["lane"] == lane).cast("long"), place["shift"])
 
     def state(counts: Column, mass: Column, least: Column) -> Column:
         return F.struct(counts.alias("counts"), mass.alias("mass"), least.alias("least"))
 
+    def least_mass(now: Column) -> Column:
+        is_full = count_at(now["counts"], place_of(F.lit(0))) == 0
+        return F.least(now["least"], F.when(is_full, now["mass"]))
+
     def slide(now: Column, move: Column) -> Column:
         counts, enters, leaves = now["counts"], move["enters"], move["leaves"]
-        n_leaving = counts[leaves]
-        n_entering = counts[enters] - (enters == leaves).cast("int")
-        mass = now["mass"] + term(n_leaving - 1) - term(n_leaving)
-        mass += term(n_entering + 1) - term(n_entering)
-        moved = F.transform(
-            counts, lambda n, slot: n + (slot == enters).cast("int") - (slot == leaves).cast("int")
-        )
-        is_full = counts[0] <= 1
-        return state(moved, mass, F.least(now["least"], F.when(is_full, mass)))
-
-    def moves(slots: Column) -> Column:
-        behind = F.slice(F.concat(F.array_repeat(F.lit(0), window), slots), 1, F.size(slots))
+        change = gains[count_at(counts, enters)] - gains[count_at(counts, leaves) - 1]
+        mass = now["mass"] + F.when(enters != leaves, change).otherwise(0)
+        moved = F.transform(counts, lambda n, lane: n + unit(enters, lane) - unit(leaves, lane))
+        return state(moved, mass, least_mass(now))
+
+    def moves(places: Column) -> Column:
+        blanks = F.array_repeat(place_of(F.lit(0)), window)
+        behind = F.slice(F.concat(blanks, places), 1, F.size(places))
         return F.zip_with(
-            slots, behind, lambda a, b: F.struct(a.alias("enters"), b.alias("leaves"))
+            places, behind, lambda a, b: F.struct(a.alias("enters"), b.alias("leaves"))
         )
 
     characters = F.regexp_extract_all(candidate, F.lit("."), 0)
-    slots = F.transform(characters, lambda character: F.ascii(character) - FIRST_CODE)
-    most = F.lit(window * math.log2(window))
-    empty = state(F.array_prepend(F.array_repeat(F.lit(0), N_SLOTS - 1), window), most, most)
-    least = F.aggregate(bind(slots, moves), empty, slide)["least"]
+    places = F.transform(characters, lambda character: place_of(F.ascii(character) - FIRST_CODE))
+    most = F.lit(terms[-1])
+    empty = state(F.lit([window, *[0] * (n_lanes - 1)]).cast("array<long>"), most, most)
+    least = F.aggregate(bind(places, moves), empty, slide, least_mass)
     return F.round((most - least) / window, 9)
 
 

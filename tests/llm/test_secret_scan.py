@@ -1,5 +1,6 @@
 """The secret scan against plain Python. Every credential here is made up for the tests."""
 
+import base64
 import math
 import random
 import re
@@ -9,7 +10,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tastegrid.llm.secret_scan import ALLOW_LIST, KINDS, SecretScanner, peak_entropy
+from tastegrid.llm.secret_scan import ALLOW_LIST, KINDS, CharacterClass, SecretScanner, peak_entropy
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import bag, physical_plan
 
@@ -131,6 +132,24 @@ def test_the_allow_list_spares_candidates_but_not_known_shapes(spark):
     assert found.first().secrets == [(39, 71, "assign")]
 
 
+def test_an_allowed_word_excuses_only_its_own_segment(spark):
+    shapes = ["/v1/hooks/{}", "/v1/samples/{}", "sample_{}", "{}-example", "dummy/{}/12345678"]
+    leaky = [shape.format(RANDOM_KEY) for shape in shapes]
+    spared = [f"/v1/hooks/{RANDOM_KEY}EXAMPLE", "x9Example7/org/blog/2019/Quick-fox_jumps-v2"]
+    redacted = SecretScanner().redact(documents(spark, leaky + spared))
+    assert [row.text for row in sorted(redacted.collect())] == ["[SECRET]"] * len(leaky) + spared
+
+
+def test_very_long_candidates_are_scanned_to_their_end(spark):
+    image = base64.b64encode(random.Random(0).randbytes(750_000)).decode()
+    # Only the one window that holds all of this key reaches the threshold.
+    key, scanner = RANDOM_KEY[:20], SecretScanner(classes=(CharacterClass("!-~", 4.3),))
+    texts = [image, *(f"{'Q' * size}{key}Q" for size in (0, 236, 237, 255, 256, 257, 300_000))]
+    found = scanner.scan(documents(spark, [*texts, f"{'Q' * 255}{key[:-1]}{'Q' * 300_000}"]))
+    expected = [[(0, len(text), "entropy")] for text in texts] + [[]]
+    assert [row.secrets for row in sorted(found.collect())] == expected
+
+
 def test_redaction_replaces_secrets_and_touches_nothing_else(spark):
     leaky = f"é password='x-{'0f' * 12}' \U0001f3ac {RANDOM_KEY}"
     redacted = "é password='[SECRET]' \U0001f3ac [SECRET]"
