@@ -6,6 +6,7 @@ for, if those are few. Failing that, the hot keys are salted: adaptive skew hand
 relied on, as it steps aside whenever an aggregation shares the join's partitioning.
 """
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -16,12 +17,16 @@ from tastegrid.sources.scratch import materialize
 
 # The share of rows that is counted to find hot keys. It steers the layout, never the result.
 HOT_KEY_SAMPLE = 0.02
+# Steps of a plan that may emit any amount, and which the planner yet sizes by their input.
+UNSIZED_STEP = re.compile(r"^[\s:+-]*(Generate|MapIn|FlatMap|MapPartitions|\w+UDTF)", re.MULTILINE)
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's size is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Whether the table is known to be within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    plan = table._jdf.queryExecution().optimizedPlan()
+    is_small = int(str(plan.stats().sizeInBytes())) <= limit
+    return is_small and not UNSIZED_STEP.search(plan.treeString())
 
 
 def measured(table: DataFrame) -> DataFrame:
@@ -88,7 +93,8 @@ def _salted_join(
     joined = salted(rows, F.spark_partition_id() % n_salts)
     for table in tables:
         copied = salted(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
-        joined = joined.join(copied, [*keys, "_salt"], how)
+        # Without the hint, the planner would broadcast rows whose size it underrates.
+        joined = joined.join(copied.hint("merge"), [*keys, "_salt"], how)
     return joined
 
 
