@@ -62,6 +62,12 @@ class Folder:
         finally:
             stream.close()
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry of this folder a name that no other has."""
+        (file_system, path), (_, new_path) = ((self / each)._location for each in (name, new_name))
+        if not file_system.rename(path, new_path):
+            raise OSError(f"Could not rename {name} to {new_name} in {self.path}")
+
     def has(self, name: str) -> bool:
         """Whether this folder holds an entry of that name."""
         file_system, path = (self / name)._location

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tastegrid.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+WAREHOUSE_SETTING = "spark.sql.warehouse.dir"
 
 _in_scope: ContextVar[list["Scratch"]] = ContextVar("scratch_in_scope")
 
@@ -61,11 +62,16 @@ def scratch_scope() -> Iterator[None]:
 
 
 def _shared_root(spark: SparkSession) -> str:
+    """The checkpoint folder or, if none is named, the warehouse."""
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
+    warehouse = Folder(spark, spark.conf.get(WAREHOUSE_SETTING).rstrip("/"))
+    if not warehouse.uri().startswith("file:"):
+        return warehouse.path
     if context.master.split("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-    # A local session is one process. Spark makes a folder for it and removes that at the end.
-    return SparkFiles.getRootDirectory()
+    file_system, path = warehouse._location
+    # A local session that was started in a read-only folder still has the one Spark made for it.
+    return warehouse.path if file_system.mkdirs(path) else SparkFiles.getRootDirectory()

@@ -8,8 +8,8 @@ from tests.support import start_session
 
 
 @pytest.fixture(scope="session")
-def spark():
-    return start_session()
+def spark(tmp_path_factory):
+    return start_session(tmp_path_factory.mktemp("shared"))
 
 
 @pytest.fixture(scope="session")

@@ -28,9 +28,11 @@ TABLES = (
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
-def start_session():
+def start_session(shared_folder):
     """A local session. Its time zone is far from UTC, which no result may depend on."""
     settings = {
+        "spark.checkpoint.dir": f"{shared_folder}/checkpoints",
+        "spark.sql.warehouse.dir": f"{shared_folder}/warehouse",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Pacific/Kiritimati",
         "spark.driver.memory": "8g",

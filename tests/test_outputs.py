@@ -4,11 +4,10 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark import SparkFiles
 
 from tastegrid.session import concurrently, small_table
 from tastegrid.sources.outputs import Output, table_digest
-from tastegrid.sources.scratch import CHECKPOINT_SETTING, Scratch, scratch_scope
+from tastegrid.sources.scratch import CHECKPOINT_SETTING, WAREHOUSE_SETTING, Scratch, scratch_scope
 
 
 def test_a_stopped_run_leaves_the_last_result_in_place(spark, tmp_path):
@@ -49,8 +48,7 @@ def test_an_empty_output_and_a_bad_label_are_reported(spark, tmp_path):
 
 def test_a_working_folder_lies_in_the_shared_folder_and_removes_only_itself(spark):
     kept, discarded = Scratch(spark), Scratch(spark)
-    shared = spark.conf.get(CHECKPOINT_SETTING, None) or SparkFiles.getRootDirectory()
-    assert Path(kept.path).parent == Path(shared)
+    assert Path(kept.path).parent == Path(spark.conf.get(CHECKPOINT_SETTING))
     for folder in (kept, discarded):
         folder.write_json("a.json", {})
     discarded.discard()
@@ -66,16 +64,20 @@ def test_a_scope_discards_only_the_working_folders_made_in_it(spark):
     assert before.has("a.json") and not inside.has("a.json")
 
 
-def test_a_local_session_falls_back_on_its_own_folder(spark):
-    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
-    session = SimpleNamespace(sparkContext=context, conf={}, _jvm=spark._jvm, _jsc=spark._jsc)
-    assert Path(Scratch(session).path).parent == Path(SparkFiles.getRootDirectory())
+def without_checkpoint_folder(spark, master, warehouse):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    settings = {WAREHOUSE_SETTING: str(warehouse)}
+    return SimpleNamespace(sparkContext=context, conf=settings, _jvm=spark._jvm, _jsc=spark._jsc)
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_a_local_session_falls_back_on_its_warehouse(spark, tmp_path):
+    session = without_checkpoint_folder(spark, "local[2]", tmp_path / "warehouse")
+    assert Path(Scratch(session).path).parent == tmp_path / "warehouse"
+
+
+def test_a_cluster_must_name_its_shared_folder(spark, tmp_path):
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
-        Scratch(SimpleNamespace(sparkContext=context, conf={}))
+        Scratch(without_checkpoint_folder(spark, "yarn", tmp_path))
 
 
 def test_publishing_frees_the_working_folders_of_all_threads(spark, tmp_path):
