@@ -7,6 +7,7 @@ relied on, as it steps aside whenever an aggregation shares the join's partition
 """
 
 import re
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +20,8 @@ from tastegrid.sources.scratch import materialize
 HOT_KEY_SAMPLE = 0.02
 # Steps of a plan that may emit any amount, and which the planner yet sizes by their input.
 UNSIZED_STEP = re.compile(r"^[\s:+-]*(Generate|MapIn|FlatMap|MapPartitions|\w+UDTF)", re.MULTILINE)
+# The names of working columns, which no column of a caller has.
+KEY, SALT, N_SALTS = (f"_{name}_{uuid.uuid4().hex[:8]}" for name in ("key", "salt", "n_salts"))
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -66,14 +69,20 @@ def lookup_all(
         for table in (table for table, is_small in narrowed if is_small):
             joined = joined.join(F.broadcast(table), keys, how)
         added += [name for table in of_key for name in table.columns if name not in keys]
-    return joined.select(*rows.columns, *added)
+    return joined.select(*map(_quoted, [*rows.columns, *added]))
+
+
+def _quoted(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"
 
 
 def _narrowed(table: DataFrame, rows: DataFrame, keys: list[str]) -> tuple[DataFrame, bool]:
     """The table, cut down if it is large and few keys are asked for, and whether it is small."""
     if fits_broadcast(table):
         return table, True
-    if not fits_broadcast(asked := rows.select(*keys).distinct()):
+    asked = rows.select(*keys).distinct()
+    # The planner only guesses what share of the rows' size their keys take, so those are stored.
+    if not fits_broadcast(asked) or not fits_broadcast(asked := materialize(asked)):
         return table, False
     table = materialize(table.join(F.broadcast(asked), keys, "left_semi"))
     return table, fits_broadcast(table)
@@ -83,18 +92,18 @@ def _salted_join(
     rows: DataFrame, tables: list[DataFrame], keys: list[str], how: str, hot_keys: DataFrame
 ) -> DataFrame:
     """Deal the rows of each hot key over several tasks, and copy its table rows to each."""
-    n_salts = F.coalesce("_n_salts", F.lit(1))
+    n_salts = F.coalesce(N_SALTS, F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        keyed = side.withColumn("_key", F.struct(*keys)).join(hot_keys, "_key", "left")
-        return keyed.select(*side.columns, salt.alias("_salt"))
+        keyed = side.withColumn(KEY, F.struct(*keys)).join(hot_keys, KEY, "left")
+        return keyed.select(*map(_quoted, side.columns), salt.alias(SALT))
 
     # The partition number tells even identical rows apart, and a retried task repeats it.
     joined = salted(rows, F.spark_partition_id() % n_salts)
     for table in tables:
         copied = salted(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
         # Without the hint, the planner would broadcast rows whose size it underrates.
-        joined = joined.join(copied.hint("merge"), [*keys, "_salt"], how)
+        joined = joined.join(copied.hint("merge"), [*keys, SALT], how)
     return joined
 
 
@@ -105,8 +114,8 @@ def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     that both sides of the join see the same ones.
     """
     n_partitions = shuffle_partitions(rows.sparkSession)
-    sample = rows.select(F.struct(*keys).alias("_key")).sample(HOT_KEY_SAMPLE, seed=0)
-    counts = sample.groupBy("_key").count()
+    sample = rows.select(F.struct(*keys).alias(KEY)).sample(HOT_KEY_SAMPLE, seed=0)
+    counts = sample.groupBy(KEY).count()
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    salts = counts.select("_key", F.ceil(share * 2 * n_partitions).cast("int").alias("_n_salts"))
-    return materialize(salts.where(F.col("_n_salts") > 1))
+    salts = counts.select(KEY, F.ceil(share * 2 * n_partitions).cast("int").alias(N_SALTS))
+    return materialize(salts.where(F.col(N_SALTS) > 1))
