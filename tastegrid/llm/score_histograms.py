@@ -1,17 +1,14 @@
-"""Score a block of queries against the vectors of one task, to count the scores or to filter them.
-
-A query has a range of scores from ``low`` to ``high``, and is still ``wanted`` so many results that
-lie in it. The range is cut into bins of equal ``width``.
-"""
+"""Score a block of queries against the vectors of one task, to count the scores or filter them."""
 
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 from tastegrid.llm.vectors import as_matrix
 
-BINS = "query_id BIGINT, bin BIGINT, n BIGINT"
+BINS = "query_id BIGINT, wanted BIGINT, bin BIGINT, n BIGINT"
 SCORES = "query_id BIGINT, vec_id BIGINT, score BIGINT"
 
 QUERIES_AT_ONCE = 128
@@ -24,32 +21,38 @@ def exact_type(reach: float) -> type:
     return np.float32 if reach < 2**24 else np.float64 if reach < 2**53 else np.int64
 
 
-class QueryBlock:
-    """Some queries, from a table of ``query_id, embedding, low, high, width, wanted``."""
+class QueryBlock(NamedTuple):
+    """Queries by ascending id. Each still has ``wanted`` results from ``low`` to ``high``."""
+
+    ids: np.ndarray
+    matrix: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    wanted: np.ndarray
 
-    def __init__(self, queries: pa.Table, dimension: int, dtype: type):
-        self.matrix = as_matrix(queries["embedding"].combine_chunks(), dimension, dtype)
-        self.ids, self.low, self.high, self.width, self.wanted = (
-            queries[name].to_numpy() for name in ("query_id", "low", "high", "width", "wanted")
-        )
+    def widths(self, n_bins: int) -> np.ndarray:
+        """How many scores each bin of a query's range covers."""
+        return (self.high - self.low) // n_bins + 1
 
     def histograms(self, batches: Iterable[pa.RecordBatch], n_bins: int) -> pa.RecordBatch:
         """``BINS``: each query's counts, from its top bin down until they add up to enough.
 
         More vectors can only push the last wanted score up, so the bins below do not matter.
         """
-        counts, floors = np.zeros((len(self.ids), n_bins), np.int64), self.low.copy()
+        counts = np.zeros((len(self.ids), n_bins), np.int64)
+        floors, widths = self.low.copy(), self.widths(n_bins)
         for some, rows, _, scores in self._scores_from(floors, batches):
             inside = scores <= self.high[rows]
             rows, own = rows[inside], counts[some]
-            bins = (scores[inside] - self.low[rows]) // self.width[rows]
+            bins = (scores[inside] - self.low[rows]) // widths[rows]
             np.add.at(counts.ravel(), rows * n_bins + bins, 1)
             is_enough = own[:, ::-1].cumsum(axis=1) >= self.wanted[some, None]
             lowest = np.maximum(is_enough.sum(axis=1) - 1, 0)
             own[np.arange(n_bins) < lowest[:, None]] = 0
-            floors[some] = self.low[some] + lowest * self.width[some]
+            floors[some] = self.low[some] + lowest * widths[some]
         rows, bins = np.nonzero(counts)
-        return pa.record_batch({"query_id": self.ids[rows], "bin": bins, "n": counts[rows, bins]})
+        queries = {"query_id": self.ids[rows], "wanted": self.wanted[rows]}
+        return pa.record_batch(queries | {"bin": bins, "n": counts[rows, bins]})
 
     def finalists(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """``SCORES``: all above a query's ``low``, and the wanted smallest ids of those at it."""

@@ -10,12 +10,13 @@ task sends on about k rows per query, however many vectors tie.
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastegrid.llm.score_histograms import BINS, SCORES, QueryBlock, exact_type
-from tastegrid.llm.vectors import fixed_point, length_of, one_per_id
+from tastegrid.llm.vectors import as_matrix, fixed_point, length_of, one_per_id
 from tastegrid.sources.scratch import Scratch, scratch_scope
 
 # The widest range of scores, from minus this to plus this, still has a 64-bit length.
@@ -53,91 +54,74 @@ class ExactTopK:
         Short vectors end in zeros, so an empty one scores 0. An empty table gives no rows. Vectors
         so long that a score might not fit 64 bits raise ``ValueError``.
         """
-        spark = vectors.sparkSession
-        result = Scratch(spark)
+        result = Scratch(vectors.sparkSession)
         with scratch_scope():
-            (vectors, extent), (queries, asked) = map(self._stored, (vectors, queries))
+            vectors, extent = self._stored(vectors)
             radius, dimension = (extent["radius"] or 0) * LENGTH_SLACK, extent["dimension"] or 1
-            reach = radius * (asked["radius"] or 0) + 1
-            if max(reach, radius, asked["radius"] or 0) >= MAX_REACH:
-                raise ValueError(f"Scores at scale {self.scale} might not fit 64 bits")
-
-            scan = _Scan(vectors, dimension, exact_type(reach))
             per_block = max(self.block_bytes // (8 * (dimension + self.n_bins)), 1)
-            n_blocks = asked["n_rows"] // per_block + 1
-            for block in range(n_blocks):
-                some = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)) == block)
-                with scratch_scope():
-                    ranges = self._located(scan, self._widest_ranges(some, radius))
-                    result.write(f"block-{block}", self._ranked(scan, ranges))
+            n_blocks = queries.count() // per_block + 1
+            lot = F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks))
+            for number in range(n_blocks):
+                block = self._widest_ranges(queries.where(lot == number), dimension, radius)
+                rows = np.arange(len(block.ids))
+                while len(rows):
+                    rows = self._narrow(vectors, block, rows)
+                result.write(f"block-{number}", self._ranked(vectors, block))
         return result.read("block-*")
 
-    def _stored(self, table: DataFrame) -> tuple[DataFrame, dict]:
-        rows = one_per_id(table).withColumn("embedding", fixed_point("embedding", self.scale))
+    def _in_fixed_point(self, table: DataFrame) -> DataFrame:
+        return one_per_id(table).withColumn("embedding", fixed_point("embedding", self.scale))
+
+    def _stored(self, vectors: DataFrame) -> tuple[DataFrame, dict]:
         extent = {"dimension": F.max(F.size("embedding")), "radius": F.max(length_of("embedding"))}
-        return Scratch(table.sparkSession).write_with_totals("vectors", rows, extent)
+        folder = Scratch(vectors.sparkSession)
+        return folder.write_with_totals("vectors", self._in_fixed_point(vectors), extent)
 
-    def _widest_ranges(self, queries: DataFrame, radius: float) -> DataFrame:
+    def _widest_ranges(self, queries: DataFrame, dimension: int, radius: float) -> QueryBlock:
         """No score exceeds the product of two lengths."""
-        reach = F.ceil(length_of("embedding") * radius)
-        return queries.select(
-            F.col("vec_id").alias("query_id"),
-            "embedding",
-            (-reach).alias("low"),
-            reach.alias("high"),
-            F.lit(self.k).cast("long").alias("wanted"),
-            F.lit(True).alias("is_open"),
+        cut = self._in_fixed_point(queries).select("vec_id", F.slice("embedding", 1, dimension))
+        ids, lists = (own.combine_chunks() for own in cut.toArrow().sort_by("vec_id").columns)
+        matrix = as_matrix(lists, dimension, np.int64)
+        lengths = np.linalg.norm(matrix, axis=1)
+        furthest = max(radius, 1) * lengths.max(initial=1) + 1
+        if furthest >= MAX_REACH:
+            raise ValueError(f"Scores at scale {self.scale} might not fit 64 bits")
+        reach, wanted = np.ceil(radius * lengths).astype(np.int64), np.full(len(ids), self.k)
+        matrix = matrix.astype(exact_type(furthest))
+        return QueryBlock(ids.to_numpy(), matrix, -reach, reach, wanted)
+
+    def _narrow(self, vectors: DataFrame, block: QueryBlock, rows: np.ndarray) -> np.ndarray:
+        """Cut some ranges down to the bin of the last wanted score; return those still crowded.
+
+        A query without such a bin has fewer than k candidates, and keeps its range.
+        """
+        n_bins, some = self.n_bins, QueryBlock(*(field[rows] for field in block))
+        bins = _scan(vectors, some, lambda own, batches: [own.histograms(batches, n_bins)], BINS)
+        bins = bins.repartition("query_id").groupBy("query_id", "wanted", "bin")
+        downwards = Window.partitionBy("query_id").orderBy(F.desc("bin"))
+        chosen = (
+            bins.agg(F.sum("n").alias("n"))
+            .withColumn("left", F.col("wanted") + F.col("n") - F.sum("n").over(downwards))
+            .where(F.col("left").between(1, F.col("n")))
+            .select("query_id", "bin", "n", "left")
         )
+        ids, bin_no, n_in_bin, left = map(np.asarray, chosen.toArrow().columns)
 
-    def _located(self, scan: "_Scan", ranges: DataFrame) -> DataFrame:
-        """Narrow each range down to the kth score. Only the open ranges are scanned again."""
-        n_bins, totals = self.n_bins, {"n_open": 1}
-        while totals["n_open"]:
-            ranges = ranges.withColumn("width", F.expr(f"(high - low) DIV {n_bins} + 1"))
-            bins = scan.run(
-                ranges.where("is_open"), lambda block, own: [block.histograms(own, n_bins)], BINS
-            )
-            ranges, totals = Scratch(ranges.sparkSession).write_with_totals(
-                "ranges", self._narrowed(ranges, bins), {"n_open": F.count_if("is_open")}
-            )
-        return ranges
-
-    def _narrowed(self, ranges: DataFrame, bins: DataFrame) -> DataFrame:
-        """Replace each range by the bin of its last wanted score. Without one, all are wanted."""
-        downwards = Window.partitionBy("query_id").orderBy(F.desc("bin"))
-        bins = bins.groupBy("query_id", "bin").agg(F.sum("n").alias("n"))
-        bins = bins.withColumn("n_above", F.sum("n").over(downwards) - F.col("n"))
-        chosen = bins.join(ranges.select("query_id", "wanted"), "query_id")
-        chosen = chosen.where("n_above < wanted AND wanted <= n_above + n").drop("wanted")
-
-        low = F.col("low") + F.col("bin") * F.col("width")
-        wanted = F.col("wanted") - F.col("n_above")
-        is_crowded = (F.col("width") > 1) & (F.col("n") > wanted + self.n_spare)
-        narrowed = {
-            "low": F.coalesce(low, "low"),
-            "high": F.least(low + F.col("width") - 1, "high"),
-            "wanted": F.coalesce(wanted, "wanted"),
-            "is_open": F.coalesce(is_crowded, F.lit(False)),
-        }
-        return ranges.join(chosen, "query_id", "left").withColumns(narrowed).select(ranges.columns)
-
-    def _ranked(self, scan: "_Scan", ranges: DataFrame) -> DataFrame:
+        rows = np.searchsorted(block.ids, ids)
+        widths = block.widths(n_bins)[rows]
+        block.low[rows] += bin_no * widths
+        block.high[rows] = np.minimum(block.high[rows], block.low[rows] + widths - 1)
+        block.wanted[rows] = left
+        return np.sort(rows[(widths > 1) & (n_in_bin > left + self.n_spare)])
+
+    def _ranked(self, vectors: DataFrame, block: QueryBlock) -> DataFrame:
         order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        finalists = scan.run(ranges, QueryBlock.finalists, SCORES)
+        finalists = _scan(vectors, block, QueryBlock.finalists, SCORES)
         ranked = finalists.withColumn("rank", F.row_number().over(order))
         return ranked.where(F.col("rank") <= self.k).select("query_id", "rank", "vec_id", "score")
 
 
-@dataclass(frozen=True)
-class _Scan:
-    """The stored vectors, and the number type that scores them exactly."""
-
-    vectors: DataFrame
-    dimension: int
-    dtype: type
-
-    def run(self, ranges: DataFrame, one_pass: Pass, schema: str) -> DataFrame:
-        """Broadcast a block of queries with their ranges, and make a pass over all vectors."""
-        context = self.vectors.sparkSession.sparkContext
-        sent = context.broadcast((ranges.toArrow(), self.dimension, self.dtype))
-        return self.vectors.mapInArrow(lambda own: one_pass(QueryBlock(*sent.value), own), schema)
+def _scan(vectors: DataFrame, block: QueryBlock, one_pass: Pass, schema: str) -> DataFrame:
+    """Broadcast a block of queries with their ranges, and make a pass over all vectors."""
+    sent = vectors.sparkSession.sparkContext.broadcast(tuple(block))
+    return vectors.mapInArrow(lambda batches: one_pass(QueryBlock(*sent.value), batches), schema)
