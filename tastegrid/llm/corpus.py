@@ -75,6 +75,11 @@ def broadcast_if_few(ids: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(ids) if n_rows <= MAX_BROADCAST_IDS else ids
 
 
+def text_digest() -> Column:
+    """A key that equal texts share, and no others. Null counts as empty."""
+    return F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
+
+
 def with_text(docs: DataFrame, text: Column) -> DataFrame:
     """Replace the texts, and recount ``n_chars`` if the table has it."""
     docs = docs.withColumn("text", text)

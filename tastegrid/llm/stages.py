@@ -1,7 +1,8 @@
 """The stages that turn raw documents into training tokens.
 
 A stage takes a session, the documents kept so far, and the corpus folder for its side tables.
-Every stage accepts nulls, repeated rows, empty tables and extra columns, as its operator describes.
+Every stage reads whole texts of any length, passes extra columns on whatever their names, and
+turns an empty table into an empty one.
 """
 
 from collections.abc import Callable, Sequence
@@ -52,27 +53,45 @@ def toxicity_model(corpus: Corpus) -> ToxicityModel:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
-    """Drop the documents that the corpus's toxicity model rejects. Null and empty texts stay."""
+    """Drop the documents that the corpus's toxicity model rejects.
+
+    Each row is judged by its own text, repeated or not and with or without an id. Null and empty
+    texts stay, and so do all others if the labels teach no cue.
+    """
     return toxicity_model(Corpus(spark, corpus_dir)).drop_toxic(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
-    """Keep one document of each group of copies. Null and empty texts form one such group."""
+    """Keep the document with the smallest id of each group of copies.
+
+    Null and empty texts form one such group. Of rows that share an id one stays, and rows without
+    an id all do.
+    """
     return NearDuplicates().keep_one_per_class(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
-    """Drop documents with a twentieth of their words in benchmark passages. Wordless ones stay."""
+    """Drop documents with a twentieth of their words in benchmark passages.
+
+    Each row is judged by itself. Null, empty and wordless texts stay, and all do if the benchmark
+    is empty.
+    """
     return Decontaminator(Corpus(spark, corpus_dir).benchmark).drop_contaminated(docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
-    """Replace every secret with a placeholder and recount ``n_chars``. Null texts stay null."""
+    """Replace every secret with a placeholder and recount ``n_chars``.
+
+    Every row stays, repeated or not. Null and empty texts are unchanged.
+    """
     return SecretScanner().redact(docs)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
-    """Add ``token_ids`` and ``n_tokens``, replacing columns so named. A null text has no tokens."""
+    """Add ``token_ids`` and ``n_tokens``, replacing columns so named.
+
+    Every row stays, repeated or not. Null and empty texts have no tokens.
+    """
     pieces = SentencePieces(spark, tokenizer_file(PIECE_MODEL))
     encoded = docs.withColumn("token_ids", pieces.encode("text"))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))

@@ -4,41 +4,40 @@ Labelled examples give the log-odds of each word and word stem, smoothed by a Di
 Those that are significantly toxic are cues; all other words share one small negative score. A
 linear scan finds every maximal scoring segment of a text, so an insult is not diluted by a long
 clean text around it, and extreme-value statistics say how unlikely those segments are in clean text
-of that length. Scoring needs no shuffle.
+of that length. Every significant cue counts. Scoring needs no shuffle while they can be broadcast.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.llm.batches import (
     distinct_pairs,
     lists_by_row,
     owners_of,
-    per_worker,
     release_memory,
-    sliced_udf,
     slices,
     sorted_distinct,
     struct_of,
 )
 from tastegrid.llm.corpus import broadcast_if_few
+from tastegrid.llm.cue_table import Cues, Lexicon, forms_of
 from tastegrid.llm.near_duplicates import NearDuplicates
 from tastegrid.llm.scoring_segments import maximal_segments, surprise
+from tastegrid.llm.spans import bind
 from tastegrid.llm.words import Words
+from tastegrid.session import small_table
 from tastegrid.sources.folders import Folder
 from tastegrid.sources.scratch import Scratch, materialize, scratch_scope
 
-# A word also counts under its first so many characters, which lets rare inflections share evidence.
-STEM_LENGTHS = (4, 5, 6, 7)
 # A cue must be this strong and this well attested. A few may be flukes: those are rare words with
 # modest scores, and it takes several close together to make a passage.
 MIN_LOG_ODDS, MIN_GAIN, MAX_CHANCE_CUES = 1.5, 6.0, 20
@@ -47,9 +46,8 @@ MAX_EXPECTED = 0.05
 DEFAULT_THRESHOLD = 0.7
 
 MODEL_FILE = "toxicity.json"
-CUES = pa.schema({"cue": pa.string(), "log_odds": pa.float64()})
 PASSAGE = "STRUCT<start: INT, end: INT, log_odds: DOUBLE, expected: DOUBLE>"
-VERDICT = f"score DOUBLE, passages ARRAY<{PASSAGE}>"
+VERDICT = f"score DOUBLE, passages ARRAY<{PASSAGE}>, is_suspect BOOLEAN"
 
 
 class Calibration(NamedTuple):
@@ -65,90 +63,74 @@ class Calibration(NamedTuple):
     rate: float = 1.0
     shape: float = 1.0
 
+    def weight(self, evidence: np.ndarray) -> np.ndarray:
+        """What a text adds to the prior log-odds, given minus the log of its p-value."""
+        return math.log(self.shape) + (1 - self.shape) * evidence
+
     def probability(self, evidence: np.ndarray) -> np.ndarray:
-        """The chance of being toxic, given minus the log of the p-value."""
-        log_odds = self.prior_log_odds + math.log(self.shape) + (1 - self.shape) * evidence
-        return 1 / (1 + np.exp(-log_odds))
+        """The chance of being toxic."""
+        return 1 / (1 + np.exp(-self.prior_log_odds - self.weight(evidence)))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A table of ``cue`` and ``log_odds``, in which stems end in ``*``, and its calibration."""
+    """Cues with their log-odds, and the calibration of their scores."""
 
-    cues: pa.Table
+    cues: Cues
     calibration: Calibration
 
     @classmethod
     def fit(
-        cls,
-        docs: DataFrame,
-        labels: DataFrame,
-        max_examples: int = 500_000,
-        max_cues: int = 200_000,
-        prior: float = 1.0,
+        cls, docs: DataFrame, labels: DataFrame, max_examples: int = 500_000, prior: float = 1.0
     ) -> "ToxicityModel":
         """Learn from the texts that ``labels`` marks as ``toxic`` 0 or 1; others are ignored.
 
         At most ``max_examples`` ids are drawn, by hash, and near copies among them count once. An
-        id with both labels is toxic. The model keeps the ``max_cues`` most significant cues, which
-        bounds its broadcast. ``prior`` is the Dirichlet pseudo-count per word. Without examples of
-        both kinds there are no cues, and every text scores the smoothed share of toxic examples.
+        id with both labels is toxic. ``prior`` is the Dirichlet pseudo-count per word. Without
+        examples of both kinds, as with empty tables, there are no cues, and every text scores the
+        smoothed share of toxic examples.
         """
+        folder = Scratch(docs.sparkSession)
         with scratch_scope():
             examples = _examples(docs, labels, max_examples)
-            cues = _cues(examples, max_cues, prior)
+            cues = Cues.write(_cues(examples, prior), folder)
             return cls(cues, _calibration(examples, cues))
 
     @classmethod
     def load(cls, folder: Folder) -> "ToxicityModel":
         """A model that was saved to this folder."""
         saved = folder.read_json(MODEL_FILE)
-        return cls(pa.table(saved["cues"], CUES), Calibration(**saved["calibration"]))
+        return cls(Cues(folder.read("cues"), saved["n_bytes"]), Calibration(**saved["calibration"]))
 
     def save(self, folder: Folder) -> None:
-        """Write the model to a folder, as one JSON document."""
-        saved = {"calibration": self.calibration._asdict(), "cues": self.cues.to_pydict()}
+        """Copy the model to a folder."""
+        saved = {"calibration": self.calibration._asdict(), "n_bytes": self.cues.n_bytes}
+        folder.write("cues", self.cues.table)
         folder.write_json(MODEL_FILE, saved)
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Per row: ``doc_id``, ``score`` from 0 to 1, and all significant ``passages``.
+        """Per row, repeated or not: ``doc_id``, ``score`` from 0 to 1, and its ``passages``.
 
-        Only the text counts, whatever its length; null and empty texts get the lowest score. A
-        passage has its span, its ``log_odds`` and how many as strong are ``expected`` by chance.
+        Only the text counts, whatever its length; null and empty texts get the lowest score. Each
+        significant passage has its span, its ``log_odds`` and how many as strong are ``expected``
+        by chance. An empty table gives no rows.
         """
-        verdict = self._verdict(docs.sparkSession).alias("verdict")
-        return docs.select("doc_id", verdict).select("doc_id", "verdict.*")
+        rows, verdict = self._judged(docs.select("doc_id", "text"))
+        judged = rows.select("doc_id", verdict.alias("verdict"))
+        return judged.select("doc_id", "verdict.score", "verdict.passages")
 
     def drop_toxic(self, docs: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-        """The rows that score below the threshold, unchanged."""
-        return docs.where(self._verdict(docs.sparkSession)["score"] < threshold)
-
-    def _verdict(self, spark: SparkSession) -> Column:
-        lexicon, calibration = per_worker(spark, Lexicon, self.cues), self.calibration
-        return sliced_udf(lambda texts: _judge(texts, lexicon(), calibration), VERDICT)("text")
-
-
-class Lexicon:
-    """Looks words up among the cues."""
-
-    def __init__(self, cues: pa.Table):
-        self.cues = cues["cue"].combine_chunks().cast(pa.string())
-        self.log_odds = np.append(cues["log_odds"].to_numpy(), 0.0)
-
-    def scores(self, words: Words) -> np.ndarray:
-        """The log-odds of each word's strongest cue, or 0 if it has none."""
-        found = [pc.index_in(forms, self.cues).fill_null(-1).to_numpy() for forms in _forms(words)]
-        return self.log_odds[np.array(found)].max(axis=0)[words.ids]
+        """Drop the rows whose own words raise their score to the threshold; keep the rest as is.
 
+        A high share of toxic examples condemns no text. So null and empty texts always stay, and a
+        model without cues drops nothing.
+        """
+        rows, verdict = self._judged(docs)
+        is_toxic = bind(verdict, lambda own: own["is_suspect"] & (own["score"] >= threshold))
+        return rows.where(~is_toxic).drop(*rows.columns[len(docs.columns) :])
 
-def _forms(words: Words) -> Iterator[pa.Array]:
-    """The vocabulary, then its stems of each length; null where a word is too short."""
-    vocabulary = words.vocabulary.cast(pa.binary()).view(pa.string())
-    yield vocabulary
-    lengths = pc.utf8_length(vocabulary)
-    for length in STEM_LENGTHS:
-        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(vocabulary, 0, length), "*", "")
-        yield pc.if_else(pc.greater_equal(lengths, length), stems, None)
+    def _judged(self, docs: DataFrame) -> tuple[DataFrame, Column]:
+        return self.cues.apply(docs, partial(_judge, calibration=self.calibration), VERDICT)
 
 
 def _judge(texts: pa.Array, lexicon: Lexicon, calibration: Calibration) -> pa.StructArray:
@@ -174,6 +156,7 @@ def _judge(texts: pa.Array, lexicon: Lexicon, calibration: Calibration) -> pa.St
     return struct_of(
         score=calibration.probability(evidence),
         passages=lists_by_row(words.rows_of(firsts), found, len(texts)),
+        is_suspect=calibration.weight(evidence) > 0,
     )
 
 
@@ -204,7 +187,7 @@ def _count_forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words = Words.of(batch["text"][part])
             is_toxic = batch["toxic"][part].to_numpy(zero_copy_only=False)
             rows, used = distinct_pairs(owners_of(words.offsets), words.ids)
-            for forms in _forms(words):
+            for forms in forms_of(words):
                 forms = forms.dictionary_encode(null_encoding="encode")
                 texts, found = distinct_pairs(rows, forms.indices.to_numpy()[used])
                 cells = 2 * found + is_toxic[texts]
@@ -214,7 +197,7 @@ def _count_forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     release_memory()
 
 
-def _cues(examples: DataFrame, max_cues: int, prior: float) -> pa.Table:
+def _cues(examples: DataFrame, prior: float) -> DataFrame:
     clean, toxic = F.col("clean"), F.col("toxic")
     counts = examples.mapInArrow(_count_forms, "cue STRING, clean BIGINT, toxic BIGINT")
     counts = counts.groupBy("cue").agg(F.sum(clean).alias("clean"), F.sum(toxic).alias("toxic"))
@@ -222,7 +205,7 @@ def _cues(examples: DataFrame, max_cues: int, prior: float) -> pa.Table:
         "counts", counts, {"clean": F.sum(clean), "toxic": F.sum(toxic)}
     )
     if not (totals["clean"] and totals["toxic"]):
-        return CUES.empty_table()
+        return small_table(examples.sparkSession, [], "cue STRING, log_odds DOUBLE")
 
     # The prior is split between the classes in proportion to their size, so no evidence means 0.
     share = totals["toxic"] / (totals["clean"] + totals["toxic"])
@@ -234,30 +217,28 @@ def _cues(examples: DataFrame, max_cues: int, prior: float) -> pa.Table:
     # Chance gives a gain in log-likelihood of log(n) to fewer than one in n words.
     least_gain = max(math.log(totals["n_rows"] / MAX_CHANCE_CUES), MIN_GAIN)
     significant = counts.where((gain >= least_gain) & (log_odds >= MIN_LOG_ODDS))
-    strongest = significant.orderBy(gain.desc(), "cue").limit(max_cues)
-    return strongest.select("cue", log_odds.alias("log_odds")).toArrow()
+    return significant.select("cue", log_odds.alias("log_odds"))
 
 
-def _calibration(examples: DataFrame, cues: pa.Table) -> Calibration:
-    lexicon = per_worker(examples.sparkSession, Lexicon, cues)
+def _tally(texts: pa.Array, lexicon: Lexicon) -> pa.StructArray:
+    words = Words.of(texts)
+    scores = lexicon.scores(words)
+    per_text = [scores[start:stop] for start, stop in pairwise(words.offsets)]
+    return struct_of(
+        words=np.diff(words.offsets),
+        cues=np.array([np.count_nonzero(own) for own in per_text]),
+        log_odds=np.array([own.sum() for own in per_text]),
+    )
 
-    def tally(texts: pa.Array) -> pa.StructArray:
-        words = Words.of(texts)
-        scores = lexicon().scores(words)
-        per_text = [scores[start:stop] for start, stop in pairwise(words.offsets)]
-        return struct_of(
-            words=np.diff(words.offsets),
-            cues=np.array([np.count_nonzero(own) for own in per_text]),
-            log_odds=np.array([own.sum() for own in per_text]),
-        )
 
-    tallies = sliced_udf(tally, "words BIGINT, cues BIGINT, log_odds DOUBLE")("text")
-    tallies = examples.select("toxic", tallies.alias("tally")).groupBy("toxic")
+def _calibration(examples: DataFrame, cues: Cues) -> Calibration:
+    rows, tally = cues.apply(examples, _tally, "words BIGINT, cues BIGINT, log_odds DOUBLE")
+    tallies = rows.select("toxic", tally.alias("tally")).groupBy("toxic")
     sums = [F.sum(f"tally.{name}").alias(name) for name in ("words", "cues", "log_odds")]
     totals = {row.toxic: row for row in tallies.agg(F.count("*").alias("texts"), *sums).collect()}
     toxic, clean = totals.get(True), totals.get(False)
     prior_log_odds = math.log((toxic.texts + 1 if toxic else 1) / (clean.texts + 1 if clean else 1))
-    if not len(cues):
+    if not cues.n_bytes:
         return Calibration(prior_log_odds)
 
     plain = [(kind.words - kind.cues + 1) / (kind.words + 1) for kind in (toxic, clean)]

@@ -2,18 +2,20 @@
 
 import math
 import random
+from collections import Counter
 from itertools import accumulate, combinations
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from tastegrid.llm import cue_table
 from tastegrid.llm.scoring_segments import maximal_segments, surprise
 from tastegrid.llm.toxicity import ToxicityModel
 from tastegrid.session import small_table
 from tastegrid.sources.folders import Folder
-from tests.llm.support import ODD_TEXTS, documents, edited, prose, with_clashing_columns
-from tests.support import bag
+from tests.llm.support import ODD_TEXTS, documents, edited, prose, with_clashing_columns, words_of
+from tests.support import NO_BROADCAST, bag, session_settings
 
 INSULTS = ["blorx", "snarg", *(f"grumq{ending}" for ending in prose(0, 200).split())]
 
@@ -43,6 +45,45 @@ def best_segments(scores, origin=0):
     return [*before, (origin + first, origin + stop, score), *after]
 
 
+def forms(word):
+    return {word, *(f"{word[:size]}*" for size in range(4, 8) if len(word) >= size)}
+
+
+def plain_cues(toxic, clean):
+    bad, good = (
+        Counter(form for text in texts for form in set().union(*map(forms, words_of(text))))
+        for texts in (toxic, clean)
+    )
+    share, least_gain = bad.total() / (bad + good).total(), max(math.log(len(bad + good) / 20), 6)
+    for form in bad:
+        sides = [(bad[form], share), (good[form], 1 - share)]
+        gain = sum(n * math.log(n / (bad[form] + good[form]) / part) for n, part in sides if n)
+        log_odds = math.log((bad[form] / share + 1) / (good[form] / (1 - share) + 1))
+        if gain >= least_gain and log_odds >= 1.5:
+            yield form, log_odds
+
+
+def plain_scores(toxic, clean, texts):
+    """The whole model for distinct examples, with Python loops and a search of all segments."""
+    cues = dict(plain_cues(toxic, clean))
+
+    def cued(*some):
+        words = (word for text in some for word in words_of(text))
+        return [max(cues.get(form, 0) for form in forms(word)) for word in words]
+
+    bad, good = cued(*toxic), cued(*clean)
+    plain = [(own.count(0) + 1) / (len(own) + 1) for own in (bad, good)]
+    background = math.log(plain[0] / plain[1])
+    rise, fall = (sum(score or background for score in own) / len(own) for own in (bad, good))
+    shape = 1 / (1 + rise * len(bad) / len(toxic))
+    for own in map(cued, texts):
+        by_chance = math.log(max(fall**2 / rise * len(own), 1))
+        segments = best_segments([score or background for score in own])
+        chance = math.exp(-surprise([score - by_chance for *_, score in segments]))
+        odds = (len(toxic) + 1) / (len(clean) + 1) * shape * chance ** (shape - 1)
+        yield odds / (1 + odds)
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     texts = [insulting(seed) if seed % 5 == 0 else prose(seed, 150) for seed in range(1, 401)]
@@ -75,6 +116,31 @@ def test_held_out_texts_are_told_apart(spark, model):
         assert score > 0.9 if doc_id % 2 else score < 0.1
 
 
+def test_scores_equal_a_plain_fit_whether_cues_are_joined_or_broadcast(spark, monkeypatch):
+    toxic, clean = list(map(insulting, range(60))), [prose(seed, 150) for seed in range(60, 300)]
+    marks = labels(spark, [(at, int(at < 60)) for at in range(300)])
+    texts = [*ODD_TEXTS, "blorx", "blorx", f"{prose(7, 99)} snarg", *map(insulting, (400, 401))]
+    docs = with_clashing_columns(documents(spark, texts))
+    with monkeypatch.context() as patch:
+        patch.setattr(cue_table, "MAX_BROADCAST_BYTES", 0)
+        model = ToxicityModel.fit(documents(spark, toxic + clean), marks)
+        with session_settings(spark, NO_BROADCAST):
+            joined, kept = sorted(model.score(docs).collect()), bag(model.drop_toxic(docs))
+    assert dict(model.cues.table.collect()) == pytest.approx(dict(plain_cues(toxic, clean)))
+    assert [row.score for row in joined] == pytest.approx(list(plain_scores(toxic, clean, texts)))
+    assert joined == sorted(model.score(docs).collect())
+    assert kept == bag(model.drop_toxic(docs)) and len(ODD_TEXTS) <= kept.total() < len(texts)
+
+
+def test_no_text_is_dropped_for_the_share_of_toxic_examples_alone(spark, model):
+    docs = documents(spark, [*(prose(seed, 30) for seed in range(9)), *ODD_TEXTS])
+    cueless = ToxicityModel.fit(docs, labels(spark, [(0, 1), (1, 1), (2, 1)]))
+    gloomy = ToxicityModel(model.cues, model.calibration._replace(prior_log_odds=9))
+    for judge in (cueless, gloomy):
+        assert min(row.score for row in judge.score(docs).collect()) > 0.7
+        assert bag(judge.drop_toxic(docs)) == bag(docs)
+
+
 def test_a_saved_model_gives_the_same_scores(spark, model, tmp_path):
     folder, docs = Folder(spark, str(tmp_path)), documents(spark, [insulting(1), prose(1, 99)])
     model.save(folder)
@@ -82,7 +148,7 @@ def test_a_saved_model_gives_the_same_scores(spark, model, tmp_path):
 
 
 def test_the_ordinary_words_of_a_much_copied_text_are_no_cues(model):
-    assert {cue[:4] for cue in model.cues["cue"].to_pylist()} == {"blor", "snar", "grum"}
+    assert {row.cue[:4] for row in model.cues.table.collect()} == {"blor", "snar", "grum"}
 
 
 def test_only_near_copies_with_the_same_label_count_once(spark):
