@@ -1,8 +1,10 @@
 """Find each query's nearest vectors by inner product, with multiprobe p-stable hashing.
 
-The buckets of all tables are dealt into cells of bounded size, and a crowded bucket over several.
-A query travels only to the cells that hold buckets it probes. There its candidates from all tables
-are merged and scored exactly, and each cell sends on no more than the best k.
+Each vector lives in one cell of bounded size, beside those that share its bucket in the first
+table. A cell keeps all tables for its own vectors, and a directory says which cells have a bucket.
+A query travels only to those with buckets that it probes. There its candidates from all tables are
+merged before they are scored exactly, so no pair is scored twice. A cell with many visitors is
+copied into several tiles, and each tile sends on no more than the best k per query.
 """
 
 from collections.abc import Callable
@@ -10,27 +12,26 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tastegrid.llm.batches import sliced_udf
-from tastegrid.llm.reranking import MATCHES, as_matrix, best_matches
+from tastegrid.llm.reranking import MATCHES, VECTORS_AT_ONCE, best_matches
 from tastegrid.llm.stable_hashing import HashFamily
+from tastegrid.llm.vectors import as_matrix, length_of, one_per_id
 from tastegrid.operators.lookup import lookup
 from tastegrid.session import task_count
 from tastegrid.sources.scratch import Scratch, materialize, materialize_counted, scratch_scope
 
-# A bucket is cut into pieces so that a cell holds at least this many.
-PIECES_PER_CELL = 8
-
 
 @dataclass(frozen=True)
 class NeighbourSearch:
     """Searches ``n_tables`` tables with ``n_probes`` buckets each.
 
     Bucket width and hashes per table are fitted so that ``target_recall`` of the true neighbours
-    are found for a sample of at most ``sample_queries`` queries. Every vector is indexed.
+    are found for a sample of at most ``sample_queries`` queries. Every vector is indexed. A tile
+    has up to about ``cell_bytes`` of vectors and ``tile_queries`` queries, which change no result.
     """
 
     k: int = 20
@@ -39,6 +40,7 @@ class NeighbourSearch:
     target_recall: float = 0.96
     sample_queries: int = 200
     cell_bytes: int = 32 << 20
+    tile_queries: int = 8_192
     seed: int = 0
 
     def search(self, vectors: DataFrame, queries: DataFrame) -> DataFrame:
@@ -47,7 +49,8 @@ class NeighbourSearch:
         The score is the inner product in double precision, and ties go to the smaller id. No query
         finds its own id. One whose buckets hold fewer than k vectors is searched exhaustively. Rows
         without an id, and vectors that are null, zero, or hold null or non-finite numbers, take no
-        part. Of rows that share an id the smallest vector counts. Short vectors end in zeros.
+        part. Of rows that share an id the smallest vector counts. Short vectors end in zeros. An
+        empty table gives no rows.
         """
         result = Scratch(vectors.sparkSession)
         with scratch_scope():
@@ -67,8 +70,7 @@ class _Index:
     """The usable vectors, stored, and the search among them under any hash family."""
 
     def __init__(self, vectors: DataFrame, settings: NeighbourSearch):
-        norm = F.aggregate("embedding", F.lit(0.0), lambda total, x: F.hypot(total, x))
-        extents = {"dimension": F.max(F.size("embedding")), "radius": F.max(norm)}
+        extents = {"dimension": F.max(F.size("embedding")), "radius": F.max(length_of("embedding"))}
         self.vectors, totals = Scratch(vectors.sparkSession).write_with_totals(
             "vectors", _usable(vectors), extents
         )
@@ -94,50 +96,70 @@ class _Index:
 
     def nearest(self, queries: DataFrame, family: HashFamily) -> DataFrame:
         """The best k of each query among the buckets that it probes."""
-        k, dimension = self.settings.k, family.dimension
-        n_entries = max(self.n_vectors * family.n_tables, 1)
-        per_cell = self.settings.cell_bytes / (8 * dimension)
-        n_cells = task_count(queries.sparkSession, n_entries, per_cell / 8, per_cell)
-
-        entries = _hashed(self.vectors, family.buckets, dimension)
-        needed = F.ceil(F.count("*") / n_entries * n_cells * PIECES_PER_CELL)
-        sizes = entries.groupBy("bucket").agg(F.least(needed, F.lit(n_cells)).alias("n_pieces"))
-        crowded = materialize(sizes.where("n_pieces > 1"))
-
-        def in_cells(rows: DataFrame, buckets: DataFrame, pieces: Column) -> GroupedData:
-            placed = lookup(buckets, crowded, "bucket").withColumn("piece", pieces)
-            cell = (F.pmod("bucket", F.lit(n_cells)) + F.col("piece")) % n_cells
-            visits = placed.groupBy("vec_id", cell.cast("int").alias("cell"))
-            visits = visits.agg(F.collect_list("bucket").alias("buckets")).join(rows, "vec_id")
-            return visits.repartitionById(n_cells, "cell").groupBy("cell")
-
-        n_pieces = F.coalesce("n_pieces", F.lit(1))
-        one_piece = F.pmod(F.xxhash64("vec_id"), n_pieces)
-        all_pieces = F.explode(F.sequence(F.lit(0), n_pieces - 1))
-        stored = in_cells(self.vectors, entries, one_piece)
-        asking = in_cells(queries, _hashed(queries, family.probes, dimension), all_pieces)
-        matches = stored.cogroup(asking).applyInArrow(
-            lambda cell, visitors: best_matches(cell, visitors, k, dimension),
+        k = self.settings.k
+        held, asking = (side.groupBy("tile") for side in self.tiles(queries, family))
+        matches = held.cogroup(asking).applyInArrow(
+            lambda cell, visitors: best_matches(cell, visitors, k, family),
             from_arrow_schema(MATCHES),
         )
         order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        ranked = matches.withColumn("rank", F.dense_rank().over(order)).where(F.col("rank") <= k)
-        return ranked.select("query_id", "rank", "vec_id", "score").distinct()
+        ranked = matches.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+        return ranked.select("query_id", "rank", "vec_id", "score")
+
+    def tiles(self, queries: DataFrame, family: HashFamily) -> tuple[DataFrame, DataFrame]:
+        """The vectors and the queries of each tile, both as ``tile, vec_id, embedding``."""
+        spark, per_cell = queries.sparkSession, self.settings.cell_bytes / (8 * family.dimension)
+        n_cells = task_count(spark, self.n_vectors, per_cell / 16, per_cell)
+        if family.n_hashes:
+            cells, visits = self._by_directory(queries, family, n_cells)
+        else:
+            cells = self.vectors.withColumn("cell", F.pmod(F.xxhash64("vec_id"), F.lit(n_cells)))
+            every_cell = F.explode(F.sequence(F.lit(0), F.lit(n_cells - 1)))
+            visits = queries.select("vec_id", every_cell.alias("cell"))
+
+        n_copies = F.ceil(F.count("*") / self.settings.tile_queries).alias("n_copies")
+        copies, totals = Scratch(spark).write_with_totals(
+            "copies", visits.groupBy("cell").agg(n_copies), {"most": F.max("n_copies")}
+        )
+
+        def in_tiles(rows: DataFrame, copy: Column) -> DataFrame:
+            tile = (F.col("copy") * n_cells + F.col("cell")).cast("int").alias("tile")
+            tiled = rows.withColumn("copy", copy).select(tile, "vec_id", "embedding")
+            return tiled.repartitionById(n_cells * (totals["most"] or 1), "tile")
+
+        every_copy = F.explode(F.sequence(F.lit(0), F.col("n_copies") - 1))
+        one_copy = F.pmod(F.xxhash64("vec_id"), F.col("n_copies"))
+        held = in_tiles(lookup(cells, copies, "cell", "inner"), every_copy)
+        return held, in_tiles(lookup(visits, copies, "cell").join(queries, "vec_id"), one_copy)
+
+    def _by_directory(
+        self, queries: DataFrame, family: HashFamily, n_cells: int
+    ) -> tuple[DataFrame, DataFrame]:
+        """The vectors with their ``cell``, and each ``vec_id`` of a query with the cells to visit.
+
+        Cells are equal ranges of the first table, so a crowded bucket runs over several.
+        """
+        hashed = self.vectors.withColumn("buckets", _buckets(family.buckets, family.dimension))
+        ranges = hashed.repartitionByRange(n_cells, F.col("buckets")[0], F.xxhash64("vec_id"))
+        cells = materialize(ranges.withColumn("cell", F.spark_partition_id() % n_cells))
+        entries = cells.select(F.explode("buckets").alias("bucket"), "cell")
+        directory = materialize(entries.groupBy("bucket").agg(F.collect_set("cell").alias("cells")))
+
+        probed = F.explode_outer(_buckets(family.probes, family.dimension)).alias("bucket")
+        found = lookup(queries.select("vec_id", probed), directory, "bucket", "inner")
+        visits = found.select("vec_id", F.explode("cells").alias("cell")).distinct()
+        return cells, materialize(visits)
 
 
 def _usable(table: DataFrame) -> DataFrame:
-    is_finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
-    rows = table.select(F.col("vec_id").cast("long"), "embedding").dropna()
-    rows = rows.where(is_finite & F.exists("embedding", lambda x: x != 0))
-    return rows.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    return one_per_id(table.where(F.exists("embedding", lambda x: x != 0)))
 
 
-def _hashed(rows: DataFrame, to_buckets: Callable, dimension: int) -> DataFrame:
-    """One row of ``vec_id`` and ``bucket`` for each bucket that a function gives a vector."""
+def _buckets(to_buckets: Callable, dimension: int) -> Column:
+    """The array of buckets that a function gives each ``embedding``."""
 
     def apply(vectors: pa.ListArray) -> pa.ListArray:
         buckets = to_buckets(as_matrix(vectors, dimension))
         return pa.array(list(buckets.reshape(len(vectors), -1)))
 
-    buckets = sliced_udf(apply, "ARRAY<BIGINT>", limit=2048 * dimension)("embedding")
-    return rows.select("vec_id", F.explode_outer(buckets).alias("bucket"))
+    return sliced_udf(apply, "ARRAY<BIGINT>", limit=4 * dimension * VECTORS_AT_ONCE)("embedding")

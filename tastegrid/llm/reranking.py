@@ -1,46 +1,39 @@
 """Score the candidates of queries exactly, within one cell of a hash index."""
 
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
-from tastegrid.llm.batches import offsets_of, ranges, sorted_distinct
+from tastegrid.llm.stable_hashing import HashFamily
+from tastegrid.llm.vectors import as_matrix
 
 MATCHES = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
-QUERIES_AT_ONCE = 4096
+# Hashing takes several kilobytes per vector, so it is done for so many at a time.
+VECTORS_AT_ONCE = 512
 # Candidates are gathered in portions that stay in the processor's cache.
 NUMBERS_AT_ONCE = 1 << 14
 
 
-def as_matrix(vectors: pa.ListArray, dimension: int) -> np.ndarray:
-    """Vectors as rows of doubles, padded with zeros or cut to the dimension of the index."""
-    sizes = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(sizes), max(dimension, sizes.max(initial=0))))
-    matrix[np.arange(matrix.shape[1]) < sizes[:, None]] = vectors.flatten().to_numpy()
-    return np.ascontiguousarray(matrix[:, :dimension])
-
-
-def best_matches(stored: pa.Table, queries: pa.Table, k: int, dimension: int) -> pa.Table:
-    """Each query's best k in a cell. Both tables have ``vec_id, embedding, buckets``."""
-    if not len(stored):
+def best_matches(stored: pa.Table, queries: pa.Table, k: int, family: HashFamily) -> pa.Table:
+    """Each query's best k in a cell. Both tables have ``vec_id`` and ``embedding``."""
+    if not len(stored) or not len(queries):
         return MATCHES.empty_table()
-    cell, batches = Cell(stored, dimension), queries.to_batches(QUERIES_AT_ONCE)
+    cell, batches = Cell(stored, family), queries.to_batches(VECTORS_AT_ONCE)
     return pa.Table.from_batches((cell.answer(some, k) for some in batches if len(some)), MATCHES)
 
 
 class Cell:
-    """Vectors by ascending id, and for each bucket the rows that lie in it."""
+    """Vectors by ascending id, and for each bucket of every table the rows that lie in it."""
 
-    def __init__(self, stored: pa.Table, dimension: int):
+    def __init__(self, stored: pa.Table, family: HashFamily):
         (stored,) = stored.sort_by("vec_id").combine_chunks().to_batches()
-        self.ids = stored["vec_id"].to_numpy()
-        self.vectors = as_matrix(stored["embedding"], dimension)
-        buckets = stored["buckets"].flatten().to_numpy()
-        order = np.argsort(buckets)
-        self.buckets = buckets[order]
-        self.rows = stored["buckets"].value_parent_indices().to_numpy()[order].astype(np.int32)
+        self.ids, self.family = stored["vec_id"].to_numpy(), family
+        self.vectors = as_matrix(stored["embedding"], family.dimension)
+        portions = np.split(self.vectors, range(VECTORS_AT_ONCE, len(stored), VECTORS_AT_ONCE))
+        buckets = np.concatenate(list(map(family.buckets, portions))).ravel()
+        order = np.argsort(buckets, kind="stable")
+        self.buckets, self.rows = buckets[order], order // family.n_tables
 
     def answer(self, queries: pa.RecordBatch, k: int) -> pa.RecordBatch:
         """The ``MATCHES`` of some queries."""
@@ -48,18 +41,23 @@ class Cell:
         return pa.record_batch(list(map(np.concatenate, columns)), MATCHES)
 
     def _matches(self, queries: pa.RecordBatch, k: int) -> Iterator[tuple[np.ndarray, ...]]:
-        probed = queries["buckets"].flatten().to_numpy()
-        starts = np.searchsorted(self.buckets, probed)
-        sizes = np.searchsorted(self.buckets, probed, "right") - starts
-        bounds = pairwise(offsets_of(queries["buckets"].value_lengths().to_numpy()))
-        vectors = as_matrix(queries["embedding"], self.vectors.shape[1])
-        for query_id, query, (first, stop) in zip(queries["vec_id"].to_numpy(), vectors, bounds):
-            candidates = sorted_distinct(self.rows[ranges(starts[first:stop], sizes[first:stop])])
+        vectors = as_matrix(queries["embedding"], self.family.dimension)
+        probed = self.family.probes(vectors).reshape(len(vectors), -1)
+        for query_id, query, buckets in zip(queries["vec_id"].to_numpy(), vectors, probed):
+            candidates = self._merged(buckets)
             candidates = candidates[self.ids[candidates] != query_id]
             scores = self._scores(candidates, query)
             best = _largest(scores, k)
             yield np.full(len(best), query_id), self.ids[candidates[best]], scores[best]
 
+    def _merged(self, buckets: np.ndarray) -> np.ndarray:
+        """The rows that lie in any of some buckets, each once."""
+        starts, stops = (np.searchsorted(self.buckets, buckets, end) for end in ("left", "right"))
+        is_met = np.zeros(len(self.ids), bool)
+        for start, stop in np.column_stack((starts, stops))[starts < stops].tolist():
+            is_met[self.rows[start:stop]] = True
+        return np.flatnonzero(is_met)
+
     def _scores(self, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
         """Unlike a matrix product, this sums every pair in the same order, so ties stay ties."""
         scores, step = np.empty(len(rows)), NUMBERS_AT_ONCE // len(query) + 1

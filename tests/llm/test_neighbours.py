@@ -5,7 +5,8 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from tastegrid.llm.neighbours import NeighbourSearch
+from tastegrid.llm.neighbours import NeighbourSearch, _Index
+from tastegrid.llm.reranking import Cell, best_matches
 from tastegrid.llm.stable_hashing import HashFamily, perturbation_sets
 from tests.llm.support import vectors, with_clashing_columns
 
@@ -53,6 +54,27 @@ def test_recall_and_exact_scores(spark, shape):
     assert len(recalls) == 150 and np.mean(recalls) >= 0.9
 
 
+def test_tiles_stay_bounded_and_score_each_colliding_pair_once(spark, monkeypatch):
+    matrix = np.random.default_rng(2).normal(size=(1_000, 8)).astype(np.float32).astype(float)
+    settings = NeighbourSearch(cell_bytes=1 << 18, tile_queries=100)
+    index = _Index(vectors(spark, enumerate(matrix.tolist())), settings)
+    family = replace(index.exhaustive, n_tables=6, n_probes=4, n_hashes=4)
+    few, many = (
+        [side.toArrow() for side in index.tiles(index.vectors.where(f"vec_id < {n}"), family)]
+        for n in (100, 500)
+    )
+    for before, after in zip(few, many):
+        assert np.bincount(after["tile"]).max() <= 1.25 * np.bincount(before["tile"]).max()
+
+    scored, scores = [], Cell._scores
+    monkeypatch.setattr(Cell, "_scores", lambda *own: scored.append(len(own[1])) or scores(*own))
+    for tile in np.unique(many[1]["tile"]):
+        best_matches(*(side.filter(np.equal(side["tile"], tile)) for side in many), 20, family)
+    buckets = family.buckets(matrix)
+    collides = np.array([np.isin(buckets, own).any(axis=1) for own in family.probes(matrix[:500])])
+    assert sum(scored) == collides.sum() - collides.trace() < 500 * 999
+
+
 def test_odd_vectors_ties_and_too_few_candidates(spark):
     unusable = [None, [], [0, -0.0], [1, None], [1, float("nan")], [float("-inf"), 1]]
     rows = [
