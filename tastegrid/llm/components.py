@@ -17,23 +17,34 @@ from tastegrid.operators.lookup import lookup
 from tastegrid.sources.scratch import materialize, materialize_counted
 
 LINKS = "node BIGINT, root BIGINT"
+LINKS_PER_TASK = 1_000_000
 
 
-def connected_components(links: DataFrame, links_per_task: int = 1_000_000) -> DataFrame:
+def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Each ``node`` with the smallest node of its component as ``root``; roots are left out.
 
     ``links`` has the two ends of each link as its only columns, in either order and never null.
     """
-    links = links.toDF("node", "root")
-    while True:
-        links, n_links = materialize_counted(links)
-        if not n_links:
-            return links
+    return components_of_stored(*materialize_counted(links.toDF("node", "root")), links_per_task)
+
+
+def components_of_stored(
+    links: DataFrame, n_links: int, links_per_task: int = LINKS_PER_TASK
+) -> DataFrame:
+    """The ``connected_components`` of ``LINKS`` that are stored and counted already."""
+    while n_links:
         dealt = links.coalesce(n_links // links_per_task + 1)
         stars = materialize(dealt.mapInArrow(partial(_contract, links_per_task), LINKS))
         if _are_disjoint(stars):
             return stars
-        links = _small_star(materialize(_large_star(stars)))
+        links, n_links = materialize_counted(_small_star(materialize(_large_star(stars))))
+    return links
+
+
+def members_of(components: DataFrame) -> DataFrame:
+    """Each ``node`` of some components, the roots included, with its root as ``group``."""
+    nodes = F.explode(F.array("node", "root")).alias("node")
+    return components.select(F.col("root").alias("group"), nodes).distinct()
 
 
 def _contract(limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,9 +5,13 @@ of a group, never tests members that are connected already, and emits only the l
 
 1. Each block is settled by itself. A few members visit a second block, which ties the blocks of a
    large family of copies together at linear cost.
-2. In a group of several blocks, the members outside its largest class meet all other blocks.
+2. In a group of several blocks, the strays meet all other blocks. They are the members outside its
+   largest class or, if those are fewer, the anchors that every matching pair has one of.
+
+With many blocks of strays the second step is quadratic, so callers can have such groups back.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import pairwise
@@ -19,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.llm.batches import release_memory, whole_groups
-from tastegrid.llm.components import LINKS, connected_components
+from tastegrid.llm.components import LINKS, components_of_stored
 from tastegrid.operators.lookup import lookup
 from tastegrid.sources.scratch import Scratch, materialize, materialize_counted
 
@@ -36,32 +40,68 @@ class PairTest(Protocol):
         """Whether a pair that passed the screen does match."""
 
 
-def link_groups(
-    members: DataFrame, payloads: DataFrame, make_test: Callable[[pa.Array], PairTest]
-) -> DataFrame:
-    """The ``connected_components`` of the pairs that share a group and pass a test.
+class GroupLinks:
+    """Enough of the pairs that share a group and pass a test to connect all that do.
+
+    ``members`` has ``group``, ``node``, ``is_anchor`` and ``load``, the share of a block that the
+    node fills. ``payloads`` has ``node`` and the ``payload`` that the test is made from.
 
-    ``members`` has ``group``, ``node`` and ``load``, the share of a block that the node fills.
-    ``payloads`` has ``node`` and the ``payload`` that the test is made from.
+    ``links`` are the tested pairs. Groups with over ``max_stray_blocks`` of strays are left after
+    the first step; ``crowded`` has their ``group, node, load``, or is None.
     """
-    sizes = members.groupBy("group").agg(
-        F.count("*").alias("n"), F.ceil(F.sum("load")).alias("n_blocks")
-    )
-    sizes, totals = Scratch(members.sparkSession).write_with_totals(
-        "sizes", sizes.where("n > 1").drop("n"), {"most_blocks": F.max("n_blocks")}
-    )
-    members = materialize(lookup(members, sizes, "group", "inner"))
 
-    def links_in(tiles: DataFrame) -> DataFrame:
-        rows = tiles.join(payloads, "node").repartition("tile")
+    def __init__(
+        self,
+        members: DataFrame,
+        payloads: DataFrame,
+        make_test: Callable[[pa.Array], PairTest],
+        max_stray_blocks: float = math.inf,
+    ):
+        self._payloads, self._make_test, self._n_links = payloads, make_test, 0
+        self.links = self.crowded = self._classes = None
+        sizes = members.groupBy("group").agg(
+            F.count("*").alias("n"), F.ceil(F.sum("load")).alias("n_blocks")
+        )
+        sizes, totals = Scratch(members.sparkSession).write_with_totals(
+            "sizes", sizes.where("n > 1").drop("n"), {"most_blocks": F.max("n_blocks")}
+        )
+        members = materialize(lookup(members, sizes, "group", "inner"))
+        self._test(_own_blocks(members))
+        if (totals["most_blocks"] or 0) > 1:
+            self._settle_strays(members.where("n_blocks > 1"), max_stray_blocks)
+
+    def add(self, links: DataFrame) -> None:
+        """Take in further pairs of nodes."""
+        links, n_new = materialize_counted(links.toDF("node", "root"))
+        self.links = links if self.links is None else self.links.union(links)
+        self._n_links += n_new
+        if n_new:
+            self._classes = None
+
+    def classes(self) -> DataFrame:
+        """The ``connected_components`` of the links so far."""
+        if self._classes is None:
+            self._classes = components_of_stored(self.links, self._n_links)
+        return self._classes
+
+    def _test(self, tiles: DataFrame) -> None:
+        rows = tiles.join(self._payloads, "node").repartition("tile")
         rows = rows.sortWithinPartitions("tile", F.desc("probes"), "node")
-        return rows.mapInArrow(partial(_link_tiles, make_test), LINKS)
-
-    classes = connected_components(links_in(_own_blocks(members)))
-    if (totals["most_blocks"] or 0) <= 1:
-        return classes
-    tiles = _stray_tiles(members.where("n_blocks > 1"), classes)
-    return classes if tiles is None else connected_components(classes.union(links_in(tiles)))
+        self.add(rows.mapInArrow(partial(_link_tiles, self._make_test), LINKS))
+
+    def _settle_strays(self, members: DataFrame, max_stray_blocks: float) -> None:
+        label = F.coalesce("root", "node").alias("label")
+        members = lookup(members, self.classes(), "node")
+        members = materialize(members.select("group", "node", "load", "is_anchor", label))
+        is_crowded = F.col("n_stray") > max_stray_blocks
+        groups, totals = Scratch(members.sparkSession).write_with_totals(
+            "groups", _groups_with_strays(members), {"n_crowded": F.count_if(is_crowded)}
+        )
+        if totals["n_crowded"]:
+            crowded = lookup(members, groups.where(is_crowded), "group", "inner")
+            self.crowded = materialize(crowded.select("group", "node", "load"))
+        if totals["n_crowded"] < totals["n_rows"]:
+            self._test(_stray_tiles(members, groups.where(~is_crowded)))
 
 
 def _lot(draw: int, among: Column) -> Column:
@@ -80,22 +120,26 @@ def _own_blocks(members: DataFrame) -> DataFrame:
     )
 
 
-def _stray_tiles(members: DataFrame, classes: DataFrame) -> DataFrame | None:
-    """Pair each block of strays with every block of its group; None if no group has strays."""
-    members = lookup(members, classes, "node").withColumn("label", F.coalesce("root", "node"))
-    members = materialize(members.select("group", "node", "label", "load"))
-    loads = members.groupBy("group", "label").agg(F.sum("load").alias("load"))
+def _groups_with_strays(members: DataFrame) -> DataFrame:
+    """Who the strays of each group are, and how many blocks they and the others fill."""
+    loads = members.groupBy("group", "label").agg(
+        F.sum("load").alias("load"), F.sum(F.expr("if(is_anchor, load, 0)")).alias("anchored")
+    )
+    outside, anchored = F.sum("load") - F.max("load"), F.sum("anchored")
+    strays = F.least(outside, anchored)
     groups = loads.groupBy("group").agg(
         F.max_by("label", "load").alias("largest"),
-        F.ceil(F.max("load")).alias("n_main"),
-        F.ceil(F.sum("load") - F.max("load")).alias("n_stray"),
+        (anchored < outside).alias("by_anchors"),
+        F.ceil(F.sum("load") - strays).alias("n_main"),
+        F.ceil(strays).alias("n_stray"),
     )
-    groups, n_groups = materialize_counted(groups.where("n_stray > 0"))
-    if not n_groups:
-        return None
+    return groups.where("n_stray > 0")
+
 
+def _stray_tiles(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pair each block of strays with every block of its group."""
     n_main, n_stray = F.col("n_main"), F.col("n_stray")
-    is_stray = F.col("label") != F.col("largest")
+    is_stray = F.expr("if(by_anchors, is_anchor, label != largest)")
     block = F.when(is_stray, _lot(0, n_stray)).otherwise(n_stray + _lot(0, n_main))
     n_met = F.when(is_stray, n_stray + n_main).otherwise(n_stray)
     placed = lookup(members, groups, "group", "inner").withColumn("block", block)

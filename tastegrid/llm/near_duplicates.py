@@ -2,7 +2,9 @@
 
 One scan gives each text a digest and a ProbMinHash sketch. Exact copies collapse by digest. Texts
 that share a band of their sketches, and whose whole sketches do not rule a match out, form
-neighbourhoods. Only the texts in a neighbourhood are read again and compared exactly.
+neighbourhoods. Only the texts in a neighbourhood are read again and compared exactly. A crowd of
+texts that are alike but stay apart, such as the pages of one template, is first broken up by
+``rare_shingles``.
 """
 
 import math
@@ -15,15 +17,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastegrid.llm.batches import Texts
-from tastegrid.llm.components import connected_components
+from tastegrid.llm.components import connected_components, members_of
 from tastegrid.llm.corpus import broadcast_if_few
-from tastegrid.llm.linking import link_groups
+from tastegrid.llm.linking import GroupLinks
 from tastegrid.llm.probminhash import Banding, Shingles
+from tastegrid.llm.rare_shingles import regroup
 from tastegrid.operators.lookup import lookup
 from tastegrid.sources.scratch import Scratch, materialize, materialize_counted, scratch_scope
 
 # Sketches rule a pair out if their estimate is this many standard errors below the threshold.
 SCREEN_MARGIN = 4.5
+# Each block of strays costs about two copies of its group. Beyond so many, filtering is cheaper.
+MAX_STRAY_BLOCKS = 4
 
 
 @dataclass(frozen=True)
@@ -33,7 +38,8 @@ class NearDuplicates:
     Similarity is the probability Jaccard of their shingles, weighted by count, over whole texts.
     A class is a connected group of links. Texts without words match only their exact copies, and
     null counts as empty. Rows that share an id are one document, linked through any of its texts.
-    Rows without an id take no part. The block limits bound a task's memory, never the result.
+    Rows without an id take no part, and an empty table gives no rows. The block limits bound a
+    task's memory, never the result.
     """
 
     threshold: float = 0.8
@@ -45,6 +51,19 @@ class NearDuplicates:
         """One row per document: ``doc_id``, and the smallest id of its class as ``class_id``."""
         return self._classified(docs).select("doc_id", "class_id")
 
+    def duplicates(self, docs: DataFrame) -> DataFrame:
+        """Like ``classes``, with ``is_duplicate`` for all but the smallest id of a class.
+
+        A duplicate also has a ``partner_id``: a document that it was verified to be linked to.
+        """
+        is_duplicate = F.col("doc_id") != F.col("class_id")
+        return self._classified(docs).select(
+            "doc_id",
+            "class_id",
+            is_duplicate.alias("is_duplicate"),
+            F.when(is_duplicate, F.col("partner_id")).alias("partner_id"),
+        )
+
     def keep_one_per_class(self, docs: DataFrame) -> DataFrame:
         """Keep the smallest id of each class, and of its rows the one whose text sorts first.
 
@@ -64,7 +83,7 @@ class NearDuplicates:
         return kept.union(firsts.select("row.*"))
 
     def _classified(self, docs: DataFrame) -> DataFrame:
-        """``doc_id, class_id, n_rows``, stored. All other working tables are freed."""
+        """``doc_id, class_id, partner_id, n_rows``, stored. All other working tables are freed."""
         result = Scratch(docs.sparkSession)
         texts = docs.selectExpr("bigint(doc_id) AS node", "text").dropna(subset="node")
         with scratch_scope():
@@ -80,10 +99,14 @@ class NearDuplicates:
             originals = materialize(originals.select("node", "n_bytes", "sketch").distinct())
 
             near = self._verified(self._neighbourhoods(originals), originals, texts)
-            roots = connected_components(marked.where(is_copy).select("node", "root").union(near))
-            rows = prints.select("node", F.lit(1).alias("n")).unionByName(roots, True)
+            links = marked.where(is_copy).select("node", "root").union(near)
+            ends = links.union(links.select("root", "node")).toDF("node", "partner")
+            rows = prints.select("node", F.lit(1).alias("n")).unionByName(ends, True)
+            rows = rows.unionByName(connected_components(links), True)
             classified = rows.groupBy(F.col("node").alias("doc_id")).agg(
-                F.min(F.least("node", "root")).alias("class_id"), F.sum("n").alias("n_rows")
+                F.min(F.least("node", "root")).alias("class_id"),
+                F.min("partner").alias("partner_id"),
+                F.sum("n").alias("n_rows"),
             )
             return result.write("classes", classified)
 
@@ -94,22 +117,31 @@ class NearDuplicates:
             F.explode(self.banding.buckets("sketch")).alias("group"),
             "node",
             F.lit(1 / self.block_docs).alias("load"),
+            F.lit(True).alias("is_anchor"),
         )
         test = partial(SketchTest, size * (self.threshold - SCREEN_MARGIN * error))
-        return link_groups(members, originals.selectExpr("node", "sketch AS payload"), test)
+        sketches = originals.selectExpr("node", "sketch AS payload")
+        linked = GroupLinks(members, sketches, test, MAX_STRAY_BLOCKS)
+        if linked.crowded is not None:
+            # Screening is only a shortcut. Where it is none, the whole bucket goes on together.
+            firsts = materialize(linked.crowded.groupBy("group").agg(F.min("node").alias("root")))
+            linked.add(lookup(linked.crowded, firsts, "group").select("node", "root").distinct())
+        return linked.classes()
 
     def _verified(self, neighbours: DataFrame, originals: DataFrame, texts: DataFrame) -> DataFrame:
-        members = neighbours.select(
-            F.col("root").alias("group"), F.explode(F.array("node", "root")).alias("node")
-        )
         load = F.greatest(F.col("n_bytes") / self.block_bytes, F.lit(1 / self.block_docs))
         loads = originals.select("node", F.least(load, F.lit(0.5)).alias("load"))
-        members, n_members = materialize_counted(members.distinct().join(loads, "node"))
+        members, n_members = materialize_counted(members_of(neighbours).join(loads, "node"))
         nodes = broadcast_if_few(members.select("node"), n_members)
         needed = texts.join(nodes, "node", "left_semi")
         payloads = materialize(needed.withColumnRenamed("text", "payload").distinct())
         test = partial(ShingleTest, self.threshold, self.banding.shingle_words)
-        return link_groups(members, payloads, test)
+        members = members.withColumn("is_anchor", F.lit(True))
+        linked = GroupLinks(members, payloads, test, MAX_STRAY_BLOCKS)
+        if linked.crowded is None:
+            return linked.links
+        members = regroup(linked.crowded, payloads, self.threshold, self.banding.shingle_words)
+        return linked.links.union(GroupLinks(members, payloads, test).links)
 
 
 class SketchTest:

@@ -61,8 +61,7 @@ FROM origins
 
 def near_duplicate_classes(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """The class of exact and near copies that each document is in, and whether it is surplus."""
-    classes = NearDuplicates().classes(Corpus(spark, corpus_dir).documents)
-    return classes.withColumn("is_duplicate", F.col("doc_id") != F.col("class_id"))
+    return NearDuplicates().duplicates(Corpus(spark, corpus_dir).documents)
 
 
 def sentence_piece_ids(spark: SparkSession, corpus_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 
 from tastegrid.llm import corpus
 from tastegrid.llm.components import connected_components
+from tastegrid.llm.linking import GroupLinks
 from tastegrid.llm.near_duplicates import NearDuplicates
 from tastegrid.llm.probminhash import Shingles
 from tastegrid.session import small_table
@@ -45,6 +46,25 @@ def smallest_connected(nodes, links):
     return roots
 
 
+def similar_pairs(texts):
+    counts = {at: shingle_counts(text) for at, text in texts.items()}
+    return {
+        (a, b)
+        for a, b in combinations(sorted(texts), 2)
+        if texts[a] == texts[b]
+        or not counts[a].keys().isdisjoint(counts[b].keys())
+        and probability_jaccard(counts[a], counts[b]) >= 0.8 - 1e-12
+    }
+
+
+def assert_equal_to_all_pairs(duplicates, texts):
+    links, rows = similar_pairs(texts), duplicates.collect()
+    assert {row.doc_id: row.class_id for row in rows} == smallest_connected(texts, links)
+    for doc_id, class_id, is_duplicate, partner_id in rows:
+        assert is_duplicate == (doc_id != class_id) == (partner_id is not None)
+        assert not is_duplicate or tuple(sorted((doc_id, partner_id))) in links
+
+
 @given(SHORT_TEXTS, SHORT_TEXTS)
 def test_the_similarity_and_its_bound_follow_the_definition(first, second):
     shingles = Shingles.of(pa.array([first, None, second]), 2)
@@ -99,6 +119,34 @@ def test_classes_equal_those_of_comparing_all_pairs(spark, block_docs):
     assert dict(found.collect()) == expected
 
 
+def test_no_link_is_lost_in_a_crowd_of_templated_texts(spark):
+    template = prose(0, 124)
+    texts = [f"{template} {prose(seed, 16 + seed % 14)}" for seed in range(1, 120)]
+    # Short pages reach some of the others, and a few pages have a copy of their own.
+    texts += [f"{template} {prose(seed, 13)}" for seed in (200, 201)]
+    texts += [edited(texts[at], at, 1) for at in (10, 11, 12)]
+    found = NearDuplicates(block_docs=8).duplicates(documents(spark, texts))
+    assert_equal_to_all_pairs(found, dict(enumerate(texts)))
+    assert 90 < found.where("NOT is_duplicate").count() < 115
+
+
+def test_templated_texts_move_in_proportion_to_their_number(spark, monkeypatch):
+    moved, test = Counter(), GroupLinks._test
+
+    def counted(self, tiles):
+        moved[dict(self._payloads.dtypes)["payload"], n_texts] += tiles.count()
+        test(self, tiles)
+
+    monkeypatch.setattr(GroupLinks, "_test", counted)
+    for n_texts in (500, 2_000):
+        # Any two of these are 0.75 alike.
+        texts = [f"{prose(0, 124)} x{seed} {prose(seed, 19)}" for seed in range(1, n_texts + 1)]
+        found = NearDuplicates(block_docs=16).duplicates(documents(spark, texts))
+        assert found.where("is_duplicate").count() == 0
+    assert moved["string", 2_000] <= 5 * moved["string", 500] <= 5 * 2 * 500
+    assert moved["binary", 2_000] <= 6 * moved["binary", 500]
+
+
 @pytest.mark.parametrize("max_broadcast_ids", [0, 100])
 def test_one_row_of_each_class_stays_among_odd_rows(spark, monkeypatch, max_broadcast_ids):
     monkeypatch.setattr(corpus, "MAX_BROADCAST_IDS", max_broadcast_ids)
