@@ -1,36 +1,109 @@
-"""Files that tasks stream to and from a shared store, in formats that Spark has no writer for.
+"""Binary files in formats that Spark has no writer for, on any store that Spark can reach.
 
-Every attempt of a task writes under a name of its own and reports it in its result rows. Spark
-keeps the rows of one attempt only, so a table of them lists exactly the files that count. What a
-failed attempt leaves behind is never listed, and so never read.
+The bytes pass through Spark's own text and binary sources, and so through Hadoop's file systems and
+Spark's commit protocol. The files of a failed attempt never appear.
 """
 
-import uuid
+import io
+import re
+from collections.abc import Iterator, Sequence
+from itertools import groupby, pairwise
+from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 
+from tastegrid.llm.batches import python_values, run_starts
+from tastegrid.session import small_table
+from tastegrid.sources.folders import Folder
 
-def attempt_name(suffix: str) -> str:
-    """A file name that no other task or attempt uses, and that sorts by partition."""
-    return f"part-{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}{suffix}"
+WRITTEN_NAME = re.compile(r"part-([0-9]+)-.*c([0-9]+)\.txt")
+# Files are read in the pieces between these bytes. Any byte would do, and a rare one does best.
+PIECE_END = b"\r"
+# The schemes that Hadoop and PyArrow name differently.
+ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
-def create(uri: str) -> pa.NativeFile:
-    """Open a new file for writing, making its folder if need be."""
-    file_system, path = fs.FileSystem.from_uri(uri)
-    file_system.create_dir(path.rpartition("/")[0])
-    return file_system.open_output_stream(path, compression=None, buffer_size=1 << 20)
+def write_files(
+    pieces: DataFrame, folder: Folder, suffix: str, last_byte: bytes, pieces_per_file: int
+) -> list[str]:
+    """Write each partition's ``piece`` values end to end, and return the files' names in order.
+
+    The text writer closes every row with a separator, so all pieces must end in ``last_byte``,
+    which then serves as one.
+    """
+    rows = pieces.selectExpr("string(substring(piece, 1, length(piece) - 1))")
+    writer = rows.write.options(encoding="ISO-8859-1", maxRecordsPerFile=pieces_per_file)
+    writer.text(folder.path, compression="none", lineSep=last_byte.decode("latin-1"))
+
+    written = filter(None, map(WRITTEN_NAME.fullmatch, folder.names()))
+    in_order = [name[0] for name in sorted(written, key=lambda name: (int(name[1]), int(name[2])))]
+    # Spark gives the first partition a file even if it has no rows.
+    if in_order and not (folder / in_order[0]).size():
+        del in_order[0]
+    names = [f"{number:09d}{suffix}" for number in range(len(in_order))]
+    for old, new in zip(in_order, names):
+        folder.rename(old, new)
+    return names
+
+
+def read_pieces(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Rows from which ``streams_of`` restores the files, as long as nothing is shuffled between.
+
+    A gzipped file is unpacked as it streams. Any other is loaded whole, since Spark would split it.
+    """
+    pieces = small_table(spark, [], "file BIGINT, piece BINARY")
+    for is_whole in (False, True):
+        if some := [path for path in paths if path.endswith(".gz") != is_whole]:
+            rows = spark.read.text(some, wholetext=is_whole, lineSep=PIECE_END.decode())
+            pieces = pieces.union(rows.selectExpr("xxhash64(_metadata.file_path)", "binary(value)"))
+    return pieces
+
+
+def streams_of(batches: Iterator[pa.RecordBatch]) -> Iterator[io.BufferedReader]:
+    """Each file among a task's rows of ``read_pieces``. Read one before asking for the next."""
+
+    def runs() -> Iterator[tuple[int, bytes]]:
+        for batch in batches:
+            files = batch["file"].to_numpy()
+            for start, stop in pairwise([*np.flatnonzero(run_starts(files)), len(files)]):
+                yield files[start], PIECE_END.join(python_values(batch["piece"][start:stop]))
+
+    for _, own in groupby(runs(), itemgetter(0)):
+        parts = (PIECE_END * bool(place) + data for place, (_, data) in enumerate(own))
+        yield io.BufferedReader(_Chained(parts))
+
+
+def direct_uri(folder: Folder) -> str | None:
+    """The address under which PyArrow reaches a folder, to read at any offset; None if it can't."""
+    scheme, _, rest = folder.uri().partition(":")
+    uri = f"{ARROW_SCHEMES.get(scheme, scheme)}:{rest}"
+    try:
+        file_system, path = fs.FileSystem.from_uri(uri)
+        return uri if file_system.get_file_info(path).type == fs.FileType.Directory else None
+    except (pa.ArrowException, OSError):
+        return None
 
 
 def open_seekable(uri: str) -> pa.NativeFile:
-    """Open a file for reads at any offset."""
+    """Open a file under a ``direct_uri``."""
     file_system, path = fs.FileSystem.from_uri(uri)
     return file_system.open_input_file(path)
 
 
-def open_stream(uri: str) -> pa.NativeFile:
-    """Open a file for reading from start to end, decompressing it as its suffix says."""
-    file_system, path = fs.FileSystem.from_uri(uri)
-    return file_system.open_input_stream(path)
+class _Chained(io.RawIOBase):
+    """Byte strings, one after the other."""
+
+    def __init__(self, parts: Iterator[bytes]):
+        self._parts, self._present = filter(None, parts), io.BytesIO()
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        if n_read := self._present.readinto(buffer):
+            return n_read
+        self._present = io.BytesIO(next(self._parts, b""))
+        return self._present.readinto(buffer)

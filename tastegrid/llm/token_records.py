@@ -5,37 +5,43 @@ A shard is a run of records in the framing of TFRecord files. All numbers are li
     length u64 | masked CRC-32C of the length u32 | sequence | masked CRC-32C of the sequence u32
     sequence = has an id u8 | doc_id i64 | bytes per token u8 (2 or 4) | tokens
 
-The index is a separate Parquet table with one row per record. It also commits the shards: a file
-that it does not name is the remnant of a failed attempt.
+A record with an empty sequence closes each batch of a few megabytes. The index is a separate
+Parquet table with one row for each of the other records.
 """
 
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import chain, groupby
+from itertools import groupby
 from operator import itemgetter
+from pathlib import PurePosixPath
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastegrid.llm import task_files
-from tastegrid.llm.batches import SLICE_BYTES, offsets_of, run_starts, slices
-from tastegrid.llm.crc32c import Checksummer
+from tastegrid.llm.batches import SLICE_BYTES, release_memory, run_starts, slices
+from tastegrid.llm.crc32c import MASK_DELTA, Checksummer
+from tastegrid.llm.task_files import direct_uri, open_seekable, write_files
 from tastegrid.llm.token_ids import Encoder
 from tastegrid.operators.lookup import lookup
 from tastegrid.session import shuffle_partitions
 from tastegrid.sources.folders import Folder
 
 LENGTH, CHECKSUM, HEADING = "<Q", "<I", "<?qB"
-SEQUENCE_IN_RECORD = slice(8 + 4, -4)
+SEQUENCE_IN_RECORD, FRAME_BYTES = slice(8 + 4, -4), 8 + 4 + 4
+# The last byte of an empty record, whose checksum is the bare mask.
+BATCH_END = struct.pack(CHECKSUM, MASK_DELTA)[-1:]
+# A shard holds the tokens of 32 MB of text at most, so that a task can load it whole.
+BATCH_TEXT_BYTES, BATCHES_PER_SHARD = 4 << 20, 8
 INDEX = (
     "doc_id BIGINT, shard BIGINT, file STRING, offset BIGINT, size BIGINT, start BIGINT,"
     " n_tokens BIGINT"
 )
 
+Batches = Iterator[pa.RecordBatch]
+
 
 class TokenRecords:
     """A folder with ``shards``, their ``index``, and the ``totals`` of tokens before each shard."""
@@ -55,16 +61,17 @@ class TokenRecords:
         """Encode each text, append ``end_id``, and write the records by ascending ``doc_id``.
 
         Every row gets a record, however long. A null or empty text has only the end id. Null ids
-        come last, and rows that share an id go by a hash of their text. Shards default to one per
-        shuffle partition; an empty table gives none.
+        come last, and rows that share an id go by a hash of their text. ``n_shards`` defaults to
+        one per shuffle partition, and those that grow large are cut. An empty table gives none.
         """
         ties = {"hash": F.xxhash64("text"), "origin": F.spark_partition_id()}
         order = (F.asc_nulls_last("doc_id"), *ties)
         rows = docs.select(F.col("doc_id").cast("long"), "text").withColumns(ties)
         rows = rows.repartitionByRange(n_shards or shuffle_partitions(docs.sparkSession), *order)
         rows = rows.sortWithinPartitions(*order).drop(*ties)
-        write = partial(_write_shard, folder.uri(), encoder, end_id)
-        index = folder.write("index", rows.mapInArrow(write, INDEX))
+        pieces = rows.mapInArrow(partial(_framed_batches, encoder, end_id), "piece BINARY")
+        write_files(pieces, folder / "shards", ".records", BATCH_END, BATCHES_PER_SHARD)
+        index = folder.write("index", cls(folder)._shards().mapInArrow(_index_shards, INDEX))
 
         sizes = index.groupBy("shard").agg(F.sum("n_tokens").alias("n"))
         before = F.sum("n").over(Window.orderBy("shard")) - F.col("n")
@@ -86,48 +93,74 @@ class TokenRecords:
         return self._fetch(self.index if index is None else index, F.col("start"), packed)
 
     def read_shuffled(self, seed: int, packed: bool = False) -> DataFrame:
-        """All records in a random order that the seed fixes. Only the index is shuffled."""
+        """All records in a random order that the seed fixes.
+
+        Only the index is shuffled if PyArrow reaches the store. Spark cannot read a file at an
+        offset, so on other stores the records are cut from whole shards and then shuffled.
+        """
         return self._fetch(self.index, F.xxhash64("start", F.lit(seed)), packed)
 
     def _fetch(self, index: DataFrame, order: Column, packed: bool) -> DataFrame:
         n_tasks = max(self.folder.read("totals").count(), 1)
-        entries = index.select("file", "offset", "size", "start").repartitionByRange(n_tasks, order)
         schema = f"doc_id BIGINT, start BIGINT, token_ids {'BINARY' if packed else 'ARRAY<INT>'}"
-        fetch = partial(_read_entries, self.folder.uri(), packed)
-        return entries.sortWithinPartitions(order).mapInArrow(fetch, schema)
-
-
-def _write_shard(
-    root: str, encoder: Encoder, end_id: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    parts = (batch[rows] for batch in batches for rows in slices(batch["text"], 4 * SLICE_BYTES))
-    if (first := next(parts, None)) is None:
-        return
-    name, checksummer = f"shards/{task_files.attempt_name('.records')}", Checksummer()
-    n_bytes = n_tokens = 0
-    with task_files.create(f"{root}/{name}") as shard:
-        for part in chain([first], parts):
-            lists = encoder(part["text"])
-            ends = lists.offsets.to_numpy()[1:]
-            tokens = np.insert(lists.values.to_numpy(), ends, end_id)
-            starts = offsets_of(np.diff(ends, prepend=0) + 1)
-            per_text = np.split(tokens, starts[1:-1])
-            sequences = list(map(_serialize, part["doc_id"].to_pylist(), per_text))
-            records = _frame(sequences, checksummer)
-            shard.write(b"".join(records))
-            offsets = offsets_of(list(map(len, records)))
-            yield pa.record_batch(
-                {
-                    "doc_id": part["doc_id"],
-                    "shard": pa.repeat(TaskContext.get().partitionId(), len(part)),
-                    "file": pa.repeat(name, len(part)),
-                    "offset": n_bytes + offsets[:-1],
-                    "size": np.diff(offsets),
-                    "start": n_tokens + starts[:-1],
-                    "n_tokens": np.diff(starts),
-                }
-            )
-            n_bytes, n_tokens = n_bytes + offsets[-1], n_tokens + starts[-1]
+        entries = index.select("file", "offset", "size", "start")
+
+        def in_order(rows: DataFrame) -> DataFrame:
+            return rows.repartitionByRange(n_tasks, order).sortWithinPartitions(order)
+
+        if root := direct_uri(self.folder):
+            return in_order(entries).mapInArrow(partial(_fetch_entries, root, packed), schema)
+        by_shard = entries.groupBy("file").agg(F.collect_list(F.struct("*")).alias("entries"))
+        shards = self._shards().hint("merge").join(by_shard, "file")
+        return in_order(shards.mapInArrow(partial(_cut_entries, packed), schema))
+
+    def _shards(self) -> DataFrame:
+        reader = self.folder.spark.read.format("binaryFile").option("pathGlobFilter", "*.records")
+        files = reader.load((self.folder / "shards").path)
+        return files.selectExpr("'shards/' || _metadata.file_name AS file", "content")
+
+
+def _framed_batches(encoder: Encoder, end_id: int, batches: Batches) -> Batches:
+    checksummer = Checksummer()
+    parts = (batch[rows] for batch in batches for rows in slices(batch["text"], BATCH_TEXT_BYTES))
+    for part in parts:
+        lists = encoder(part["text"])
+        ends = lists.offsets.to_numpy()[1:]
+        tokens = np.insert(lists.values.to_numpy(), ends, end_id)
+        per_text = np.split(tokens, ends[:-1] + np.arange(1, len(ends)))
+        sequences = [*map(_serialize, part["doc_id"].to_pylist(), per_text), b""]
+        yield pa.record_batch({"piece": [b"".join(_frame(sequences, checksummer))]})
+    release_memory()
+
+
+def _index_shards(batches: Batches) -> Batches:
+    for name, content in (row for batch in batches for row in zip(*batch.columns)):
+        doc_ids, offsets, sizes, n_tokens = zip(*_headings(content.as_buffer()))
+        yield pa.record_batch(
+            {
+                "doc_id": pa.array(doc_ids, pa.int64()),
+                "shard": pa.repeat(int(PurePosixPath(name.as_py()).stem), len(sizes)),
+                "file": pa.repeat(name, len(sizes)),
+                "offset": offsets,
+                "size": sizes,
+                "start": np.cumsum(n_tokens) - n_tokens,
+                "n_tokens": n_tokens,
+            }
+        )
+    release_memory()
+
+
+def _headings(shard: pa.Buffer) -> Iterator[tuple[int | None, int, int, int]]:
+    """The id, offset, size and number of tokens of each record that holds a sequence."""
+    offset = 0
+    while offset < len(shard):
+        (length,) = struct.unpack_from(LENGTH, shard, offset)
+        if length:
+            start = offset + SEQUENCE_IN_RECORD.start
+            has_id, doc_id, width = struct.unpack_from(HEADING, shard, start)
+            n_tokens = (length - struct.calcsize(HEADING)) // width
+            yield doc_id if has_id else None, offset, length + FRAME_BYTES, n_tokens
+        offset += length + FRAME_BYTES
 
 
 def _serialize(doc_id: int | None, tokens: np.ndarray) -> bytes:
@@ -151,27 +184,40 @@ def _frame(sequences: list[bytes], checksummer: Checksummer) -> list[bytes]:
     return list(map(b"".join, zip(lengths, length_sums, sequences, sums)))
 
 
-def _read_entries(
-    root: str, packed: bool, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    checksummer = Checksummer()
+def _fetch_entries(root: str, packed: bool, batches: Batches) -> Batches:
+    for batch in batches:
+        yield from _decoded(batch, partial(_read_ranges, root), packed)
+
+
+def _cut_entries(packed: bool, batches: Batches) -> Batches:
+    def cut(shard: pa.Buffer, entries: list[dict]) -> list[bytes]:
+        return [shard[entry["offset"] :][: entry["size"]].to_pybytes() for entry in entries]
+
     for batch in batches:
-        cuts = np.flatnonzero(run_starts(np.cumsum(batch["size"]) // SLICE_BYTES))
-        for start, stop in zip(cuts, [*cuts[1:], len(batch)]):
-            entries = batch[start:stop].to_pylist()
-            records = _read_ranges(root, entries)
-            sequences = [record[SEQUENCE_IN_RECORD] for record in records]
-            for entry, record, sound in zip(entries, records, _frame(sequences, checksummer)):
-                if record != sound:
-                    raise ValueError("Damaged record in {file} at offset {offset}".format(**entry))
-            doc_ids, tokens = zip(*map(_deserialize, sequences))
-            yield pa.record_batch(
-                {
-                    "doc_id": pa.array(doc_ids, pa.int64()),
-                    "start": batch["start"][start:stop],
-                    "token_ids": [ids.tobytes() for ids in tokens] if packed else list(tokens),
-                }
-            )
+        for content, entries in zip(batch["content"], batch["entries"]):
+            own = pa.RecordBatch.from_struct_array(entries.values)
+            yield from _decoded(own, partial(cut, content.as_buffer()), packed)
+
+
+def _decoded(index: pa.RecordBatch, read: Callable[[list], list[bytes]], packed: bool) -> Batches:
+    """Read, verify and decode the records behind some entries, about a megabyte at a time."""
+    checksummer = Checksummer()
+    cuts = np.flatnonzero(run_starts(np.cumsum(index["size"]) // SLICE_BYTES))
+    for start, stop in zip(cuts, [*cuts[1:], len(index)]):
+        entries = index[start:stop].to_pylist()
+        records = read(entries)
+        sequences = [record[SEQUENCE_IN_RECORD] for record in records]
+        for entry, record, sound in zip(entries, records, _frame(sequences, checksummer)):
+            if record != sound:
+                raise ValueError("Damaged record in {file} at offset {offset}".format(**entry))
+        doc_ids, tokens = zip(*map(_deserialize, sequences))
+        yield pa.record_batch(
+            {
+                "doc_id": pa.array(doc_ids, pa.int64()),
+                "start": index["start"][start:stop],
+                "token_ids": [ids.tobytes() for ids in tokens] if packed else list(tokens),
+            }
+        )
 
 
 def _read_ranges(root: str, entries: list[dict]) -> list[bytes]:
@@ -183,7 +229,7 @@ def _read_ranges(root: str, entries: list[dict]) -> list[bytes]:
             if not runs or sum(runs[-1][-1]) != entry["offset"]:
                 runs.append([])
             runs[-1].append((entry["offset"], entry["size"]))
-        with task_files.open_seekable(f"{root}/{name}") as shard:
+        with open_seekable(f"{root}/{name}") as shard:
             for run in runs:
                 base = run[0][0]
                 data = shard.read_at(sum(run[-1]) - base, base)

@@ -1,12 +1,11 @@
 """Read WARC archives back into pages: reassemble segments, decode bodies and resolve revisits.
 
-A task streams one archive at a time. Responses that fit in one record, which are nearly all, are
+Tasks stream whole gzipped archives. Responses that fit in one record, which are nearly all, are
 decoded on the spot and never shuffled. Segments are grouped by the id of their origin, wherever
 they lie, ordered by number and checked against the total length before they are decoded.
 """
 
 import hashlib
-import io
 import re
 from collections.abc import Callable, Iterator
 from functools import partial
@@ -17,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tastegrid.llm import task_files
 from tastegrid.llm.batches import SLICE_BYTES, SLICE_ROWS
+from tastegrid.llm.task_files import read_pieces, streams_of
 from tastegrid.llm.warc_format import http_payload, parse_records
 from tastegrid.llm.warc_writer import NO_URL
 from tastegrid.operators.lookup import lookup
@@ -30,7 +29,7 @@ RESPONSES = f"{ABOUT_SCHEMA}, payload BINARY, error STRING"
 PARTS = f"{ABOUT_SCHEMA}, origin STRING, number INT, total_length BIGINT, block BINARY"
 HEX_SHA256 = re.compile("sha256:([0-9a-f]{64})")
 
-Rows = Iterator[dict]
+Rows, Batches = Iterator[dict], Iterator[pa.RecordBatch]
 
 
 def read_pages(archives: DataFrame) -> DataFrame:
@@ -43,18 +42,20 @@ def read_pages(archives: DataFrame) -> DataFrame:
     archive whose own framing is broken fails the job, since the records after the break cannot be
     found.
     """
-    paths = archives.select("path").dropna()
-    paths = paths.repartition(max(paths.count(), 1))
+    spark, paths = archives.sparkSession, archives.select("path").dropna().collect()
+    files = read_pieces(spark, sorted({path for (path,) in paths}))
     is_revisit = F.col("record_type") == "revisit"
-    parts, totals = Scratch(paths.sparkSession).write_with_totals(
-        "parts", _map_rows(paths, _parts, PARTS), {"n_revisits": F.count_if(is_revisit)}
+    parts, totals = Scratch(spark).write_with_totals(
+        "parts", _map_rows(files, _parts, PARTS), {"n_revisits": F.count_if(is_revisit)}
     )
-    whole = _map_rows(paths, _whole_responses, RESPONSES)
+    whole = _map_rows(files, _whole_responses, RESPONSES)
     responses = whole.union(_reassembled(parts.where(~is_revisit)))
-    pages = responses.withColumn("refers_to", F.lit(None).cast("long"))
-    if totals["n_revisits"]:
-        pages = pages.unionByName(_resolved(parts.where(is_revisit).select(*ABOUT), responses))
-    return pages.drop("declared_digest")
+    if not totals["n_revisits"]:
+        return responses.withColumn("refers_to", F.lit(None).cast("long")).drop("declared_digest")
+    # Once stored, the responses are not unpacked again, and joins see their real size.
+    responses = Scratch(spark).write("responses", responses, compression="zstd")
+    revisits = _resolved(parts.where(is_revisit).select(*ABOUT), responses)
+    return responses.unionByName(revisits, allowMissingColumns=True).drop("declared_digest")
 
 
 def _reassembled(segments: DataFrame) -> DataFrame:
@@ -80,24 +81,23 @@ def _resolved(revisits: DataFrame, responses: DataFrame) -> DataFrame:
     return resolved.withColumn("error", F.when(F.col("payload").isNull(), "missing response"))
 
 
-def _records(files: Rows) -> Rows:
-    for file in files:
-        with io.BufferedReader(task_files.open_stream(file["path"]), 1 << 20) as stream:
-            for fields, block in parse_records(stream):
-                url = fields.get("warc-target-uri")
-                yield {
-                    "page_id": _integer(fields.get("page-id")),
-                    "url": None if url == NO_URL else url,
-                    "record_type": fields.get("warc-type"),
-                    "declared_digest": fields.get("warc-payload-digest"),
-                    "origin": fields.get("warc-segment-origin-id") or fields.get("warc-record-id"),
-                    "number": _integer(fields.get("warc-segment-number")),
-                    "total_length": _integer(fields.get("warc-segment-total-length")),
-                    "block": block,
-                }
-
-
-def _parts(files: Rows) -> Rows:
+def _records(files: Batches) -> Rows:
+    for stream in streams_of(files):
+        for fields, block in parse_records(stream):
+            url = fields.get("warc-target-uri")
+            yield {
+                "page_id": _integer(fields.get("page-id")),
+                "url": None if url == NO_URL else url,
+                "record_type": fields.get("warc-type"),
+                "declared_digest": fields.get("warc-payload-digest"),
+                "origin": fields.get("warc-segment-origin-id") or fields.get("warc-record-id"),
+                "number": _integer(fields.get("warc-segment-number")),
+                "total_length": _integer(fields.get("warc-segment-total-length")),
+                "block": block,
+            }
+
+
+def _parts(files: Batches) -> Rows:
     """The records that depend on others: revisits, and the segments of responses."""
     for record in _records(files):
         kind = record["record_type"]
@@ -105,14 +105,14 @@ def _parts(files: Rows) -> Rows:
             yield record
 
 
-def _whole_responses(files: Rows) -> Rows:
+def _whole_responses(files: Batches) -> Rows:
     for record in _records(files):
         if record["record_type"] == "response" and not record["number"]:
             yield _decoded(record, record.pop("block"))
 
 
-def _joined_responses(records: Rows) -> Rows:
-    for record in records:
+def _joined_responses(batches: Batches) -> Rows:
+    for record in (row for batch in batches for row in batch.to_pylist()):
         blocks = record.pop("blocks")
         yield record if record["error"] else _decoded(record, b"".join(blocks))
 
@@ -131,16 +131,14 @@ def _integer(value: str | None) -> int | None:
     return None if value is None else int(value)
 
 
-def _map_rows(table: DataFrame, function: Callable[[Rows], Rows], schema: str) -> DataFrame:
+def _map_rows(table: DataFrame, function: Callable[[Batches], Rows], schema: str) -> DataFrame:
     struct = StructType.fromDDL(schema)
     return table.mapInArrow(partial(_in_batches, function, to_arrow_schema(struct)), struct)
 
 
-def _in_batches(
-    function: Callable[[Rows], Rows], schema: pa.Schema, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _in_batches(function: Callable, schema: pa.Schema, batches: Batches) -> Batches:
     held, n_bytes = [], 0
-    for row in function(row for batch in batches for row in batch.to_pylist()):
+    for row in function(batches):
         held.append(row)
         n_bytes += len(row.get("payload") or row.get("block") or b"")
         if n_bytes >= SLICE_BYTES or len(held) >= SLICE_ROWS:

@@ -1,6 +1,6 @@
 """Write web pages as WARC archives, storing each repeated payload once.
 
-Only digests are shuffled to find the repeats. Each task then streams its pages into an archive of
+Only digests are shuffled to find the repeats. Each task then streams its pages into archives of
 its own, one gzip member per record.
 """
 
@@ -11,17 +11,17 @@ import uuid
 from collections.abc import Iterator
 from datetime import datetime, timezone
 from functools import partial
-from itertools import chain
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.llm import task_files
-from tastegrid.llm.batches import slices
+from tastegrid.llm.batches import SLICE_BYTES, slices
+from tastegrid.llm.task_files import write_files
 from tastegrid.llm.warc_format import RESPONSE_HEAD, frame_record, http_response, pieces_of
 from tastegrid.operators.lookup import lookup
+from tastegrid.session import small_table
 from tastegrid.sources.folders import Folder
 from tastegrid.sources.scratch import materialize, scratch_scope
 
@@ -31,13 +31,15 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 # The format requires a target, so this one stands for a null URL.
 NO_URL = "urn:tastegrid:no-url"
 UNSAFE_IN_HEADER = re.compile(r"[\x00-\x20\x7f]")
+# A gzip member ends in the highest byte of its content's length.
+MEMBER_END = b"\0"
 
 
 class WarcLayout(NamedTuple):
     """How pages become records.
 
     A response longer than ``segment_bytes`` goes on in continuation records, which may lie in the
-    next archive: a task starts one whenever it has written ``archive_bytes``.
+    next archive: a task starts one whenever it has written about ``archive_bytes``.
     """
 
     min_revisit_bytes: int = 100
@@ -61,33 +63,39 @@ def write_pages(pages: DataFrame, folder: Folder, layout: WarcLayout = WarcLayou
     repeats = pages.where(F.length("payload") >= layout.min_revisit_bytes).groupBy("digest")
     repeats = repeats.agg(F.min("page_id").alias("first_id"), F.count("*").alias("n"))
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-    write = partial(_write_archives, folder.uri(), layout, date)
+    piece_bytes = min(layout.archive_bytes, SLICE_BYTES)
+    pack = partial(_pieces, layout, date, piece_bytes)
     with scratch_scope():
         marked = lookup(pages, materialize(repeats.where("n > 1").drop("n")), "digest")
-        folder.write(MANIFEST, marked.drop("digest").mapInArrow(write, "name STRING"))
+        pieces = marked.drop("digest").mapInArrow(pack, "piece BINARY")
+        names = write_files(
+            pieces, folder / "archives", ".warc.gz", MEMBER_END, layout.archive_bytes // piece_bytes
+        )
+    manifest = small_table(folder.spark, ([f"archives/{name}"] for name in names), "name STRING")
+    folder.write(MANIFEST, manifest.coalesce(1))
     return archives_in(folder)
 
 
 def archives_in(folder: Folder) -> DataFrame:
     """The ``path`` of each archive that a writer committed to the folder."""
-    return folder.read(MANIFEST).select(F.concat(F.lit(f"{folder.uri()}/"), "name").alias("path"))
+    return folder.read(MANIFEST).select(F.concat(F.lit(f"{folder.path}/"), "name").alias("path"))
 
 
-def _write_archives(
-    root: str, layout: WarcLayout, date: str, batches: Iterator[pa.RecordBatch]
+def _pieces(
+    layout: WarcLayout, date: str, piece_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """Runs of gzip members. An empty member closes a run whose last record has 16 MiB or more."""
     parts = (batch[rows] for batch in batches for rows in slices(batch["payload"]))
     pages = (page for part in parts for page in part.to_pylist())
     records = (record for page in pages for record in _records(layout, date, **page))
+    compress = partial(gzip.compress, compresslevel=layout.compression_level, mtime=0)
     for first in records:
-        name = f"archives/{task_files.attempt_name('.warc.gz')}"
-        with task_files.create(f"{root}/{name}") as archive:
-            n_bytes = 0
-            for record in chain([first], records):
-                n_bytes += archive.write(gzip.compress(record, layout.compression_level, mtime=0))
-                if n_bytes >= layout.archive_bytes:
-                    break
-        yield pa.record_batch({"name": [name]})
+        piece = bytearray(compress(first))
+        while len(piece) < piece_bytes and (record := next(records, None)):
+            piece += compress(record)
+        if not piece.endswith(MEMBER_END):
+            piece += compress(b"")
+        yield pa.record_batch({"piece": [bytes(piece)]})
 
 
 def _records(

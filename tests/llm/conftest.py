@@ -1,11 +1,14 @@
 """Fixtures for the corpus tests."""
 
 import os
+import uuid
 from pathlib import Path
 
 import pytest
 from hypothesis import HealthCheck, settings
 
+from tastegrid.sources.folders import Folder
+
 # Spark shares the machine, so the time that an example takes says nothing about the code.
 settings.register_profile("untimed", deadline=None, suppress_health_check=[HealthCheck.too_slow])
 settings.load_profile("untimed")
@@ -16,3 +19,12 @@ def tokenizer_dir():
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("TOKENIZER_DIR does not name a folder of vocabulary files")
     return Path(os.environ["TOKENIZER_DIR"])
+
+
+@pytest.fixture
+def mounted(spark, tmp_path):
+    """A folder on a file system that only Hadoop knows: a view of the test's own folder."""
+    name = f"store{uuid.uuid4().hex}"
+    link = f"fs.viewfs.mounttable.{name}.link./data"
+    spark._jsc.hadoopConfiguration().set(link, tmp_path.as_uri())
+    return Folder(spark, f"viewfs://{name}/data/mine")

@@ -2,11 +2,13 @@
 
 import gzip
 import io
+import re
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from tastegrid.llm.task_files import direct_uri
 from tastegrid.llm.warc_format import (
     frame_record,
     http_payload,
@@ -20,7 +22,7 @@ from tastegrid.session import small_table
 from tastegrid.sources.folders import Folder
 from tastegrid.sources.text_files import list_files
 from tests.llm.support import ODD_TEXTS, prose, with_clashing_columns
-from tests.support import NO_BROADCAST, bag, session_settings
+from tests.support import NO_BROADCAST, bag, physical_plan, session_settings
 
 TINY = WarcLayout(chunk_bytes=37, segment_bytes=150, archive_bytes=2_000)
 URL = "http://example.org/"
@@ -127,6 +129,35 @@ def test_repeats_of_a_large_enough_payload_revisit_the_smallest_id(spark, tmp_pa
     }
 
 
+def test_many_revisits_broadcast_nothing_above_the_limit(spark, tmp_path, monkeypatch):
+    html = "repeat(CAST(if(id < 57500, id, (id - 57500) * 23) AS STRING) || ' ', 50) AS html"
+    pages = spark.range(60_000).selectExpr("id AS page_id", f"'{URL}' AS url", html)
+    archives, written = write_pages(pages, Folder(spark, str(tmp_path))), []
+    write = Folder.write
+    monkeypatch.setattr(Folder, "write", lambda *a, **k: written.append(a[2]) or write(*a, **k))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        found = read_pages(archives).selectExpr("page_id", "string(payload) html", "refers_to")
+        plans = "".join(map(physical_plan, [*written, found]))
+        found = found.toPandas().sort_values("page_id")
+    # The table of hot keys, which the number of partitions bounds, is all that is broadcast.
+    assert set(re.findall(r"BroadcastExchange\nInput \[\d+\]: \[(\w{4})", plans)) == {"_key"}
+
+    htmls, firsts = pages.toPandas().html.tolist(), {}
+    origins = [firsts.setdefault(html, at) for at, html in enumerate(htmls)]
+    assert found.html.tolist() == htmls and found.refers_to.count() == 2_500
+    assert found.refers_to.fillna(found.page_id).tolist() == origins
+
+
+def test_pages_round_trip_on_a_store_that_only_spark_can_open(spark, mounted):
+    htmls = [prose(0, 99), prose(0, 99), "\r\r\n\0", "x" * 17_000_000]
+    rows = [(at, URL, html) for at, html in enumerate(htmls)]
+    pages = small_table(spark, rows, "page_id BIGINT, url STRING, html STRING")
+    archives = write_pages(pages, mounted, WarcLayout(segment_bytes=1 << 30))
+    found = read_pages(archives).toArrow().sort_by("page_id").to_pydict()
+    assert direct_uri(mounted) is None and found["refers_to"] == [None, 0, None, None]
+    assert found["payload"] == [html.encode() for html in htmls]
+
+
 def test_damaged_records_are_reported_and_spare_the_others(spark, tmp_path):
     block = http_response(b"payload " * 9, 16)
     sound, gap, headless, endless, short = (list(segments(page_id, block)) for page_id in range(5))
