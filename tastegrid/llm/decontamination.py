@@ -1,13 +1,14 @@
 """Find benchmark passages in training texts, with an FM-index per shard of the corpus.
 
 Each task cuts its documents into shards, indexes the words of a shard, searches it backwards for
-every window of the benchmark, locates the occurrences and merges them into spans. The documents are
-never shuffled. The benchmark is broadcast in parts of checked size, one pass over the corpus each.
+every window of the benchmark, locates the occurrences and merges them into spans. The benchmark is
+broadcast in parts of checked size, one pass over the corpus each. With one part nothing is
+shuffled. Of further parts only the hits are stored; they are merged once and looked up by digest.
 """
 
 import uuid
-from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +26,12 @@ from tastegrid.llm.batches import (
     sliced_udf,
     struct_of,
 )
-from tastegrid.llm.corpus import with_text
+from tastegrid.llm.corpus import text_digest, with_text
 from tastegrid.llm.fm_index import FMIndex
 from tastegrid.llm.spans import SPANS, merge_spans, replace_spans, total_length
 from tastegrid.llm.words import Words
-from tastegrid.sources.scratch import materialize
+from tastegrid.operators.lookup import lookup
+from tastegrid.sources.scratch import Scratch, materialize, scratch_scope
 
 # Stands between documents, and for any run of words that the benchmark does not use.
 GAP = 1
@@ -46,6 +48,7 @@ class Decontaminator:
     Null and empty texts have no words. Every row is judged by itself, repeated or not, and a long
     text is a shard of its own. Items that share an id count as one; those without an id hit words
     but are not listed. ``shard_bytes`` and ``part_bytes`` bound memory and never change a result.
+    An empty benchmark hits nothing, and an empty table gives no rows.
     """
 
     benchmark: DataFrame
@@ -57,7 +60,8 @@ class Decontaminator:
     def scan(self, docs: DataFrame) -> DataFrame:
         """Per row: ``doc_id, n_words, n_hit, item_ids, spans, contaminated``."""
         rows, found = self._with_findings(docs.select("doc_id", "text"))
-        return rows.select("doc_id", found.alias("found")).select(
+        findings = rows.select("doc_id", found.alias("found"))
+        return (materialize(findings) if self._n_parts > 1 else findings).select(
             "doc_id",
             "found.n_words",
             total_length(F.col("found.word_spans")).alias("n_hit"),
@@ -81,23 +85,37 @@ class Decontaminator:
         return self.words_per_hit * total_length(found["word_spans"]) >= least
 
     def _with_findings(self, docs: DataFrame) -> tuple[DataFrame, Column]:
-        name = f"found_{uuid.uuid4().hex}"
-        finders = self._finders()
-        rows = docs.withColumn(name, next(finders))
-        for finder in finders:
-            rows = materialize(rows).withColumn(name, F.array(name, finder))
-            rows = rows.withColumn(name, _united(F.col(name)))
+        name, digest, more = (f"{own}_{uuid.uuid4().hex}" for own in ("found", "digest", "more"))
+        rows = docs.withColumn(name, self._finder(0))
+        if self._n_parts > 1:
+            hits = self._hits_of_later_parts(docs).toDF(digest, more)
+            rows = lookup(rows.withColumn(digest, text_digest()), hits, digest)
+            united = F.when(F.isnotnull(more), _united(F.concat(F.array(name), more)))
+            rows = rows.withColumn(name, F.coalesce(united, name)).drop(digest, more)
         return rows, F.col(name)
 
-    def _finders(self) -> Iterator[Column]:
-        items = self.benchmark.select("item_id", "text").distinct()
-        n_bytes = items.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
-        n_parts = n_bytes // self.part_bytes + 1
-        for part in range(n_parts):
-            in_part = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts)) == part
-            yield self._finder(items.where(in_part & F.col("text").isNotNull()))
-
-    def _finder(self, items: DataFrame) -> Column:
+    def _hits_of_later_parts(self, docs: DataFrame) -> DataFrame:
+        """The digest of each text that any part but the first hits, with a finding per part."""
+        result = Scratch(docs.sparkSession)
+        with scratch_scope():
+            parts = Scratch(docs.sparkSession)
+            for part in range(1, self._n_parts):
+                found = docs.select(text_digest(), self._finder(part)).toDF("digest", "found")
+                parts.write(f"part-{part}", found.where("size(found.word_spans) > 0"))
+            by_text = parts.read("part-*").groupBy("digest")
+            return result.write("hits", by_text.agg(F.collect_set("found").alias("findings")))
+
+    @cached_property
+    def _n_parts(self) -> int:
+        n_bytes = self._items().agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
+        return n_bytes // self.part_bytes + 1
+
+    def _items(self) -> DataFrame:
+        return self.benchmark.select("item_id", "text").dropna(subset="text").distinct()
+
+    def _finder(self, part: int) -> Column:
+        lot = F.pmod(F.xxhash64("item_id", "text"), F.lit(self._n_parts))
+        items = self._items().where(lot == part)
         windows = per_worker(items.sparkSession, Windows, items.toArrow(), self.window)
         ids = items.schema["item_id"].dataType.simpleString()
         result = f"n_words BIGINT, word_spans {SPANS}, spans {SPANS}, item_ids ARRAY<{ids}>"
