@@ -58,6 +58,7 @@ class SentencePieces:
         """Per row, repeated or not: ``doc_id, n_tokens, token_ids, round_trip``.
 
         ``round_trip`` says whether decoding the ids restores the text, null counting as empty.
+        Texts of any length are encoded whole, and an empty table gives no rows.
         """
         checked = sliced_udf(self._there_and_back, "token_ids ARRAY<INT>, round_trip BOOLEAN")
         n_tokens = F.size("encoded.token_ids").cast("long").alias("n_tokens")

@@ -1,8 +1,9 @@
 """Remove passages that occur more than once in a corpus, keeping the first occurrence.
 
-Texts are cut into content-defined chunks, and only the chunks' digests and positions are shuffled.
-Counting is a partial aggregation, so a passage shared by a third of the corpus costs one row per
-task, and the join back to its occurrences is salted.
+Texts are cut into content-defined chunks, and repeats are found by shuffling the chunks' digests
+and positions. Counting is a partial aggregation, so a passage shared by a third of the corpus costs
+one row per task, and the join back to its occurrences is salted. The passages are then broadcast to
+the texts if they are few enough; otherwise the texts are shuffled once, to meet them.
 """
 
 from collections.abc import Iterator
@@ -44,7 +45,8 @@ class SubstringDedup:
 
         A chunk is removed only if it occurs under a smaller id or earlier in the same text, so
         some copy always stays. Rows that share an id remove nothing from each other. Rows without
-        an id, and null or empty texts, take no part and come back unchanged.
+        an id, and null or empty texts, take no part and come back unchanged. A text of any length
+        is chunked whole, and an empty table gives no rows.
         """
         texts = docs.select(F.col("doc_id").cast("long"), F.hash("text").alias("variant"), "text")
         found = lookup(texts, self._passages(texts.dropna()), TEXT_KEY)

@@ -1,7 +1,8 @@
 """Content-defined chunks, and the removal of repeated passages against a plain loop."""
 
+import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import accumulate, groupby, pairwise
 
 import numpy as np
@@ -36,6 +37,41 @@ def deduplicated(texts):
         yield "".join(run for old, run in runs if not old or len(run.encode()) < 128)
 
 
+def shared_bytes(texts, n_words):
+    """Per text, the bytes that lie in a run of so many words that another text has too."""
+    places, shared = defaultdict(list), [set() for _ in texts]
+    for at, text in enumerate(texts):
+        matches = list(re.finditer(rb"\S+", (text or "").encode()))
+        words = [match[0] for match in matches]
+        for first, (opening, closing) in enumerate(zip(matches, matches[n_words - 1 :])):
+            run = tuple(words[first : first + n_words])
+            places[run].append((at, opening.start(), closing.end()))
+    for own in places.values():
+        for at, start, end in own if own[0][0] != own[-1][0] else ():
+            shared[at].update(range(start, end))
+    return shared
+
+
+def assert_close_to_a_plain_search(rows, texts):
+    """Runs of over 50 words are found, and what is found lies in runs of 10 words."""
+    found = [{at for start, end in row for at in range(start, end)} for row in rows]
+    long, short = shared_bytes(texts, 51), shared_bytes(texts, 10)
+    assert np.mean([bool(own) for own, wanted in zip(found, long) if wanted]) >= 0.9
+    assert sum(map(len, map(set.intersection, found, long))) >= 0.9 * sum(map(len, long))
+    assert sum(map(len, map(set.intersection, found, short))) >= 0.98 * sum(map(len, found))
+
+
+def test_planted_passages_are_those_of_a_plain_search_for_repeated_words(spark):
+    rng, texts = random.Random(0), [prose(seed, 150) for seed in range(300)]
+    for seed in range(80):
+        passage = prose(1_000 + seed, rng.randint(51, 200))
+        for at in rng.sample(range(200), rng.randint(2, 4)):
+            texts[at] += f" {passage} {prose(rng.random(), 9)}"
+    rows = sorted(SubstringDedup().apply(documents(spark, texts)).collect())
+    assert_close_to_a_plain_search([row.repeated for row in rows], texts)
+    assert [bool(row.repeated) for row in rows] == list(map(bool, shared_bytes(texts, 51)))
+
+
 @given(st.binary(max_size=100))
 def test_the_hashes_are_those_of_the_rolling_recurrence(data):
     value, expected = 0, []
