@@ -1,24 +1,30 @@
-"""Deal ratings into blocks of bounded size.
+"""Deal ratings into blocks of bounded size, and the blocks into tasks.
 
 Ratings go to a block by user. A user with too many of them is split over several blocks, and a
-much-rated movie is spread over all, so no key can overload a task.
+much-rated movie is spread over all, so no key can overload a task. Blocks bound a task's memory.
+Tasks set the traffic, since each sends one sum per movie in a pass, however many blocks it has.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from tastegrid.models.factorization import packing
+from tastegrid.models.factorization.settings import Trial
 from tastegrid.operators.lookup import lookup
-from tastegrid.session import shuffle_partitions, task_count
 from tastegrid.sources.dataset import PAIR
-
-# Bounds on a block's rows, and on its rows times the summed ranks of all trials. The upper ones
-# bound a task's memory; below the lower one a task is not worth starting.
-MAX_BLOCK_ROWS = 2**21
-MAX_BLOCK_WORK = 2**27
-MIN_BLOCK_WORK = 2**18
+from tastegrid.sources.scratch import Scratch, materialize_counted
+
+# Bounds on the rows of a block or a task, and on those rows times the summed ranks of the trials.
+MAX_BLOCK_ROWS, MAX_BLOCK_WORK = 2**19, 2**27
+MAX_TASK_ROWS, MIN_TASK_WORK = 2**26, 2**18
+# A task with fewer ratings per movie sends sums that outweigh its work. Such cores are better used
+# for other trials, in up to so many lanes.
+MIN_ROWS_PER_SUM, MAX_LANES = 32, 4
 # A large user is split into pieces of this share of a block, but no smaller than is worth it.
 PIECES_PER_BLOCK = 4
 MIN_PIECE_ROWS = 2**14
@@ -30,51 +36,58 @@ CELL = ("item_id", "fold", "n", "mean", "scatter")
 class Layout:
     """How many blocks there are, in how many tasks, and where users are split.
 
-    The layout changes no result, apart from rounding.
+    ``n_lanes`` batches of trials pass over the blocks side by side. The layout changes no result,
+    apart from rounding.
     """
 
     n_blocks: int
     n_partitions: int
     piece_rows: float
+    n_lanes: int = 1
 
     @classmethod
-    def choose(cls, spark: SparkSession, n_rows: int, width: int, n_fits: int = 1) -> "Layout":
-        """The layout for ``width`` numbers per user and movie, if ``n_fits`` share the cores."""
-        most = min(MAX_BLOCK_ROWS, MAX_BLOCK_WORK / width)
-        n_tasks = task_count(spark, n_rows * n_fits, MIN_BLOCK_WORK / width, most)
-        n_blocks = max(math.ceil(n_tasks / n_fits), 2)
+    def choose(
+        cls, spark: SparkSession, n_rows: int, n_items: int, ranks: Sequence[int], max_width: int
+    ) -> "Layout":
+        """The layout for trials of some ranks, which add up to ``max_width`` in one batch."""
         cores = spark.sparkContext.defaultParallelism
-        n_partitions = min(n_blocks, max(shuffle_partitions(spark), cores))
+        n_busy = min(cores, math.ceil(n_rows * sum(ranks) / MIN_TASK_WORK))
+        n_well_filled = max(n_rows // max(MIN_ROWS_PER_SUM * n_items, 1), 2)
+        n_lanes = max(min(n_busy // n_well_filled, len(ranks), MAX_LANES), 1)
+        n_tasks = max(math.ceil(n_busy / n_lanes), 2)
+        n_tasks *= n_rows // (n_tasks * MAX_TASK_ROWS) + 1
+        block_rows = min(MAX_BLOCK_ROWS, MAX_BLOCK_WORK // min(sum(ranks), max_width))
+        n_blocks = n_tasks * (n_rows // (n_tasks * block_rows) + 1)
         piece_rows = max(n_rows / n_blocks / PIECES_PER_BLOCK, MIN_PIECE_ROWS)
-        return cls(n_blocks, n_partitions, piece_rows)
+        return cls(n_blocks, n_tasks, piece_rows, n_lanes)
 
     def n_pieces(self) -> Column:
         """Aggregate: the number of blocks over which a user's rows are dealt."""
         return F.ceil(F.count("*") / self.piece_rows)
 
-    def deal(self, rows: DataFrame, split_users: DataFrame) -> DataFrame:
-        """Turn ``user_id, item_id, fold, value`` into one row per block and user.
+    def deal(self, rows: DataFrame, split_users: DataFrame | None) -> DataFrame:
+        """Turn ``user_id, item_id, fold, value`` into cells, partitioned by ``block``.
 
-        It has ``block, user_id, is_split`` and an array for each field of ``CELL``. A cell stands
-        for ``n`` rows of one pair and fold, whose values have a ``mean`` and a ``scatter`` of
-        squares around it. ``split_users`` gives the ``n_pieces`` of those with more than one.
+        A cell has ``user_id, is_split`` and the fields of ``CELL``. It stands for ``n`` rows of one
+        pair and fold, whose values have a ``mean`` and a ``scatter`` of squares around it.
+        ``split_users`` gives the ``n_pieces`` of those with more than one, if there are any.
         """
-        rows, home = lookup(rows, split_users, "user_id"), self.slot(F.xxhash64("user_id"))
-        whole = rows.where("n_pieces IS NULL").select(
-            home.alias("block"), *PAIR, "fold", F.lit(1), "value", F.lit(0.0), F.lit(False)
-        )
-        # Repeats of a pair could not be split by movie, so they are merged into one cell.
-        block = self.slot(home + F.pmod(F.xxhash64(*PAIR), F.col("n_pieces")))
-        split = rows.where("n_pieces > 1").groupBy(block.alias("block"), *PAIR, "fold")
-        split = split.agg(
-            F.count("*"), F.avg("value"), F.var_pop("value") * F.count("*"), F.lit(True)
-        )
-        cells = whole.union(split).toDF("block", "user_id", *CELL, "is_split")
+        home = self.slot(F.xxhash64("user_id"))
+        as_cell = (home, *PAIR, "fold", F.lit(1), "value", F.lit(0.0), F.lit(False))
+        if split_users is None:
+            cells = rows.select(*as_cell)
+        else:
+            # Repeats of a pair could not be split by movie, so they are merged into one cell.
+            rows = lookup(rows, split_users, "user_id")
+            block = self.slot(home + F.pmod(F.xxhash64(*PAIR), F.col("n_pieces")))
+            split = rows.where("n_pieces > 1").groupBy(block.alias("block"), *PAIR, "fold")
+            split = split.agg(
+                F.count("*"), F.avg("value"), F.var_pop("value") * F.count("*"), F.lit(True)
+            )
+            cells = rows.where("n_pieces IS NULL").select(*as_cell).union(split)
+        cells = cells.toDF("block", "user_id", *CELL, "is_split")
         cells = cells.withColumns({name: F.col(name).cast("float") for name in ("mean", "scatter")})
-        pieces = self.spread(cells).groupBy("block", "user_id", "is_split")
-        pieces = pieces.agg(F.collect_list(F.struct(*CELL)).alias("cells"))
-        pieces = pieces.withColumns({name: F.col("cells")[name] for name in CELL}).drop("cells")
-        return pieces.sortWithinPartitions("block")
+        return self.spread(cells)
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """Partition by block number. Hashing so few values would fill tasks unevenly."""
@@ -83,3 +96,47 @@ class Layout:
     def slot(self, number: Column) -> Column:
         """The block that a number falls on."""
         return F.pmod(number, F.lit(self.n_blocks)).cast("int")
+
+
+class DealtRows:
+    """A table of ``user_id, item_id, fold, value``, prepared once for any batch of some trials.
+
+    ``blocks`` has the columns of ``packing.PACKED``. The rows are scanned three times.
+    """
+
+    def __init__(self, rows: DataFrame, trials: Sequence[Trial], max_width: int):
+        spark = rows.sparkSession
+        rows = rows.select(*(F.col(key).cast("long") for key in PAIR), "fold", "value").dropna()
+        self._folds = sorted({trial.held_out_fold for trial in trials})
+        is_trained = [F.col("fold") != fold for fold in self._folds]
+
+        def keys_of(side: str, *more: Column) -> DataFrame:
+            keys = rows.groupBy(F.lit(side).alias("side"), F.col(f"{side}_id").alias("key_id"))
+            return keys.agg(F.array(*map(F.count_if, is_trained)).alias("n"), *more)
+
+        sums = F.array(*(F.sum(F.when(trained, F.col("value"))) for trained in is_trained))
+        means = {
+            f"mean_{at}": F.expr(f"try_divide(sum(sums[{at}]), sum(n[{at}]))")
+            for at in range(len(self._folds))
+        }
+        self._keys, totals = Scratch(spark).write_with_totals(
+            "items",
+            keys_of("item", sums.alias("sums"), F.count("*").alias("n_all")),
+            {"n_all": F.zeroifnull(F.sum("n_all")), **means},
+            keep=("side", "key_id", "n"),
+        )
+        self.means = dict(zip(self._folds, map(totals.get, means)))
+        self.n_items, ranks = totals["n_rows"], [trial.settings.rank for trial in trials]
+        self.layout = Layout.choose(spark, totals["n_all"], self.n_items, ranks, max_width)
+
+        users = keys_of("user", self.layout.n_pieces().alias("n_pieces"))
+        split, self.n_split = materialize_counted(users.where("n_pieces > 1"))
+        pieces = split.selectExpr("key_id AS user_id", "n_pieces") if self.n_split else None
+        self._keys = self._keys.union(split.drop("n_pieces"))
+        cells = self.layout.deal(rows, pieces).groupBy("block", "is_split")
+        self.blocks = cells.applyInArrow(packing.pack, from_arrow_schema(packing.PACKED))
+
+    def shared_keys(self, trials: Sequence[Trial]) -> DataFrame:
+        """``side, key_id`` of all movies and split users, and their ``n`` rows in each trial."""
+        counts = (f"n[{self._folds.index(trial.held_out_fold)}]" for trial in trials)
+        return self._keys.selectExpr("side", "key_id", f"array({', '.join(counts)}) AS n")

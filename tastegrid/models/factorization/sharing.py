@@ -1,39 +1,46 @@
 """Bring shared vectors to the blocks, and the blocks' sums back.
 
 Vectors within a checked size are broadcast; beyond it they stay a table and are joined to the
-blocks that need them. Both ways run the same functions and give the same numbers. Sums are added up
-in a tree, so however many blocks rate a movie, no task meets more than ``FAN_IN`` of its rows.
-The tasks at the top of the tree move the vectors, so their sums never leave the executors.
+blocks that need them. Both ways run the same functions and give the same numbers. A task adds up
+the sums of all its blocks before they are shuffled. The tasks' sums then meet in a tree, so that no
+task gets those of more than ``FAN_IN`` others. The tasks at the top of the tree move the vectors,
+so the sums never leave the executors.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
 
 from tastegrid.models.factorization import tasks
-from tastegrid.models.factorization.blocks import Layout
+from tastegrid.models.factorization.blocks import DealtRows, Layout
+from tastegrid.models.factorization.packing import Cells, unpack
 from tastegrid.operators.lookup import lookup
 from tastegrid.sources.scratch import Scratch, materialize, scratch_scope
 
 MAX_BROADCAST_BYTES = 2**25
 FAN_IN = 64
+# About so many bytes of sums are enough for one of the tasks that move broadcast vectors.
+SHARD_BYTES = 2**24
 KEY = list(tasks.KEY)
 
-# Takes a block's pieces and the shared vectors, or the shared vectors and their sums.
-Task = Callable[[pa.Table, pa.Table], pa.Table]
+Visit = Callable[[Cells, pa.Table], pa.Table]
+Move = Callable[[pa.Table, pa.Table], pa.Table]
+Batches = Iterator[pa.RecordBatch]
 
 
 class BroadcastVectors:
-    """Shared vectors whose sums, and so they themselves, are within ``MAX_BROADCAST_BYTES``."""
+    """Shared vectors whose ``n_bytes`` of sums, and so they themselves, fit a broadcast."""
 
-    def __init__(self, keys: DataFrame, start: Callable, layout: Layout):
-        self._spark, self._layout = keys.sparkSession, layout
+    def __init__(self, dealt: DealtRows, keys: DataFrame, start: Callable, n_bytes: int):
+        self._spark, self._layout = keys.sparkSession, dealt.layout
+        self._n_shards = max(n_bytes * min(dealt.layout.n_partitions, FAN_IN) // SHARD_BYTES, 2)
         self._vectors = start(keys.toArrow())
         self._sent = self._spark.sparkContext.broadcast(self._vectors)
 
@@ -41,22 +48,15 @@ class BroadcastVectors:
         """The present vectors."""
         return self._spark.createDataFrame(self._vectors.combine_chunks())
 
-    def visit(self, pieces: DataFrame, task: Task, schema: pa.Schema) -> DataFrame:
-        """Run a task on every block."""
-        sent = self._sent
-        return pieces.groupBy("block").applyInArrow(
-            lambda key, block: _signed(key, task(block, sent.value)), _with_origin(schema)
-        )
+    def visit(self, blocks: DataFrame, visit: Visit, schema: pa.Schema) -> DataFrame:
+        """Run a function on every block. ``SUMS`` are combined within each task."""
+        return blocks.mapInArrow(partial(_visit_all, visit, self._sent), from_arrow_schema(schema))
 
-    def absorb(self, sums: DataFrame, move: Task) -> np.ndarray:
-        """Move the vectors by the blocks' sums, and return the totals of their errors."""
-        sent, layout = self._sent, self._layout
-        sums = _combined(sums, layout, FAN_IN)
-        shards = layout.spread(sums.withColumn("block", layout.slot(F.xxhash64("key_id"))))
-        answers = shards.groupBy("block").applyInArrow(
-            lambda own: tasks.move_shard(move, sent.value, own), from_arrow_schema(tasks.MOVED)
-        )
-        moved = answers.toArrow()
+    def absorb(self, sums: DataFrame, move: Move) -> np.ndarray:
+        """Move the vectors by the tasks' sums, and return the totals of their errors."""
+        shards = _added_in_tree(sums, self._layout, FAN_IN).repartition(self._n_shards, "key_id")
+        answer = partial(_move_shard, move, self._sent)
+        moved = shards.mapInArrow(answer, from_arrow_schema(tasks.MOVED)).toArrow()
         self._vectors = tasks.with_moved(self._vectors, moved)
         self._sent.destroy()
         self._sent = self._spark.sparkContext.broadcast(self._vectors)
@@ -66,11 +66,10 @@ class BroadcastVectors:
 class JoinedVectors:
     """Shared vectors of any size, stored anew in the working folder after each move."""
 
-    def __init__(self, keys: DataFrame, start: Callable, layout: Layout, pieces: DataFrame):
-        items = pieces.select("block", F.lit("item"), F.explode("item_id"))
-        users = pieces.where("is_split").select("block", F.lit("user"), "user_id")
-        self._needs = materialize(items.union(users).toDF("block", *KEY).distinct())
-        self._layout, self._folder = layout, Scratch(keys.sparkSession)
+    def __init__(self, dealt: DealtRows, keys: DataFrame, start: Callable):
+        needs = dealt.blocks.mapInArrow(tasks.needed_keys, from_arrow_schema(tasks.NEEDS))
+        self._needs = materialize(needs)
+        self._layout, self._folder = dealt.layout, Scratch(keys.sparkSession)
         first = self._by_shard(keys).applyInArrow(
             lambda some: start(some), from_arrow_schema(tasks.SHARED)
         )
@@ -80,21 +79,23 @@ class JoinedVectors:
         """The present vectors."""
         return self._vectors
 
-    def visit(self, pieces: DataFrame, task: Task, schema: pa.Schema) -> DataFrame:
-        """Run a task on every block."""
+    def visit(self, blocks: DataFrame, visit: Visit, schema: pa.Schema) -> DataFrame:
+        """Run a function on every block. ``SUMS`` are combined within each task."""
+
+        def answer(block: pa.Table, shared: pa.Table) -> pa.Table:
+            answers = (visit(unpack(data), shared) for data in block["data"])
+            return pa.concat_tables([schema.empty_table(), *answers]).combine_chunks()
+
         sent = self._layout.spread(lookup(self._needs, self._vectors, KEY)).groupBy("block")
-        return pieces.groupBy("block").cogroup(sent).applyInArrow(
-            lambda key, block, shared: _signed(
-                key, task(block, shared) if len(block) else schema.empty_table()
-            ),
-            _with_origin(schema),
-        )
+        met = blocks.groupBy("block").cogroup(sent)
+        answers = met.applyInArrow(answer, from_arrow_schema(schema))
+        return answers.mapInArrow(tasks.combined, answers.schema)
 
-    def absorb(self, sums: DataFrame, move: Task) -> np.ndarray:
-        """Move the vectors by the blocks' sums, and return the totals of their errors."""
+    def absorb(self, sums: DataFrame, move: Move) -> np.ndarray:
+        """Move the vectors by the tasks' sums, and return the totals of their errors."""
         previous, self._folder = self._folder, Scratch(sums.sparkSession)
         with scratch_scope():
-            sums = materialize(_combined(sums, self._layout, 1))
+            sums = materialize(_added_in_tree(sums, self._layout, 1))
             moved = self._by_shard(self._vectors).cogroup(self._by_shard(sums)).applyInArrow(
                 lambda shared, own: move(shared, own), from_arrow_schema(tasks.SHARED)
             )
@@ -107,25 +108,30 @@ class JoinedVectors:
         return rows.withColumn("shard", self._layout.slot(F.xxhash64("key_id"))).groupBy("shard")
 
 
-def _combined(sums: DataFrame, layout: Layout, n_left: int) -> DataFrame:
-    """Add up the sums of neighbouring blocks, level by level, until ``n_left`` or fewer remain."""
-    n_origins = layout.n_blocks
+def _visit_all(visit: Visit, sent: Broadcast, blocks: Batches) -> Batches:
+    answers = (visit(unpack(data), sent.value) for batch in blocks for data in batch["data"])
+    return tasks.combined(batch for answer in answers for batch in answer.to_batches())
+
+
+def _move_shard(move: Move, sent: Broadcast, sums: Batches) -> Batches:
+    if sums := list(sums):
+        yield from tasks.move_shard(move, sent.value, pa.Table.from_batches(sums)).to_batches()
+
+
+def _added_in_tree(sums: DataFrame, layout: Layout, n_left: int) -> DataFrame:
+    """Add up the sums of neighbouring tasks, level by level, until ``n_left`` or fewer remain."""
+
+    def add_up(key: tuple[pa.Scalar, ...], some: pa.Table) -> pa.Table:
+        totals = tasks.add_up(some)
+        return totals.append_column("origin", pa.repeat(key[0], len(totals)))
+
+    n_origins, origin = layout.n_partitions, F.spark_partition_id()
     while n_origins > n_left:
         n_origins = math.ceil(n_origins / FAN_IN)
         places = {
-            "origin": (F.col("origin") / FAN_IN).cast("int"),
+            "origin": (origin / FAN_IN).cast("int"),
             "shard": F.pmod(F.xxhash64("key_id"), F.lit(layout.n_blocks // n_origins)),
         }
-        grouped = sums.withColumns(places).groupBy(*places)
-        sums = grouped.applyInArrow(
-            lambda key, some: _signed(key, tasks.add_up(some)), _with_origin(tasks.SUMS)
-        )
+        grouped, origin = sums.withColumns(places).groupBy(*places), F.col("origin")
+        sums = grouped.applyInArrow(add_up, from_arrow_schema(tasks.SUMS).add("origin", "integer"))
     return sums
-
-
-def _signed(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-    return rows.append_column("origin", pa.repeat(key[0], len(rows)))
-
-
-def _with_origin(schema: pa.Schema) -> StructType:
-    return from_arrow_schema(schema).add("origin", "integer")

@@ -11,27 +11,25 @@ Many trials can share the passes, so a whole search needs no more stages than on
 
 import math
 from collections.abc import Collection, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import partial
 from itertools import chain
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.defaults import FACTOR_SEED
 from tastegrid.models.factorization import sharing, tasks
-from tastegrid.models.factorization.blocks import Layout
+from tastegrid.models.factorization.blocks import DealtRows
 from tastegrid.models.factorization.settings import Trial, Turn
 from tastegrid.operators.lookup import lookup
 from tastegrid.session import cached, concurrently
-from tastegrid.sources.dataset import PAIR
-from tastegrid.sources.scratch import materialize_counted, scratch_scope
+from tastegrid.sources.scratch import scratch_scope
 
 # Trials share their passes as long as their ranks add up to about this. A larger search is dealt
-# into batches, of which a few run side by side.
+# into batches, which share the blocks.
 MAX_SHARED_RANKS = 512
-BATCHES_AT_ONCE = 4
 
 
 class TrialError(NamedTuple):
@@ -46,59 +44,44 @@ class TrialError(NamedTuple):
 
 
 class Descent:
-    """Trials on one table of ``user_id, item_id, fold, value``. Open it with ``descent``."""
+    """A batch of trials on dealt rows.
+
+    Movies start from random vectors, or from the ``factors`` of ``items``.
+    """
 
     def __init__(
-        self,
-        rows: DataFrame,
-        trials: Sequence[Trial],
-        seed: int,
-        items: DataFrame | None,
-        n_fits: int,
+        self, dealt: DealtRows, trials: Sequence[Trial], seed: int, items: DataFrame | None = None
     ):
-        rows = rows.select(*(F.col(key).cast("long") for key in PAIR), "fold", "value").dropna()
-        is_trained = [F.col("fold") != fold for _, fold in trials]
-        means = (F.avg(F.when(trained, F.col("value"))) for trained in is_trained)
-        n_rows, *self.means = rows.agg(F.count("*"), *means).first()
-        self._trials, self._n_done, self._n_passes = trials, 0, 0
-        ranks = [trial.settings.rank for trial in trials]
-        layout = Layout.choose(rows.sparkSession, n_rows, sum(ranks), n_fits)
-
-        def keys_of(side: str, *more: Column) -> DataFrame:
-            keys = rows.groupBy(F.lit(side).alias("side"), F.col(f"{side}_id").alias("key_id"))
-            return keys.agg(F.array(*map(F.count_if, is_trained)).alias("n"), *more)
-
-        users = keys_of("user", layout.n_pieces().alias("n_pieces"))
-        split, self._n_split = materialize_counted(users.where("n_pieces > 1"))
-        rated, n_items = materialize_counted(keys_of("item"))
-        self.pieces = layout.deal(rows, split.selectExpr("key_id AS user_id", "n_pieces"))
-
-        keys = rated.union(split.drop("n_pieces"))
+        self._dealt, self._trials, self._n_done, self._n_passes = dealt, trials, 0, 0
+        self.means = [dealt.means[fold] for _, fold in trials]
+        keys = dealt.shared_keys(trials)
         if items is None:
             start = partial(tasks.start_shared, self._turns(), seed)
         else:
-            keys, start = _with_item_vectors(keys, items, sum(ranks)), tasks.as_shared
-        n_bytes = tasks.bytes_of_sums(ranks, n_items, self._n_split)
-        if n_bytes <= sharing.MAX_BROADCAST_BYTES:
-            self._shared = sharing.BroadcastVectors(keys, start, layout)
+            keys, start = _with_item_vectors(keys, items, _width(trials)), tasks.as_shared
+        if (n_bytes := _bytes_of_sums(dealt, trials)) <= sharing.MAX_BROADCAST_BYTES:
+            self._shared = sharing.BroadcastVectors(dealt, keys, start, n_bytes)
         else:
-            self._shared = sharing.JoinedVectors(keys, start, layout, self.pieces)
+            self._shared = sharing.JoinedVectors(dealt, keys, start)
 
     def run(self, after_passes: Collection[int]) -> list[TrialError]:
         """Make as many passes as the largest of the numbers, measuring every trial after each."""
+        return list(chain.from_iterable(self.measurements(after_passes)))
+
+    def measurements(self, after_passes: Collection[int]) -> Iterator[list[TrialError]]:
+        """Like ``run``, but the passes are made only as the next measurement is asked for."""
         if min(after_passes, default=0) < 1:
             raise ValueError("A factorization needs at least one pass.")
-        errors, self._n_passes = [], max(after_passes)
+        self._n_passes = max(after_passes)
         for n_done in range(self._n_passes + 1):
             self._n_done = n_done
             turns, measures = self._turns(), n_done in after_passes
             self._fit_split_users(turns)
             visit = partial(tasks.visit_block, turns, measures, n_done < self._n_passes)
-            sums = self._shared.visit(self.pieces, visit, tasks.SUMS)
+            sums = self._shared.visit(self._dealt.blocks, visit, tasks.SUMS)
             totals = self._shared.absorb(sums, partial(tasks.move_side, "item", turns))
             if measures:
-                errors += self._errors(totals.reshape(-1, 4).tolist() or [[0] * 4] * len(turns))
-        return errors
+                yield list(self._errors(totals.reshape(-1, 4).tolist() or [[0] * 4] * len(turns)))
 
     def vectors(self, side: str) -> DataFrame:
         """One side of a single trial as it stands: its id column, ``n`` and ``factors``."""
@@ -108,8 +91,11 @@ class Descent:
     def _users(self) -> DataFrame:
         turns = self._turns()
         self._fit_split_users(turns)
-        whole = self._shared.visit(self.pieces, partial(tasks.whole_users, turns), tasks.SHARED)
-        return self._shared.table().where("side = 'user'").union(whole.drop("origin"))
+        blocks = self._dealt.blocks.where("NOT is_split")
+        whole = self._shared.visit(blocks, partial(tasks.whole_users, turns), tasks.SHARED)
+        if not self._dealt.n_split:
+            return whole
+        return self._shared.table().where("side = 'user'").union(whole)
 
     def _turns(self) -> list[Turn]:
         n_done = self._n_done
@@ -119,9 +105,9 @@ class Descent:
         ]
 
     def _fit_split_users(self, turns: list[Turn]) -> None:
-        if self._n_split:
+        if self._dealt.n_split:
             visit = partial(tasks.sum_split_users, turns)
-            sums = self._shared.visit(self.pieces.where("is_split"), visit, tasks.SUMS)
+            sums = self._shared.visit(self._dealt.blocks.where("is_split"), visit, tasks.SUMS)
             self._shared.absorb(sums, partial(tasks.move_side, "user", turns))
 
     def _errors(self, totals: list[list[float]]) -> Iterator[TrialError]:
@@ -137,18 +123,15 @@ def descent(
     trials: Sequence[Trial],
     seed: int = FACTOR_SEED,
     items: DataFrame | None = None,
-    n_fits: int = 1,
 ) -> Iterator[Descent]:
-    """Deal the rows into blocks that last until the ``with`` block ends.
+    """One ``Descent`` on ``user_id, item_id, fold, value``, until the ``with`` block ends.
 
-    Movies start from random vectors, or from the ``factors`` of ``items``. The rows are scanned a
-    few times before the first pass, so costly ones should be stored. ``n_fits`` descents are
-    expected to share the cluster.
+    The rows are scanned a few times before the first pass, so costly ones should be stored.
     """
     with scratch_scope():
-        prepared = Descent(rows, trials, seed, items, n_fits)
-        with cached(prepared.pieces):
-            yield prepared
+        dealt = DealtRows(rows, trials, _width(trials))
+        with _cached_blocks(dealt, [trials]):
+            yield Descent(dealt, trials, seed, items)
 
 
 def trial_errors(
@@ -157,19 +140,44 @@ def trial_errors(
     """Fit all trials, and measure each after each of the given numbers of passes."""
     if not trials:
         raise ValueError("A factorization needs at least one trial.")
-    n_batches = math.ceil(sum(trial.settings.rank for trial in trials) / MAX_SHARED_RANKS)
-    batches = [trials[first::n_batches] for first in range(min(n_batches, len(trials)))]
-    n_fits = min(len(batches), BATCHES_AT_ONCE)
 
     def errors_of(batch: Sequence[Trial]) -> list[TrialError]:
-        with descent(rows, batch, seed, n_fits=n_fits) as fit:
-            return fit.run(after_passes)
+        with scratch_scope():
+            return Descent(dealt, batch, seed).run(after_passes)
 
-    runs = [partial(errors_of, batch) for batch in batches]
-    errors = chain.from_iterable(concurrently(rows.sparkSession, runs, n_fits))
+    with scratch_scope():
+        dealt = DealtRows(rows, trials, MAX_SHARED_RANKS)
+        batches = _even_batches(trials, dealt.layout.n_lanes)
+        with _cached_blocks(dealt, batches):
+            runs = [partial(errors_of, batch) for batch in batches]
+            errors = chain(*concurrently(rows.sparkSession, runs, dealt.layout.n_lanes))
     return sorted(errors, key=lambda error: (trials.index(error.trial), error.n_passes))
 
 
+def _even_batches(trials: Sequence[Trial], n_lanes: int) -> list[list[Trial]]:
+    n_batches = n_lanes * math.ceil(_width(trials) / MAX_SHARED_RANKS / n_lanes)
+    batches = [[] for _ in range(min(n_batches, len(trials)))]
+    for trial in sorted(trials, key=lambda trial: -trial.settings.rank):
+        min(batches, key=_width).append(trial)
+    return batches
+
+
+def _cached_blocks(dealt: DealtRows, batches: Sequence[Sequence[Trial]]) -> AbstractContextManager:
+    """Cache the blocks; for a join, in a partitioning that Spark knows, so they need not move."""
+    if max(_bytes_of_sums(dealt, batch) for batch in batches) > sharing.MAX_BROADCAST_BYTES:
+        dealt.blocks = dealt.layout.spread(dealt.blocks).sortWithinPartitions("block")
+    return cached(dealt.blocks)
+
+
+def _width(trials: Sequence[Trial]) -> int:
+    return sum(trial.settings.rank for trial in trials)
+
+
+def _bytes_of_sums(dealt: DealtRows, trials: Sequence[Trial]) -> int:
+    ranks = [trial.settings.rank for trial in trials]
+    return tasks.bytes_of_sums(ranks, dealt.n_items, dealt.n_split)
+
+
 def _with_item_vectors(keys: DataFrame, items: DataFrame, width: int) -> DataFrame:
     given = items.selectExpr("'item' AS side", "item_id AS key_id", "factors")
     blank = F.array_repeat(F.lit(0).cast("float"), width)

@@ -6,58 +6,55 @@ other. Blocks answer with ``SUMS``: a movie's ``gradient``, or the ``totals`` of
 errors.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from tastegrid.models.factorization import updates
+from tastegrid.models.factorization.packing import Cells, unpack
 from tastegrid.models.factorization.settings import Turn
 
 KEY = {"side": pa.string(), "key_id": pa.int64()}
 SHARED = pa.schema(KEY | {"n": pa.list_(pa.int64()), "factors": pa.list_(pa.float32())})
 SUMS = pa.schema(KEY | {"gradient": pa.list_(pa.float32()), "totals": pa.list_(pa.float64())})
 MOVED = SHARED.append(SUMS.field("totals"))
+NEEDS = pa.schema({"block": pa.int32()} | KEY)
 SUMMED = {"item": "gradient", "user": "totals", "errors": "totals"}
+# A task adds up the sums that it holds when they reach twice this size, and sends on a result that
+# is still larger. That takes more movies than fit a broadcast.
+MAX_HELD_BYTES = 3 * 2**24
 
 
 class Block:
     """A block's cells, with the shared vectors that they refer to."""
 
-    def __init__(self, pieces: pa.Table, shared: pa.Table):
-        rated = pc.list_flatten(pieces["item_id"]).combine_chunks().dictionary_encode()
-        self.user_ids = pieces["user_id"].to_numpy()
-        self.is_split = pieces["is_split"].to_numpy()
-        self.items = _rows_for(shared, "item", rated.dictionary)
-        self.split_users = _rows_for(shared, "user", self.user_ids[self.is_split])
-        self._users = np.repeat(np.arange(len(pieces)), pc.list_value_length(pieces["item_id"]))
-        self._items = rated.indices.to_numpy()
-        self._cells = [
-            pc.list_flatten(pieces[name]).to_numpy() for name in updates.Bundle._fields[2:]
-        ]
-        self.by_user = list(updates.bundles(self._users, self._items, *self._cells))
-
-    def by_item(self) -> list[updates.Bundle]:
-        """The cells grouped by movie."""
-        return list(updates.bundles(self._items, self._users, *self._cells))
+    def __init__(self, cells: Cells, shared: pa.Table):
+        self.cells, self.items = cells, _rows_for(shared, "item", cells.item_ids)
+        self.split_users = _rows_for(shared, "user", cells.user_ids) if cells.is_split else None
 
     def vectors(self, turns: Sequence[Turn]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each trial, the vectors of the block's users and of its movies."""
-        known = (_per_trial(rows, turns) for rows in (self.items, self.split_users))
-        for turn, items, split_users in zip(turns, *known):
-            users, precise = np.empty((len(self.user_ids), turn.settings.rank)), items.astype(float)
-            for bundle in self.by_user:
+        if self.cells.is_split:
+            yield from zip(_per_trial(self.split_users, turns), _per_trial(self.items, turns))
+            return
+        for turn, items in zip(turns, _per_trial(self.items, turns)):
+            users = np.empty((len(self.cells.user_ids), turn.settings.rank), np.float32)
+            precise = updates.design_rows(items)
+            for bundle in self.cells.by_user:
                 users[bundle.keys] = updates.fit_users(bundle, precise, turn)
-            users[self.is_split] = split_users
             yield users, items
 
     def errors(self, trial: int, turn: Turn, users: np.ndarray, items: np.ndarray) -> np.ndarray:
         """The ``squared_errors`` of one trial."""
         is_fitted = np.zeros(len(users), bool)
-        is_fitted[self.is_split] = _n_rows(self.split_users, trial) > 0
+        if self.cells.is_split:
+            is_fitted = _n_rows(self.split_users, trial) > 0
         is_known, totals = _n_rows(self.items, trial) > 0, np.zeros(4)
-        for bundle in self.by_user:
+        for bundle in self.cells.by_user:
             predictions = (items.take(bundle.partner, axis=0) @ users[bundle.keys, :, None])[..., 0]
             has_rows = is_fitted[bundle.keys] | bundle.weights(turn).any(axis=1)
             is_warm = has_rows[:, None] & is_known[bundle.partner]
@@ -84,49 +81,76 @@ def as_shared(rows: pa.Table) -> pa.Table:
     return rows.select(SHARED.names).cast(SHARED)
 
 
-def sum_split_users(turns: Sequence[Turn], pieces: pa.Table, shared: pa.Table) -> pa.Table:
+def needed_keys(blocks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``NEEDS``: the shared vectors that each of some packed blocks refers to, each once."""
+    rows = (row for batch in blocks for row in zip(batch["block"], batch["data"]))
+    for block, parts in groupby(rows, itemgetter(0)):
+        parts = [unpack(data) for _, data in parts]
+        items = np.unique(np.concatenate([cells.item_ids for cells in parts]))
+        users = [("user", cells.user_ids) for cells in parts if cells.is_split]
+        for side, ids in (("item", items), *users):
+            columns = [pa.repeat(block, len(ids)), pa.repeat(side, len(ids)), ids]
+            yield pa.record_batch(columns, schema=NEEDS)
+
+
+def sum_split_users(turns: Sequence[Turn], cells: Cells, shared: pa.Table) -> pa.Table:
     """Each piece's share of its user's normal equations."""
-    block, totals = Block(pieces, shared), []
-    for turn, items in zip(turns, _per_trial(block.items, turns)):
-        equations = np.empty((len(pieces), turn.settings.rank + 1, turn.settings.rank))
-        for bundle in block.by_user:
-            design, equations[bundle.keys, -1] = updates.regression(
-                bundle, items.astype(float), turn
-            )
+    n_users, totals = len(cells.user_ids), []
+    for turn, items in zip(turns, _per_trial(Block(cells, shared).items, turns)):
+        rank, precise = turn.settings.rank, updates.design_rows(items)
+        equations = np.empty((n_users, rank + 1, rank))
+        for bundle in cells.by_user:
+            design, equations[bundle.keys, -1], _ = updates.regression(bundle, precise, turn)
             equations[bundle.keys, :-1] = updates.gram(design)
-        totals.append(equations.reshape(len(pieces), -1))
-    return _sums("user", block.user_ids, np.hstack(totals))
+        totals.append(equations.reshape(n_users, -1))
+    return _sums("user", cells.user_ids, np.hstack(totals))
 
 
 def visit_block(
-    turns: Sequence[Turn], measures: bool, moves: bool, pieces: pa.Table, shared: pa.Table
+    turns: Sequence[Turn], measures: bool, moves: bool, cells: Cells, shared: pa.Table
 ) -> pa.Table:
     """Fit a block's users to the movies, then sum up its errors, its gradients or both."""
-    block, errors, gradients = Block(pieces, shared), np.zeros((len(turns), 4)), []
-    by_item = block.by_item() if moves else []
+    block, errors, gradients = Block(cells, shared), np.zeros((len(turns), 4)), []
     for trial, (turn, (users, items)) in enumerate(zip(turns, block.vectors(turns))):
         if measures:
             errors[trial] = block.errors(trial, turn, users, items)
-        gradient = np.zeros((len(items), turn.settings.rank + 2), np.float32)
-        partners = updates.with_curvatures(users)
-        for bundle in by_item:
-            gradient[bundle.keys] = updates.gradient_sums(
-                bundle, items[bundle.keys], partners, turn
-            )
-        gradients.append(gradient)
-    of_items = [_sums("item", block.items["key_id"], np.hstack(gradients))] if moves else []
+        if moves:
+            gradient = np.empty((len(items), turn.settings.rank + 2), np.float32)
+            partners = updates.with_curvatures(users)
+            for bundle in cells.by_item:
+                own = items[bundle.keys]
+                gradient[bundle.keys] = updates.gradient_sums(bundle, own, partners, turn)
+            gradients.append(gradient)
+    of_items = [_sums("item", cells.item_ids, np.hstack(gradients))] if moves else []
     return pa.concat_tables([_sums("errors", [0], errors.reshape(1, -1)), *of_items])
 
 
-def whole_users(turns: Sequence[Turn], pieces: pa.Table, shared: pa.Table) -> pa.Table:
-    """The users that a block holds whole, with the columns of ``SHARED``."""
-    block, n_rows = Block(pieces, shared), np.zeros((len(pieces), len(turns)), np.int64)
-    for bundle in block.by_user:
+def whole_users(turns: Sequence[Turn], cells: Cells, shared: pa.Table) -> pa.Table:
+    """The users of a block that holds them whole, with the columns of ``SHARED``."""
+    ids, n_rows = cells.user_ids, np.zeros((len(cells.user_ids), len(turns)), np.int64)
+    for bundle in cells.by_user:
         n_rows[bundle.keys] = np.column_stack([bundle.weights(turn).sum(axis=1) for turn in turns])
-    keys = pa.table(
-        {"side": pa.repeat("user", len(pieces)), "key_id": block.user_ids, "n": _lists(n_rows)}
-    )
-    return _with_vectors(keys, [users for users, _ in block.vectors(turns)]).filter(~block.is_split)
+    keys = pa.table({"side": pa.repeat("user", len(ids)), "key_id": ids, "n": _lists(n_rows)})
+    return _with_vectors(keys, [users for users, _ in Block(cells, shared).vectors(turns)])
+
+
+def combined(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up all ``SUMS`` of a task by key, in bounded memory. Other rows pass as they are."""
+    held, n_bytes = [], 0
+    for batch in filter(len, batches):
+        if batch.schema.names != SUMS.names:
+            yield batch
+            continue
+        held.append(batch.cast(SUMS))
+        n_bytes += batch.nbytes
+        if n_bytes > 2 * MAX_HELD_BYTES:
+            totals = add_up(pa.Table.from_batches(held))
+            held, n_bytes = totals.to_batches(), totals.nbytes
+            if n_bytes > MAX_HELD_BYTES:
+                yield from held
+                held, n_bytes = [], 0
+    if held:
+        yield from add_up(pa.Table.from_batches(held)).to_batches()
 
 
 def add_up(sums: pa.Table) -> pa.Table:
@@ -206,7 +230,8 @@ def _with_vectors(keys: pa.Table, vectors: list[np.ndarray]) -> pa.Table:
 
 
 def _sums(side: str, ids: Sequence[int], values: np.ndarray) -> pa.Table:
-    columns = dict.fromkeys(SUMS.names, pa.nulls(len(ids)))
+    # The unused column is empty and not null: Spark takes quadratic time over runs of null lists.
+    columns = dict.fromkeys(SUMS.names, _lists(values[:, :0]))
     columns |= {"side": pa.repeat(side, len(ids)), "key_id": ids, SUMMED[side]: _lists(values)}
     return pa.table(columns).cast(SUMS)
 

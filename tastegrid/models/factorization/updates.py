@@ -67,12 +67,19 @@ def first_user_vector(rank: int, mean: float) -> np.ndarray:
     return np.sqrt(abs(mean)) * np.eye(rank)[0]
 
 
-def regression(users: Bundle, items: np.ndarray, turn: Turn) -> tuple[np.ndarray, np.ndarray]:
-    """Each user's weighted design matrix, and its product with the user's weighted values."""
-    roots = np.sqrt(users.weights(turn))
-    design = items.take(users.partner, axis=0)
-    design *= roots[..., None]
-    return design, ((roots * users.mean)[:, None] @ design)[:, 0]
+def design_rows(items: np.ndarray) -> np.ndarray:
+    """Movie vectors in double precision, then a row of zeros for the cells that do not count."""
+    return np.vstack((items, np.zeros(items.shape[1])))
+
+
+def regression(users: Bundle, items: np.ndarray, turn: Turn) -> tuple[np.ndarray, ...]:
+    """From ``design_rows``: each user's weighted design, its product with the values, and rows."""
+    weights = users.weights(turn)
+    design, values = items.take(np.where(weights > 0, users.partner, -1), axis=0), users.mean
+    if weights.max() > 1:
+        roots = np.sqrt(weights)
+        design, values = design * roots[..., None], values * roots
+    return design, (values.astype(float)[:, None] @ design)[:, 0], weights.sum(axis=1)
 
 
 def gram(design: np.ndarray) -> np.ndarray:
@@ -82,9 +89,9 @@ def gram(design: np.ndarray) -> np.ndarray:
 
 def fit_users(users: Bundle, items: np.ndarray, turn: Turn) -> np.ndarray:
     """The ``best_vectors`` of users whose cells are all at hand."""
-    design, moments = regression(users, items, turn)
+    design, moments, n_rows = regression(users, items, turn)
     curvature = design if design.shape[1] < turn.settings.rank else gram(design)
-    return best_vectors(curvature, moments, users.weights(turn).sum(axis=1), turn)
+    return best_vectors(curvature, moments, n_rows, turn)
 
 
 def best_vectors(
@@ -137,11 +144,7 @@ def _solve_sparse(
                 values[is_open] for values in state
             )
 
-        is_active = signs != 0
-        active = curvature * is_active.swapaxes(1, 2)
-        if not _is_dual(curvature):
-            active *= is_active
-        goal = _solve(active, ridge, is_active * (target - penalty * signs))
+        goal = _solve_active(curvature, ridge, target - penalty * signs, signs != 0)
         crosses = signs * goal < 0
         reach = np.divide(vectors, vectors - goal, out=np.ones_like(goal), where=crosses)
         step = reach.min(axis=1, keepdims=True)
@@ -151,18 +154,40 @@ def _solve_sparse(
     raise RuntimeError(f"The L1 fit of {len(pending)} users did not settle.")
 
 
+def _solve_active(
+    curvature: np.ndarray, ridge: np.ndarray, target: np.ndarray, is_active: np.ndarray
+) -> np.ndarray:
+    """Solve the ridge equations with all other coordinates held at 0."""
+    if _is_dual(curvature):
+        return _solve(curvature * is_active.swapaxes(1, 2), ridge, is_active * target)
+    # With each user's active coordinates put first, only a corner of the matrices is needed.
+    users, solution = np.arange(len(target))[:, None], np.zeros_like(target)
+    first = np.argsort(~is_active[..., 0], axis=1, kind="stable")[:, : is_active.sum(axis=1).max()]
+    corner, kept = curvature[users[..., None], first[..., None], first[:, None]], (users, first)
+    corner *= is_active[kept] & is_active[kept].swapaxes(1, 2)
+    solution[kept] = _solve(corner, ridge, is_active[kept] * target[kept])
+    return solution
+
+
 def _solve(curvature: np.ndarray, ridge: np.ndarray, target: np.ndarray) -> np.ndarray:
     """Solve the ridge equations; for a user with few cells in their smaller, dual form."""
-    diagonal, flipped = ridge * np.eye(curvature.shape[1]), curvature.swapaxes(1, 2)
-    if not _is_dual(curvature):
-        return np.linalg.solve(curvature + diagonal, target)
-    dual = np.linalg.solve(curvature @ flipped + diagonal, curvature @ target)
-    return (target - flipped @ dual) / ridge
+    if _is_dual(curvature):
+        dual = _solve(curvature @ curvature.swapaxes(1, 2).copy(), ridge, curvature @ target)
+        return (target - _combination(curvature, dual)) / ridge
+    if curvature.shape[1] == 1:
+        return target / (curvature + ridge)
+    system = curvature.copy()
+    np.einsum("uii->ui", system)[:] += ridge[:, 0]
+    return np.linalg.solve(system, target)
+
+
+def _combination(design: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return np.einsum("uc,ucr->ur", weights[..., 0], design)[..., None]
 
 
 def _gram_times(curvature: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     product = curvature @ vectors
-    return curvature.swapaxes(1, 2) @ product if _is_dual(curvature) else product
+    return _combination(curvature, product) if _is_dual(curvature) else product
 
 
 def _is_dual(curvature: np.ndarray) -> bool:

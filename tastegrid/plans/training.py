@@ -17,6 +17,7 @@ from tastegrid.evaluation.factor_tuning import (
     CrossValidation,
     RankSearch,
     SettingsGrid,
+    choose_passes,
     choose_rank,
 )
 from tastegrid.evaluation.leaderboard import additive_contest, leaderboard
@@ -181,8 +182,9 @@ def write_rank(rows: DataFrame, value: str, search: RankSearch, folder: Folder)
 def fit_at_rank(
     rows: DataFrame, value: str, search: RankSearch, rank: int, folder: Folder
 ) -> FactorModel:
-    """Save the long final fit of a rank search."""
-    settings, n_passes = search.at_rank(rank), search.n_final_passes
+    """Save the final fit of a rank search, and as ``pass_tuning`` how its length was chosen."""
+    settings, (n_passes, curve) = search.at_rank(rank), choose_passes(rows, rank, search, value)
+    folder.write("pass_tuning", curve)
     return FactorModel.fit(rows, settings, n_passes, value=value, seed=search.seed, save_to=folder)
 
 

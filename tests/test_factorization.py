@@ -2,8 +2,10 @@
 
 from dataclasses import replace
 from itertools import product
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 from tastegrid.evaluation.factor_tuning import (
     RankSearch,
     SettingsGrid,
+    choose_passes,
     choose_rank,
     sweep_passes,
     sweep_settings,
@@ -21,6 +24,7 @@ from tastegrid.models.factorization import (
     Trial,
     sharing,
     solver,
+    tasks,
     updates,
 )
 from tastegrid.models.factorization.blocks import Layout
@@ -98,7 +102,7 @@ def fit_row_by_row(triples, settings, n_passes):
 def use_layout(monkeypatch, n_blocks, is_joined=False):
     """Fix the number of blocks, split every user above 100 rows, and add sums up in small steps."""
     monkeypatch.setattr(Layout, "choose", lambda *_: Layout(n_blocks, min(n_blocks, 4), 100))
-    monkeypatch.setattr(sharing, "FAN_IN", 4)
+    monkeypatch.setattr(sharing, "FAN_IN", 2 if n_blocks == 16 else 4)
     if is_joined:
         monkeypatch.setattr(sharing, "MAX_BROADCAST_BYTES", 0)
 
@@ -214,6 +218,51 @@ def test_only_moved_vectors_and_errors_are_collected(messy, monkeypatch):
     assert {len(row["factors"]) for row in moved} == {3}
 
 
+@pytest.mark.parametrize("vectors", [sharing.BroadcastVectors, sharing.JoinedVectors])
+def test_the_sums_of_a_pass_follow_the_tasks_and_not_the_blocks(messy, monkeypatch, vectors):
+    use_layout(monkeypatch, 32, is_joined=vectors is sharing.JoinedVectors)
+    shuffled, absorb = [], vectors.absorb
+
+    def recorded(self, sums, move):
+        shuffled.append(bag(sums.select("side", "key_id")))
+        return absorb(self, sums, move)
+
+    monkeypatch.setattr(vectors, "absorb", recorded)
+    rows = messy.ratings.selectExpr("*", "rating AS value", "0 AS fold")
+    solver.trial_errors(rows, [Trial(FactorSettings(2))], [1])
+    assert max(n for sums in shuffled for n in sums.values()) == 4 == shuffled[1]["item", 1]
+
+
+def test_the_sums_of_many_tasks_meet_in_a_tree(spark, monkeypatch):
+    monkeypatch.setattr(sharing, "FAN_IN", 2)
+    sums = spark.range(0, 70, numPartitions=7).selectExpr(
+        "'item' side", "id % 10 key_id", "array(1F) gradient", "CAST(NULL AS ARRAY<DOUBLE>) totals"
+    )
+    totals = sharing._added_in_tree(sums, Layout(7, 7, 100), n_left=1)
+    assert sorted(totals.select("key_id", "gradient").collect()) == [(no, [7]) for no in range(10)]
+
+
+@pytest.mark.parametrize("limit, n_sent", [(10**6, 60), (2_000, 60), (100, 1_000)])
+def test_a_task_adds_up_its_sums_in_bounded_memory(monkeypatch, limit, n_sent):
+    monkeypatch.setattr(tasks, "MAX_HELD_BYTES", limit)
+    rows = [{"side": "item", "key_id": no % 60, "gradient": [1, no]} for no in range(1_000)]
+    blocks = pa.Table.from_pylist(rows, tasks.SUMS)
+    sent = pa.Table.from_batches(tasks.combined(blocks.to_batches(50)))
+    assert len(sent) == n_sent and tasks.add_up(sent) == tasks.add_up(blocks)
+    assert tasks.totals_of(sent, "item")[1].sum(axis=0).tolist() == [1_000, sum(range(1_000))]
+
+
+@pytest.mark.parametrize(
+    "n_cores, n_rows, n_trials, n_tasks, n_lanes",
+    [(8, 10**6, 1, 8, 1), (8, 10**6, 20, 2, 4), (8, 10**8, 20, 8, 1), (800, 10**11, 20, 1_600, 1)],
+)
+def test_few_ratings_per_movie_give_cores_to_trials(n_cores, n_rows, n_trials, n_tasks, n_lanes):
+    cluster = SimpleNamespace(sparkContext=SimpleNamespace(defaultParallelism=n_cores))
+    layout = Layout.choose(cluster, n_rows, 12_000, [15] * n_trials, 512)
+    assert (layout.n_partitions, layout.n_lanes) == (n_tasks, n_lanes)
+    assert layout.n_blocks % n_tasks == 0 and n_rows / layout.n_blocks <= 2**19
+
+
 def dominated_ratings(spark):
     """One user, one movie and one repeated pair hold a quarter of the rows each."""
     return spark.range(24_000).selectExpr(
@@ -227,7 +276,7 @@ def test_no_hot_key_overloads_a_block(spark):
     rows = dominated_ratings(spark).selectExpr("*", "rating AS value", "0 AS fold")
     layout = Layout(n_blocks=16, n_partitions=4, piece_rows=24_000 / 16 / 4)
     split = rows.groupBy("user_id").agg(layout.n_pieces().alias("n_pieces")).where("n_pieces > 1")
-    placed = layout.deal(rows, split).select("block", F.explode("n").alias("n")).toPandas()
+    placed = layout.deal(rows, split).select("block", "n").toPandas()
     assert placed.n.sum() == 24_000
     assert placed.block.value_counts().max() < 1.5 * 24_000 / 16
 
@@ -301,6 +350,21 @@ def test_cross_validation_equals_a_fit_on_the_other_folds(messy):
     assert folds.fold_rmse[3, 2] == rmse_of(errors)
 
 
+def test_a_fit_that_starts_to_memorize_is_stopped(messy):
+    noise = messy.ratings.withColumn("rating", F.hash("user_id", "item_id") % 3)
+    settings = FactorSettings(user_l2=0.001, item_l2=0.001)
+    search = replace(SHORT_SEARCH, settings=settings, n_passes=1, n_final_passes=75)
+    choice = choose_passes(noise, 3, search)
+    curve = sorted(choice.curve.collect())
+    assert choice.n_passes == 1 and [point.n_passes for point in curve] == [1, 6, 11]
+    assert [point.is_best for point in curve] == [True, False, False]
+
+    rows = with_folds(noise, 2)
+    model = FactorModel.fit(rows.where("fold != 1"), search.at_rank(3), n_passes=6)
+    errors = errors_under(vectors_of(model.vectors()), triples_of(rows.where("fold = 1")))
+    assert (curve[1].n_scored, curve[1].rmse) == (len(errors), rmse_of(errors))
+
+
 def test_the_tuned_rank_is_saved_and_reproduces_the_score(messy, tmp_path):
     folder = training.tune_factorization(messy.ratings, messy.probe_ratings, tmp_path, SHORT_SEARCH)
     score = folder.read("score").first()
