@@ -1,22 +1,19 @@
 """Tables that follow the feed of rating events. No event is dropped for being late."""
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tastegrid.defaults import LAMBDA_ITEM
 from tastegrid.functions.dates import rating_week
 from tastegrid.models.additive import item_effects
-from tastegrid.operators.events import is_valid, valid_events
+from tastegrid.operators.events import is_valid
 from tastegrid.operators.summaries import add_totals, rating_totals, top_movies, totals_to_means
 from tastegrid.plans.current_ratings import CurrentRatings
-from tastegrid.sources.dataset import PAIR
 from tastegrid.sources.folders import Folder
+from tastegrid.sources.outputs import Output
 from tastegrid.streaming.feeds import first_deliveries, start_batches, start_running_totals
+from tastegrid.streaming.winners import WinnerLog, new_winners
 
 
 def start_latest_ratings(
@@ -62,39 +59,18 @@ def start_item_effects(
     events: DataFrame, output: str, lambda_item: float = LAMBDA_ITEM, every: str | None = None
 ) -> StreamingQuery:
     """Keep the movie ``effects`` of the current ratings, where a new rating replaces the old."""
+    target = Output(events.sparkSession, output)
+    log = WinnerLog(target)
 
-    def totals_of(changes: DataFrame) -> DataFrame:
-        return add_totals(changes, key="item_id")
+    def add_batch(winners: DataFrame, folder: Folder) -> None:
+        lost = rating_totals(log.replaced_by(winners), "item_id")
+        lost = lost.withColumns({name: -F.col(name) for name in ("n", "rating_sum")})
+        before = [target.read("totals")] if target.versions else []
+        totals = add_totals(rating_totals(winners, "item_id"), lost, *before, key="item_id")
+        folder.write("effects", item_effects(folder.write("totals", totals), lambda_item))
+        log.append(winners, folder)
 
-    def publish(totals: DataFrame, folder: Folder) -> None:
-        folder.write("effects", item_effects(totals, lambda_item))
-
-    return start_running_totals(net_changes(events), output, "item_id", totals_of, publish, every)
-
-
-def net_changes(events: DataFrame) -> DataFrame:
-    """What each new current rating adds to its movie's ``n`` and ``rating_sum``.
-
-    The winning event of each pair is keyed state, so a batch reads only the pairs that it touches.
-    Copies need no state of their own: an event that is already current changes nothing.
-    """
-
-    def update(
-        pair: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        columns = ("ts", "event_id", "rating")
-        best = max(max(zip(*(batch[name].tolist() for name in columns))) for batch in batches)
-        old = state.getOption
-        if old is None or best > old:
-            state.update(best)
-            gain = best[-1] - (old[-1] if old else 0)
-            yield pd.DataFrame({"item_id": pair[1:], "n": [int(old is None)], "rating_sum": [gain]})
-
-    pairs = valid_events(events).fillna({"event_id": -(2**63)}).groupBy(*PAIR)
-    return pairs.applyInPandasWithState(
-        update,
-        outputStructType="item_id BIGINT, n BIGINT, rating_sum DOUBLE",
-        stateStructType="ts BIGINT, event_id BIGINT, rating DOUBLE",
-        outputMode="update",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
+    def handle(winners: DataFrame, label: str) -> None:
+        target.once(label, lambda folder: add_batch(winners, folder))
+
+    return start_batches(new_winners(events), output, handle, every)

@@ -1,6 +1,7 @@
 """Each stream ends where the batch computation does, despite late copies, old files and a crash."""
 
 import os
+import random
 import time
 from datetime import timedelta
 
@@ -15,11 +16,12 @@ from tastegrid.operators.events import valid_events
 from tastegrid.operators.summaries import rating_totals, top_movies, totals_to_means
 from tastegrid.plans.current_ratings import CurrentRatings, batch_changes
 from tastegrid.plans.training import train_additive
+from tastegrid.session import small_table
 from tastegrid.sources.folders import Folder
 from tastegrid.sources.outputs import MARKER, Output
-from tastegrid.streaming import feeds, ingest, ratings, scoring
+from tastegrid.streaming import feeds, ingest, ratings, scoring, winners
 from tests import site
-from tests.support import assert_same_rows, bag, session_settings
+from tests.support import assert_same_rows, bag, physical_plan, session_settings
 
 EVENTS = site.messy_tables()["rating_events"]
 # The newest events arrive first, and the second wave delivers some of them again, a day later.
@@ -108,6 +110,34 @@ def test_item_effects(messy, follow_events):
     assert_same(follow_events(ratings.start_item_effects).read("effects"), expected)
 
 
+def test_item_effects_follow_many_changes_without_python(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(winners, "RUNS_PER_MERGE", 2)
+    rng, landing = random.Random(0), tmp_path / "landing"
+    events = [
+        (no, rng.randrange(9), rng.randrange(5), rng.randint(1, 10) / 2, no // 9 - rng.randrange(4))
+        for no in range(140)
+    ]
+    for batch in range(7):
+        arrived = [*events[20 * batch :][:20], events[batch], (None, 1, 1, 5 - batch % 3, 99)]
+        rows = [(*event, site.FEED_START) for event in arrived]
+        site.write_rows(landing / f"{batch}.parquet", "rating_events", rows)
+    query = ratings.start_item_effects(feeds.event_stream(spark, landing, 1), tmp_path / "out")
+    query.awaitTermination()
+
+    output = Output(spark, tmp_path / "out")
+    current = batch_changes(spark.read.parquet(str(landing)))
+    assert len(output.versions) == 7
+    assert_same(output.read("effects"), item_effects(rating_totals(current, "item_id")))
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan and not any(name in plan for name in ("Python", "Pandas"))
+
+    schema = "user_id BIGINT, item_id BIGINT, replaces BOOLEAN, replaced DOUBLE"
+    replaced = winners.WinnerLog(output).replaced_by(small_table(spark, [(1, 1, True)], schema))
+    assert "EqualTo(slot," in physical_plan(replaced) and replaced.collect() == [(1, 5.0)]
+    assert {name.split("/")[-3][-1] for name in replaced.inputFiles()} <= set("356")
+
+
 def test_top_movies(messy, follow_events):
     output = follow_events(ratings.start_top_movies, messy.ratings, messy.movies)
     rows = messy.ratings.union(counted_events(messy).drop("event_id"))
