@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastegrid.plans import datasets, ingest, report, serving, study, training, upkeep
+from tastegrid.plans import datasets, ingest, promotion, report, serving, study, training, upkeep
 from tastegrid.plans.current_ratings import upsert_events
 from tastegrid.session import build_session
 from tastegrid.sources.folders import Folder
@@ -38,7 +38,9 @@ BATCH_JOBS = {
     "score-requests": serving.score_requests,
     "recommend": serving.write_recommendations,
     "evaluate-recommendations": serving.evaluate_recommendations,
+    "similar-movies": serving.write_similar_movies,
     "fold-in-users": serving.fold_in_users,
+    "retrain-and-promote": promotion.retrain_and_promote,
     "upsert-events": upsert_events,
     "merge-catalogue": upkeep.merge_catalogue,
     "refresh-effects": upkeep.refresh_effects,

@@ -51,7 +51,7 @@ class CurrentRatings:
             raise ValueError(
                 f"{self._output.root.path} began with another history; use a new path."
             )
-        rows = rows.withColumns({"event_id": F.lit(None).cast("long"), "n_events": F.lit(0)})
+        rows = _before_all_events(rows)
         self._output.once(label, lambda folder: folder.write("snapshot", latest_per_pair(rows)))
 
     def merge(self, events: DataFrame, label: str) -> None:
@@ -109,6 +109,12 @@ def batch_changes(events: DataFrame) -> DataFrame:
     return latest_per_pair(valid_events(events).withColumn("n_events", F.lit(1)))
 
 
+def merged_ratings(history: DataFrame, events: DataFrame) -> DataFrame:
+    """The ratings that ``upsert_events`` would store, in one shuffle and without storing them."""
+    changes = valid_events(events).withColumn("n_events", F.lit(1))
+    return latest_per_pair(_before_all_events(history).union(changes)).select(*RATING_COLUMNS)
+
+
 def upsert_events(
     history: DataFrame, events: DataFrame, output: str, months_per_batch: int = 3
 ) -> CurrentRatings:
@@ -118,3 +124,8 @@ def upsert_events(
     for batch in arrival_batches(events, months_per_batch):
         table.merge(batch.events, batch.label)
     return table
+
+
+def _before_all_events(history: DataFrame) -> DataFrame:
+    rows = rated(history).select(*RATING_COLUMNS)
+    return rows.withColumns({"event_id": F.lit(None).cast("long"), "n_events": F.lit(0)})

@@ -14,8 +14,10 @@ from tastegrid.operators.features import with_release_year
 from tastegrid.operators.sketches import sketch_quartiles
 from tastegrid.operators.smoothing import smooth_weekly
 from tastegrid.operators.summaries import rating_totals
+from tastegrid.plans.serving import write_similar_movies
 from tastegrid.queries.shared_sql import EFFECTS, SCORED_PROBE, TREND_LINE
 from tastegrid.sources.dataset import PAIR, Dataset
+from tastegrid.sources.scratch import Scratch
 
 
 def item_effects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,3 +171,28 @@ GENRE_PREDICTION_TERMS_SQL = f"""
 WITH {EFFECTS}
 SELECT user_id, item_id, genre, coalesce(n_rows, 0) AS n_rows, coalesce(b_genre, 0) AS b_genre
 FROM probe_ratings JOIN movie_genres USING (item_id) LEFT JOIN likings USING (user_id, genre)"""
+
+
+def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every movie, the ten that its raters judge most alike beyond movie and user effects."""
+    data = Dataset(spark, data_dir)
+    folder = write_similar_movies(data.ratings, data.movies, Scratch(spark).path)
+    return folder.read("similar_movies")
+
+
+SIMILAR_MOVIES_SQL = f"""
+WITH {EFFECTS},
+residuals AS (SELECT user_id, item_id, avg(remainder) AS r FROM after_users GROUP BY ALL),
+pairs AS (
+    SELECT x.item_id, y.item_id AS neighbour_id, count(*) AS n_common,
+           if(least(sum(x.r * x.r), sum(y.r * y.r)) < 1e-12, 0,
+              sum(x.r * y.r) / sqrt(sum(x.r * x.r) * sum(y.r * y.r))
+                  * (n_common - 1) / (n_common + 99)) AS similarity
+    FROM residuals x JOIN residuals y ON x.user_id = y.user_id AND x.item_id <> y.item_id
+    GROUP BY x.item_id, y.item_id HAVING round(similarity, 9) > 0),
+placed AS (
+    SELECT *, CAST(row_number() OVER (
+        PARTITION BY item_id ORDER BY round(similarity, 9) DESC, neighbour_id) AS INT) AS place
+    FROM pairs QUALIFY place <= 10)
+SELECT p.item_id, place, neighbour_id, title, n_common, similarity
+FROM placed p LEFT JOIN movies m ON m.item_id = neighbour_id"""

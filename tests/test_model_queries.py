@@ -1,4 +1,4 @@
-"""The registered factorization queries at their full settings.
+"""The factorization queries at their full settings.
 
 They run on a small site with planted tastes, unless MODEL_TEST_SCALE names a sample dataset from
 sf0.1 up. Held-out accuracy is asserted either way.
@@ -181,3 +181,14 @@ def test_evaluate_recommendations(run):
     assert users.user_id.is_unique and (users.recommended.map(len) == 10).all()
     assert (users.n_hits <= users.n_liked).all() and users.ndcg.between(0, 1 + 1e-9).all()
     assert ((users.n_hits > 0) == (users.ndcg > 0)).all()
+
+
+def test_retrain_and_promote_model(run):
+    rows = run(factorization.retrain_and_promote_model)
+    errors = {name: root_mean_square(rows.rating - rows[name]) for name in rows.columns[2:-1]}
+    assert len(rows) and rows.event_id.is_unique and np.isfinite(list(errors.values())).all()
+    assert set(rows.promoted) == {errors["candidate_prediction"] < errors["serving_prediction"]}
+    # The small site's events do not follow its planted tastes.
+    if os.environ.get("MODEL_TEST_SCALE"):
+        for role in ("serving", "candidate"):
+            assert errors[f"{role}_prediction"] <= 0.98 * errors[f"{role}_additive"]
