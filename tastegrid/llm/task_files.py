@@ -20,6 +20,7 @@ from tastegrid.session import small_table
 from tastegrid.sources.folders import Folder
 
 WRITTEN_NAME = re.compile(r"part-([0-9]+)-.*c([0-9]+)\.txt")
+GLOB_CHARACTER = re.compile(r"[\\*?{}\[\]]")
 # Files are read in the pieces between these bytes. Any byte would do, and a rare one does best.
 PIECE_END = b"\r"
 # The schemes that Hadoop and PyArrow name differently.
@@ -55,6 +56,7 @@ def read_pieces(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     A gzipped file is unpacked as it streams. Any other is loaded whole, since Spark would split it.
     """
     pieces = small_table(spark, [], "file BIGINT, piece BINARY")
+    paths = [GLOB_CHARACTER.sub(r"\\\g<0>", path) for path in paths]
     for is_whole in (False, True):
         if some := [path for path in paths if path.endswith(".gz") != is_whole]:
             rows = spark.read.text(some, wholetext=is_whole, lineSep=PIECE_END.decode())

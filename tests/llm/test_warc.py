@@ -7,6 +7,7 @@ import re
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from py4j.protocol import Py4JJavaError
 
 from tastegrid.llm.task_files import direct_uri
 from tastegrid.llm.warc_format import (
@@ -172,7 +173,7 @@ def test_damaged_records_are_reported_and_spare_the_others(spark, tmp_path):
         frame_record({"WARC-Type": "warcinfo"}, b"software: test"),
     ]
     for number in range(2):
-        (tmp_path / f"{number}.warc").write_bytes(b"".join(records[number::2]))
+        (tmp_path / f"[{number}].warc").write_bytes(b"".join(records[number::2]))
     pages = read_pages(list_files(spark, tmp_path)).collect()
     assert {page.page_id: page.error or page.payload for page in pages} == {
         0: b"payload " * 9,
@@ -186,6 +187,13 @@ def test_damaged_records_are_reported_and_spare_the_others(spark, tmp_path):
     }
 
 
+def test_a_gzipped_archive_that_is_cut_short_fails_the_job(spark, tmp_path):
+    records = b"".join(map(gzip.compress, segments(1, http_response(b"payload " * 99, 16))))
+    (tmp_path / "cut.warc.gz").write_bytes(records[:-40])
+    with pytest.raises(Py4JJavaError, match="cut.warc.gz"):
+        read_pages(list_files(spark, tmp_path))
+
+
 def test_the_leftovers_of_a_failed_attempt_are_not_read(spark, tmp_path):
     archive(spark, tmp_path, [(1, URL, "kept")])
     (tmp_path / "my crawl" / "archives" / "part-000000-failed.warc.gz").write_bytes(b"half a rec")
