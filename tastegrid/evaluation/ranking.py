@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tastegrid.models.factorization import FactorModel
 from tastegrid.models.recommendations import recommend
-from tastegrid.operators.lookup import lookup_all
+from tastegrid.operators.lookup import lookup, lookup_all
 from tastegrid.operators.support import rated
 from tastegrid.sources.dataset import PAIR
 from tastegrid.sources.scratch import materialize
@@ -30,8 +30,10 @@ def list_quality(
         "item_id": [model.item_vectors.select("item_id"), movies.select("item_id")],
     }
     liked = test.where(F.col("rating") >= LIKED_FROM).select(*PAIR)
-    seen = rated(ratings).select(*PAIR).distinct()
-    liked = lookup_all(liked, known, "inner").distinct().join(seen, list(PAIR), "left_anti")
+    likers = materialize(liked.select("user_id").distinct())
+    ratings = lookup(rated(ratings).select(*PAIR, "rating"), likers, "user_id", "inner")
+    ratings = materialize(ratings.groupBy(*PAIR).agg(F.max("rating").alias("rating")))
+    liked = lookup_all(liked, known, "inner").distinct().join(ratings, list(PAIR), "left_anti")
     liked = materialize(liked.withColumn("is_hit", F.lit(True)))
     judges = liked.groupBy("user_id").agg(F.count("*").alias("n_liked"))
     users = materialize(model.user_vectors.join(judges, "user_id"))
