@@ -17,6 +17,8 @@ MIN_DUAL_RIDGE = 1e-3
 
 # The expected length of the random part of a movie's first vector.
 START_LENGTH = 0.3
+# Shorter vectors cannot spare two coordinates for offsets.
+MIN_RANK_FOR_OFFSETS = 16
 # The increment and multipliers of the SplitMix64 generator (Steele, Lea and Flood, 2014).
 SPLITMIX = (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
@@ -52,19 +54,29 @@ def bundles(own: np.ndarray, *fields: np.ndarray) -> Iterator[Bundle]:
 
 
 def first_item_vectors(ids: np.ndarray, rank: int, mean: float, seed: int) -> np.ndarray:
-    """Random vectors, fixed by id and seed, that give about the mean with ``first_user_vector``."""
+    """Random vectors, fixed by id and seed, that give about the mean with ``first_user_vector``.
+
+    For ratings, the first coordinate is about constant on both sides, and so learns the offsets of
+    users and movies. Residuals have no mean to put there, yet the effects behind them are noisy
+    and need such offsets too. So the users' first coordinate and the movies' second start at 1.
+    """
     increment, *multipliers = map(np.uint64, SPLITMIX)
     offsets = np.random.SeedSequence(abs(seed)).generate_state(rank, np.uint64)
     bits = ids.astype(np.uint64)[:, None] * increment + offsets
     for shift, multiplier in zip((30, 27), multipliers):
         bits = (bits ^ (bits >> np.uint64(shift))) * multiplier
     noise = (bits / 2.0**63 - 1) * START_LENGTH * np.sqrt(3 / rank)
-    return np.sign(mean) * first_user_vector(rank, mean) + noise
+    if level := first_user_vector(rank, mean)[0]:
+        noise[:, 0] += mean / level
+    if rank >= MIN_RANK_FOR_OFFSETS:
+        noise[:, 1] += np.sqrt(max(1 - abs(mean), 0))
+    return noise
 
 
 def first_user_vector(rank: int, mean: float) -> np.ndarray:
     """The vector that every user starts from."""
-    return np.sqrt(abs(mean)) * np.eye(rank)[0]
+    least = 1 if rank >= MIN_RANK_FOR_OFFSETS else 0
+    return np.sqrt(max(abs(mean), least)) * np.eye(rank)[0]
 
 
 def design_rows(items: np.ndarray) -> np.ndarray:

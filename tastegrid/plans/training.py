@@ -182,9 +182,11 @@ def write_rank(rows: DataFrame, value: str, search: RankSearch, folder: Folder)
 def fit_at_rank(
     rows: DataFrame, value: str, search: RankSearch, rank: int, folder: Folder
 ) -> FactorModel:
-    """Save the final fit of a rank search, and as ``pass_tuning`` how its length was chosen."""
-    settings, (n_passes, curve) = search.at_rank(rank), choose_passes(rows, rank, search, value)
-    folder.write("pass_tuning", curve)
+    """Save the final fit of a rank search and, if it may stop early, its ``pass_tuning``."""
+    settings, n_passes = search.at_rank(rank), search.n_final_passes
+    if value in search.stop_early:
+        n_passes, curve = choose_passes(rows, rank, search, value)
+        folder.write("pass_tuning", curve)
     return FactorModel.fit(rows, settings, n_passes, value=value, seed=search.seed, save_to=folder)
 
 
