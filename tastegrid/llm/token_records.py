@@ -33,8 +33,8 @@ LENGTH, CHECKSUM, HEADING = "<Q", "<I", "<?qB"
 SEQUENCE_IN_RECORD, FRAME_BYTES = slice(8 + 4, -4), 8 + 4 + 4
 # The last byte of an empty record, whose checksum is the bare mask.
 BATCH_END = struct.pack(CHECKSUM, MASK_DELTA)[-1:]
-# A shard holds the tokens of 32 MB of text at most, so that a task can load it whole.
-BATCH_TEXT_BYTES, BATCHES_PER_SHARD = 4 << 20, 8
+# A shard holds the tokens of 16 MB of text at most, so that a task can load it whole.
+BATCH_TEXT_BYTES, BATCHES_PER_SHARD = 4 << 20, 4
 INDEX = (
     "doc_id BIGINT, shard BIGINT, file STRING, offset BIGINT, size BIGINT, start BIGINT,"
     " n_tokens BIGINT"
