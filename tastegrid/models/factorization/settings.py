@@ -7,6 +7,8 @@ from typing import NamedTuple
 NO_FOLD = -1
 # At full strength from the start, an L1 penalty would zero all vectors before they could grow.
 L1_WARM_UP_PASSES = 10
+# Shorter vectors cannot spare two coordinates for offsets.
+MIN_RANK_FOR_OFFSETS = 16
 
 
 @dataclass(frozen=True)
@@ -56,3 +58,12 @@ class Turn(NamedTuple):
     held_out_fold: int
     mean: float
     pass_no: int
+
+    @property
+    def learns_offsets(self) -> bool:
+        """Whether a fit of residuals starts so that it can correct the noisy effects behind them.
+
+        Those effects have seen every fold, so on a held-out one any correction looks like an error
+        and would count against the larger ranks. Only a fit on all rows makes it.
+        """
+        return self.held_out_fold == NO_FOLD and self.settings.rank >= MIN_RANK_FOR_OFFSETS

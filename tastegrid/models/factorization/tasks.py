@@ -71,7 +71,8 @@ def start_shared(turns: Sequence[Turn], seed: int, keys: pa.Table) -> pa.Table:
     """Give ``side, key_id, n`` their first vectors. Those of split users are never used."""
     ids = keys["key_id"].to_numpy()
     vectors = [
-        updates.first_item_vectors(ids, turn.settings.rank, turn.mean, seed) for turn in turns
+        updates.first_item_vectors(ids, turn.settings.rank, turn.mean, seed, turn.learns_offsets)
+        for turn in turns
     ]
     return _with_vectors(keys, vectors)
 

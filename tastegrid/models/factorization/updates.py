@@ -17,8 +17,6 @@ MIN_DUAL_RIDGE = 1e-3
 
 # The expected length of the random part of a movie's first vector.
 START_LENGTH = 0.3
-# Shorter vectors cannot spare two coordinates for offsets.
-MIN_RANK_FOR_OFFSETS = 16
 # The increment and multipliers of the SplitMix64 generator (Steele, Lea and Flood, 2014).
 SPLITMIX = (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
@@ -53,30 +51,31 @@ def bundles(own: np.ndarray, *fields: np.ndarray) -> Iterator[Bundle]:
             yield Bundle(keys, *(field[cells] * is_filled for field in fields))
 
 
-def first_item_vectors(ids: np.ndarray, rank: int, mean: float, seed: int) -> np.ndarray:
+def first_item_vectors(
+    ids: np.ndarray, rank: int, mean: float, seed: int, offsets: bool = False
+) -> np.ndarray:
     """Random vectors, fixed by id and seed, that give about the mean with ``first_user_vector``.
 
     For ratings, the first coordinate is about constant on both sides, and so learns the offsets of
-    users and movies. Residuals have no mean to put there, yet the effects behind them are noisy
-    and need such offsets too. So the users' first coordinate and the movies' second start at 1.
+    users and movies. Residuals have no mean to put there. To learn ``offsets`` all the same, the
+    users' first coordinate and the movies' second start at 1.
     """
     increment, *multipliers = map(np.uint64, SPLITMIX)
-    offsets = np.random.SeedSequence(abs(seed)).generate_state(rank, np.uint64)
-    bits = ids.astype(np.uint64)[:, None] * increment + offsets
+    streams = np.random.SeedSequence(abs(seed)).generate_state(rank, np.uint64)
+    bits = ids.astype(np.uint64)[:, None] * increment + streams
     for shift, multiplier in zip((30, 27), multipliers):
         bits = (bits ^ (bits >> np.uint64(shift))) * multiplier
     noise = (bits / 2.0**63 - 1) * START_LENGTH * np.sqrt(3 / rank)
-    if level := first_user_vector(rank, mean)[0]:
+    if level := first_user_vector(rank, mean, offsets)[0]:
         noise[:, 0] += mean / level
-    if rank >= MIN_RANK_FOR_OFFSETS:
+    if offsets:
         noise[:, 1] += np.sqrt(max(1 - abs(mean), 0))
     return noise
 
 
-def first_user_vector(rank: int, mean: float) -> np.ndarray:
+def first_user_vector(rank: int, mean: float, offsets: bool = False) -> np.ndarray:
     """The vector that every user starts from."""
-    least = 1 if rank >= MIN_RANK_FOR_OFFSETS else 0
-    return np.sqrt(max(abs(mean), least)) * np.eye(rank)[0]
+    return np.sqrt(max(abs(mean), float(offsets))) * np.eye(rank)[0]
 
 
 def design_rows(items: np.ndarray) -> np.ndarray:
@@ -116,7 +115,7 @@ def best_vectors(
     """
     settings, n_rows = turn.settings, n_rows[:, None, None]
     pull = 1 / (settings.learning_rate * turn.pass_no)
-    vectors = first_user_vector(settings.rank, turn.mean)[:, None]
+    vectors = first_user_vector(settings.rank, turn.mean, turn.learns_offsets)[:, None]
     ridge = np.maximum(settings.user_l2 * n_rows + pull, 1e-9)
     target = moments[..., None] + pull * vectors
     if not settings.user_l1:

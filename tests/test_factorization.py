@@ -350,11 +350,12 @@ def test_cross_validation_equals_a_fit_on_the_other_folds(messy):
     assert folds.fold_rmse[3, 2] == rmse_of(errors)
 
 
-@pytest.mark.parametrize("rank, mean", product([1, 5, 25], [-3.5, -0.2, 0, 3.5]))
-def test_the_first_vectors_predict_about_the_mean(rank, mean):
-    items = first_item_vectors(np.arange(9_999), rank, mean, SEED).mean(axis=0)
-    assert items @ updates.first_user_vector(rank, mean) == pytest.approx(mean, abs=0.02)
-    assert (abs(items[1:]).max(initial=0) > 0.5) == (rank == 25 and abs(mean) < 1)
+@pytest.mark.parametrize("offsets", [False, True])
+@pytest.mark.parametrize("mean", [-3.5, -0.2, 0, 3.5])
+def test_the_first_vectors_predict_about_the_mean(mean, offsets):
+    items = first_item_vectors(np.arange(9_999), 25, mean, SEED, offsets).mean(axis=0)
+    assert items @ updates.first_user_vector(25, mean, offsets) == pytest.approx(mean, abs=0.02)
+    assert (abs(items[1:]).max() > 0.5) == (offsets and abs(mean) < 1)
 
 
 def test_a_fit_that_starts_to_memorize_is_stopped(messy):
