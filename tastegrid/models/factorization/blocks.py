@@ -21,7 +21,7 @@ from tastegrid.sources.scratch import Scratch, materialize_counted
 
 # Bounds on the rows of a block or a task, and on those rows times the summed ranks of the trials.
 MAX_BLOCK_ROWS, MAX_BLOCK_WORK = 2**19, 2**27
-MAX_TASK_ROWS, MIN_TASK_WORK = 2**26, 2**18
+MAX_TASK_ROWS, MIN_TASK_WORK = 2**26, 2**20
 # A task with fewer ratings per movie sends sums that outweigh its work. Such cores are better used
 # for other trials, in up to so many lanes.
 MIN_ROWS_PER_SUM, MAX_LANES = 32, 4
