@@ -27,15 +27,20 @@ PIECE_END = b"\r"
 ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
+def as_piece(data: bytes | bytearray) -> pa.RecordBatch:
+    """A row of ``piece BINARY`` for ``write_files``, which puts the last byte back."""
+    return pa.record_batch({"piece": pa.array([memoryview(data)[:-1]], pa.binary())})
+
+
 def write_files(
     pieces: DataFrame, folder: Folder, suffix: str, last_byte: bytes, pieces_per_file: int
 ) -> list[str]:
-    """Write each partition's ``piece`` values end to end, and return the files' names in order.
+    """Write each partition's rows of ``as_piece`` end to end; return the files' names in order.
 
     The text writer closes every row with a separator, so all pieces must end in ``last_byte``,
     which then serves as one.
     """
-    rows = pieces.selectExpr("string(substring(piece, 1, length(piece) - 1))")
+    rows = pieces.selectExpr("string(piece)")
     writer = rows.write.options(encoding="ISO-8859-1", maxRecordsPerFile=pieces_per_file)
     writer.text(folder.path, compression="none", lineSep=last_byte.decode("latin-1"))
 

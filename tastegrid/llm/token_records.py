@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tastegrid.llm.batches import SLICE_BYTES, release_memory, run_starts, slices
 from tastegrid.llm.crc32c import MASK_DELTA, Checksummer
-from tastegrid.llm.task_files import direct_uri, open_seekable, write_files
+from tastegrid.llm.task_files import as_piece, direct_uri, open_seekable, write_files
 from tastegrid.llm.token_ids import Encoder
 from tastegrid.operators.lookup import lookup
 from tastegrid.session import shuffle_partitions
@@ -71,7 +71,7 @@ class TokenRecords:
         rows = rows.sortWithinPartitions(*order).drop(*ties)
         pieces = rows.mapInArrow(partial(_framed_batches, encoder, end_id), "piece BINARY")
         write_files(pieces, folder / "shards", ".records", BATCH_END, BATCHES_PER_SHARD)
-        index = folder.write("index", cls(folder)._shards().mapInArrow(_index_shards, INDEX))
+        index = folder.write("index", cls(folder)._scanned_index())
 
         sizes = index.groupBy("shard").agg(F.sum("n_tokens").alias("n"))
         before = F.sum("n").over(Window.orderBy("shard")) - F.col("n")
@@ -114,6 +114,12 @@ class TokenRecords:
         shards = self._shards().hint("merge").join(by_shard, "file")
         return in_order(shards.mapInArrow(partial(_cut_entries, packed), schema))
 
+    def _scanned_index(self) -> DataFrame:
+        """Where tasks can open the shards themselves, those need not pass through the JVM."""
+        root, shards = direct_uri(self.folder), self._shards()
+        shards = shards.drop("content") if root else shards
+        return shards.mapInArrow(partial(_index_shards, root), INDEX)
+
     def _shards(self) -> DataFrame:
         reader = self.folder.spark.read.format("binaryFile").option("pathGlobFilter", "*.records")
         files = reader.load((self.folder / "shards").path)
@@ -129,13 +135,18 @@ def _framed_batches(encoder: Encoder, end_id: int, batches: Batches) -> Batches:
         tokens = np.insert(lists.values.to_numpy(), ends, end_id)
         per_text = np.split(tokens, ends[:-1] + np.arange(1, len(ends)))
         sequences = [*map(_serialize, part["doc_id"].to_pylist(), per_text), b""]
-        yield pa.record_batch({"piece": [b"".join(_frame(sequences, checksummer))]})
+        yield as_piece(b"".join(_frame(sequences, checksummer)))
     release_memory()
 
 
-def _index_shards(batches: Batches) -> Batches:
-    for name, content in (row for batch in batches for row in zip(*batch.columns)):
-        doc_ids, offsets, sizes, n_tokens = zip(*_headings(content.as_buffer()))
+def _index_shards(root: str | None, batches: Batches) -> Batches:
+    def loaded(name: pa.Scalar) -> pa.Buffer:
+        with open_seekable(f"{root}/{name}") as file:
+            return file.read_buffer()
+
+    for name, *content in (row for batch in batches for row in zip(*batch.columns)):
+        shard = content[0].as_buffer() if content else loaded(name)
+        doc_ids, offsets, sizes, n_tokens = zip(*_headings(shard))
         yield pa.record_batch(
             {
                 "doc_id": pa.array(doc_ids, pa.int64()),

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.llm.batches import SLICE_BYTES, slices
-from tastegrid.llm.task_files import write_files
+from tastegrid.llm.task_files import as_piece, write_files
 from tastegrid.llm.warc_format import RESPONSE_HEAD, frame_record, http_response, pieces_of
 from tastegrid.operators.lookup import lookup
 from tastegrid.session import small_table
@@ -95,7 +95,7 @@ def _pieces(
             piece += compress(record)
         if not piece.endswith(MEMBER_END):
             piece += compress(b"")
-        yield pa.record_batch({"piece": [bytes(piece)]})
+        yield as_piece(piece)
 
 
 def _records(
