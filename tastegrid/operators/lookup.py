@@ -51,6 +51,23 @@ def lookup(
     return lookup_all(rows, {on if isinstance(on, str) else tuple(on): [table]}, how)
 
 
+def lookup_counted(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], counts: DataFrame
+) -> DataFrame:
+    """An inner ``lookup`` for rows that are costly to compute and have been counted before.
+
+    ``counts`` has keys and their ``count`` of rows, and may leave out the rare ones. The hot keys
+    are read from it instead of being sampled, so the rows are computed only for the join itself.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    if fits_broadcast(table):
+        return lookup(rows, table, keys, "inner")
+    hot_keys = _salts(counts.select(F.struct(*keys).alias(KEY), "count"))
+    joined = _salted_join(rows, [table], keys, "inner", F.broadcast(hot_keys))
+    added = [name for name in table.columns if name not in keys]
+    return joined.select(*map(_quoted, [*rows.columns, *added]))
+
+
 def lookup_all(
     rows: DataFrame, tables: Mapping[str | tuple[str, ...], Sequence[DataFrame]], how: str = "left"
 ) -> DataFrame:
@@ -108,14 +125,18 @@ def _salted_join(
 
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The ``_salts`` by a sample of the rows."""
+    sample = rows.select(F.struct(*keys).alias(KEY)).sample(HOT_KEY_SAMPLE, seed=0)
+    return _salts(sample.groupBy(KEY).count())
+
+
+def _salts(counts: DataFrame) -> DataFrame:
     """The keys, null included, that would fill over half a shuffle partition on their own.
 
     There are fewer of them than twice the number of shuffle partitions. They are written out so
     that both sides of the join see the same ones.
     """
-    n_partitions = shuffle_partitions(rows.sparkSession)
-    sample = rows.select(F.struct(*keys).alias(KEY)).sample(HOT_KEY_SAMPLE, seed=0)
-    counts = sample.groupBy(KEY).count()
+    n_partitions = shuffle_partitions(counts.sparkSession)
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
     salts = counts.select(KEY, F.ceil(share * 2 * n_partitions).cast("int").alias(N_SALTS))
     return materialize(salts.where(F.col(N_SALTS) > 1))
