@@ -28,7 +28,9 @@ def start_ingest(
     """Append each new file's lines to ``ratings`` or ``quarantine``, and log the file.
 
     An export is known by its name in the landing folder. It may be a file or a folder of parts.
-    One whose name Spark would skip stops the stream at the next batch, until it is renamed.
+    One whose name Spark would skip stops the stream, until it is renamed. A stream that runs
+    ``every`` so often looks for such names in each batch. One that only catches up takes no file
+    that lands after its start, so it lists the folder for them once, however long the backlog.
     """
     target = Output(spark, output)
     lines = landing_reader(spark, rating_files, files_per_batch).text(str(rating_files))
@@ -36,7 +38,8 @@ def start_ingest(
     named = lines.select(file_name.alias("file_name"), F.col("value").alias("line"))
 
     def handle(parsed: DataFrame, label: str) -> None:
-        refuse_unreadable_files(spark, rating_files)
+        if every:
+            refuse_unreadable_files(spark, rating_files)
         target.once(label, lambda folder: _write_batch(parsed, folder))
 
     return start_batches(text_files.parse_rating_lines(named), output, handle, every)

@@ -195,6 +195,28 @@ def test_a_stream_refuses_an_export_that_spark_would_skip(spark, tmp_path):
         ingest.start_ingest(spark, tmp_path / "landing", tmp_path / "out")
 
 
+def test_a_backlog_is_searched_for_skipped_names_once(spark, tmp_path, monkeypatch):
+    for number in range(3):
+        site.write_lines(tmp_path / "landing" / f"{number}.dat", ["1::1::4::1"])
+    searches = []
+    monkeypatch.setattr("tastegrid.sources.landing.unreadable_files", lambda *_: searches.append(1))
+    ingest.start_ingest(spark, tmp_path / "landing", tmp_path / "out", 1).awaitTermination()
+    assert len(Output(spark, tmp_path / "out").versions) == 3 and len(searches) == 1
+
+
+def test_a_running_stream_stops_at_an_export_that_spark_would_skip(spark, tmp_path):
+    site.write_lines(tmp_path / "landing" / "a.dat", ["1::1::4::1"])
+    query = ingest.start_ingest(spark, tmp_path / "landing", tmp_path / "out", every="1 second")
+    try:
+        query.processAllAvailable()
+        for name in ("_x.dat", "b.dat"):
+            site.write_lines(tmp_path / "landing" / name, ["1::1::4::1"])
+        with pytest.raises(StreamingQueryException, match="_x.dat"):
+            query.awaitTermination(60)
+    finally:
+        query.stop()
+
+
 @pytest.mark.parametrize("start", [ratings.start_item_effects, ratings.start_weekly_ratings])
 def test_a_batch_touches_only_its_own_state(spark, tmp_path, start):
     valid = [(number, number, 1, 4.0, 0, site.FEED_START) for number in range(50)]
