@@ -30,6 +30,7 @@ BATCH_JOBS = {
     "factorize": training.factorize,
     "tune-factorization": training.tune_factorization,
     "search-factorization": training.search_factorization,
+    "sweep-factorization": training.sweep_factorization,
     "train-hybrid": training.train_hybrid,
     "train-final-model": training.train_final_model,
     "select-model": study.select_model,

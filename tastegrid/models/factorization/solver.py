@@ -10,7 +10,7 @@ Many trials can share the passes, so a whole search needs no more stages than on
 """
 
 import math
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from functools import partial
 from itertools import chain
@@ -135,15 +135,25 @@ def descent(
 
 
 def trial_errors(
-    rows: DataFrame, trials: Sequence[Trial], after_passes: Collection[int], seed: int = FACTOR_SEED
+    rows: DataFrame,
+    trials: Sequence[Trial],
+    after_passes: Collection[int],
+    seed: int = FACTOR_SEED,
+    on_batch: Callable[[list[TrialError]], object] | None = None,
 ) -> list[TrialError]:
-    """Fit all trials, and measure each after each of the given numbers of passes."""
+    """Fit all trials, and measure each after each of the given numbers of passes.
+
+    ``on_batch`` gets the errors of each batch of trials as it ends, maybe from several threads.
+    """
     if not trials:
         raise ValueError("A factorization needs at least one trial.")
 
     def errors_of(batch: Sequence[Trial]) -> list[TrialError]:
         with scratch_scope():
-            return Descent(dealt, batch, seed).run(after_passes)
+            errors = Descent(dealt, batch, seed).run(after_passes)
+        if on_batch:
+            on_batch(errors)
+        return errors
 
     with scratch_scope():
         dealt = DealtRows(rows, trials, MAX_SHARED_RANKS)

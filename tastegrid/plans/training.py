@@ -1,4 +1,10 @@
-"""Jobs that tune, fit, save and measure one kind of model."""
+"""Jobs that tune, fit, save and measure one kind of model.
+
+Those that search among factorizations keep a ``TrialLog`` in their output. Run again on the same
+output, they fit only the trials that it lacks.
+"""
+
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,18 +20,23 @@ from tastegrid.defaults import (
 )
 from tastegrid.evaluation.errors import error, score, warm
 from tastegrid.evaluation.factor_tuning import (
+    SETTING_STEPS,
     CrossValidation,
+    Measure,
     RankSearch,
     SettingsGrid,
     choose_passes,
     choose_rank,
+    setting_influence,
+    sweep_settings,
 )
 from tastegrid.evaluation.leaderboard import additive_contest, leaderboard
 from tastegrid.evaluation.penalties import PenaltySearch
+from tastegrid.evaluation.trial_log import TrialLog
 from tastegrid.functions.measures import rmse
 from tastegrid.models.additive import AdditiveModel
 from tastegrid.models.baselines import random_guess
-from tastegrid.models.factorization import FactorModel, FactorSettings
+from tastegrid.models.factorization import FactorModel, FactorSettings, trial_errors
 from tastegrid.models.hybrid import HybridModel
 from tastegrid.sources.folders import Folder
 from tastegrid.sources.outputs import Output
@@ -83,7 +94,7 @@ def tune_factorization(
 ) -> Folder:
     """Cross-validate the rank, save the factorization-only ``model`` and write its ``score``."""
     with Output(training.sparkSession, output).publish() as folder:
-        rank = write_rank(training, "rating", search, folder)
+        rank = write_rank(training, "rating", search, folder, TrialLog(output).errors)
         model = fit_at_rank(training, "rating", search, rank, folder / "model")
         n_train = model.item_vectors.agg(F.zeroifnull(F.sum("n"))).scalar()
         errors = warm(model.predict(test)).agg(
@@ -107,12 +118,31 @@ def search_factorization(
 ) -> Folder:
     """Cross-validate all combinations of six settings as ``grid``, and save the best ``model``."""
     with Output(ratings.sparkSession, output).publish() as folder:
-        found = CrossValidation.run(ratings, grid.combinations(), n_folds, n_passes, seed)
+        found = CrossValidation.run(
+            ratings, grid.combinations(), n_folds, n_passes, seed, measure=TrialLog(output).errors
+        )
         folder.write("grid", found.by_candidate(folder.spark))
         FactorModel.fit(ratings, found.best, n_final_passes, seed=seed, save_to=folder / "model")
     return folder
 
 
+def sweep_factorization(
+    training: DataFrame,
+    test: DataFrame,
+    output: str,
+    steps: SettingsGrid = SettingsGrid(**SETTING_STEPS),
+    settings: FactorSettings = FactorSettings(),
+    n_passes: int = FACTOR_PASSES,
+    seed: int = FACTOR_SEED,
+) -> Folder:
+    """Vary one setting at a time, and write the test ``errors`` and each one's ``influence``."""
+    with Output(training.sparkSession, output).publish() as folder:
+        measure = TrialLog(output).errors
+        errors = sweep_settings(training, test, asdict(steps), settings, n_passes, seed, measure)
+        folder.write_all(errors=errors, influence=setting_influence(errors))
+    return folder
+
+
 def train_additive(
     ratings: DataFrame,
     movies: DataFrame | None,
@@ -154,7 +184,7 @@ def train_final_model(
         saved = folder / "model"
         additive = AdditiveModel.fit(training, movies, lambda_item, lambda_user, save_to=saved)
         residuals = materialize(additive.residual_triples(training))
-        rank = write_rank(residuals, "residual", search, folder)
+        rank = write_rank(residuals, "residual", search, folder, TrialLog(output).errors)
         fit_at_rank(residuals, "residual", search, rank, saved)
         write_holdout_score(HybridModel.load(saved), holdout, folder)
     return folder
@@ -171,9 +201,11 @@ def write_penalties(training: DataFrame, test: DataFrame, folder: Folder) -> dic
     return penalties
 
 
-def write_rank(rows: DataFrame, value: str, search: RankSearch, folder: Folder) -> int:
+def write_rank(
+    rows: DataFrame, value: str, search: RankSearch, folder: Folder, measure: Measure = trial_errors
+) -> int:
     """Write the cross-validated errors as ``rank_tuning``, and the best rank."""
-    choice = choose_rank(rows, search, value)
+    choice = choose_rank(rows, search, value, measure)
     folder.write("rank_tuning", choice.folds)
     folder.write_json(RANK_FILE, {"rank": choice.rank})
     return choice.rank
