@@ -31,6 +31,12 @@ WORD_TOKENIZER, END_ID = "word_bpe_49k.json", 1
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 ONE_QUERY_IN, ONE_EXACT_QUERY_IN = 20, 100
 
+FIXED_POINTS_SQL = """
+SELECT vec_id, [TRY_CAST(floor(1024 * CAST(x AS DOUBLE)) AS BIGINT) FOR x IN embedding] AS point
+FROM embeddings
+WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+"""
+
 
 def archived_pages(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Write all pages as WARC archives, and describe each page as it is read back from them."""
@@ -175,6 +181,22 @@ def highest_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return ExactTopK().search(vectors, vectors.where(F.col("vec_id") % ONE_EXACT_QUERY_IN == 0))
 
 
+HIGHEST_SCORES_SQL = f"""
+WITH points AS ({FIXED_POINTS_SQL}),
+scores AS (
+    SELECT q.vec_id AS query_id, v.vec_id,
+        coalesce(list_sum([pair[1] * pair[2] FOR pair IN list_zip(q.point, v.point)]), 0) AS score
+    FROM points q JOIN points v ON q.vec_id <> v.vec_id
+    WHERE q.vec_id % 100 = 0
+)
+SELECT query_id,
+    CAST(row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS INT) AS rank,
+    vec_id, CAST(score AS BIGINT) AS score
+FROM scores
+QUALIFY rank <= 10
+"""
+
+
 def centroid_clusters(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each vector's cluster among eight, its distance, the inertias and its centroid's digest."""
     members, centroids = CentroidClustering().fit(Corpus(spark, corpus_dir).embeddings)
@@ -186,3 +208,41 @@ def centroid_clusters(spark: SparkSession, corpus_dir: str) -> DataFrame:
         F.sha2(components, 256).alias("centroid_sha256"),
     )
     return lookup(members, described, "cluster")
+
+
+NEAREST_CENTROIDS_SQL = """
+SELECT vec_id, point, cluster, centroid,
+    list_sum([(pair[1] - pair[2]) * (pair[1] - pair[2]) FOR pair IN list_zip(point, centroid)])
+        AS distance
+FROM points, {centroids}
+QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY distance, cluster) = 1
+"""
+
+CENTROID_CLUSTERS_SQL = f"""
+WITH RECURSIVE points AS (SELECT * FROM ({FIXED_POINTS_SQL}) WHERE len(point) = 64),
+rounds AS (
+    SELECT 0 AS n_done, row_number() OVER (ORDER BY sha256('3:' || vec_id)) - 1 AS cluster,
+        point AS centroid
+    FROM points
+    QUALIFY cluster < 8
+    UNION ALL
+    SELECT n_done + 1, cluster, coalesce(moved, centroid)
+    FROM rounds LEFT JOIN (
+        SELECT cluster,
+            list(CAST((total - (total % n + n) % n) // n AS BIGINT) ORDER BY axis) AS moved
+        FROM (
+            SELECT cluster, axis, sum(point[axis]) AS total, count(*) AS n
+            FROM ({NEAREST_CENTROIDS_SQL.format(centroids="rounds")}), range(1, 65) axes(axis)
+            GROUP BY cluster, axis
+        )
+        GROUP BY cluster
+    ) USING (cluster)
+    WHERE n_done < 10
+),
+members AS ({NEAREST_CENTROIDS_SQL.format(centroids="(FROM rounds WHERE n_done = 10)")})
+SELECT vec_id, CAST(cluster AS INT) AS cluster, CAST(distance AS BIGINT) AS distance,
+    CAST(sum(distance) OVER (PARTITION BY cluster) AS BIGINT) AS cluster_inertia,
+    CAST(sum(distance) OVER () AS BIGINT) AS inertia,
+    sha256(array_to_string(centroid, ',')) AS centroid_sha256
+FROM members
+"""
