@@ -4,15 +4,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from tastegrid.llm.stable_hashing import HashFamily
+from tastegrid.llm.batches import ranges
+from tastegrid.llm.stable_hashing import HashFamily, directions_of
 from tastegrid.llm.vectors import as_matrix
 
 MATCHES = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 # Hashing takes several kilobytes per vector, so it is done for so many at a time.
 VECTORS_AT_ONCE = 512
 # Candidates are gathered in portions that stay in the processor's cache.
-NUMBERS_AT_ONCE = 1 << 14
+NUMBERS_AT_ONCE = 1 << 15
+# A bucket with at least one in so many of a cell's rows is kept as a bitmap. The bitmaps of a table
+# therefore take at most so many bits per row.
+BITMAP_SHARE = 512
 
 
 def best_matches(stored: pa.Table, queries: pa.Table, k: int, family: HashFamily) -> pa.Table:
@@ -23,6 +28,40 @@ def best_matches(stored: pa.Table, queries: pa.Table, k: int, family: HashFamily
     return pa.Table.from_batches((cell.answer(some, k) for some in batches if len(some)), MATCHES)
 
 
+class Postings:
+    """The rows in each bucket, given each row's bucket in every table.
+
+    Crowded buckets are united as bitmaps, 64 rows at a time, and the others as lists of rows.
+    """
+
+    def __init__(self, buckets: np.ndarray):
+        self.n_rows, n_tables = buckets.shape
+        keys, self.sizes = np.unique(buckets, return_counts=True)
+        self.keys, self.starts = pa.array(keys), np.cumsum(self.sizes) - self.sizes
+        self.rows = np.argsort(buckets, axis=None, kind="stable") // n_tables
+
+        is_crowded = self.sizes * BITMAP_SHARE >= self.n_rows
+        self.bitmap_of = np.where(is_crowded, np.cumsum(is_crowded) - 1, -1)
+        self.bitmaps = np.zeros((is_crowded.sum(), self.n_rows // 64 + 1), "<u8")
+        rows = self._listed(is_crowded).astype(np.uint64)
+        owners = np.repeat(self.bitmap_of[is_crowded], self.sizes[is_crowded])
+        np.bitwise_or.at(self.bitmaps, (owners, rows // 64), 1 << rows % 64)
+
+    def unions(self, probed: np.ndarray) -> Iterator[np.ndarray]:
+        """For each row of a matrix of buckets, a mask of the rows that lie in any of them."""
+        places = pc.index_in(probed.ravel(), self.keys).fill_null(-1).to_numpy()
+        for own in places.reshape(probed.shape):
+            own = own[own >= 0]
+            bitmaps = self.bitmap_of[own]
+            bits = np.bitwise_or.reduce(self.bitmaps.take(bitmaps[bitmaps >= 0], axis=0))
+            is_met = np.unpackbits(bits.view(np.uint8), count=self.n_rows, bitorder="little")
+            is_met[self._listed(own[bitmaps < 0])] = 1
+            yield is_met.view(bool)
+
+    def _listed(self, places: np.ndarray) -> np.ndarray:
+        return self.rows[ranges(self.starts[places], self.sizes[places])]
+
+
 class Cell:
     """Vectors by ascending id, and for each bucket of every table the rows that lie in it."""
 
@@ -30,10 +69,9 @@ class Cell:
         (stored,) = stored.sort_by("vec_id").combine_chunks().to_batches()
         self.ids, self.family = stored["vec_id"].to_numpy(), family
         self.vectors = as_matrix(stored["embedding"], family.dimension)
+        self.rounded = (self.vectors / family.radius).astype(np.float32)
         portions = np.split(self.vectors, range(VECTORS_AT_ONCE, len(stored), VECTORS_AT_ONCE))
-        buckets = np.concatenate(list(map(family.buckets, portions))).ravel()
-        order = np.argsort(buckets, kind="stable")
-        self.buckets, self.rows = buckets[order], order // family.n_tables
+        self.postings = Postings(np.concatenate(list(map(family.buckets, portions))))
 
     def answer(self, queries: pa.RecordBatch, k: int) -> pa.RecordBatch:
         """The ``MATCHES`` of some queries."""
@@ -41,35 +79,35 @@ class Cell:
         return pa.record_batch(list(map(np.concatenate, columns)), MATCHES)
 
     def _matches(self, queries: pa.RecordBatch, k: int) -> Iterator[tuple[np.ndarray, ...]]:
+        ids = queries["vec_id"].to_numpy()
         vectors = as_matrix(queries["embedding"], self.family.dimension)
-        probed = self.family.probes(vectors).reshape(len(vectors), -1)
-        for query_id, query, buckets in zip(queries["vec_id"].to_numpy(), vectors, probed):
-            candidates = self._merged(buckets)
-            candidates = candidates[self.ids[candidates] != query_id]
-            scores = self._scores(candidates, query)
-            best = _largest(scores, k)
-            yield np.full(len(best), query_id), self.ids[candidates[best]], scores[best]
-
-    def _merged(self, buckets: np.ndarray) -> np.ndarray:
-        """The rows that lie in any of some buckets, each once."""
-        starts, stops = (np.searchsorted(self.buckets, buckets, end) for end in ("left", "right"))
-        is_met = np.zeros(len(self.ids), bool)
-        for start, stop in np.column_stack((starts, stops))[starts < stops].tolist():
-            is_met[self.rows[start:stop]] = True
-        return np.flatnonzero(is_met)
-
-    def _scores(self, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
-        """Unlike a matrix product, this sums every pair in the same order, so ties stay ties."""
-        scores, step = np.empty(len(rows)), NUMBERS_AT_ONCE // len(query) + 1
-        for start in range(0, len(rows), step):
-            some = slice(start, start + step)
-            np.einsum("ij,j->i", self.vectors.take(rows[some], axis=0), query, out=scores[some])
-        return scores
-
-
-def _largest(scores: np.ndarray, k: int) -> np.ndarray:
-    """Where the k largest scores are, the first of equal ones preferred."""
-    if len(scores) <= k:
-        return np.arange(len(scores))
-    contenders = np.flatnonzero(scores >= np.partition(scores, -k)[-k])
-    return contenders[np.argsort(-scores[contenders], kind="stable")[:k]]
+        directions = directions_of(vectors).astype(np.float32)
+        unions = self.postings.unions(self.family.probes(vectors).reshape(len(vectors), -1))
+        for query_id, query, direction, is_met in zip(ids, vectors, directions, unions):
+            candidates = np.flatnonzero(is_met & (self.ids != query_id))
+            rows, scores = self._scores(candidates, query, direction, k)
+            best = np.argsort(-scores, kind="stable")[:k]
+            yield np.full(len(best), query_id), self.ids[rows[best]], scores[best]
+
+    def _scores(
+        self, rows: np.ndarray, query: np.ndarray, direction: np.ndarray, k: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The rows that may be among the best k, and their scores in double precision.
+
+        Single precision rules out the rest. Its vectors are no longer than 1, so a product is off
+        by less than ``error``, and one that trails the kth by twice that cannot catch up.
+        """
+        if len(rows) > k:
+            rough = np.concatenate([some @ direction for some in _gathered(self.rounded, rows)])
+            error = (len(query) + 3) * np.finfo(np.float32).eps
+            rows = rows[rough >= np.partition(rough, -k)[-k] - 2 * error]
+        # Unlike a matrix product, this sums every pair in the same order, so ties stay ties.
+        scores = [np.einsum("ij,j->i", some, query) for some in _gathered(self.vectors, rows)]
+        return rows, np.concatenate(scores)
+
+
+def _gathered(matrix: np.ndarray, rows: np.ndarray) -> Iterator[np.ndarray]:
+    """Some rows of a matrix, in one or more portions."""
+    step = NUMBERS_AT_ONCE // matrix.shape[1] + 1
+    for start in range(0, max(len(rows), 1), step):
+        yield matrix.take(rows[start : start + step], axis=0)

@@ -81,8 +81,13 @@ class HashFamily:
         return np.column_stack((scaled, np.sqrt(np.maximum(1 - np.sum(scaled**2, axis=1), 0))))
 
     def _on_equator(self, queries: np.ndarray) -> np.ndarray:
-        scaled = queries / np.abs(queries).max(axis=1, keepdims=True)
-        return np.pad(scaled / np.linalg.norm(scaled, axis=1, keepdims=True), ((0, 0), (0, 1)))
+        return np.pad(directions_of(queries), ((0, 0), (0, 1)))
+
+
+def directions_of(vectors: np.ndarray) -> np.ndarray:
+    """Non-zero vectors scaled to length 1, without overflow on the way."""
+    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
 def perturbation_sets(n_hashes: int, count: int) -> np.ndarray:

@@ -3,10 +3,11 @@
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tastegrid.llm.neighbours import NeighbourSearch, _Index
-from tastegrid.llm.reranking import Cell, best_matches
+from tastegrid.llm.reranking import Cell, Postings, best_matches
 from tastegrid.llm.stable_hashing import HashFamily, perturbation_sets
 from tests.llm.support import vectors, with_clashing_columns
 
@@ -75,6 +76,30 @@ def test_tiles_stay_bounded_and_score_each_colliding_pair_once(spark, monkeypatc
     assert sum(scored) == collides.sum() - collides.trace() < 500 * 999
 
 
+def test_bitmaps_and_lists_unite_to_the_rows_of_the_probed_buckets():
+    rng = np.random.default_rng(3)
+    buckets = rng.zipf(1.3, (5_000, 4)) % 10_000 * 4 + np.arange(4)
+    postings = Postings(buckets)
+    assert 0 < len(postings.bitmaps) < len(postings.keys)
+    probed = np.vstack((rng.integers(600, size=(50, 9)), np.full(9, -1)))
+    for own, is_met in zip(probed, postings.unions(probed), strict=True):
+        np.testing.assert_array_equal(is_met, np.isin(buckets, own).any(axis=1))
+
+
+@pytest.mark.parametrize("magnitude", [1e-100, 1.0, 1e100])
+@pytest.mark.parametrize("spread", [0.0, 1e-9, 1e-6, 1.0])
+def test_single_precision_rules_out_no_true_neighbour(magnitude, spread):
+    rng = np.random.default_rng(4)
+    matrix = magnitude * (rng.normal(size=48) + spread * rng.normal(size=(1_500, 48)))
+    table = pa.table({"vec_id": range(len(matrix)), "embedding": list(matrix)})
+    family = HashFamily(48, np.linalg.norm(matrix, axis=1).max())
+    found = best_matches(table, table[:10], 20, family)["vec_id"].to_numpy().reshape(10, 20)
+    for query, neighbours in enumerate(found):
+        scores = np.einsum("ij,j->i", matrix, matrix[query])
+        scores[query] = -np.inf
+        np.testing.assert_array_equal(neighbours, np.argsort(-scores, kind="stable")[:20])
+
+
 def test_odd_vectors_ties_and_too_few_candidates(spark):
     unusable = [None, [], [0, -0.0], [1, None], [1, float("nan")], [float("-inf"), 1]]
     rows = [
