@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tastegrid.llm.batches import Texts, hashes_of, scramble, slices
 from tastegrid.llm.chunking import Chunker
 from tastegrid.llm.spans import SPANS, merge_spans, replace_spans, span
-from tastegrid.operators.lookup import lookup
+from tastegrid.operators.lookup import lookup, lookup_counted
 from tastegrid.sources.scratch import Scratch, materialize, scratch_scope
 
 # A text is known by its id and a hash, since several rows may share the id.
@@ -71,11 +71,13 @@ class SubstringDedup:
             chunks = texts.mapInArrow(partial(_chunks, self.chunker), CHUNKS)
             again = F.col("again") & F.lit(self.within_documents)
             uses = chunks.groupBy("digest").agg(
+                F.count("*").alias("count"),
                 F.min("doc_id").alias("owner"),
                 (F.bool_or(again) | (F.max("doc_id") > F.min("doc_id"))).alias("repeats"),
             )
-            owners = materialize(uses.where("repeats").drop("repeats"))
-            repeats = lookup(chunks, owners, "digest", "inner")
+            uses = materialize(uses.where(F.col("count") > 1))
+            owners = uses.where("repeats").select("digest", "owner")
+            repeats = lookup_counted(chunks, owners, "digest", uses)
 
             chunk = span(F.col("start"), F.col("start") + F.col("size"))
             is_later = again | (F.col("doc_id") > F.col("owner"))
