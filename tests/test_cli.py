@@ -39,6 +39,14 @@ def test_one_job_feeds_the_next(spark, messy_dir, tmp_path, capsys):
     assert sorted(places.collect()) == [(1,), (2,), (3,)]
 
 
+def test_lists_of_values_reach_a_sweep(spark, messy_dir, tmp_path, capsys):
+    tables = f"--training {messy_dir}/ratings.parquet --test {messy_dir}/probe_ratings.parquet"
+    command = f"sweep-factorization {tables} --output {tmp_path} --n-passes 1"
+    folder = run(spark, capsys, f"{command} --steps-user-l1 0 0.25")
+    tried = folder.read("errors").where("setting = 'user_l1'").select("setting_value")
+    assert sorted(tried.collect()) == [(0.0,), (0.25,)] and folder.read("influence").count() == 6
+
+
 def test_a_streaming_job_works_off_what_has_landed(spark, tmp_path, capsys):
     event = (1, 1, 1, 4.0, 0, site.FEED_START)
     site.write_rows(tmp_path / "in" / "0.parquet", "rating_events", [event, event])
