@@ -88,7 +88,7 @@ def secret_findings(spark: SparkSession, corpus_dir: str) -> DataFrame:
         return F.size(of_kind).cast("long").alias(f"n_{kind}")
 
     by_rules = F.filter("secrets", lambda s: s["kind"] != ENTROPY_KIND)
-    found = SecretScanner().scan(Corpus(spark, corpus_dir).documents)
+    found = SecretScanner(whole_matches=True).scan(Corpus(spark, corpus_dir).documents)
     return found.select(
         "doc_id",
         *(count(rule.kind) for rule in RULES),

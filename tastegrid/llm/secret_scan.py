@@ -94,11 +94,14 @@ class SecretScanner:
     A match excuses the segments that it touches, and with them every window that reaches into one.
     So a key after ``/samples/`` is still found, and one that ends in ``EXAMPLE`` is not. The
     allow-list never suppresses what one of ``RULES`` finds.
+
+    The span of an assignment is its value. With ``whole_matches`` it starts at the assigned name.
     """
 
     window: int = 20
     classes: tuple[CharacterClass, ...] = CHARACTER_CLASSES
     allow_list: tuple[str, ...] = ALLOW_LIST
+    whole_matches: bool = False
 
     def scan(self, docs: DataFrame) -> DataFrame:
         """Per row, ``doc_id`` and ``secrets``: ``(start, end, kind)`` in code points.
@@ -116,7 +119,7 @@ class SecretScanner:
 
     def _secrets(self, measure: Measure) -> Column:
         text = F.coalesce("text", F.lit(""))
-        by_rule = F.array(*(_rule_spans(text, rule, measure) for rule in RULES))
+        by_rule = F.array(*(_rule_spans(text, rule, measure, self.whole_matches) for rule in RULES))
         candidate = f"[A-Za-z0-9+/_-]{{{self.window},}}={{0,2}}"
         by_entropy = _match_spans(text, candidate, 0, self._looks_random, measure)
 
@@ -207,16 +210,22 @@ def peak_entropy(candidate: Column, window: int) -> Column:
     return F.round((most - least) / window, 9)
 
 
-def _rule_spans(text: Column, rule: Rule, measure: Measure) -> Column:
-    return _match_spans(
-        text, rule.pattern, rule.group, lambda secret: F.length(secret) >= rule.min_chars, measure
-    )
+def _rule_spans(text: Column, rule: Rule, measure: Measure, whole: bool) -> Column:
+    def is_long_enough(secret: Column) -> Column:
+        return F.length(secret) >= rule.min_chars
+
+    return _match_spans(text, rule.pattern, rule.group, is_long_enough, measure, whole)
 
 
 def _match_spans(
-    text: Column, pattern: str, group: int, accept: Callable[[Column], Column], measure: Measure
+    text: Column,
+    pattern: str,
+    group: int,
+    accept: Callable[[Column], Column],
+    measure: Measure,
+    whole: bool = False,
 ) -> Column:
-    """Spans of the accepted values of a group that ends the pattern's leftmost matches.
+    """Spans of the accepted values of a group that ends leftmost matches, or of those ``whole``.
 
     Spark does not report where matches lie, so their lengths and the gaps between are added up.
     """
@@ -225,9 +234,10 @@ def _match_spans(
         matches = F.regexp_extract_all(text, F.lit(pattern), 0) if group else secrets
         gaps = F.slice(F.split(text, pattern, -1), 1, F.size(secrets))
         ends = running_totals(F.zip_with(gaps, matches, lambda a, b: measure(a) + measure(b)))
-        found = F.zip_with(
-            secrets, ends, lambda value, end: F.when(accept(value), span(end - measure(value), end))
+        spans = F.zip_with(
+            matches if whole else secrets, ends, lambda part, end: span(end - measure(part), end)
         )
+        found = F.zip_with(secrets, spans, lambda value, one: F.when(accept(value), one))
         accepted = F.filter(found, lambda one: one.isNotNull())
         return F.when(F.size(secrets) > 0, accepted).otherwise(F.array().cast(SPANS))
 

@@ -26,9 +26,9 @@ SHAPES = {
 RANDOM_KEY = "zQ7vX2mK9pL4wR8tY1nB6cJ3hF5dS0gA"
 
 
-def by_shape(text):
+def by_shape(text, whole_matches=False):
     found = [
-        (*match.span(group), kind)
+        (*match.span(0 if whole_matches else group), kind)
         for kind, (pattern, group, least) in SHAPES.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -70,6 +70,13 @@ def test_known_shapes_are_found_where_plain_patterns_find_them(spark):
     assert {secret.kind for own in secrets.values() for secret in own} == set(SHAPES)
 
 
+def test_a_whole_match_starts_at_the_name_and_is_judged_by_its_value(spark):
+    texts = [f"\U0001f3ac password=short Token : '{'a' * 24}' AKIA{'A' * 16}", "secret=abcde", None]
+    found = SecretScanner(whole_matches=True).scan(documents(spark, texts))
+    expected = [[(17, 50, "assign"), (26, 50, "hex"), (52, 72, "access")], [], []]
+    assert [row.secrets for row in sorted(found.collect())] == expected
+
+
 def test_incremental_entropy_equals_recounting_every_window(spark):
     rng, alphabet = random.Random(1), string.ascii_letters + string.digits + "+/_=-"
     texts = [
