@@ -1,6 +1,7 @@
 """Sums over the common raters of every two movies, within one tile of the catalogue."""
 
 import sys
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +17,7 @@ SUMS = pa.schema(
 MIN_SQUARES = 1e-12
 # Similarities are ranked by so many decimals.
 DECIMALS = 9
-PRODUCTS_AT_ONCE = 2**21
+PRODUCTS_AT_ONCE = 2**14
 
 # The code that runs inside tasks travels with the job, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -31,46 +32,62 @@ class Panel(NamedTuple):
     sizes: np.ndarray
 
     @classmethod
-    def of(cls, lists: pa.ChunkedArray) -> "Panel":
-        """From one list of ``item_id, residual`` per user."""
-        ids, residuals = (field.to_numpy() for field in pc.list_flatten(lists).flatten())
+    def of(cls, lists: pa.ListArray, known_ids: np.ndarray) -> "Panel":
+        """From one list of ``item_id, residual`` per user. Known movies keep their places."""
+        ids, residuals = pc.list_flatten(lists).flatten()
+        places = pa.array(np.concatenate([known_ids, ids])).dictionary_encode()
+        items = places.indices.to_numpy()[len(known_ids) :].astype(np.intp)
         sizes = pc.list_value_length(lists).to_numpy().astype(np.int64)
-        return cls(*np.unique(ids, return_inverse=True), residuals, sizes)
+        return cls(places.dictionary.to_numpy(), items, residuals.to_numpy(), sizes)
 
 
-def tile_sums(users: pa.Table, n_places: int, shrinkage: float) -> pa.Table:
-    """``SUMS`` for the pairs of movies that some of these users rated both of.
+def tile_sums(
+    batches: Iterable[pa.RecordBatch], n_places: int, shrinkage: float
+) -> Iterator[pa.RecordBatch]:
+    """``SUMS`` for the pairs of movies that some of one tile's users rated both of.
 
-    A tile that has all its users sends on only the pairs that could reach a list.
+    The users pass through in batches, so only the sums are held. A tile that has all its users
+    sends on only the pairs that could reach a list.
     """
-    rows, columns = Panel.of(users["rows"]), Panel.of(users["columns"])
-    sums = _sums(rows, columns)
+    row_ids = column_ids = np.empty(0, np.int64)
+    sums, users = np.zeros((4, 0, 0)), None
+    for users in filter(len, batches):
+        rows, columns = Panel.of(users["rows"], row_ids), Panel.of(users["columns"], column_ids)
+        n_new = len(rows.item_ids) - len(row_ids), len(columns.item_ids) - len(column_ids)
+        if any(n_new):
+            sums = np.pad(sums, [(0, 0), *((0, n) for n in n_new)])
+            row_ids, column_ids = rows.item_ids, columns.item_ids
+        _add_products(sums, rows, columns)
+    if users is None:
+        return
+
     is_whole = users["n_shards"][0].as_py() == 1
     is_diagonal = users["row_panel"][0] == users["column_panel"][0]
     if is_diagonal:
         np.fill_diagonal(sums[0], 0)
     is_sent = _contenders(sums, n_places, shrinkage) if is_whole else sums[0] > 0
-    row, column = np.nonzero(np.triu(is_sent) if is_diagonal else is_sent)
+    row, column = np.nonzero(is_sent & (row_ids[:, None] < column_ids) if is_diagonal else is_sent)
     n_common, *products = sums[:, row, column]
-    ids = [rows.item_ids[row], columns.item_ids[column]]
-    return pa.table([*ids, n_common.astype(np.int64), *products], schema=SUMS)
+    ids = [row_ids[row], column_ids[column]]
+    yield pa.record_batch([*ids, n_common.astype(np.int64), *products], schema=SUMS)
 
 
-def _sums(rows: Panel, columns: Panel) -> np.ndarray:
+def _add_products(sums: np.ndarray, rows: Panel, columns: Panel) -> None:
     """Four sparse matrix products: each residual of a row meets all of its user's columns."""
-    shape = (len(rows.item_ids), len(columns.item_ids))
-    sums = np.zeros((4, shape[0] * shape[1]))
-    n_met = np.repeat(columns.sizes, rows.sizes)
-    stops, n_products = np.repeat(np.cumsum(columns.sizes), rows.sizes), np.cumsum(n_met)
+    # Taken movie by movie, the products fall into a few rows of the sums, which stay in the cache.
+    order = np.argsort(rows.items)
+    users = np.repeat(np.arange(len(rows.sizes)), rows.sizes)[order]
+    starts, residuals = rows.items[order] * sums.shape[2], rows.residuals[order]
+    n_met, stops = columns.sizes[users], np.cumsum(columns.sizes)[users]
+    n_products = np.cumsum(n_met)
     cuts = np.searchsorted(n_products, range(0, n_products[-1], PRODUCTS_AT_ONCE))
     for some in map(slice, cuts, [*cuts[1:], None]):
         n = n_met[some]
         met = np.repeat(stops[some] - np.cumsum(n), n) + np.arange(n.sum())
-        cells = np.repeat(rows.items[some] * shape[1], n) + columns.items.take(met)
-        x, y = np.repeat(rows.residuals[some], n), columns.residuals.take(met)
-        for total, terms in zip(sums, (None, x * y, x * x, y * y)):
-            total += np.bincount(cells, terms, len(total))
-    return sums.reshape(4, *shape)
+        cells = np.repeat(starts[some], n) + columns.items.take(met)
+        x, y = np.repeat(residuals[some], n), columns.residuals.take(met)
+        for total, terms in zip(sums.reshape(4, -1), (1.0, x * y, x * x, y * y)):
+            np.add.at(total, cells, terms)
 
 
 def _contenders(sums: np.ndarray, n_places: int, shrinkage: float) -> np.ndarray:

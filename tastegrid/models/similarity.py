@@ -4,24 +4,31 @@ Similarity is the cosine of two movies' residuals over their common raters, shru
 those are few (Koren, 2008). It is exact, and no pair of ratings ever becomes a row. The catalogue
 is dealt into panels, and a tile of two panels gets each user's residuals for those movies and sums
 up their products. A tile with too many ratings, as those of a dominant movie are, is split by user.
+
+A rating is copied to as many tiles as its user has panels. So that those copies are never all on
+disk, the tiles are worked off in waves, each of which leaves only its best pairs behind.
 """
 
 import math
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tastegrid.models.additive import AdditiveModel
 from tastegrid.models.co_ratings import DECIMALS, MIN_SQUARES, SUMS, tile_sums
 from tastegrid.operators.lookup import lookup
-from tastegrid.session import shuffle_partitions
+from tastegrid.session import short_lived_shuffles
 from tastegrid.sources.dataset import PAIR
-from tastegrid.sources.scratch import materialize
+from tastegrid.sources.scratch import Scratch, materialize, scratch_scope
 
 SHRINKAGE = 100.0
 # About so many movies make a panel, and a shard of a tile gets about so many ratings at most.
-PANEL_ITEMS, SHARD_RATINGS = 1024, 2**21
+# Each shard sends a row per pair of movies, so it needs far more ratings than the tile has pairs.
+PANEL_ITEMS, SHARD_RATINGS = 1024, 2**25
+# Every wave scans the stored residuals once.
+MAX_WAVES = 16
 
 
 def similar_items(
@@ -33,10 +40,28 @@ def similar_items(
     weighted by ``(n - 1) / (n - 1 + shrinkage)``. Neighbours have a positive similarity to nine
     decimals; they are placed by that value, and then by id.
     """
-    tiles = _tiles(ratings, effects).groupBy("row_panel", "column_panel", "shard")
-    sums = tiles.applyInArrow(
-        lambda users: tile_sums(users, n_places, shrinkage), from_arrow_schema(SUMS)
-    )
+    spark, result = ratings.sparkSession, Scratch(ratings.sparkSession)
+    add_up = partial(tile_sums, n_places=n_places, shrinkage=shrinkage)
+    with scratch_scope(), short_lived_shuffles(spark):
+        tiles, n_panels = _tiles(ratings, effects), _n_panels(effects)
+        (most_shards,) = _loads(effects, n_panels).agg(_n_shards(2 * F.max("load"))).first()
+        n_tiles, most_shards = math.comb(n_panels + 1, 2), most_shards or 1
+        n_waves = min(math.ceil(n_tiles / spark.sparkContext.defaultParallelism), MAX_WAVES)
+        tile = F.expr("column_panel * (column_panel + 1L) DIV 2 + row_panel")
+        task = (F.floor(tile / n_waves) * most_shards + F.col("shard")).cast("int")
+
+        def best_of(wave: int) -> DataFrame:
+            own = tiles.where(tile % n_waves == wave)
+            shards = own.repartitionById(math.ceil(n_tiles / n_waves) * most_shards, task)
+            sums = shards.mapInArrow(add_up, from_arrow_schema(SUMS))
+            return materialize(_placed(_similarities(sums, shrinkage), n_places))
+
+        contenders = reduce(DataFrame.union, map(best_of, range(n_waves)))
+        return result.write("lists", _placed(contenders, n_places))
+
+
+def _similarities(sums: DataFrame, shrinkage: float) -> DataFrame:
+    """From all shards' ``SUMS``: ``item_id, neighbour_id, n_common, similarity``, both ways."""
     totals = sums.groupBy("item_id", "neighbour_id").agg(
         *(F.sum(name).alias(name) for name in ("n_common", "xy", "xx", "yy"))
     )
@@ -46,33 +71,52 @@ def similar_items(
         F.struct("item_id", "neighbour_id"),
         F.struct(F.col("neighbour_id").alias("item_id"), F.col("item_id").alias("neighbour_id")),
     )
-    pairs = (
-        totals.withColumn("similarity", cosine * F.try_divide(n_others, n_others + shrinkage))
-        .withColumn("rounded", F.round("similarity", DECIMALS))
-        .where(F.col("rounded") > 0)
-        .select(F.inline(both_ways), "n_common", "similarity", "rounded")
-    )
+    similarity = cosine * F.try_divide(n_others, n_others + shrinkage)
+    return totals.select(F.inline(both_ways), "n_common", similarity.alias("similarity"))
+
+
+def _placed(pairs: DataFrame, n_places: int) -> DataFrame:
+    pairs = pairs.withColumn("rounded", F.round("similarity", DECIMALS)).where(F.col("rounded") > 0)
     order = Window.partitionBy("item_id").orderBy(F.desc("rounded"), "neighbour_id")
     placed = pairs.withColumn("place", F.row_number().over(order)).where(F.col("place") <= n_places)
     return placed.select("item_id", "place", "neighbour_id", "n_common", "similarity")
 
 
 def _tiles(ratings: DataFrame, effects: AdditiveModel) -> DataFrame:
-    """A row per user and tile, with the user's residuals in its ``rows`` and its ``columns``."""
-    n_panels = max(math.ceil(effects.items.count() / PANEL_ITEMS), 1)
-    panel = F.pmod(F.xxhash64("item_id"), F.lit(n_panels)).alias("panel")
-    loads = materialize(effects.items.groupBy(panel).agg(F.sum("n_item").alias("load")))
+    """A row per user and tile, with the user's residuals in its ``rows`` and its ``columns``.
+
+    Each residual is stored once, in its user's row, which the size of the catalogue bounds.
+    """
+    n_panels = _n_panels(effects)
     means = effects.residual_triples(ratings).groupBy(*PAIR).agg(F.avg("residual").alias("mean"))
-    lists = means.groupBy("user_id", panel).agg(F.collect_list(F.struct("item_id", "mean")))
-    lists = materialize(lookup(lists.toDF("user_id", "panel", "residuals"), loads, "panel"))
+    lists = means.repartition("user_id").groupBy("user_id", _panel(n_panels))
+    lists = lists.agg(F.collect_list(F.struct("item_id", "mean")).alias("residuals"))
+    lists = lookup(lists, materialize(_loads(effects, n_panels)), "panel")
+    panels = F.collect_list(F.struct("panel", "residuals", "load")).alias("panels")
+    users = lists.groupBy("user_id").agg(panels)
+    users = materialize(users.where("size(panels) > 1 OR size(panels[0].residuals) > 1"))
 
-    rows = lists.toDF("user_id", "row_panel", "rows", "row_load")
-    columns = lists.toDF("user_id", "column_panel", "columns", "column_load")
-    n_shards = F.ceil((F.col("row_load") + F.col("column_load")) / SHARD_RATINGS)
+    n_shards = _n_shards(F.col("row_load") + F.col("column_load"))
     return (
-        rows.join(columns, "user_id")
+        users.selectExpr("*", "inline(panels) AS (row_panel, rows, row_load)")
+        .selectExpr("*", "inline(panels) AS (column_panel, columns, column_load)")
         .where("row_panel < column_panel OR (row_panel = column_panel AND size(rows) > 1)")
         .withColumns({"n_shards": n_shards, "shard": F.pmod(F.xxhash64("user_id"), n_shards)})
-        .drop("user_id", "row_load", "column_load")
-        .repartition(shuffle_partitions(ratings.sparkSession), "row_panel", "column_panel", "shard")
+        .drop("user_id", "panels", "row_load", "column_load")
     )
+
+
+def _n_panels(effects: AdditiveModel) -> int:
+    return max(math.ceil(effects.items.count() / PANEL_ITEMS), 1)
+
+
+def _panel(n_panels: int) -> Column:
+    return F.pmod(F.xxhash64("item_id"), F.lit(n_panels)).alias("panel")
+
+
+def _loads(effects: AdditiveModel, n_panels: int) -> DataFrame:
+    return effects.items.groupBy(_panel(n_panels)).agg(F.sum("n_item").alias("load"))
+
+
+def _n_shards(load: Column) -> Column:
+    return F.ceil(load / SHARD_RATINGS)

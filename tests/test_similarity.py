@@ -1,8 +1,11 @@
 """Similar movies: worked by hand, and the same however the catalogue is tiled."""
 
+from pathlib import Path
+
+import pyarrow as pa
 import pytest
 
-from tastegrid.models import similarity
+from tastegrid.models import co_ratings, similarity
 from tastegrid.models.additive import AdditiveModel
 from tastegrid.queries import effects
 from tests.support import assert_matches_sql, rating_table, sample_dir
@@ -45,3 +48,37 @@ def test_a_dominant_movie_overloads_no_tile(spark, monkeypatch):
     tiles = similarity._tiles(ratings, AdditiveModel.fit(ratings))
     sizes = tiles.selectExpr("row_panel", "column_panel", "shard", "size(rows) + size(columns) n")
     assert sizes.toPandas().groupby(sizes.columns[:3]).n.sum().max() <= 2_000
+
+
+def test_a_tile_adds_up_its_users_batch_by_batch():
+    def user(rows, columns):
+        sides = {"rows": rows, "columns": columns}
+        lists = {
+            name: [{"item_id": item, "mean": mean} for item, mean in side.items()]
+            for name, side in sides.items()
+        }
+        tile = {"row_panel": 0, "column_panel": 1, "n_shards": 2}
+        return pa.RecordBatch.from_pylist([tile | lists])
+
+    users = [user({1: 1.0}, {7: 2.0}), user({2: 1.0, 1: 3.0}, {7: -1.0})]
+    (sums,) = co_ratings.tile_sums(iter(users), n_places=10, shrinkage=0)
+    found = sorted(tuple(row.values()) for row in sums.to_pylist())
+    assert found == [(1, 7, 2, -1, 10, 5), (2, 7, 1, -1, 1, 1)]
+
+
+def test_no_wave_of_tiles_leaves_its_shuffle_on_disk(spark, messy, monkeypatch):
+    monkeypatch.setattr(similarity, "PANEL_ITEMS", 20)
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders, left, materialize = list(map(str, disk.localDirsString())), [], similarity.materialize
+
+    def shuffle_files():
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    def recorded(table):
+        before, stored = shuffle_files(), materialize(table)
+        left.append(shuffle_files() - before)
+        return stored
+
+    monkeypatch.setattr(similarity, "materialize", recorded)
+    assert similarity.similar_items(messy.ratings, AdditiveModel.fit(messy.ratings)).count()
+    assert len(left) > 2 and not any(left)
