@@ -6,19 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastegrid.session import use_small_batches
+
 # A hash table of this many ids takes about 32 MB.
 MAX_BROADCAST_IDS = 1_000_000
-BATCH_SETTING, BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
-
-
-def use_small_batches(spark: SparkSession) -> None:
-    """Have Spark hand texts to Python a few megabytes at a time, unless the user chose a size.
-
-    A batch is copied several times outside the JVM's heap, so the default size costs each task
-    hundreds of megabytes that Spark does not account for. No result depends on this.
-    """
-    if spark.conf.get(BATCH_SETTING, None) is None:
-        spark.conf.set(BATCH_SETTING, BATCH_SIZE)
 
 
 @dataclass(frozen=True)
