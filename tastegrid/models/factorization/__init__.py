@@ -6,7 +6,15 @@ gathers all ratings of one movie in a single task.
 
 from pyspark import cloudpickle
 
-from tastegrid.models.factorization import packing, search, settings, sharing, tasks, updates
+from tastegrid.models.factorization import (
+    in_step,
+    packing,
+    search,
+    settings,
+    sharing,
+    tasks,
+    updates,
+)
 from tastegrid.models.factorization.model import FactorModel
 from tastegrid.models.factorization.settings import FactorSettings, Trial
 from tastegrid.models.factorization.solver import TrialError, descent, trial_errors
@@ -14,5 +22,5 @@ from tastegrid.models.factorization.solver import TrialError, descent, trial_err
 __all__ = ["FactorModel", "FactorSettings", "Trial", "TrialError", "descent", "trial_errors"]
 
 # The code that runs inside tasks travels with the job, so executors need not have it installed.
-for _module in (packing, search, settings, sharing, tasks, updates):
+for _module in (in_step, packing, search, settings, sharing, tasks, updates):
     cloudpickle.register_pickle_by_value(_module)
