@@ -4,7 +4,7 @@ from collections import Counter
 
 import numpy as np
 
-from tastegrid.models.factorization import packing
+from tastegrid.models.factorization import FactorSettings, Trial, packing, trial_errors
 from tastegrid.models.factorization.blocks import Layout
 from tests.support import bag
 
@@ -24,3 +24,14 @@ def test_few_parcels_bring_every_cell_to_its_block(spark, monkeypatch):
         for cell in np.frombuffer(data, packing.RECORD).tolist()
     )
     assert sent == bag(cells.select("block", *packing.RECORD.names))
+
+
+def test_constant_fields_are_not_handed_to_python(spark, monkeypatch):
+    handed, parcels = [], Layout.parcels
+    monkeypatch.setattr(
+        Layout, "parcels", lambda own, cells: handed.extend(cells.columns) or parcels(own, cells)
+    )
+    rows = spark.range(40).selectExpr("id % 9 user_id", "id % 2 item_id", "0 fold", "3D value")
+    (error,) = trial_errors(rows, [Trial(FactorSettings(2))], [1])
+    assert handed == ["block", "user_id", "item_id", "fold", "mean"]
+    assert error.n_train == 40 and error.train_rmse < 0.2
